@@ -1,0 +1,72 @@
+"""The best roster that a budget could have bought: a knapsack with a limit on the number of players.
+
+Spark first shrinks a season to a shortlist whose length does not depend on the number of players, and a
+dynamic programme then picks from that. Each step gives up a bounded share of the wins, 1.5% in all.
+"""
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from winledger.analytics.market import paid_regulars
+from winledger.operators.ordering import ascending, descending, top_k
+
+_BAND_WIDTH = 0.005
+_ROUNDING_LOSS = 0.01
+
+
+def _undominated(salaries: np.ndarray, size: int) -> list[int]:
+    """Of players sorted from the best, those who are not outdone by a whole roster of no dearer ones."""
+    kept: list[int] = []
+    for index, salary in enumerate(salaries):
+        if np.count_nonzero(salaries[kept] <= salary) < size:
+            kept.append(index)
+    return kept
+
+
+def _choose(salaries: np.ndarray, wins: np.ndarray, size: int, budget: float) -> list[int]:
+    """The nearly best affordable choice among players sorted from the best, each affordable alone."""
+    # Spending equal shares of the budget is feasible, so the optimum has at least this many wins.
+    assured = max(wins[salaries <= budget / count][:count].sum() for count in range(1, size + 1))
+    units = (wins / (assured * _ROUNDING_LOSS / size)).astype(int)
+    reach = int(units[:size].sum()) + 1
+
+    # The least pay for each number of players and units of wins, and where each player lowered it.
+    pay = np.full((size + 1, reach), np.inf)
+    pay[0, 0] = 0
+    lowered = []
+    for salary, gain in zip(salaries, units):
+        with_player, without = pay[:-1, : reach - gain] + salary, pay[1:, gain:]
+        lowered.append(np.packbits(with_player < without, axis=1))
+        np.minimum(with_player, without, out=without)
+
+    total = np.flatnonzero(pay.min(axis=0) <= budget)[-1]
+    count, chosen = pay[:, total].argmin(), []
+    for index in reversed(range(len(units))):
+        if count and total >= units[index] and np.unpackbits(lowered[index][count - 1])[total - units[index]]:
+            chosen.append(index)
+            count, total = count - 1, total - units[index]
+    return chosen
+
+
+def best_roster_under_budget(player_seasons: DataFrame, size: int = 26, budget: float = 50_000_000) -> DataFrame:
+    """Per season, at most ``size`` qualified players within the budget, with 98.5% of the possible wins."""
+
+    def pick(shortlist: pd.DataFrame) -> pd.DataFrame:
+        players = shortlist.sort_values(["total_war", "salary", "player_id"], ascending=[False, True, True])
+        players = players.iloc[_undominated(players["salary"].to_numpy(), size)]
+        return players.iloc[_choose(players["salary"].to_numpy(), players["total_war"].to_numpy(), size, budget)]
+
+    candidates = (
+        paid_regulars(player_seasons)
+        .where((F.col("total_war") > 0) & (F.col("salary") <= budget))
+        .select("season", "player_id", "salary", "total_war")
+    )
+    # Among players of nearly equal WAR, any roster can swap its picks for the cheapest ones.
+    banded = candidates.withColumn("band", F.floor(F.ln("total_war") / math.log1p(_BAND_WIDTH)))
+    cheapest_first = [ascending("salary"), descending("total_war"), ascending("player_id")]
+    shortlists = top_k(banded, ["season", "band"], cheapest_first, size, "place").select(*candidates.columns)
+    return shortlists.groupBy("season").applyInPandas(pick, candidates.schema)
