@@ -4,27 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winledger.extract import payroll
 from winledger.sources import workbooks
-from winledger.sources.tables import read_table
 
 
 def parse_money(spark: SparkSession, location: str) -> DataFrame:
     """Which texts in money cells are amounts, status labels, blanks or junk."""
-    return payroll.money_cells(read_table(spark, location, "payroll_sheet_rows"))
+    return payroll.money_cells(workbooks.sheet_rows_at(spark, location))
 
 
 def extract_players(spark: SparkSession, location: str) -> DataFrame:
     """Payroll rows from the four player sheets, with later years folded into JSON."""
-    return payroll.extract_players(read_table(spark, location, "payroll_sheet_rows"))
+    return payroll.extract_players(workbooks.sheet_rows_at(spark, location))
 
 
 def extract_other_payments(spark: SparkSession, location: str) -> DataFrame:
     """Payment rows from the two payment sheets, with later instalments folded into JSON."""
-    return payroll.extract_other_payments(read_table(spark, location, "payroll_sheet_rows"))
+    return payroll.extract_other_payments(workbooks.sheet_rows_at(spark, location))
 
 
 def extract_summary(spark: SparkSession, location: str) -> DataFrame:
     """Each workbook's luxury-tax estimate for its own season."""
-    return payroll.extract_summary(read_table(spark, location, "payroll_sheet_rows"))
+    return payroll.extract_summary(workbooks.sheet_rows_at(spark, location))
 
 
 def rejected_workbooks(spark: SparkSession, location: str) -> DataFrame:

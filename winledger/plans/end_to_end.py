@@ -16,19 +16,21 @@ from winledger.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGES = ("extract", "load", "validate", "seed", "build", "check")
+_FINISHED = "finished_stages"
+
 
 class Refresh:
     """One run from a source location to the folders ``snapshots``, ``raw``, ``marts`` and ``audit``.
 
     The source holds the workbooks, the ``batting`` and ``pitching`` snapshots, and the team list as
-    ``dim_teams.csv`` or as a table. Finished stages are recorded under the ``run_id``: starting again with
-    the same id resumes, and a new id does everything anew.
+    ``dim_teams.csv`` or as a table. Each finished stage is recorded at the target, so that a run which
+    is started again carries on with the first stage that is still open.
     """
 
-    def __init__(self, spark: SparkSession, source: str, target: str, run_id: str = "initial"):
+    def __init__(self, spark: SparkSession, source: str, target: str):
         self.spark = spark
         self.source = Tables(spark, source)
-        self.run_id = run_id
         self._progress = Store(spark, target)
         self.snapshots, self.raw, self.marts, self.audit = (
             str(self._progress.location / name) for name in ("snapshots", "raw", "marts", "audit")
@@ -63,19 +65,23 @@ class Refresh:
             log.warning("%s: %s on %s has %d failures", *outcome)
 
     def finished_stages(self) -> list[str]:
-        notes = self._progress.current().notes
-        return notes["finished"] if notes.get("run_id") == self.run_id else []
+        return self._progress.current().notes.get(_FINISHED, [])
+
+    def _record(self, finished: list[str]) -> None:
+        with self._progress.update() as update:
+            update.notes[_FINISHED] = finished
 
-    def run(self) -> Warehouse:
-        """Do the stages that are still open and return the marts. Failed assertions are only reported."""
+    def run(self, *, anew: bool = False) -> Warehouse:
+        """Do the open stages, or all with ``anew``, and return the marts. Failed assertions are only reported."""
+        if anew:
+            self._record([])
         finished = self.finished_stages()
-        for name in ("extract", "load", "validate", "seed", "build", "check"):
-            if name not in finished:
-                log.info("Run %s: %s", self.run_id, name)
-                getattr(self, name)()
-                finished.append(name)
-                with self._progress.update() as update:
-                    update.notes.update(run_id=self.run_id, finished=list(finished))
+        for stage in STAGES:
+            log.info("Stage %s%s", stage, " is finished already" if stage in finished else "")
+            if stage not in finished:
+                getattr(self, stage)()
+                finished = [*finished, stage]
+                self._record(finished)
         warehouse = Warehouse(self.spark, self.marts)
         warehouse.publish_views()
         return warehouse

@@ -25,6 +25,7 @@ from winledger.sources.leaderboards import leaderboard_files
 from winledger.sources.scratch import scratch_folder
 from winledger.sources.store import Store
 from winledger.sources.tables import Tables, read_table
+from winledger.sources.workbooks import sheet_rows_at
 from winledger.warehouse import MARTS, STAGING_VIEWS
 from winledger.warehouse.valuations import MARKET_RATE, attach_market_rate
 
@@ -153,7 +154,7 @@ def end_to_end_refresh(spark: SparkSession, location: str, target: str | None =
 def payroll_workbook_merge(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Merge revised workbooks into a stored copy of the payroll; show every row and where it came from."""
     store = _working_copy(spark, location, ["payroll_players"], target)
-    merges.merge_workbooks(store, read_table(spark, location, "payroll_sheet_rows"))
+    merges.merge_workbooks(store, sheet_rows_at(spark, location))
     merged = store.current()
     downloaded = merged.read(merges.DOWNLOADS).select("team", "season", F.lit("download").alias("origin"))
     shown = ["contract_status", "player", "player_id", "age", "salary", "aav", "source_file", "origin"]
@@ -163,8 +164,7 @@ def payroll_workbook_merge(spark: SparkSession, location: str, target: str | Non
 
 def payroll_revision_diff(spark: SparkSession, location: str) -> DataFrame:
     """What the newest downloads change against the loaded payroll, without merging them."""
-    tables = Tables(spark, location)
-    return merges.revision_diff(tables.read("payroll_players"), tables.read("payroll_sheet_rows"))
+    return merges.revision_diff(read_table(spark, location, "payroll_players"), sheet_rows_at(spark, location))
 
 
 def stats_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -191,7 +191,7 @@ def incremental_mart_refresh(
     raw, marts = _working_copy(spark, location, inputs, f"{target}/raw"), f"{target}/marts"
     if set(MARTS) - set(Store(spark, marts).current().names()):
         build_warehouse(spark, str(raw.location), marts, layers=["marts"])
-    merges.merge_workbooks(raw, read_table(spark, location, "payroll_sheet_rows"), [season])
+    merges.merge_workbooks(raw, sheet_rows_at(spark, location), [season])
     warehouse = refresh_seasons(spark, marts, [season])
     teams = warehouse["team_war_value"].select(
         "team",

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from winledger.functions.file_names import WORKBOOK_SUFFIX, file_name, file_team_season
 from winledger.operators.frames import use_all_cores
 from winledger.sources.files import landed_files
+from winledger.sources.scratch import scratch_table
 from winledger.sources.tables import Tables
 from winledger.sources.xlsx import UNREADABLE, read_rows
 
@@ -97,6 +98,14 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("sheet").isNotNull()).drop("error")
 
 
+def sheet_rows_at(spark: SparkSession, location: str) -> DataFrame:
+    """The sheet rows at a location: its ``payroll_sheet_rows`` table, or else those of its workbooks."""
+    tables = Tables(spark, location)
+    if tables.has("payroll_sheet_rows"):
+        return tables.read("payroll_sheet_rows")
+    return scratch_table(sheet_rows(decode_workbooks(workbook_files(spark, location))), "sheet-rows")
+
+
 def file_outcomes(decoded: DataFrame) -> DataFrame:
     """One row per workbook, with the ``error`` that made it unreadable, if any."""
     return decoded.where(F.col("sheet").isNull()).select("file_path", "modified_at", "error")
