@@ -49,7 +49,8 @@ def test_quantiles_are_values_close_to_the_right_rank(spark, location):
         values = expected[row[:3]]
         rank, slack = len(values) * row.percentile / 100, 0.002 * len(values) + 1
         assert row.value_count == len(values) and row.estimate in values
-        assert bisect.bisect_left(values, row.estimate) + 1 - slack <= rank <= bisect.bisect(values, row.estimate) + slack
+        first, last = bisect.bisect_left(values, row.estimate) + 1, bisect.bisect(values, row.estimate)
+        assert first - slack <= rank <= last + slack
 
 
 def test_distinct_players_are_close_to_the_true_numbers(spark, location):
@@ -67,7 +68,8 @@ def test_distinct_players_are_close_to_the_true_numbers(spark, location):
 
 def test_market_rate_interval_matches_the_standard_error(spark, sample):
     priced = [row for row in spec_rows("dollars_per_war", sample) if row["total_war"] > 0]
-    prices = {season: [row["dollars_per_war"] for row in rows] for season, rows in grouped(priced, lambda row: row["season"]).items()}
+    by_season = grouped(priced, lambda row: row["season"])
+    prices = {season: [row["dollars_per_war"] for row in rows] for season, rows in by_season.items()}
     result = queries.market_rate_interval(spark, sample).collect()
     assert {row.season: row.priced_rows for row in result} == {s: len(p) for s, p in prices.items() if len(p) >= 30}
     for row in result:
@@ -94,7 +96,8 @@ def test_talent_flow_rank_solves_the_pagerank_equations(spark, location):
     steps = ((team, teams.get((player, season + 1), team)) for (player, season), team in teams.items())
     moves = collections.Counter(step for step in steps if step[0] != step[1])
     result = queries.talent_flow_rank(spark, location).collect()
-    assert {row.team: row.score for row in result} == pytest.approx(pagerank_of(sorted({*teams.values()}), moves), rel=1e-7)
+    expected = pagerank_of(sorted({*teams.values()}), moves)
+    assert {row.team: row.score for row in result} == pytest.approx(expected, rel=1e-7)
     for row in result:
         assert row.moves_in == sum(count for (_, to), count in moves.items() if to == row.team)
         assert row.moves_out == sum(count for (origin, _), count in moves.items() if origin == row.team)
@@ -122,25 +125,30 @@ def test_team_pay_premium_solves_the_ridge_problem(spark, location):
 def test_best_roster_is_nearly_as_good_as_the_best_of_all_choices(spark):
     draw, size, budget = random.Random(9), 4, 100.0
     offers = {
-        season: [(float(price), round(price * draw.uniform(0.8, 1.2) / 10, 3)) for price in draw.choices(range(1, 120), k=22)]
+        season: [
+            (float(price), round(price * draw.uniform(0.8, 1.2) / 10, 3)) for price in draw.choices(range(1, 120), k=22)
+        ]
         for season in range(20)
     }
     offers[20] = [(101.0, 9.0), (5.0, -1.0), (0.0, 3.0)]
     offers[21] = [(25.0, 1.0)] * 12 + [(100.0, 3.9), (1.0, 1e-6)]
     rows = [(season, str(id), *offer, True) for season in offers for id, offer in enumerate(offers[season])]
     columns = "season int, player_id string, salary double, total_war double, qualified boolean"
-    rosters = grouped(best_roster_under_budget(literal_rows(spark, rows, columns), size, budget).collect(), lambda row: row.season)
+    picked = best_roster_under_budget(literal_rows(spark, rows, columns), size, budget).collect()
+    rosters = grouped(picked, lambda row: row.season)
 
     assert rosters.keys() == offers.keys() - {20}
     for season, roster in rosters.items():
-        choices = (np.sum(picks, axis=0) for n in range(size) for picks in itertools.combinations(offers[season], n + 1))
+        all_picks = (picks for n in range(size) for picks in itertools.combinations(offers[season], n + 1))
+        choices = (np.sum(picks, axis=0) for picks in all_picks)
         assert len({row.player_id for row in roster}) == len(roster) <= size
         assert sum(row.salary for row in roster) <= budget
         assert sum(row.total_war for row in roster) >= 0.985 * max(wins for cost, wins in choices if cost <= budget)
 
 
 def test_best_roster_of_a_whole_league(spark, sample):
-    offers = [row for row in spec_rows("player_seasons", sample) if row["qualified"] and min(row["salary"], row["total_war"]) > 0]
+    played = spec_rows("player_seasons", sample)
+    offers = [row for row in played if row["qualified"] and min(row["salary"], row["total_war"]) > 0]
     rosters = grouped(queries.best_roster_under_budget(spark, sample).collect(), lambda row: row.season)
     for season, players in grouped(offers, lambda row: row["season"]).items():
         least_pay = np.full((27, 4000), np.inf)
@@ -172,7 +180,8 @@ def check_id_matches(spark, location):
             distance = min((edits for edits, _ in near if edits is not None), default=None)
             ids = {idfg for edits, idfg in near if edits == distance and edits is not None}
             expected[row["player_name"], row["season"]] = (distance, len(ids), min(ids) if len(ids) == 1 else None)
-    assert sorted((row[:2], row[2:]) for row in queries.missing_id_matches(spark, location).collect()) == sorted(expected.items())
+    matches = queries.missing_id_matches(spark, location).collect()
+    assert sorted((row[:2], row[2:]) for row in matches) == sorted(expected.items())
 
 
 def test_id_matches_equal_a_comparison_of_all_names(spark, location):
@@ -191,7 +200,8 @@ def test_identity_clusters_equal_a_search_in_memory(spark, location):
     triples = set()
     for row in rows_of(location, "payroll_players"):
         born = row["season"] - int(row["age"]) if row["age"] is not None and 0 <= row["age"] <= 100 else None
-        triples.add(((row["player_id"] or "").strip(" ").lower().removesuffix(".0") or None, plain_name(row["player"]), born))
+        id_key = (row["player_id"] or "").strip(" ").lower().removesuffix(".0") or None
+        triples.add((id_key, plain_name(row["player"]), born))
     links = []
     for number, (id_key, name, born) in enumerate(triples):
         shared = [f"record {number}", id_key and f"id {id_key}", name and born is not None and f"name {born} {name}"]

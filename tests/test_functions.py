@@ -82,6 +82,17 @@ def test_exact_sums_do_not_depend_on_partitioning(spark):
     assert {tenths.repartition(parts).agg(exact_sum("wins")).first()[0] for parts in (1, 7)} == {50050.0}
 
 
+@few_large_examples
+@given(st.lists(st.integers(-(10**13), 10**13), min_size=50, max_size=100))
+def test_exact_sums_equal_sums_of_decimals(spark, millionths):
+    values = literal_rows(spark, [(count / 10**6,) for count in millionths], "value double")
+    assert values.agg(exact_sum("value")).first()[0] == sum(millionths) / 10**6
+
+
+def test_an_absurd_amount_does_not_fail_a_sum(spark):
+    assert literal_rows(spark, [(1e300,), (1.5,)], "value double").agg(exact_sum("value")).first()[0] == 1e300
+
+
 def test_unknown_codes_pass_as_their_own_label(spark):
     check(spark, lambda code: display_label(code, TIER_LABELS), {"all_star": "All-Star", "new": "new", None: None})
 

@@ -22,7 +22,8 @@ def models(spark, tmp_path):
 
 def scrambled_from_2025(rows, **replacements):
     is_held_out = F.col("season") >= 2025
-    return rows.withColumns({name: F.when(is_held_out, value).otherwise(F.col(name)) for name, value in replacements.items()})
+    changed = {name: F.when(is_held_out, value).otherwise(F.col(name)) for name, value in replacements.items()}
+    return rows.withColumns(changed)
 
 
 def mean_points(rows, measures):
@@ -68,7 +69,8 @@ def test_war_projection_beats_both_baselines(spark, sample, models):
     war = {key: round(sum(found.values()), 6) for key, found in wins.items()}
 
     result = queries.war_projection(spark, sample, str(models.location)).collect()
-    assert sorted(row[:3] for row in result) == sorted((id, war[id, 2024], war.get((id, 2025))) for id, season in war if season == 2024)
+    expected = [(id, war[id, 2024], war.get((id, 2025))) for id, season in war if season == 2024]
+    assert sorted(row[:3] for row in result) == sorted(expected)
     last, actual, projected = np.array([row[1:] for row in result if row.actual_war is not None]).T
     forecasts = (projected, last, np.mean([row.last_war for row in result]))
     error, *baselines = (np.sqrt(np.mean((forecast - actual) ** 2)) for forecast in forecasts)
@@ -78,7 +80,8 @@ def test_war_projection_beats_both_baselines(spark, sample, models):
 
 def test_war_projection_ignores_the_held_out_season_and_scores_from_storage(spark, small_sample, models):
     stats = list(Warehouse(spark, small_sample).tables(["batting", "pitching"]).values())
-    trained = projections.war_projection(*(rows.where("season < 2025") for rows in stats), 2025, models).drop("actual_war")
+    earlier_stats = (rows.where("season < 2025") for rows in stats)
+    trained = projections.war_projection(*earlier_stats, 2025, models).drop("actual_war")
     examples = projections.projection_examples(*stats).where("season = 2024")
     scored = projections.project_war(LinearModel.load(models, projections.MODEL), examples)
     assert_same_rows(scored.select("idfg", "projected_war"), records(trained.drop("last_war")))
@@ -88,7 +91,8 @@ def test_war_projection_ignores_the_held_out_season_and_scores_from_storage(spar
 def test_qualification_risk_ranks_and_is_calibrated(spark, sample, models):
     result = queries.qualification_risk(spark, sample, str(models.location)).collect()
     held_out = [row for row in spec_rows("player_seasons", sample) if row["season"] == 2025]
-    assert sorted(row[:3] for row in result) == sorted((r["player_id"], r["salary"], not r["qualified"]) for r in held_out)
+    expected = [(row["player_id"], row["salary"], not row["qualified"]) for row in held_out]
+    assert sorted(row[:3] for row in result) == sorted(expected)
     assert all(0 <= row.risk <= 1 and row.salary_at_risk == row.risk * row.salary for row in result)
     risks, missed = np.array([row.risk for row in result]), np.array([row.missed for row in result])
     area = (np.sign(risks[missed][:, None] - risks[~missed]).mean() + 1) / 2
@@ -102,7 +106,8 @@ def test_qualification_risk_ignores_the_held_out_season_and_scores_from_storage(
     seasons = Warehouse(spark, small_sample)["player_seasons"]
     scrambled = scrambled_from_2025(seasons, contract_status="Other", total_war=9.0, pa=1, ip=1.0, qualified=False)
     trained = risk.qualification_risk(scrambled, 2025, models).drop("missed")
-    scored = risk.predict_risks(LinearModel.load(models, risk.MODEL), risk.risk_examples(seasons).where("season = 2025"))
+    examples = risk.risk_examples(seasons).where("season = 2025")
+    scored = risk.predict_risks(LinearModel.load(models, risk.MODEL), examples)
     assert_same_rows(scored.select(trained.columns), records(trained))
     assert_same_rows(risk.qualification_risk(seasons, 2025, models).drop("missed"), records(trained))
 
@@ -111,7 +116,8 @@ def test_qualification_risk_ignores_the_held_out_season_and_scores_from_storage(
 @pytest.mark.parametrize("seasons", [(2025,), (2024, 2025), (2023, 2024, 2025)], ids=str)
 def test_models_cope_with_next_to_no_history(spark, tmp_path, name, seasons):
     payroll = [pay("1", 1e6, season=season) for season in seasons]
-    location = write_tables(tmp_path, payroll_players=payroll, batting=[bat(1, 0.0, season=season - 1) for season in seasons])
+    batting = [bat(1, 0.0, season=season - 1) for season in seasons]
+    location = write_tables(tmp_path, payroll_players=payroll, batting=batting)
     (row,) = getattr(queries, name)(spark, location).collect()
     assert np.isfinite(row[-1])
 
@@ -120,7 +126,8 @@ def test_comparable_batters_are_near_in_scaled_measures(spark, sample):
     measures = similarity.BATTER_PROFILE
     usable = [row for row in rows_of(sample, "batting") if None not in map(row.get, measures) and row["pa"] >= 100]
     points = mean_points(usable, measures)
-    by_season = {season: np.array([p for key, p in points.items() if key[1] == season]) for season in {s for _, s in points}}
+    seasons = {season for _, season in points}
+    by_season = {season: np.array([point for key, point in points.items() if key[1] == season]) for season in seasons}
     spreads = {season: values.std(axis=0) for season, values in by_season.items()}
 
     result = sorted(queries.comparable_batters(spark, sample).collect())
@@ -175,7 +182,9 @@ def test_contract_surplus_in_a_market_with_steady_players_and_known_inflation(sp
 
 
 def test_contract_surplus_projects_wins_better_than_the_mean_in_a_backtest(spark, sample):
-    actual = {row["player_id"]: row["total_war"] for row in spec_rows("player_seasons", sample) if row["season"] == 2025}
+    played = spec_rows("player_seasons", sample)
+    actual = {row["player_id"]: row["total_war"] for row in played if row["season"] == 2025}
     contracts = queries.remaining_contract_surplus(spark, sample, as_of=2024).where("last_year = 2025").collect()
-    projected, won = np.array([(row.projected_war, actual[row.player_id]) for row in contracts if row.player_id in actual]).T
+    outcomes = [(row.projected_war, actual[row.player_id]) for row in contracts if row.player_id in actual]
+    projected, won = np.array(outcomes).T
     assert np.sqrt(np.mean((projected - won) ** 2)) < won.std()

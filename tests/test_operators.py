@@ -10,7 +10,6 @@ from tests.support.tables import assert_same_rows, records
 from winledger.operators import graphs, ordering
 from winledger.operators.clustering import k_means
 from winledger.operators.frames import literal_rows
-from winledger.operators.joins import hot_keys, left_join
 from winledger.operators.neighbours import nearest_neighbours
 from winledger.operators.ordering import ascending, descending
 from winledger.operators.statistics import bootstrap_means, exact_median, huber_lines
@@ -70,14 +69,6 @@ def test_top_k_is_the_same_beyond_the_limit_that_spark_pushes_down(spark, settin
     assert len(pushed_down) == 21
 
 
-def test_left_join_sets_hot_keys_apart_without_changing_the_result(spark, setting, scores):
-    setting(ROWS_PER_TASK, 20)
-    left = literal_rows(spark, [(7, "a"), (7, "b"), (3, "c"), (99, "d"), (None, "e")], "score int, name string")
-    right = score_frame(spark, scores)
-    assert hot_keys(right, ["score"]).collect() == [(7,)]
-    assert_same_rows(left_join(left, right, ["score"]), records(left.join(right, "score", "left")))
-
-
 def test_exact_median(spark, any_size):
     draw = random.Random(2)
     groups = {
@@ -127,21 +118,33 @@ def test_components_of_long_chains_and_big_stars(spark):
     assert sorted(found) == sorted((node, root) for node, root in components_of(edges).items() if node != root)
 
 
-def test_pagerank_with_dead_ends_loners_and_a_node_called_hub(spark):
+def test_pagerank_with_dead_ends_and_loners(spark):
     nodes = ["a", "b", "c", "hub", "loner"]
     moves = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("b", "c"): 1, ("c", "a"): 2, ("c", "hub"): 1}
     scores = graphs.pagerank(
         literal_rows(spark, [(node,) for node in nodes], "node string"),
-        literal_rows(spark, [(*ends, count) for ends, count in moves.items()], "source string, target string, weight long"),
+        literal_rows(spark, [(*ends, n) for ends, n in moves.items()], "source string, target string, weight long"),
     )
     assert dict(scores.collect()) == pytest.approx(pagerank_of(nodes, moves), rel=1e-7)
 
 
+def test_pagerank_around_a_hot_node_and_a_slowly_mixing_ring(spark, setting):
+    setting(ROWS_PER_TASK, 20)
+    nodes = list(range(90))
+    moves = {(0, leaf): leaf for leaf in range(1, 86)} | {(leaf, 0): 1 for leaf in range(1, 60)}
+    moves |= {(node, node + 1): 1 for node in range(85, 89)} | {(89, 85): 1}
+    edges = literal_rows(spark, [(*ends, count) for ends, count in moves.items()], "source int, target int, weight int")
+    scores = graphs.pagerank(literal_rows(spark, [(node,) for node in nodes], "node int"), edges)
+    assert dict(scores.collect()) == pytest.approx(pagerank_of(nodes, moves), rel=1e-7)
+
+
 def test_neighbours_in_groups_of_any_size_even_among_identical_points(spark):
     draw = np.random.default_rng(6)
     groups = {1: draw.normal(size=(1, 4)), 2: draw.normal(size=(3, 4)), 3: draw.normal(size=(1500, 4))}
     groups[3][:500] = 0.25
-    rows = [(name, len(points), id, point.tolist()) for name, points in groups.items() for id, point in enumerate(points)]
+    rows = [
+        (name, len(points), id, point.tolist()) for name, points in groups.items() for id, point in enumerate(points)
+    ]
     frame = literal_rows(spark, rows, "group int, group_size long, id long, vector array<double>")
     found = nearest_neighbours(frame, 5, block_size=64).collect()
 

@@ -12,7 +12,10 @@ from winledger.sources.store import Store
 def test_a_clean_league_passes_all_assertions(spark, tmp_path):
     teams = [team(f"{number:03d} Owls", "AL" if number % 2 else "NL") for number in range(30)]
     location = write_tables(
-        tmp_path / "raw", dim_teams=teams, payroll_players=[pay("1", 1e6, "007 Owls")], batting=[bat(1, 2.0, team="007")]
+        tmp_path / "raw",
+        dim_teams=teams,
+        payroll_players=[pay("1", 1e6, "007 Owls")],
+        batting=[bat(1, 2.0, team="007")],
     )
     check_models(spark, location, str(tmp_path / "audit"))
     outcomes = Store(spark, str(tmp_path / "audit")).read(ASSERTION_OUTCOMES).collect()
@@ -45,3 +48,34 @@ def test_the_suite_counts_as_many_failures_as_a_rule_lists(spark, rule, failures
 def test_exempt_team_codes_are_a_parameter(spark, awkward):
     unknown = queries.check_relationship(spark, awkward, exempt_codes=["ZZZ"]).where("model = 'stg_batting'")
     assert sorted(row.team for row in unknown.collect()) == ["- - -", "SFG"]
+
+
+def test_double_loads_and_renamed_copies_are_found_by_their_content(spark, tmp_path):
+    owls = [pay("1", 5e6), pay("2", None)]
+    geese = [pay("3", 2e6, "Geese"), pay("3", 2e6, "Geese"), pay("4", 1e6, "Geese")]
+    renamed = [row | {"source_file": "Geese-2024 (1).xlsx"} for row in reversed(geese)]
+    revised = [pay("1", 5e6, source_file="Owls-2024 (1).xlsx"), pay("2", 1.0, source_file="Owls-2024 (1).xlsx")]
+    location = write_tables(tmp_path, payroll_players=owls * 3 + geese + renamed + revised)
+    assert sorted(queries.repeated_loads(spark, location).collect()) == [
+        ("Geese-2024 (1).xlsx", 3, 1, "Geese-2024.xlsx", 5e6),
+        ("Owls-2024.xlsx", 6, 3, None, 10e6),
+    ]
+
+
+def test_team_names_are_only_repaired_where_one_listed_team_fits(spark, tmp_path):
+    listed = [team(name) for name in ("Tin Geese", "Tin Owls", "Sea Voles", "Moles", "Moles Reserve")]
+    given = ["Tin Geese", " tin  owls", "Tin", "Sea", "Se", "moles"]
+    location = write_tables(tmp_path, dim_teams=listed, payroll_players=[pay("1", 1.0, name) for name in given])
+    repairs = queries.team_name_repairs(spark, location).select("team", "candidates", "proposed_team")
+    assert sorted(repairs.collect()) == [
+        (" tin  owls", 1, "Tin Owls"),
+        ("Se", 0, None),
+        ("Sea", 1, "Sea Voles"),
+        ("Tin", 2, None),
+        ("moles", 1, "Moles"),
+    ]
+
+
+def test_a_shared_abbreviation_is_listed(spark, tmp_path):
+    location = write_tables(tmp_path, dim_teams=[team("Owls"), team("Owlets") | {"team_id": "OWT"}])
+    assert queries.check_unique(spark, location).collect() == [("dim_teams", "abbreviation", "OWL", 2)]

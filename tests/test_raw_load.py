@@ -15,23 +15,30 @@ from winledger.plans.raw_load import (
 )
 from winledger.quality.queries import load_history
 from winledger.sources.store import Store
+from winledger.streaming.queries import stream_load_monitor
 
 
 @pytest.fixture
 def raw(spark, tmp_path):
     store = Store(spark, str(tmp_path / "raw"))
-    create_raw_tables(store, {"payroll_summary": schemas.PAYROLL_SUMMARY})
+    with store.update() as update:
+        create_raw_tables(update, {"payroll_summary": schemas.PAYROLL_SUMMARY})
     return store
 
 
+def load_summaries(store, path) -> bool:
+    with store.update() as update:
+        return load_by_name(update, "payroll_summary", [str(path)])
+
+
 def snapshot(path, **columns) -> str:
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), path)
     return str(path)
 
 
 def log_of(store, *columns):
-    return [tuple(row) for row in store.read(LOAD_LOG).orderBy("last_load_time", "file_name").select(*columns).collect()]
+    return store.read(LOAD_LOG).orderBy("last_load_time", "file_name").select(*columns).collect()
 
 
 def load(spark, landing, target, **options):
@@ -49,17 +56,19 @@ def test_raw_tables_are_exact_copies_however_often_they_are_loaded(spark, awkwar
 
 def test_columns_match_by_name_and_values_convert(raw, tmp_path):
     drifted = snapshot(tmp_path / "odd [1] 50%.parquet", extra=[1], SEASON=["2024"], Team=["Owls"])
-    assert load_by_name(raw, "payroll_summary", [drifted])
-    assert load_by_name(raw, "payroll_summary", [drifted])
+    assert load_summaries(raw, drifted)
+    assert load_summaries(raw, drifted)
     assert raw.read("payroll_summary").collect() == [("Owls", 2024, None, None)]
     assert log_of(raw, "status", "rows_parsed", "rows_loaded") == [("Loaded", 1, 1), ("Load skipped", None, 0)]
 
 
-@pytest.mark.parametrize(("seasons", "culprit"), [(["2024", "soon", "later"], "soon"), ([2024.0, 2024.5, 3e9], "2024.5")])
+@pytest.mark.parametrize(
+    ("seasons", "culprit"), [(["2024", "soon", "later"], "soon"), ([2024.0, 2024.5, 3e9], "2024.5")]
+)
 def test_one_bad_value_fails_all_files_of_the_snapshot(raw, tmp_path, seasons, culprit):
     snapshot(tmp_path / "in" / "a.parquet", season=seasons[:1])
     snapshot(tmp_path / "in" / "b.parquet", season=seasons)
-    assert not load_by_name(raw, "payroll_summary", [str(tmp_path / "in")])
+    assert not load_summaries(raw, tmp_path / "in")
     assert raw.read("payroll_summary").count() == 0
     assert log_of(raw, "status", "rows_parsed", "rows_loaded", "error_count", "first_error_message") == [
         ("Load failed", 1, 0, 0, None),
@@ -67,6 +76,22 @@ def test_one_bad_value_fails_all_files_of_the_snapshot(raw, tmp_path, seasons, c
     ]
 
 
+def test_folders_that_name_a_season_give_that_column(raw, tmp_path):
+    snapshot(tmp_path / "in" / "season=2023" / "a.parquet", team=["Owls"])
+    assert load_summaries(raw, tmp_path / "in")
+    snapshot(tmp_path / "in" / "season=2024" / "a.parquet", team=["Geese"])
+    assert load_summaries(raw, tmp_path / "in")
+    assert sorted(raw.read("payroll_summary").select("season", "team").collect()) == [(2023, "Owls"), (2024, "Geese")]
+
+
+def test_the_load_monitor_follows_the_log_of_the_load_job(spark, tmp_path):
+    land(tmp_path / "landing", "batting", [bat(1, 1.0), bat(2, 2.0)])
+    for attempts in (1, 2):
+        load(spark, tmp_path / "landing", tmp_path / "raw")
+        hours = stream_load_monitor(spark, str(tmp_path / "raw"), str(tmp_path / "watch"))
+        assert hours.selectExpr("sum(attempts)", "sum(rows_loaded)").first() == (attempts, 2)
+
+
 def test_a_restart_loads_only_the_files_that_are_missing(spark, tmp_path):
     landing, target = tmp_path / "landing", tmp_path / "raw"
     land(landing, "batting", [bat(1, 1.0)])
@@ -87,5 +112,6 @@ def test_a_restart_loads_only_the_files_that_are_missing(spark, tmp_path):
     load(spark, landing, target)
     assert sorted(row.idfg for row in store.read("batting").collect()) == [1, 2]
     assert store.read("payroll_summary").count() == 1
-    attempts = [(status, bool(why)) for name, status, why in log_of(store, "file_name", "status", "first_error_message") if name.endswith(late.name)]
+    entries = log_of(store, "file_name", "status", "first_error_message")
+    attempts = [(status, bool(why)) for name, status, why in entries if name.endswith(late.name)]
     assert attempts == [("Load failed", True), ("Loaded", False)]

@@ -55,7 +55,8 @@ def test_a_failed_build_leaves_the_previous_mart_readable(spark, awkward, empty,
 
 def test_validation_stores_all_reports(spark, awkward, tmp_path):
     queries.raw_validation_job(spark, awkward, str(tmp_path))
-    for name in ("season_coverage", "key_coverage_diff", "duplicate_key_report", "salary_outliers", "rows_per_source_file"):
+    names = ("season_coverage", "key_coverage_diff", "duplicate_key_report", "salary_outliers", "rows_per_source_file")
+    for name in names:
         assert_same_rows(Store(spark, str(tmp_path)).read(name), spec_rows(name, awkward))
 
 

@@ -58,7 +58,10 @@ def test_chosen_sheets_from_a_folder_with_subfolders(spark, tmp_path):
     path = "new drop/Tin Geese 100%-2024.xlsx"
     assert queries.workbook_scan(spark, str(tmp_path), ["Two"]).collect() == [(path, "Two", 2, 1, "Player", "Bo")]
     listing = queries.file_listing(spark, str(tmp_path)).select("file_path", "size_bytes", "status", "team")
-    assert sorted(listing.collect()) == [(path, len(content), "ok", "Tin Geese 100%"), ("notes.txt", 14, "ignored", None)]
+    assert sorted(listing.collect()) == [
+        (path, len(content), "ok", "Tin Geese 100%"),
+        ("notes.txt", 14, "ignored", None),
+    ]
 
 
 def test_rejected_workbooks_come_with_their_reason(spark, awkward):
@@ -93,7 +96,8 @@ def test_impossible_seasons_are_refused(seasons):
 
 
 def test_any_text_survives_the_team_list(spark, tmp_path):
-    texts = [" padded ", "", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf\r", "Ñandús", "007", "NULL", "#1", "back\\", '""']
+    texts = [" padded ", "", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf\r"]
+    texts += ["Ñandús", "007", "NULL", "#1", "back\\", '""']
     teams = [dict.fromkeys(TEAM_LIST_HEADER.split(","), text) for text in texts]
     seeds.write_seed_csv(frame(spark, "dim_teams", teams), str(tmp_path / "teams.csv"))
     for _ in range(2):

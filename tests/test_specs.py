@@ -8,6 +8,7 @@ from winledger.specs import spec_names, spec_sql
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in spec_names()]
+SALTED = ["dollars_per_war", "team_drilldown", "traded_player_war_split", "repeated_loads"]
 ORDERED = [
     "team_war_value",
     "league_overview",
@@ -20,6 +21,8 @@ ORDERED = [
     "salary_war_frontier",
     "player_career_value",
     "player_team_history",
+    "payroll_concentration",
+    "corrected_team_value",
 ]
 
 
@@ -35,7 +38,7 @@ def test_query_agrees_with_its_sql(spark, request, tables, name):
     check(spark, name, request.getfixturevalue(tables))
 
 
-@pytest.mark.parametrize("name", ["dollars_per_war", *ORDERED])
+@pytest.mark.parametrize("name", [*SALTED, *ORDERED])
 def test_paths_for_large_inputs_give_the_same_rows(spark, awkward, as_if_huge, name):
     check(spark, name, awkward)
 

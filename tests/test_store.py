@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from winledger.operators.frames import literal_rows
 from winledger.sources.scratch import scratch_folder, shared_folder
+from winledger.sources.sharing import export_tables, register_tables
 from winledger.sources.store import ConflictingUpdate, Store
 
 
@@ -76,6 +77,16 @@ def test_superseded_folders_are_listed_and_kept(store, rows):
     assert Path(old[0].removeprefix("file:")).is_dir()
 
 
+def test_tables_can_be_exported_and_registered_for_other_tools(spark, store, rows, tmp_path):
+    store.replace("teams", rows((2023, "Owls"), (2024, "Geese")), "season")
+    store.replace("nothing", rows(), "season")
+    export_tables(spark, str(store.location), str(tmp_path / "plain"))
+    register_tables(spark, str(store.location), "dashboard")
+    for name in ("teams", "nothing"):
+        for shared in (spark.read.parquet(f"{tmp_path}/plain/{name}.parquet"), spark.table(f"dashboard.{name}")):
+            assert (shared.columns, sorted(shared.collect())) == (["season", "team"], content(store, name))
+
+
 def test_reading_an_unknown_table_names_it(store):
     with pytest.raises(FileNotFoundError, match="no table teams"):
         store.read("teams")

@@ -49,6 +49,12 @@ def test_team_mart(spark, season):
     ]
 
 
+def test_teams_are_listed_from_the_cheapest_win_to_none_at_all(spark, awkward):
+    listed = reports.teams_by_cost(spark, awkward).select("season", "dollars_per_war").collect()
+    assert listed == sorted(listed, key=lambda row: (row.season, row.dollars_per_war is None, row.dollars_per_war))
+    assert (2024, None) in listed
+
+
 def test_qualifying_thresholds_are_parameters(spark, season):
     qualified = queries.dollars_per_war_qualified(spark, season, min_pa=301, min_ip=31)
     assert sorted(row.player_id for row in qualified.collect()) == ["1", "3"]

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from winledger.domain import FIRST_SEASON, FULL_SEASON_VOLUME, LAST_SEASON, QUALIFYING_VOLUME, VOLUME_COLUMN
 from winledger.functions import metrics
-from winledger.functions.numbers import exact_sum, ratio
+from winledger.functions.numbers import exact_sum
 from winledger.operators.frames import require_present, union_tagged
+from winledger.operators.joins import lookup
 from winledger.operators.ordering import ascending, descending, with_position, with_ranks
-from winledger.warehouse.players import PLAYER_SEASON, season_performance, team_pay
+from winledger.warehouse.players import team_shares
 
 
 def in_next_season(value: Column | str, player: Sequence[str] = ("player_id",)) -> Column:
@@ -56,26 +57,14 @@ def player_team_history(payroll: DataFrame) -> DataFrame:
     order = [ascending("first_season"), ascending("last_season"), ascending("team")]
     numbered = with_position(spells, ["player_id"], order, "spell_no")
     latest = numbered.groupBy("player_id").agg(F.max("last_season").alias("latest_season"))
-    return numbered.join(latest, "player_id").selectExpr(
+    return lookup(numbered, latest, ["player_id"]).selectExpr(
         *spells.columns, "int(spell_no) as spell_no", "last_season = latest_season as is_latest"
     )
 
 
 def traded_player_war_split(payroll: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
     """A traded player's wins shared among the teams in proportion to their pay, or else equally."""
-    pay = team_pay(payroll).select(*PLAYER_SEASON, "team", "pay")
-    weight = F.greatest("pay", F.lit(0.0))
-    traded = (
-        pay.groupBy(*PLAYER_SEASON)
-        .agg(F.count("*").alias("teams"), F.sum(weight).alias("total_weight"))
-        .where(F.col("teams") > 1)
-        .join(season_performance(batting, pitching), PLAYER_SEASON, "left")
-        .fillna({"total_war": 0.0})
-    )
-    share = F.coalesce(ratio(weight, "total_weight"), 1 / F.col("teams"))
-    return pay.join(traded, PLAYER_SEASON).select(
-        *pay.columns, "total_war", share.alias("share"), (F.col("total_war") * share).alias("allocated_war")
-    )
+    return team_shares(payroll, batting, pitching, min_teams=2).drop("qualified")
 
 
 def war_tier_transitions(

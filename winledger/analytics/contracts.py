@@ -36,7 +36,7 @@ _CLAUSE_END = (
 )
 _AMOUNT = r"(?i)\$([0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?)(?:\s?([MK])(?:illion|M)?\b)?"
 _YEAR = r"(?<![$0-9.,])(20[0-9]{2})(?![0-9])"
-_CONDITION = r"(?i)\b([0-9]{1,4})[- ](plate appearance|inning|start|game|save|appearance|club|team)s?\b"
+_CONDITION = r"(?i)\b([0-9]{1,3})[- ](plate appearance|inning|start|game|save|appearance|club|team)s?\b"
 
 
 def _found(text: Column | str, pattern: str, group: int = 1) -> Column:
@@ -50,13 +50,18 @@ def _dollars(text: Column | str, pattern: str) -> Column:
     return F.concat(F.translate(_found(text, pattern), ",", ""), exponent).try_cast("double")
 
 
+def contract_years(contract: Column | str) -> Column:
+    """The length of a contract such as '3yr/$20.25M', or null."""
+    return _found(contract, r"(?i)(?<![0-9])([0-9]{1,2}) *yr").cast("int")
+
+
 def contract_terms(payroll_players: DataFrame) -> DataFrame:
     """Length and value of each contract text such as '3yr/$20.25M', and how many listed AAVs disagree."""
     # Texts are read after a first aggregation, once per listed value instead of once per row.
     listed = require_present(payroll_players, "contract").groupBy("contract", "aav").count()
     terms = listed.withColumns(
         {
-            "years": _found("contract", r"(?i)(?<![0-9])([0-9]{1,2}) *yr").cast("int"),
+            "years": contract_years("contract"),
             "total_value": _dollars("contract", r"(?i)\$([0-9]+(?:\.[0-9]+)?)([MK])"),
         }
     ).withColumn("annual_value", ratio("total_value", "years"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from winledger.functions.text import clean_player_id, name_key
 from winledger.operators.frames import require_present, union_all
 from winledger.operators.graphs import connected_components
-from winledger.sources.scratch import checkpoint, scratch_table
+from winledger.operators.joins import lookup
+from winledger.sources.scratch import scratch_table
 
 _OLDEST_AGE = 100
 
@@ -35,17 +36,20 @@ def missing_id_matches(payroll: DataFrame, batting: DataFrame, pitching: DataFra
     known = (
         union_all(stats.select("season", name_key("name").alias("known"), "idfg") for stats in (batting, pitching))
         .where(F.col("known") != "")
-        .distinct()
     )
-    similar = (
-        _with_variants(known.select("season", "known").distinct(), "known")
-        .join(_with_variants(wanted.where("wanted != ''").drop("player_name").distinct(), "wanted"), ["season", "variant"])
-        .select("season", "wanted", "known", F.levenshtein("wanted", "known", 1).alias("distance"))
-        .where(F.col("distance") >= 0)
+    known_variants = _with_variants(known.select("season", "known").distinct(), "known")
+    wanted_variants = _with_variants(wanted.where("wanted != ''").select("season", "wanted").distinct(), "wanted")
+    # Once stored, these few rows have a known size, and Spark can bring them to the many known names.
+    similar = scratch_table(
+        known_variants.join(scratch_table(wanted_variants, "name-variants"), ["season", "variant"])
+        .select("season", "wanted", "known")
         .distinct()
+        .withColumn("distance", F.levenshtein("wanted", "known", 1))
+        .where(F.col("distance") >= 0),
+        "similar-names",
     )
     closest = (
-        similar.join(known, ["season", "known"])
+        known.join(similar, ["season", "known"])
         .groupBy("season", "wanted", "distance")
         .agg(F.count_distinct("idfg").alias("candidates"), F.min("idfg").alias("idfg"))
         .groupBy("season", "wanted")
@@ -68,23 +72,22 @@ def player_identity_clusters(payroll_players: DataFrame) -> DataFrame:
     """
     age = F.col("age")
     birth_year = F.when(age.between(0, _OLDEST_AGE), F.col("season") - F.floor(age)).cast("int")
-    records = payroll_players.select(
+    keys = payroll_players.select(
         clean_player_id(F.lower("player_id")).alias("id_key"),
         name_key("player").alias("name_key"),
         birth_year.alias("birth_year"),
-    ).distinct()
+    )
+    records = scratch_table(keys.distinct(), "identities")
     person = ["name_key", "birth_year"]
-    least_ids = records.groupBy(*person).agg(F.min(F.when(F.col("name_key") != "", F.col("id_key"))).alias("least_id"))
-    linked = checkpoint(records.join(least_ids, person, "left"))
+    least_ids = records.where(F.col("name_key") != "").groupBy(*person).agg(F.min("id_key").alias("least_id"))
+    linked = scratch_table(lookup(records, least_ids, person), "linked-identities")
 
     roots = connected_components(require_present(linked, "id_key", "least_id").select("id_key", "least_id"))
-    clustered = (
-        linked.withColumn("node", F.coalesce("id_key", "least_id"))
-        .join(roots, "node", "left")
-        .select(*records.columns, F.coalesce("root", "node").alias("cluster_id"))
+    clustered = lookup(linked.withColumn("node", F.coalesce("id_key", "least_id")), roots, ["node"]).select(
+        *records.columns, F.coalesce("root", "node").alias("cluster_id")
     )
     sizes = clustered.groupBy("cluster_id").count()
     # A record that leads to no id at all can have no link either, so it stands alone.
-    return clustered.join(sizes, "cluster_id", "left").select(
+    return lookup(clustered, sizes, ["cluster_id"]).select(
         *clustered.columns, F.coalesce("count", F.lit(1)).alias("cluster_size")
     )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from winledger.domain import GUARANTEED, QUALIFYING_VOLUME, VOLUME_COLUMN
 from winledger.functions import metrics
-from winledger.functions.numbers import exact, ratio
+from winledger.functions.numbers import exact, exact_sum, ratio
 from winledger.operators.ordering import MINIMUM, descending, with_preceding
 from winledger.operators.statistics import bootstrap_means, exact_median, huber_lines
-from winledger.quality.profiling import long_measures
-from winledger.sources.scratch import checkpoint
+from winledger.operators.wide import each_column, filled_cells, numeric_columns
+from winledger.sources.scratch import checkpoint, scratch_table
 from winledger.warehouse.valuations import MARKET_RATE
 
 # Fewer observations than this give no interval, line or correlation.
@@ -22,7 +22,7 @@ def season_market_rate(valuations: DataFrame) -> DataFrame:
     Players with a sliver of a win inflate the mean; the other two show by how much.
     """
     is_priced = F.col("total_war") > 0
-    rows = checkpoint(valuations.select("season", "salary", "total_war", "dollars_per_war"))
+    rows = scratch_table(valuations.select("season", "salary", "total_war", "dollars_per_war"), "prices")
     rates = rows.groupBy("season").agg(
         F.count_if(is_priced).alias("priced_rows"),
         F.avg("dollars_per_war").alias("mean_rate"),
@@ -84,7 +84,8 @@ def salary_war_frontier(player_seasons: DataFrame) -> DataFrame:
     Only the cheapest offer of each WAR total can be among them, and it is if all higher totals cost more.
     """
     offer = ["season", "total_war", "salary"]
-    players = checkpoint(paid_regulars(player_seasons).select("season", "player_id", "main_team", "salary", "total_war"))
+    candidates = paid_regulars(player_seasons).select("season", "player_id", "main_team", "salary", "total_war")
+    players = scratch_table(candidates, "offers")
     cheapest = players.groupBy("season", "total_war").agg(F.min("salary").alias("salary"))
     compared = with_preceding(cheapest, ["season"], [descending("total_war")], "rival", F.col("salary"), MINIMUM)
     unbeaten = compared.where(F.isnull("rival") | (F.col("salary") < F.col("rival")))
@@ -96,24 +97,23 @@ def contract_status_efficiency(qualified: DataFrame) -> DataFrame:
 
     def share(total: str) -> Column:
         # The window holds a season's few aggregated rows, one per status.
-        return ratio(F.col(total).cast("double"), F.sum(total).over(Window.partitionBy("season")).cast("double"))
+        return ratio(total, F.sum(exact(total)).over(Window.partitionBy("season")).cast("double"))
 
     totals = qualified.groupBy("season", "contract_status").agg(
         F.count("*").alias("players"),
-        F.sum(exact("salary")).alias("pay"),
-        F.sum(exact("total_war")).alias("wins"),
+        exact_sum("salary").alias("total_salary"),
+        exact_sum("total_war").alias("total_war"),
         F.count_if(F.col("dollars_per_war") < F.col(MARKET_RATE)).alias("bargains"),
     )
-    pay, wins = F.col("pay").cast("double"), F.col("wins").cast("double")
     return totals.select(
         "season",
         "contract_status",
         "players",
-        pay.alias("total_salary"),
-        wins.alias("total_war"),
-        metrics.cost_per_war(pay, wins).alias("dollars_per_war"),
-        share("pay").alias("salary_share"),
-        share("wins").alias("war_share"),
+        "total_salary",
+        "total_war",
+        metrics.cost_per_war("total_salary", "total_war").alias("dollars_per_war"),
+        share("total_salary").alias("salary_share"),
+        share("total_war").alias("war_share"),
         "bargains",
     )
 
@@ -121,16 +121,17 @@ def contract_status_efficiency(qualified: DataFrame) -> DataFrame:
 def war_correlations(stats: DataFrame, kind: str) -> DataFrame:
     """How closely each measure of a statistics table goes with WAR among players with qualifying time."""
     regulars = stats.where(F.col(VOLUME_COLUMN[kind]) >= QUALIFYING_VOLUME[kind])
-    measures = long_measures(regulars, ["war"])
+    measures = numeric_columns(stats, except_for=("idfg", "season", "war"))
     varies = (F.min("value") < F.max("value")) & (F.min("war") < F.max("war"))
     # Spark's own corr raises an error on a constant column, even behind a condition.
     pearson = F.try_divide(F.covar_pop("value", "war"), F.stddev_pop("value") * F.stddev_pop("war"))
     correlations = (
-        measures.cells.where("value is not null and war is not null")
-        .groupBy("measure_no")
+        filled_cells(regulars.where("war is not null"), measures, ["war"])
+        .groupBy("column_no")
         .agg(
             F.count("*").alias("pairs"),
             F.when(varies & (F.count("*") >= MIN_OBSERVATIONS), pearson).alias("correlation"),
         )
     )
-    return measures.names.join(correlations, "measure_no", "left").drop("measure_no").fillna({"pairs": 0})
+    names = stats.sparkSession.range(0, 1, numPartitions=1).select(each_column(measures))
+    return names.join(correlations, "column_no", "left").drop("column_no").fillna({"pairs": 0})

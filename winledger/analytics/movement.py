@@ -7,17 +7,19 @@ from winledger.analytics.careers import in_next_season
 from winledger.domain import ARBITRATION, GUARANTEED
 from winledger.functions.numbers import or_zero
 from winledger.operators.graphs import fixed_point, pagerank
-from winledger.sources.scratch import checkpoint
+from winledger.operators.joins import lookup
+from winledger.sources.scratch import scratch_table
 
 
 def talent_flow_rank(player_seasons: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each team's moves in and out between seasons, and its PageRank in the network of those moves."""
     next_team = F.nullif(in_next_season("main_team"), F.col("main_team"))
     # Players who stay are counted too, without a target, so that every team appears as a source.
-    flows = checkpoint(
+    flows = scratch_table(
         player_seasons.select(F.col("main_team").alias("source"), next_team.alias("target"))
         .groupBy("source", "target")
-        .agg(F.count("target").alias("weight"))
+        .agg(F.count("target").alias("weight")),
+        "flows",
     )
     teams = (
         flows.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) as (node, arrived, departed)")
@@ -36,10 +38,11 @@ def team_pay_premium(player_seasons: DataFrame, player_penalty: float = 1, team_
     team effect, each shrunk towards zero by its penalty. Given the team effects, a player's effect is a
     shrunk mean; putting that in leaves equations between teams only, so the iterations never read players.
     """
-    salaries = checkpoint(
+    salaries = scratch_table(
         player_seasons.where("salary > 0 and teams = 1")
         .where(F.col("contract_status").isin(GUARANTEED, ARBITRATION))
-        .selectExpr("player_id", "season", "contract_status", "main_team as team", "ln(salary) as log_salary")
+        .selectExpr("player_id", "season", "contract_status", "main_team as team", "ln(salary) as log_salary"),
+        "negotiated-salaries",
     )
     market = ["season", "contract_status"]
     usual = salaries.groupBy(*market).agg(F.avg("log_salary").alias("usual"))
@@ -54,14 +57,15 @@ def team_pay_premium(player_seasons: DataFrame, player_penalty: float = 1, team_
         F.collect_list("team").over(career).alias("career_teams"),
     )
     is_first = F.col("pos") == 0
-    couplings = checkpoint(
+    couplings = scratch_table(
         observed.select("team", "pull", "residual", F.posexplode("career_teams").alias("pos", "source"))
         .groupBy("team", "source")
         .agg(
             F.sum("pull").alias("pull"),
             F.count_if(is_first).alias("observations"),
             F.sum(F.when(is_first, F.col("residual"))).alias("residual"),
-        )
+        ),
+        "couplings",
     )
     is_own = F.col("source") == F.col("team")
     stiffness = F.sum("observations") + team_penalty - F.sum(F.when(is_own, F.col("pull")))
@@ -70,9 +74,9 @@ def team_pay_premium(player_seasons: DataFrame, player_penalty: float = 1, team_
         stiffness.alias("stiffness"),
         (or_zero(F.sum("residual")) / stiffness).alias("constant"),
     )
-    effects = fixed_point(
-        teams.selectExpr("team as node", "constant", "constant as value"),
-        couplings.where(~is_own).join(teams, "team").selectExpr("source", "team as target", "pull / stiffness as weight"),
+    weights = lookup(couplings.where(~is_own), teams.select("team", "stiffness"), ["team"]).selectExpr(
+        "source", "team as target", "pull / stiffness as weight"
     )
+    effects = fixed_point(teams.selectExpr("team as node", "constant"), weights)
     premiums = effects.select(F.col("node").alias("team"), F.exp("value").alias("premium"))
     return teams.select("team", "observations").join(premiums, "team")

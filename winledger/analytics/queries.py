@@ -2,8 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winledger.analytics import careers, contracts, identity, market, movement, rosters, sketches, teams
-from winledger.domain import STATS_KINDS
+from winledger.analytics import (
+    careers,
+    contracts,
+    deals,
+    identity,
+    market,
+    movement,
+    roster_building,
+    rosters,
+    sketches,
+    teams,
+)
+from winledger.domain import LAST_SEASON, STATS_KINDS
 from winledger.operators.frames import union_tagged
 from winledger.warehouse import Warehouse
 
@@ -79,6 +90,21 @@ def team_year_over_year(spark: SparkSession, location: str, **options) -> DataFr
     return teams.team_year_over_year(Warehouse(spark, location)["team_seasons"], **options)
 
 
+def corrected_team_value(spark: SparkSession, location: str) -> DataFrame:
+    """Team efficiency and rank with repeats removed and traded players' wins shared, beside the mart's."""
+    return roster_building.corrected_team_value(*_tables(spark, location, "team_shares", "team_seasons"))
+
+
+def payroll_concentration(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each team's payroll goes to few players: top earner's share and Gini coefficient."""
+    return roster_building.payroll_concentration(Warehouse(spark, location)["team_pay"])
+
+
+def roster_turnover(spark: SparkSession, location: str) -> DataFrame:
+    """The players, pay and wins that each team gained and lost since the season before."""
+    return roster_building.roster_turnover(Warehouse(spark, location)["team_shares"])
+
+
 def talent_flow_rank(spark: SparkSession, location: str, **options) -> DataFrame:
     """How strongly players flow towards each team between seasons. Option: ``damping``."""
     return movement.talent_flow_rank(Warehouse(spark, location)["player_seasons"], **options)
@@ -117,13 +143,14 @@ def aging_curve(spark: SparkSession, location: str) -> DataFrame:
 
 def future_obligations(spark: SparkSession, location: str) -> DataFrame:
     """What each team had already committed for every later year, as of each season."""
-    staged = _tables(spark, location, "stg_payroll_players", "stg_payroll_other_payments")
-    return contracts.future_obligations(*staged)
+    warehouse = Warehouse(spark, location).spread("payroll_players")
+    return contracts.future_obligations(warehouse["stg_payroll_players"], warehouse["stg_payroll_other_payments"])
 
 
 def free_agent_classes(spark: SparkSession, location: str) -> DataFrame:
     """The players, pay and wins that reach free agency in each coming year."""
-    return contracts.free_agent_classes(*_tables(spark, location, "stg_payroll_players", "player_seasons"))
+    warehouse = Warehouse(spark, location).spread("payroll_players")
+    return contracts.free_agent_classes(warehouse["stg_payroll_players"], warehouse["player_seasons"])
 
 
 def contract_terms(spark: SparkSession, location: str) -> DataFrame:
@@ -136,6 +163,22 @@ def contract_clause_extraction(spark: SparkSession, location: str) -> DataFrame:
     return contracts.contract_clauses(Warehouse(spark, location)["payroll_players"])
 
 
+def arbitration_raises(spark: SparkSession, location: str) -> DataFrame:
+    """The raise to expect in arbitration, by status and tier of the season before."""
+    return deals.arbitration_raises(Warehouse(spark, location)["player_seasons"])
+
+
+def commitment_outcomes(spark: SparkSession, location: str, last_season: int = LAST_SEASON) -> DataFrame:
+    """How many salaries listed for the next season were then paid, raised, cut or not paid at all."""
+    payroll = Warehouse(spark, location).spread("payroll_players")["stg_payroll_players"]
+    return deals.commitment_outcomes(payroll, last_season)
+
+
+def contract_length_returns(spark: SparkSession, location: str) -> DataFrame:
+    """What a win costs under guaranteed contracts of each length."""
+    return deals.contract_length_returns(*_tables(spark, location, "stg_payroll_players", "player_seasons"))
+
+
 def missing_id_matches(spark: SparkSession, location: str) -> DataFrame:
     """Statistics ids proposed for payroll rows without one, by nearly equal names."""
     return identity.missing_id_matches(*_tables(spark, location, "stg_payroll_players", *STATS_KINDS))

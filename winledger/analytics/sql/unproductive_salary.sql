@@ -5,7 +5,8 @@ WITH everyone AS (
     GROUP BY ALL
 ),
 regulars AS (
-    SELECT team, season, sum(salary) FILTER (total_war <= 0) AS winless, sum(salary) FILTER (total_war > 0) AS productive
+    SELECT team, season,
+           sum(salary) FILTER (total_war <= 0) AS winless, sum(salary) FILTER (total_war > 0) AS productive
     FROM dollars_per_war_qualified
     GROUP BY ALL
 )

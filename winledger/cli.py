@@ -20,6 +20,7 @@ from winledger.reports.queries import parameterized_sql
 from winledger.session import build_session
 from winledger.sources.leaderboards import leaderboard_files
 from winledger.sources.seeds import load_team_list
+from winledger.sources.sharing import export_tables, register_tables
 from winledger.sources.store import Store
 from winledger.sources.workbooks import sheet_rows_at
 
@@ -111,6 +112,16 @@ def _refresh_seasons(spark: SparkSession, arguments: Arguments) -> None:
     warehouse_build.refresh_seasons(spark, arguments.marts, arguments.seasons)
 
 
+def _export(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy the tables of a store to plain Parquet folders."""
+    print(*export_tables(spark, arguments.location, arguments.folder), sep="\n")
+
+
+def _register(spark: SparkSession, arguments: Arguments) -> None:
+    """Make the tables of a store available as views in a database of Spark's catalog."""
+    print(*register_tables(spark, arguments.location, arguments.database), sep="\n")
+
+
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
     """List the folders of a store that its current tables no longer use."""
     for folder in Store(spark, arguments.location).superseded_folders():
@@ -170,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_merge_workbooks, "source", "raw").add_argument("--seasons", nargs="+", type=int)
     command(_upsert_stats, "source", "raw")
     command(_refresh_seasons, "marts").add_argument("seasons", nargs="+", type=int)
+    command(_export, "location", "folder")
+    command(_register, "location", "database")
     command(_superseded, "location")
 
     query = command(_query, epilog=_query_list(), formatter_class=argparse.RawDescriptionHelpFormatter)

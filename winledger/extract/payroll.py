@@ -4,12 +4,13 @@ A sheet row has ``file_path``, ``sheet``, ``row_no`` and ``cells``, an array of
 result has the columns of its raw table, and keeps ``file_path`` so that downloads can be told apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.domain import CONTRACT_STATUSES, PAYMENT_SHEETS, TAX_ESTIMATE_LINE, TAX_ESTIMATE_SHEET
+from winledger.functions.file_names import file_name, name_status, season_in_name, team_in_name
 from winledger.functions.future_years import as_year, future_entries, future_years_json
 from winledger.functions.numbers import or_zero
 from winledger.functions.text import clean_cell, money_cell_kind, parse_money
@@ -17,6 +18,17 @@ from winledger.sources.workbooks import with_team_season
 
 _ORIGIN = ("team", "season", "source_file")
 
+# The payroll columns and the headings under which the player sheets hold them.
+_PLAYER_HEADINGS = {
+    "player": "Player",
+    "age": "Age",
+    "service_time": "Service Time",
+    "player_id": "playerId",
+    "contract": "Contract",
+    "info": "Info",
+    "aav": "AAV",
+}
+
 
 def cell(heading: Column | str) -> Column:
     """The text under a heading, or null if the sheet has none. Of equal headings the leftmost counts."""
@@ -32,12 +44,16 @@ def sheet_row_filter(rows: DataFrame, sheets: Sequence[str], key_heading: str) -
 
     Files whose name gives no team or season are left out.
     """
-    wanted = rows.where(F.col("sheet").isin(*sheets) & cell(key_heading).isNotNull())
-    return with_team_season(wanted).where(F.col("status") == "ok").drop("status")
+    named = rows.where(F.col("sheet").isin(*sheets)).withColumn("source_file", file_name("file_path"))
+    wanted = named.where(cell(key_heading).isNotNull() & (name_status("source_file") == "ok"))
+    return wanted.withColumns({"team": team_in_name("source_file"), "season": season_in_name("source_file")})
 
 
-def _with_later_years(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("later", future_entries(F.col("cells"), F.col("season")))
+def _with_cells(rows: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """Look up the named cells, the one for ``this_season`` and those for ``later`` years, once per row."""
+    cells = {name: cell(heading) for name, heading in headings.items()}
+    later = future_entries(F.col("cells.heading"), F.col("cells.cell_text"), F.col("season"))
+    return rows.withColumns({**cells, "this_season": cell(_season_heading()), "later": later})
 
 
 def _later_totals() -> list[Column]:
@@ -47,17 +63,17 @@ def _later_totals() -> list[Column]:
 
 def extract_players(rows: DataFrame) -> DataFrame:
     """One payroll row per listed player. The salary is the cell under the workbook's own season."""
-    return _with_later_years(sheet_row_filter(rows, CONTRACT_STATUSES, "Player")).select(
+    return _with_cells(sheet_row_filter(rows, CONTRACT_STATUSES, "Player"), _PLAYER_HEADINGS).select(
         "file_path",
         "row_no",
-        cell("Player").alias("player"),
-        clean_cell(cell("Age"), "number").alias("age"),
-        cell("Service Time").alias("service_time"),
-        cell("playerId").alias("player_id"),
-        clean_cell(cell("Contract"), "text").alias("contract"),
-        clean_cell(cell("Info"), "note").alias("info"),
-        parse_money(cell("AAV")).alias("aav"),
-        parse_money(cell(_season_heading())).alias("salary"),
+        "player",
+        clean_cell("age", "number").alias("age"),
+        "service_time",
+        "player_id",
+        clean_cell("contract", "text").alias("contract"),
+        clean_cell("info", "note").alias("info"),
+        parse_money("aav").alias("aav"),
+        parse_money("this_season").alias("salary"),
         future_years_json(F.col("later")).alias("future_salaries"),
         F.col("sheet").alias("contract_status"),
         *_ORIGIN,
@@ -67,11 +83,11 @@ def extract_players(rows: DataFrame) -> DataFrame:
 
 def extract_other_payments(rows: DataFrame) -> DataFrame:
     """One row per line of the two payment sheets."""
-    return _with_later_years(sheet_row_filter(rows, PAYMENT_SHEETS, "Description")).select(
+    return _with_cells(sheet_row_filter(rows, PAYMENT_SHEETS, "Description"), {"description": "Description"}).select(
         "file_path",
         "row_no",
-        clean_cell(cell("Description"), "text").alias("description"),
-        parse_money(cell(_season_heading())).alias("amount"),
+        clean_cell("description", "text").alias("description"),
+        parse_money("this_season").alias("amount"),
         future_years_json(F.col("later")).alias("future_amounts"),
         F.col("sheet").alias("payment_type"),
         *_ORIGIN,

@@ -13,7 +13,7 @@ def parse_money(spark: SparkSession, location: str) -> DataFrame:
 
 def extract_players(spark: SparkSession, location: str) -> DataFrame:
     """Payroll rows from the four player sheets, with later years folded into JSON."""
-    return payroll.extract_players(workbooks.sheet_rows_at(spark, location))
+    return payroll.extract_players(workbooks.sheet_rows_at(spark, location, spread=True))
 
 
 def extract_other_payments(spark: SparkSession, location: str) -> DataFrame:

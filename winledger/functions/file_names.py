@@ -1,4 +1,4 @@
-"""Team and season of a payroll workbook, which only its file name tells."""
+"""Team and season of a payroll workbook, which only its name tells, as in ``Tin Geese-2024.xlsx``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from winledger.functions.numbers import as_column
 
 WORKBOOK_SUFFIX = ".xlsx"
+_YEAR = "20[0-9]{2}"
 
 
 def file_name(path: Column | str) -> Column:
@@ -13,21 +14,31 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def file_team_season(name: Column | str) -> dict[str, Column]:
-    """The columns ``status``, ``team`` and ``season`` for a name such as ``Tin Geese-2024.xlsx``.
+def team_in_name(name: Column | str) -> Column:
+    """Whatever precedes the first '-' or '_' of a workbook's name, or else its ending."""
+    stem = F.left(name, F.length(name) - len(WORKBOOK_SUFFIX))
+    return F.substring_index(F.substring_index(stem, "-", 1), "_", 1)
+
+
+def season_in_name(name: Column | str) -> Column:
+    """The first year from 2000 to 2099 in a name, or null."""
+    return F.regexp_extract(name, _YEAR, 0).try_cast("int")
+
 
-    The team is whatever precedes the first '-' or '_', and the season is the first year from 2000 to 2099.
-    The status is ``ignored``, ``no_season``, ``no_team`` or ``ok``; only ``ok`` has a team and a season.
-    """
+def name_status(name: Column | str) -> Column:
+    """``ok``, or why extraction cannot use a name: ``ignored`` as no workbook, ``no_season`` or ``no_team``."""
     name = as_column(name)
-    stem = F.left(name, F.length(name) - len(WORKBOOK_SUFFIX))
-    year = F.regexp_extract(stem, "20[0-9]{2}", 0)
-    team = F.substring_index(F.substring_index(stem, "-", 1), "_", 1)
-    status = (
+    return (
         F.when(~name.endswith(WORKBOOK_SUFFIX), "ignored")
-        .when(year == "", "no_season")
-        .when(team == "", "no_team")
+        .when(~name.rlike(_YEAR), "no_season")
+        .when(name.startswith("-") | name.startswith("_"), "no_team")
         .otherwise("ok")
     )
+
+
+def file_team_season(name: Column | str) -> dict[str, Column]:
+    """The columns ``status``, ``team`` and ``season``. Only a name that is ``ok`` has a team and a season."""
+    status = name_status(name)
     usable = status == "ok"
-    return {"status": status, "team": F.when(usable, team), "season": F.when(usable, year.try_cast("int"))}
+    team, season = F.when(usable, team_in_name(name)), F.when(usable, season_in_name(name))
+    return {"status": status, "team": team, "season": season}

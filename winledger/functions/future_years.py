@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from winledger.domain import CONTRACT_YEARS
+from winledger.domain import CONTRACT_YEARS, STATUS_LABELS
 from winledger.functions.numbers import as_column
-from winledger.functions.text import parse_money, trim_space
+from winledger.functions.text import parse_money, text_array, trim_space
 
 # Everything up to the next NaN that is not inside a JSON string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
@@ -18,32 +18,30 @@ def as_year(text: Column | str) -> Column:
     return F.when(text.rlike(_YEAR), text.try_cast("int"))
 
 
-def future_entries(cells: Column, season: Column) -> Column:
-    """A sheet row's filled cells for the years after the season, ascending, as (year, amount, text)."""
+def future_entries(headings: Column, texts: Column, season: Column) -> Column:
+    """A sheet row's filled cells for the years after the season, ascending, as (year, text, amount)."""
+    years = F.filter(F.array_intersect(text_array(map(str, CONTRACT_YEARS)), headings), lambda year: year > season)
 
-    def is_later_year(cell: Column, index: Column) -> Column:
-        heading = cell["heading"]
-        is_leftmost = F.array_position(cells["heading"], heading) == index + 1
-        return heading.isin(*map(str, CONTRACT_YEARS)) & (heading > season.cast("string")) & is_leftmost
+    def cell(year: Column) -> Column:
+        text = F.get(texts, F.array_position(headings, year).cast("int") - 1)
+        return F.struct(year.alias("year"), trim_space(text).alias("text"))
 
-    def entry(cell: Column) -> Column:
-        text = cell["cell_text"]
-        return F.struct(
-            cell["heading"].alias("year"), parse_money(text).alias("amount"), trim_space(text).alias("text")
-        )
-
-    entries = F.transform(F.filter(cells, is_later_year), entry)
-    return F.sort_array(F.filter(entries, lambda year: year["text"] != ""))
+    filled = F.filter(F.transform(years, cell), lambda entry: entry["text"] != "")
+    return F.transform(filled, lambda entry: entry.withField("amount", parse_money(entry["text"])))
 
 
 def future_years_json(entries: Column) -> Column:
     """``future_entries`` as a JSON object from year to amount or label; null if there are none."""
 
     def member(entry: Column) -> Column:
-        value = F.coalesce(entry["amount"].cast("variant"), entry["text"].cast("variant"))
-        return F.struct(entry["year"], value)
+        text = entry["text"]
+        # Nearly all texts are known labels, which need no escaping and so no JSON writer.
+        label = F.when(text.isin(*STATUS_LABELS), F.concat(F.lit('"'), text, F.lit('"')))
+        value = F.coalesce(entry["amount"].cast("string"), label, F.to_json(text.cast("variant")))
+        return F.concat(F.lit('"'), entry["year"], F.lit('": '), value)
 
-    return F.when(F.size(entries) > 0, F.to_json(F.map_from_entries(F.transform(entries, member))))
+    members = F.array_join(F.transform(entries, member), ", ")
+    return F.when(F.size(entries) > 0, F.concat(F.lit("{"), members, F.lit("}")))
 
 
 def json_to_variant(text: Column | str) -> Column:
@@ -61,12 +59,13 @@ def parse_future_years(text: Column | str) -> Column:
     A JSON number is an amount and a JSON string a label, even one of digits. Null values are no entries.
     """
 
+    def entry(amount: Column, label: Column) -> Column:
+        return F.struct(amount.try_cast("double").alias("amount"), label.try_cast("string").alias("label"))
+
     def typed(_: Column, value: Column) -> Column:
-        kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-        return F.struct(
-            F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double")).alias("amount"),
-            F.when(kind == "STRING", value.try_cast("string")).alias("label"),
-        )
+        kind, nothing = F.schema_of_variant(value), F.lit(None)
+        amount = F.when(kind != "BOOLEAN", value)
+        return F.when(kind == "STRING", entry(nothing, value)).otherwise(entry(amount, nothing))
 
     members = F.try_variant_get(json_to_variant(text), "$", "map<string,variant>")
     filled = F.map_filter(members, lambda _, value: value.isNotNull() & ~F.is_variant_null(value))

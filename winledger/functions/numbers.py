@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMALS = 6
+_MILLIONTHS = 10.0**DECIMALS
 
 
 def as_column(column: Column | str) -> Column:
@@ -11,17 +12,28 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def rounded(number: Column | str) -> Column:
+    """A double rounded to six places, so that 0.1 + 0.2 wins equal 0.3. Adding zero turns -0.0 into 0.0."""
+    return F.rint(as_column(number) * _MILLIONTHS) / _MILLIONTHS + 0.0
+
+
 def exact(number: Column | str) -> Column:
     """The number as a decimal, rounded to six places."""
     return as_column(number).cast(f"decimal(38,{DECIMALS})")
 
 
 def exact_sum(number: Column | str) -> Column:
-    """A sum that is the same however the rows are partitioned, as a double.
+    """The sum of values rounded to six places, the same however the rows are partitioned, as a double.
 
-    Sums of doubles differ in their last digits from run to run, which would break ties in ranks at random.
+    Plain sums of doubles differ in their last digits from run to run, which would break ties in ranks at
+    random. Whole numbers add up without error to nine quadrillion, so units and millionths are summed
+    apart and only meet as decimals once per group. That is several times faster than a decimal per row.
     """
-    return F.sum(exact(number)).cast("double")
+    number = as_column(number)
+    units = F.sum(F.rint(number))
+    millionths = F.sum(F.rint((number - F.rint(number)) * _MILLIONTHS))
+    total = units.try_cast("decimal(30,0)") + millionths.try_cast("decimal(24,0)") * F.expr("0.000001BD")
+    return F.coalesce(total.cast("double"), units)
 
 
 def or_zero(number: Column | str) -> Column:
@@ -37,4 +49,4 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
 
 def nan_to_null(number: Column | str) -> Column:
     """Null in place of NaN, which Spark would sort above every number."""
-    return F.nanvl(number, F.lit(None).cast("double"))
+    return F.nanvl(number, F.lit(None))

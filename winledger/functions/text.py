@@ -1,5 +1,8 @@
 """Reading numbers, money, ids and names out of hand-typed text."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
@@ -7,8 +10,8 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 from winledger.domain import NO_STATS_ID_PREFIX, STATUS_LABELS
 from winledger.functions.numbers import as_column
 
-_SPACE = r"\p{IsWhite_Space}"
-_SURROUNDING_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+# Unicode's white space characters.
+_WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # What counts as a number. Spark's own cast also takes '12d', 'nan' and hexadecimal.
 _INTEGER_NUMERAL = r"[+-]?[0-9]++"
@@ -20,9 +23,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. As one literal, it spares hundreds of calls into the JVM for a long list."""
+    return F.parse_json(F.lit(json.dumps(list(texts)))).cast("array<string>")
+
+
 def trim_space(text: Column | str) -> Column:
     """The text without surrounding Unicode white space; Spark's ``trim`` only knows plain spaces."""
-    return F.regexp_replace(text, _SURROUNDING_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def _finite_double(numeral: Column) -> Column:
@@ -47,8 +55,7 @@ def parse_as(text: Column, kind: DataType) -> Column:
 
 def parse_money(text: Column | str) -> Column:
     """The amount in a money cell such as ``$1,250,000``; null for labels, blanks and junk."""
-    is_amount = F.translate(text, "$,", "").rlike(rf"\A{_SPACE}*+{_DECIMAL_NUMERAL}{_SPACE}*+\z")
-    return F.when(is_amount, _finite_double(F.regexp_replace(text, rf"[$,{_SPACE}]", "")))
+    return parse_decimal(trim_space(F.replace(F.replace(text, F.lit("$")), F.lit(","))))
 
 
 def money_cell_kind(text: Column | str) -> Column:
@@ -83,7 +90,7 @@ def clean_player_id(text: Column | str) -> Column:
 
 def has_id_prefix(text: Column | str, prefix: str = NO_STATS_ID_PREFIX) -> Column:
     """Whether an id starts with the prefix in any case; false for a null id."""
-    return F.coalesce(as_column(text).rlike(rf"(?i)\A\Q{prefix}\E"), F.lit(False))
+    return F.lower(F.substring(text, 1, len(prefix))).eqNullSafe(prefix.lower())
 
 
 def name_key(name: Column | str) -> Column:

@@ -1,12 +1,10 @@
 """Linear models that MLlib fits and a plain SQL expression scores."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +38,21 @@ class LinearModel:
         """Fit least squares, or log-odds for a true-or-false label. Without rows, every score is zero."""
         inputs = [f"feature_{index}" for index in range(len(features))]
         numbers = checkpoint(rows.selectExpr(*map(_as_number, [*features, label])).toDF(*inputs, "label"))
-        if numbers.isEmpty():
+        lowest, highest = numbers.agg(F.min("label"), F.max("label")).first()
+        if lowest is None:
             return cls({_INTERCEPT: 0.0})
+        if lowest == highest:
+            return cls({_INTERCEPT: (2 * lowest - 1) * _CERTAINTY if logistic else lowest})
         examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(numbers)
-        learner = LogisticRegression(regParam=_RIDGE) if logistic else LinearRegression(regParam=_RIDGE)
+        # Reweighted least squares needs a handful of passes over the rows, where gradient steps need dozens.
+        learner = GeneralizedLinearRegression(family="binomial" if logistic else "gaussian", regParam=_RIDGE)
         fitted = learner.fit(examples)
-        intercept = fitted.intercept if math.isfinite(fitted.intercept) else math.copysign(_CERTAINTY, fitted.intercept)
-        return cls({_INTERCEPT: intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))})
+        return cls({_INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))})
 
     def score(self) -> Column:
-        return F.expr(" + ".join(f"({weight!r}d * {_as_number(name)})" for name, weight in sorted(self.weights.items())))
+        """The weighted sum of the features: the prediction, or its log-odds."""
+        terms = (f"({weight!r}d * {_as_number(name)})" for name, weight in sorted(self.weights.items()))
+        return F.expr(" + ".join(terms))
 
     def save(self, store: Store, name: str, report: DataFrame) -> None:
         """Publish the weights as the table ``name``, together with their quality as ``<name>_report``."""

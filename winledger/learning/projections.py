@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from winledger.analytics.careers import in_next_season
 from winledger.domain import FULL_SEASON_VOLUME, STATS_KINDS, VOLUME_COLUMN
 from winledger.functions import metrics
-from winledger.functions.numbers import DECIMALS, or_zero
+from winledger.functions.numbers import or_zero, rounded
 from winledger.learning.history import with_earlier_seasons
 from winledger.learning.linear import LinearModel
 from winledger.operators.frames import union_all
@@ -53,7 +53,7 @@ def projection_examples(batting: DataFrame, pitching: DataFrame) -> DataFrame:
     seasons = lines.groupBy("idfg", "season").agg(*(F.max(name).alias(name) for name in lines.columns[2:]))
     seasons = seasons.withColumns(
         {
-            "war": F.round(metrics.total_war("batting_war", "pitching_war"), DECIMALS),
+            "war": rounded(metrics.total_war("batting_war", "pitching_war")),
             "workload": or_zero("batting_load") + or_zero("pitching_load"),
         }
     )
@@ -69,7 +69,7 @@ def fit_projection(examples: DataFrame, last_known_season: int) -> LinearModel:
 
 def project_war(model: LinearModel, examples: DataFrame) -> DataFrame:
     """Add the ``projected_war`` of the season after each row's."""
-    return examples.withColumn("projected_war", F.round(model.score(), DECIMALS))
+    return examples.withColumn("projected_war", rounded(model.score()))
 
 
 def _held_out_report(projections: DataFrame) -> DataFrame:

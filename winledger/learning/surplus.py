@@ -17,7 +17,7 @@ from winledger.sources.scratch import checkpoint
 
 def _trend(summary: DataFrame) -> Line | None:
     """The weighted straight line through a few rows of x, y and weight, such as one per age or season."""
-    rows = sorted(summary.dropna().collect())
+    rows = sorted(summary.toDF("x", "y", "weight").dropna().collect())
     if not rows:
         return None
     x, y, weight = np.array(rows, float).T
@@ -90,7 +90,8 @@ def remaining_contract_surplus(
     # to their number times the change at the middle one.
     birthdays = F.col("due_year") - F.col("last.season") - 1
     mean_change = aging.intercept + aging.slope * (F.col("last.age") + (birthdays + 1) / 2)
-    wins = F.greatest(F.col("last.projected_war") + or_zero(birthdays * mean_change * F.col("last.workload")), F.lit(0.0))
+    aged = F.col("last.projected_war") + or_zero(birthdays * mean_change * F.col("last.workload"))
+    wins = F.greatest(aged, F.lit(0.0))
     rate = F.exp(market.intercept + market.slope * F.col("due_year")) if market else F.lit(None)
     value, cost, largest = F.round(F.sum(wins * rate)), F.sum("due.amount"), F.max("due")
     return (

@@ -1,13 +1,14 @@
 """Small conveniences on whole DataFrames."""
 
 import functools
+import operator
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,7 +23,7 @@ def union_tagged(frames: Mapping[str, DataFrame], tag_column: str) -> DataFrame:
 
 def require_present(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, the test reaches the scan."""
-    return functools.reduce(lambda kept, name: kept.where(F.col(name).isNotNull()), columns, rows)
+    return rows.where(functools.reduce(operator.and_, map(F.isnotnull, columns)))
 
 
 def filtered(rows: DataFrame, filters: Mapping[str, Collection | None]) -> DataFrame:
@@ -33,6 +34,13 @@ def filtered(rows: DataFrame, filters: Mapping[str, Collection | None]) -> DataF
     return rows
 
 
+def row_digest(schema: StructType) -> Column:
+    """A digest that is the same exactly for rows that are equal in the schema's columns, nulls included."""
+    # Adding zero turns -0.0 into 0.0.
+    values = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType == DoubleType() else f.name for f in schema]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
@@ -43,9 +51,3 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan by ``keys`` ahead of heavy work per row, if it has fewer partitions than cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows

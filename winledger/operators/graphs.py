@@ -1,25 +1,26 @@
-"""Iterative jobs on graphs held as edge tables. Every round is checkpointed, so plans stay short."""
+"""Iterative jobs on graphs held as edge tables. Their state is stored as they go, so plans stay short."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winledger.sources.scratch import checkpoint
+from winledger.operators.joins import Salting, lookup
+from winledger.sources.scratch import checkpoint, scratch_table
 
-_STEPS_PER_CHECKPOINT = 6
-_MOST_CHECKPOINTS = 200
+_STEPS_PER_CYCLE = 8
+_MOST_CYCLES = 150
 
 
 class NotConverged(RuntimeError):
     """An iterative job gave up before reaching its tolerance."""
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, root, root, node) as (node, neighbour)")
-
-
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("edges"), F.min("neighbour").alias("least"))
+    both_ways = edges.selectExpr("stack(2, node, root, root, node) as (node, neighbour)")
+    degrees = both_ways.groupBy("node").agg(F.count("*").alias("edges"), F.min("neighbour").alias("least"))
     return degrees.where("least < node and edges > 1").isEmpty()
 
 
@@ -27,68 +28,87 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each ``node`` with its component's smallest node as ``root``.
 
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et al.
-    (2014), so even long chains take few rounds, and the number of edges never grows.
+    (2014), so even long chains take few passes, and the number of edges never grows.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = checkpoint(edges.where("node > root").distinct())
+    edges = scratch_table(edges.where("node > root").distinct(), "edges")
     while not _is_stars(edges):
         lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-        hooked = edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        hooked = lookup(edges, lowest, ["root"]).select("node", F.coalesce("lowest", "root").alias("root"))
         lowest = hooked.groupBy("node").agg(F.min("root").alias("lowest"))
-        gathered = hooked.join(lowest, "node").selectExpr("if(root = lowest, node, root) as node", "lowest as root")
-        edges = checkpoint(gathered.distinct())
+        gathered = lookup(hooked, lowest, ["node"]).selectExpr(
+            "if(root = lowest, node, root) as node", "lowest as root"
+        )
+        edges = scratch_table(gathered.distinct(), "edges")
     return edges
 
 
+def _blend(terms: Sequence[str], shares: Sequence[float]) -> str:
+    return " + ".join(f"({float(share)!r}d) * {term}" for term, share in zip(terms, shares))
+
+
+def _calmest_shares(state: DataFrame, moves: Sequence[str]) -> np.ndarray:
+    """The shares, adding up to one, in which the moves of a cycle cancel out best over all nodes."""
+    products = ", ".join(f"coalesce(sum({one} * {other}), 0d)" for one in moves for other in moves)
+    gram = np.reshape(state.selectExpr(f"array({products})").first()[0], (len(moves), len(moves)))
+    lengths = np.sqrt(gram.diagonal())
+    if not lengths.all():
+        return np.eye(len(moves))[-1]
+    # Successive moves are nearly parallel; scaling them and a trace of damping keep the system solvable.
+    cosines = gram / np.outer(lengths, lengths) + 1e-13 * np.eye(len(moves))
+    shares = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return shares / shares.sum()
+
+
 def fixed_point(nodes: DataFrame, weights: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """Solve ``value = constant + the weighted sum of other nodes' values`` by Jacobi iteration.
+    """Solve ``value = constant + the weighted sum of other nodes' values`` for every node.
+
+    ``nodes`` has ``node`` and ``constant``; ``weights`` has ``source``, ``target`` and ``weight``, and must be
+    a contraction. The result has ``node`` and ``value``.
 
-    ``nodes`` has ``node``, ``constant`` and a first guess ``value``; ``weights`` has ``source``, ``target``
-    and ``weight``, and must be a contraction. The result has ``node`` and ``value``.
+    A step passes all values along the edges, which is one join and one shuffle. After a few steps, their
+    results are blended so that the remaining error is least (reduced rank extrapolation), which takes far
+    fewer steps than waiting for it to fade. Only a small matrix of sums leaves the executors for that.
     """
-    # A node's link to itself brings in its constant and its previous value, so a step is a single join.
+    # A node's link to itself brings in its constant and its earlier values, so a step needs no second join.
     own = nodes.selectExpr("node as source", "node as target", "0d as weight", "constant", "true as is_own")
-    links = checkpoint(own.unionByName(weights.selectExpr("*", "0d as constant", "false as is_own")))
-    value = F.sum(F.col("weight") * F.col("value") + F.col("constant")).alias("value")
-    previous = F.max(F.when(F.col("is_own"), F.col("value"))).alias("previous")
-    is_moving = F.abs(F.col("value") - F.col("previous")) > tolerance * F.greatest(F.abs("value"), F.lit(1))
-
-    state = nodes
-    for _ in range(_MOST_CHECKPOINTS):
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            incoming = links.join(state.selectExpr("node as source", "value"), "source")
-            state = incoming.groupBy(F.col("target").alias("node")).agg(value, previous)
+    links = scratch_table(own.unionByName(weights.selectExpr("*", "0d as constant", "false as is_own")), "links")
+    salting = Salting([links], ["source"])
+    salted_links = salting.spread(links, side=0)
+    values = [f"value_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
+    moves = [f"({after} - {before})" for before, after in zip(values, values[1:])]
+
+    def advance(state: DataFrame, step: int) -> DataFrame:
+        kept = (F.expr(f"max(if(is_own, {value}, null)) as {value}") for value in values[:step])
+        incoming = salted_links.join(salting.spread(state).hint("shuffle_hash"), salting.join_keys)
+        return incoming.groupBy(F.expr("target as source")).agg(
+            *kept, F.expr(f"sum(constant + weight * {values[step - 1]}) as {values[step]}")
+        )
+
+    solution = links.where("is_own").selectExpr("source as node", "constant as value")
+    for _ in range(_MOST_CYCLES):
+        state = solution.toDF("source", values[0])
+        for step in range(1, len(values)):
+            state = advance(state, step)
         state = checkpoint(state)
-        if state.where(is_moving).isEmpty():
-            return state.select("node", "value")
-    raise NotConverged(f"Values still change after {_MOST_CHECKPOINTS * _STEPS_PER_CHECKPOINT} steps")
+        shares = _calmest_shares(state, moves)
+        solution = state.selectExpr("source as node", f"{_blend(values[1:], shares)} as value")
+        if state.where(f"abs({_blend(moves, shares)}) > {tolerance} * greatest(abs({values[-1]}), 1)").isEmpty():
+            return solution
+    raise NotConverged(f"Values still change after {_MOST_CYCLES * _STEPS_PER_CYCLE} steps")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of each text ``node``, for edges with ``source``, ``target`` and a positive ``weight``.
+    """The ``score`` of each ``node``, for edges with ``source``, ``target`` and a positive ``weight``.
 
-    Nodes without a way out pass their score to all nodes alike. They do so through one extra hub node,
-    which takes an edge per node instead of an edge per pair, and only scales the other nodes' scores.
+    Nodes without a way out pass their score to all nodes alike. That raises every score by the same factor,
+    so it needs no edges: the scores are solved without it and then scaled to add up to one.
     """
-    hub, prefix = F.lit("hub"), F.lit("node ")
-    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    members = checkpoint(nodes.join(outflow, "node", "left").select(F.concat(prefix, "node").alias("node"), "outflow"))
-    size = max(members.count(), 1)
-
-    direct = edges.withColumns({end: F.concat(prefix, end) for end in ("source", "target")})
-    shares = (
-        direct.join(members, F.col("source") == F.col("node"))
-        .select("source", "target", (F.col("weight") / F.col("outflow")).alias("weight"))
-        .union(members.where(F.isnull("outflow")).select("node", hub, F.lit(1.0)))
-        .union(members.select(hub, "node", F.lit(1 / size)))
-    )
-    # Scores are scaled to average one. The hub starts empty and gets no constant, so the total stays put.
-    start = members.select("node", F.lit(1 - damping).alias("constant"), F.lit(1.0).alias("value")).union(
-        nodes.sparkSession.range(1).select(hub, F.lit(0.0), F.lit(0.0))
-    )
-    solved = fixed_point(start, shares.withColumn("weight", F.col("weight") * damping))
-    (in_hub,) = solved.where(F.col("node") == hub).select("value").first()
-    return solved.where(F.col("node") != hub).select(
-        F.substr("node", F.length(prefix) + 1).alias("node"), (F.col("value") / (size - in_hub)).alias("score")
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    shares = lookup(edges, outflow, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("weight")
     )
+    solved = fixed_point(nodes.selectExpr("node", "1d as constant"), shares)
+    (total,) = solved.agg(F.sum("value")).first()
+    return solved.select("node", (F.col("value") / (total or 1.0)).alias("score"))

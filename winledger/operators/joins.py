@@ -1,51 +1,101 @@
-"""A left join that copes with hot keys on either side."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
 
+Spark's own skew handling does not reach the cases that occur here: it never splits the right side of a left
+join, nor a join that shares its shuffle with an aggregation. These joins salt hot keys instead. Each side of
+a hot key is cut into parts, and every combination of parts meets in a task of its own (the shares algorithm
+of Afrati and Ullman, 2010). Without a hot key they are plain joins.
+"""
+
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winledger.operators.frames import literal_rows, require_present
-from winledger.session import rows_per_task
+from winledger.operators.frames import require_present
+from winledger.operators.sizing import crowded_groups, is_small
+from winledger.session import shuffle_partitions
 
-_SAMPLED_ROWS_OF_A_HOT_KEY = 20
+# This bounds what is broadcast. Any further key has under 0.03% of the rows, and is joined unsalted.
 _MOST_HOT_KEYS = 10_000
-_BYTES_PER_ROW = 4
+# Parts are dealt to tasks by hash, which comes out more even when they are small.
+_PARTS_PER_TASK = 4
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def null_safe_left_join(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a null key matches a null key."""
+    aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(values.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that a sample shows to have more rows than one task should take, or None.
+class Salting:
+    """The hot keys of some sides of a join, and into how many ``_parts`` each side is cut for each."""
 
-    Tables that are small by their file sizes are not read at all.
-    """
-    spark, limit = rows.sparkSession, rows_per_task(rows.sparkSession)
-    if _estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return None
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
-    sample = require_present(rows.select(*keys), *keys).sample(fraction, seed=0)
-    crowded = sample.groupBy(*keys).count().where(F.col("count") >= limit * fraction)
-    hottest = crowded.orderBy(F.desc("count")).select(*keys).take(_MOST_HOT_KEYS)
-    return literal_rows(spark, hottest, sample.schema.toDDL()) if hottest else None
-
-
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The left outer join on equal ``keys``.
-
-    Spark splits a hot key on the left side of such a join by itself, but must keep the right side's rows
-    of a key together to tell which left rows match nothing. Keys that are hot on the right are sure to
-    match, so they go through an inner join instead, where Spark may split both sides.
+    def __init__(self, sides: Sequence[DataFrame], keys: Sequence[str]):
+        self.keys = list(keys)
+        self.hot_keys: DataFrame | None = None
+        self.cut_sides: list[int] = []
+        if all(map(is_small, sides)):
+            return
+        spark = sides[0].sparkSession
+        crowded_sides = F.size(F.filter("loads", lambda load: load > 1))
+        most_parts = F.pow(F.lit(shuffle_partitions(spark) * _PARTS_PER_TASK), 1 / crowded_sides)
+
+        def parts_for(load: Column) -> Column:
+            return F.when(load > 1, F.ceil(F.least(load * _PARTS_PER_TASK, most_parts))).otherwise(1).cast("int")
+
+        hottest = crowded_groups(sides, keys).orderBy(F.array_max("loads").desc()).limit(_MOST_HOT_KEYS)
+        found = hottest.select(*keys, F.transform("loads", parts_for).alias("_parts")).toArrow()
+        if found.num_rows:
+            self.hot_keys = spark.createDataFrame(found)
+            self.cut_sides = [side for side, cuts in enumerate(zip(*found["_parts"].to_pylist())) if max(cuts) > 1]
+
+    @property
+    def salts(self) -> list[str]:
+        return [f"_salt_{side}" for side in self.cut_sides]
+
+    @property
+    def join_keys(self) -> list[str]:
+        return self.keys + self.salts
+
+    def spread(self, rows: DataFrame, side: int | None = None, *, keep_parts: bool = False) -> DataFrame:
+        """Add the salts: a row goes to one part of its own ``side``, and is copied for all parts of the others.
+
+        The part follows from the row's input partition, so even identical rows are spread, and a retried
+        task sends each row where it went before.
+        """
+        if not self.cut_sides:
+            return rows
+        rows = null_safe_left_join(rows, F.broadcast(self.hot_keys), self.keys)
+        for cut_side, salt in zip(self.cut_sides, self.salts):
+            parts = F.coalesce(F.col("_parts")[cut_side], F.lit(1))
+            own_part, all_parts = F.spark_partition_id() % parts, F.explode(F.sequence(F.lit(0), parts - 1))
+            rows = rows.withColumn(salt, own_part if cut_side == side else all_parts)
+        return rows if keep_parts else rows.drop("_parts")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows with a table that has one row per key, such as their own group totals, of any size."""
+    salting = Salting([rows], keys)
+    return salting.spread(rows, side=0).join(salting.spread(table), salting.join_keys, how).drop(*salting.salts)
+
+
+def left_join(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Left-join large tables on the same keys, which may repeat on every side. Each is shuffled once.
+
+    None is broadcast. Spark guesses the size of a few columns of a wide, sparse table so low that it would
+    otherwise gather millions of rows in one place.
     """
-    keys = list(keys)
-    hot = hot_keys(right, keys)
-    if hot is None:
-        return left.join(right, keys, "left")
+    salting = Salting([left, *(require_present(right, *keys) for right in rights)], keys)
 
-    def part(which_keys: str, how: str) -> DataFrame:
-        sides = (side.join(F.broadcast(hot), keys, which_keys) for side in (left, right))
-        return next(sides).join(next(sides), keys, how)
+    def join(joined: DataFrame, side: int) -> DataFrame:
+        right = salting.spread(rights[side - 1], side).hint("merge")
+        if side not in salting.cut_sides:
+            return joined.join(right, salting.join_keys, "left")
+        # A key that is cut on the right is sure to match, so a copy that met an empty part is not needed.
+        joined = joined.join(right.withColumn("_matched", F.lit(True)), salting.join_keys, "left")
+        return joined.where(F.col("_matched") | (F.coalesce(F.col("_parts")[side], F.lit(1)) == 1)).drop("_matched")
 
-    return part("left_anti", "left").unionByName(part("left_semi", "inner"))
+    joined = functools.reduce(join, range(1, len(rights) + 1), salting.spread(left, side=0, keep_parts=True))
+    return joined.drop("_parts", *salting.salts) if salting.cut_sides else joined

@@ -7,11 +7,12 @@ so not even a mass of identical points makes a large one.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winledger.operators.ordering import ascending, with_position
+from winledger.session import shuffle_partitions
 
 _BLOCK_SIZE = 1024
 _MOST_CURVES = 10
@@ -33,26 +34,37 @@ def _curve_keys(points: np.ndarray, curve: int) -> np.ndarray:
     return keys
 
 
-def _keys_on_curves(vectors: pd.Series, curves: pd.Series) -> pd.Series:
-    points, keys = np.stack(vectors.to_numpy()), np.zeros(len(vectors), np.int64)
-    for curve, rows in curves.groupby(curves).indices.items():
-        keys[rows] = _curve_keys(points[rows], curve)
-    return pd.Series(keys)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _search_block(block: pd.DataFrame, k: int) -> pd.DataFrame:
-    points, ids = np.stack(block["vector"].to_numpy()), block["id"].to_numpy()
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def _keys_on_curves(vectors: pa.Array, curves: pa.Array) -> pa.Array:
+    points, curves, keys = _matrix(vectors), curves.to_numpy(), np.zeros(len(vectors), np.int64)
+    for curve in np.unique(curves):
+        keys[curves == curve] = _curve_keys(points[curves == curve], curve)
+    return pa.array(keys)
+
+
+def _search_block(block: pa.Table, k: int) -> pa.Table:
+    """Each point of a block with its nearest ``neighbours`` there and their ``distances``."""
+    points, ids = _matrix(block["vector"].combine_chunks()), block["id"].to_numpy()
     k = min(k, len(points) - 1)
     # Squared distances, but for a term that is the same along each row.
     centred = points - points.mean(axis=0)
     remoteness = centred @ (-2 * centred.T)
     remoteness += (centred**2).sum(axis=1)
     np.fill_diagonal(remoteness, np.inf)
-    own, other = np.repeat(np.arange(len(points)), k), np.argpartition(remoteness, k, axis=1)[:, :k].ravel()
-    distance = np.sqrt(((points[own] - points[other]) ** 2).sum(axis=1))
-    return pd.DataFrame(
-        {"group": block["group"].to_numpy()[own], "id": ids[own], "neighbour": ids[other], "distance": distance}
-    )
+    nearest = np.empty((len(points), k), int)
+    for place in range(k):
+        nearest[:, place] = remoteness.argmin(axis=1)
+        remoteness[np.arange(len(points)), nearest[:, place]] = np.inf
+    distances = np.sqrt(((points[:, None] - points[nearest]) ** 2).sum(axis=2))
+    found = {"neighbours": _lists(ids[nearest]), "distances": _lists(distances)}
+    return pa.table({"group": block["group"], "id": block["id"], **found})
 
 
 def nearest_neighbours(points: DataFrame, k: int, block_size: int = _BLOCK_SIZE) -> DataFrame:
@@ -66,21 +78,23 @@ def nearest_neighbours(points: DataFrame, k: int, block_size: int = _BLOCK_SIZE)
     blocks = F.greatest(F.floor(F.col("group_size") / block_size), F.lit(1))
     curves = F.when(blocks == 1, 1).otherwise(F.least(F.round(3 + 1.5 * F.log10(blocks)), F.lit(_MOST_CURVES)))
     on_curves = points.withColumn("curve", F.explode(F.sequence(F.lit(1), curves.cast("int")))).withColumn(
-        "key", F.pandas_udf(_keys_on_curves, "long")("vector", "curve")
+        "key", F.arrow_udf(_keys_on_curves, "long")("vector", "curve")
     )
     placed = with_position(on_curves, ["group", "curve"], [ascending("key"), ascending("id")], "place")
     block = F.floor((F.col("place") - 1) / F.col("group_size") * blocks)
-    pairs = points.selectExpr("group", "id", "id as neighbour", "0d as distance").schema
+    found = points.selectExpr("group", "id", "array(id) as neighbours", "array(0d) as distances").schema.toNullable()
     candidates = (
         placed.select("group", "curve", block.alias("block"), "id", "vector")
+        .repartition(shuffle_partitions(points.sparkSession), "group", "curve", "block")
         .groupBy("group", "curve", "block")
-        .applyInPandas(lambda rows: _search_block(rows, k), pairs)
+        .applyInArrow(lambda rows: _search_block(rows, k), found)
     )
-    # A point has at most k candidates per curve, so this set is small.
-    nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, k)
+    # A point has one row of k candidates per curve, so this list is short.
+    gathered = F.flatten(F.collect_list(F.arrays_zip("distances", "neighbours")))
     return (
-        candidates.groupBy("group", "id")
-        .agg(nearest.alias("nearest"))
+        candidates.repartition("group", "id")
+        .groupBy("group", "id")
+        .agg(F.slice(F.array_distinct(F.sort_array(gathered)), 1, k).alias("nearest"))
         .select("group", "id", F.posexplode("nearest"))
-        .selectExpr("group", "id", "pos + 1 as position", "col.neighbour", "col.distance")
+        .selectExpr("group", "id", "pos + 1 as position", "col.neighbours as neighbour", "col.distances as distance")
     )

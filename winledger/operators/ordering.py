@@ -1,11 +1,10 @@
 """Ranks, positions and running totals within groups of any size.
 
-A window puts each group into one task, and a season holds a fifth of all rows. These operators count their
-input first. Up to ``spark.winledger.rowsPerTask`` rows they use a plain window. Beyond that they cut the
-sorted rows into slices, run the window within each slice, and carry the totals of earlier slices forward.
+A window puts each group into one task, and a season holds a fifth of all rows. These operators use a plain
+window only if no group exceeds ``spark.winledger.rowsPerTask`` rows. Otherwise they cut the sorted rows into
+slices, run the window within each slice, and carry the totals of earlier slices forward.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -13,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winledger.functions.numbers import or_zero
-from winledger.session import rows_per_task
-from winledger.sources.scratch import checkpoint
+from winledger.operators.joins import null_safe_left_join
+from winledger.operators.sizing import has_crowded_group, is_small
+from winledger.session import shuffle_partitions
+from winledger.sources.scratch import scratch_table
 
 _SLICES_PER_SHUFFLE_PARTITION = 4
 
@@ -52,12 +53,9 @@ def sort_orders(order: Sequence[SortKey]) -> list[Column]:
     return [key.sort_order() for key in order]
 
 
-def _attach(rows: DataFrame, values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Left-join the column ``name`` of ``values`` on keys in which null equals null."""
-    aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    values = values.select(*(F.col(key).alias(alias) for key, alias in aliases.items()), name)
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(values, same_key, "left").drop(*aliases.values())
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """The rows, stored first if they are large enough to be read more than once."""
+    return rows if is_small(rows) else scratch_table(rows, "to-order")
 
 
 def with_preceding(
@@ -77,16 +75,14 @@ def with_preceding(
         window = Window.partitionBy(*partition).orderBy(*sort_orders(by))
         return accumulation.aggregate(measure).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    spark = rows.sparkSession
-    rows = checkpoint(rows)
-    slices = math.ceil(rows.count() / rows_per_task(spark))
-    if slices <= 1:
+    rows = _computed_once(rows)
+    if not has_crowded_group(rows, groups):
         return rows.withColumn(name, over_earlier(value, groups, order))
 
-    slices = min(slices, _SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the slice numbers are stored before two plans rely on them.
     by_range = rows.repartitionByRange(slices, *groups, *sort_orders(order))
-    sliced = checkpoint(by_range.withColumn("_slice", F.spark_partition_id()))
+    sliced = scratch_table(by_range.withColumn("_slice", F.spark_partition_id()), "slices")
     piece = ["_slice", *groups]
     # Only the group that crosses into a slice has anything to carry, so this is one row per slice at most.
     carried = (
@@ -96,7 +92,7 @@ def with_preceding(
         .where(F.col("_carried").isNotNull())
     )
     within = sliced.withColumn(name, over_earlier(value, piece, order))
-    joined = _attach(within, F.broadcast(carried), piece, "_carried")
+    joined = null_safe_left_join(within, F.broadcast(carried.drop("_total")), piece)
     total = accumulation.combine(F.col("_carried"), F.col(name))
     return joined.withColumn(name, total).drop("_slice", "_carried")
 
@@ -110,10 +106,10 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[SortKe
 def with_ranks(rows: DataFrame, groups: Sequence[str], ranks: Mapping[str, Sequence[SortKey]]) -> DataFrame:
     """Add one rank column per entry of ``ranks``. Ties share a rank and leave a gap.
 
-    Large inputs are first reduced to their distinct sort values, so a huge tie is a single row to rank.
+    Large groups are first reduced to their distinct sort values, so a huge tie is a single row to rank.
     """
-    rows = checkpoint(rows)
-    if rows.count() <= rows_per_task(rows.sparkSession):
+    rows = _computed_once(rows)
+    if not has_crowded_group(rows, groups):
         window = Window.partitionBy(*groups)
         return rows.withColumns(
             {name: F.rank().over(window.orderBy(*sort_orders(by))).cast("long") for name, by in ranks.items()}
@@ -123,7 +119,7 @@ def with_ranks(rows: DataFrame, groups: Sequence[str], ranks: Mapping[str, Seque
         keys = list(dict.fromkeys([*groups, *(key.column for key in order)]))
         ties = rows.groupBy(*keys).agg(F.count("*").alias("_tied"))
         ahead = with_preceding(ties, groups, order, name, F.col("_tied"))
-        ranked = _attach(ranked, ahead.withColumn(name, or_zero(name) + 1), keys, name)
+        ranked = null_safe_left_join(ranked, ahead.select(*keys, (or_zero(name) + 1).alias(name)), keys)
     return ranked
 
 

@@ -15,6 +15,7 @@ from winledger.functions.numbers import exact_sum, or_zero
 from winledger.operators.frames import literal_rows
 from winledger.operators.graphs import NotConverged
 from winledger.operators.ordering import ascending, with_preceding
+from winledger.session import shuffle_partitions
 from winledger.sources.scratch import checkpoint
 
 # These percentiles enclose the median by ten times the sketch's worst rank error.
@@ -59,11 +60,10 @@ def bootstrap_means(rows: DataFrame, group: str, value: str, resamples: int) ->
     blocks = ties.groupBy(group).agg(F.ceil(F.count("*") / _VALUES_PER_BOOTSTRAP_BLOCK).alias("blocks"))
     seed = F.xxhash64(group, F.pmod(F.xxhash64("value"), "blocks"))
     sums = ties.selectExpr(group, "0L as resample", "0d as total", "0L as size").schema
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         ties.join(F.broadcast(blocks), group)
         .withColumn("seed", seed)
-        .repartition(tasks, "seed")
+        .repartition(shuffle_partitions(rows.sparkSession), "seed")
         .groupBy(group, "seed")
         .applyInPandas(resample, sums)
         .groupBy(group, "resample")

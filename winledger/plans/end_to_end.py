@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from winledger.domain import STATS_KINDS
 from winledger.plans.payroll_extract import SNAPSHOT_NAMES, extract_payroll
-from winledger.plans.raw_load import load_raw_tables
+from winledger.plans.raw_load import Snapshot, load_raw_tables
 from winledger.plans.validation import check_models, validate_raw_tables
 from winledger.plans.warehouse_build import build_warehouse
 from winledger.sources.seeds import load_team_list
@@ -42,9 +42,10 @@ class Refresh:
     def load(self) -> None:
         extracted = Store(self.spark, self.snapshots).current()
         payroll = {
-            table: extracted.paths(name) if extracted.has(name) else [] for table, name in SNAPSHOT_NAMES.items()
+            table: Snapshot(extracted.paths(name) if extracted.has(name) else [])
+            for table, name in SNAPSHOT_NAMES.items()
         }
-        stats = {kind: self.source.paths(kind) for kind in STATS_KINDS}
+        stats = {kind: Snapshot(self.source.paths(kind)) for kind in STATS_KINDS}
         load_raw_tables(self.spark, payroll | stats, self.raw, replace=True)
 
     def validate(self) -> None:

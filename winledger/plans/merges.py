@@ -4,7 +4,9 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from winledger import schemas
 from winledger.domain import STATS_KINDS
 from winledger.extract.payroll import extract_players
 from winledger.operators.frames import filtered, require_present, union_tagged
@@ -65,7 +67,7 @@ def apply_downloads(update: Update, downloads: DataFrame, extracts: Mapping[str,
     downloads' rows for each table to change.
     """
     newest = newest_downloads(downloads)
-    update.ensure(DOWNLOADS, newest.schema, "season")
+    update.ensure(DOWNLOADS, schemas.PAYROLL_DOWNLOADS, "season")
     applied = update.read(DOWNLOADS).select(*_TEAM_SEASON, F.struct(*_VERSION).alias("applied"))
     is_newer = F.col("applied").isNull() | (F.struct(*_VERSION) > F.col("applied"))
     newer = newest.join(applied, _TEAM_SEASON, "left").where(is_newer).drop("applied")
@@ -98,7 +100,8 @@ def upsert_stats(raw: Store, exports: DataFrame) -> DataFrame:
     with raw.update() as update:
 
         def upsert(kind: str) -> DataFrame:
-            lines = leaderboards.stats_lines(exports, layouts, kind, update.schema(kind))
+            measures = StructType([field for field in update.schema(kind) if field.name not in leaderboards.LINEAGE])
+            lines = leaderboards.stats_lines(exports, layouts, kind, measures)
             # Only keys and line numbers are shuffled to find the winners, not hundreds of measures.
             newest = lines.groupBy(*_PLAYER_SEASON).agg(
                 F.max(F.struct("_modified_at", "_file_path", "_line_no")).alias("line")

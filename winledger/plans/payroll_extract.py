@@ -9,6 +9,7 @@ from winledger.extract.payroll import extract_tables, judge_files, rejected_file
 from winledger.session import concurrently
 from winledger.sources import workbooks
 from winledger.sources.scratch import scratch_table
+from winledger.sources.snapshots import snapshot_write
 from winledger.sources.store import Store, Version
 
 log = logging.getLogger(__name__)
@@ -47,15 +48,13 @@ def extract_payroll(spark: SparkSession, source: str, target: str, *, strict: bo
         raise RejectedWorkbook(f"{count} rejected, the first being {first.file_path} ({first.reason})")
 
     extracts = extract_tables(workbooks.sheet_rows(decoded))
-    outputs = {SNAPSHOT_NAMES[name]: rows.select(schemas.PAYROLL[name].names) for name, rows in extracts.items()}
-    outputs[REJECTED_FILES] = rejected_files(outcomes)
     with store.update() as update:
 
         def publish(name: str) -> None:
-            if name != REJECTED_FILES and outputs[name].isEmpty():
-                update.withdraw(name)
+            if name == REJECTED_FILES:
+                update.replace(name, rejected_files(outcomes))
             else:
-                update.replace(name, outputs[name])
+                snapshot_write(update, SNAPSHOT_NAMES[name], extracts[name].select(schemas.PAYROLL[name].names))
 
-        concurrently(spark, publish, outputs)
+        concurrently(spark, publish, [*extracts, REJECTED_FILES])
     return update

@@ -23,6 +23,7 @@ from winledger.quality.suite import model_verdicts
 from winledger.session import concurrently
 from winledger.sources.leaderboards import leaderboard_files
 from winledger.sources.scratch import scratch_folder
+from winledger.sources.snapshots import align_by_name
 from winledger.sources.store import Store
 from winledger.sources.tables import Tables, read_table
 from winledger.sources.workbooks import sheet_rows_at
@@ -105,7 +106,7 @@ def stats_extract_job(spark: SparkSession, location: str, target: str | None = N
         "file_path string, idfg long, season int, name string, team string, volume double, war double,"
         " wrc_plus double, def_runs double, era_minus double, fb_pct_pitch double"
     )
-    return union_tagged({kind: raw_load.align_by_name(rows, shown)[0] for kind, rows in lines.items()}, "kind")
+    return union_tagged({kind: align_by_name(rows, shown).rows for kind, rows in lines.items()}, "kind")
 
 
 def raw_load_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -154,7 +155,7 @@ def end_to_end_refresh(spark: SparkSession, location: str, target: str | None =
 def payroll_workbook_merge(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Merge revised workbooks into a stored copy of the payroll; show every row and where it came from."""
     store = _working_copy(spark, location, ["payroll_players"], target)
-    merges.merge_workbooks(store, sheet_rows_at(spark, location))
+    merges.merge_workbooks(store, sheet_rows_at(spark, location, spread=True))
     merged = store.current()
     downloaded = merged.read(merges.DOWNLOADS).select("team", "season", F.lit("download").alias("origin"))
     shown = ["contract_status", "player", "player_id", "age", "salary", "aav", "source_file", "origin"]
@@ -191,7 +192,7 @@ def incremental_mart_refresh(
     raw, marts = _working_copy(spark, location, inputs, f"{target}/raw"), f"{target}/marts"
     if set(MARTS) - set(Store(spark, marts).current().names()):
         build_warehouse(spark, str(raw.location), marts, layers=["marts"])
-    merges.merge_workbooks(raw, sheet_rows_at(spark, location), [season])
+    merges.merge_workbooks(raw, sheet_rows_at(spark, location, spread=True), [season])
     warehouse = refresh_seasons(spark, marts, [season])
     teams = warehouse["team_war_value"].select(
         "team",

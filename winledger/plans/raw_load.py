@@ -6,98 +6,85 @@ which files are in, and a load can be repeated at any time.
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from winledger import schemas
 from winledger.functions.numbers import or_zero
-from winledger.functions.text import quoted
 from winledger.operators.frames import union_all, union_tagged
 from winledger.plans.payroll_extract import SNAPSHOT_NAMES
-from winledger.quality.load_audit import FAILED, LOADED, SKIPPED
+from winledger.quality.load_audit import FAILED, LOAD_LOG, LOADED, SKIPPED
 from winledger.session import concurrently
+from winledger.sources import snapshots
 from winledger.sources.scratch import checkpoint
+from winledger.sources.snapshots import FILE_URI, ROW_NO
 from winledger.sources.store import Store, Update, Version
 from winledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-LOAD_LOG = "load_log"
-
 
 class LoadFailed(RuntimeError):
     """A snapshot could not be loaded, or a table does not hold the rows that were loaded into it."""
 
 
-def read_snapshot(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Parquet files or folders, with every column that any of the files has."""
-    return spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+class Snapshot(NamedTuple):
+    """The Parquet files or folders for one raw table.
 
+    A ``complete`` snapshot, as an extraction publishes it, takes the place of its predecessor. The files of
+    any other are added to what the table holds.
+    """
 
-def align_by_name(rows: DataFrame, schema: StructType) -> tuple[DataFrame, Column | None]:
-    """``rows`` in the shape of ``schema``, and what is wrong with a row of ``rows`` that does not fit it.
+    paths: Sequence[str]
+    complete: bool = False
 
-    Names match in any case, absent columns become null and extra ones are dropped. The second result is
-    None if no column has to be converted.
-    """
-    given = {field.name.lower(): field for field in rows.schema}
-    values, problems = [], []
-    for field in schema:
-        source, kind = given.get(field.name.lower()), field.dataType.simpleString()
-        converted = f"try_cast({quoted(source.name) if source else 'null'} as {kind})"
-        values.append(f"{converted} as {quoted(field.name)}")
-        if source and source.dataType != field.dataType:
-            value = F.col(quoted(source.name))
-            lost = value.isNotNull() & F.expr(converted).isNull()
-            if isinstance(source.dataType, FractionalType) and isinstance(field.dataType, IntegralType):
-                lost = lost | (F.expr(converted) != value)
-            message = F.concat(F.lit("'"), value.cast("string"), F.lit(f"' in {field.name} is no {kind}"))
-            problems.append(F.when(lost, message))
-    return rows.selectExpr(*values), F.coalesce(*problems) if problems else None
-
-
-def create_raw_tables(store: Store, table_schemas: Mapping[str, StructType]) -> None:
+
+class _Attempt(NamedTuple):
+    log_entries: DataFrame
+    succeeded: bool
+
+
+def _source_note(table: str) -> str:
+    return f"snapshot_of_{table}"
+
+
+def create_raw_tables(update: Update, table_schemas: Mapping[str, StructType]) -> None:
     """Create or replace empty raw tables. A replaced table starts with a clean log."""
-    with store.update() as update:
-        update.ensure(LOAD_LOG, schemas.LOAD_LOG, "table_name")
-        update.clear_partitions(LOAD_LOG, table_schemas)
-        for name, schema in table_schemas.items():
-            update.create(name, schema, "season" if "season" in schema.names else None)
+    update.ensure(LOAD_LOG, schemas.LOAD_LOG, "table_name")
+    update.clear_partitions(LOAD_LOG, table_schemas)
+    for name, schema in table_schemas.items():
+        update.create(name, schema, "season" if "season" in schema.names else None)
 
 
-def _landed_files(raw: Version, table: str, paths: Sequence[str]) -> DataFrame:
-    """The snapshot's files by ``file_name`` and ``uri``, and whether each ``is_loaded`` already."""
-    listing = raw.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    loaded = raw.read(LOAD_LOG, [table]).where(F.col("status") == LOADED).select("file_name", "status")
-    return (
-        listing.selectExpr("path as file_name", "_metadata.file_path as uri")
-        .join(loaded, "file_name", "left")
-        .selectExpr("file_name", "uri", "status is not null as is_loaded")
+def _entries_without_rows(files: DataFrame, status: str, message: str | None = None) -> DataFrame:
+    return files.select(
+        "file_name",
+        F.lit(status).alias("status"),
+        F.lit(0).alias("rows_loaded"),
+        F.lit(message).cast("string").alias("first_error_message"),
     )
 
 
-def _append_files(update: Update, table: str, files: DataFrame, paths: list[str]) -> tuple[DataFrame, bool]:
-    """Append the files' rows unless a value does not convert. Returns log entries, and whether it did."""
-    snapshot = read_snapshot(update.spark, paths)
-    aligned, problem = align_by_name(snapshot, update.schema(table))
+def _append_files(update: Update, table: str, files: DataFrame, rows: DataFrame) -> _Attempt:
+    """Append the rows of some files, unless one of their values does not convert."""
+    aligned, problem = snapshots.align_by_name(rows, update.schema(table))
     error = F.lit(None).cast("string") if problem is None else problem
-    first_error = F.min_by(error, F.when(error.isNotNull(), F.col("_metadata.row_index")))
-    per_file = snapshot.groupBy(F.col("_metadata.file_path").alias("uri")).agg(
-        F.count("*").alias("rows_parsed"),
-        F.count(error).alias("error_count"),
-        (error if problem is None else first_error).alias("first_error_message"),
+    first_error = error if problem is None else F.min_by(error, F.when(error.isNotNull(), F.col(ROW_NO)))
+    per_file = rows.groupBy(FILE_URI).agg(
+        F.count("*").alias("rows_parsed"), F.count(error).alias("error_count"), first_error.alias("first_error_message")
     )
     is_clean = True
     if problem is not None:
         per_file = checkpoint(per_file)
-        is_clean = per_file.where(F.col("error_count") > 0).isEmpty()
+        is_clean = per_file.where("error_count > 0").isEmpty()
     if is_clean:
         update.append(table, aligned)
-    entries = files.join(per_file, "uri", "left").select(
+    entries = files.join(per_file, FILE_URI, "left").select(
         "file_name",
         F.lit(LOADED if is_clean else FAILED).alias("status"),
         or_zero("rows_parsed").alias("rows_parsed"),
@@ -105,57 +92,50 @@ def _append_files(update: Update, table: str, files: DataFrame, paths: list[str]
         or_zero("error_count").alias("error_count"),
         "first_error_message",
     )
-    return entries, is_clean
-
-
-def _entries_without_rows(files: DataFrame, status: str, message: str | None = None) -> DataFrame:
-    return files.select(
-        "file_name",
-        F.lit(status).alias("status"),
-        F.lit(0).alias("rows_loaded"),
-        F.lit(message).cast("string").alias("first_error_message"),
-    )
+    return _Attempt(entries, is_clean)
 
 
-def load_by_name(store: Store, table: str, paths: Sequence[str]) -> bool:
+def load_by_name(update: Update, table: str, paths: Sequence[str]) -> bool:
     """Append the files of a snapshot that a raw table does not hold yet, and log an entry for every file.
 
     One unreadable file or one value that does not convert fails them all, and False is returned.
     """
-    with store.update() as update:
-        files = _landed_files(update, table, paths)
-        new_files = files.where(~F.col("is_loaded"))
-        # Spark plans a scan from a list of file names, so this holds no more than any read of the snapshot.
-        new_paths = [name for (name,) in new_files.select("file_name").collect()]
-        log.info("%s: %d new files", table, len(new_paths))
-        entries, succeeded = [_entries_without_rows(files.where("is_loaded"), SKIPPED)], True
-        if new_paths:
-            try:
-                attempts, succeeded = _append_files(update, table, new_files, new_paths)
-            except (PySparkException, Py4JJavaError) as error:
-                cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
-                attempts, succeeded = _entries_without_rows(new_files, FAILED, str(cause).split("\n")[0]), False
-            entries.append(attempts)
-        stamp = {"table_name": F.lit(table), "last_load_time": F.current_timestamp()}
-        update.append(LOAD_LOG, union_all(entries).withColumns(stamp))
+    files = snapshots.snapshot_files(update.spark, paths)
+    loaded = update.read(LOAD_LOG, [table]).where(F.col("status") == LOADED)
+    new_files = files.join(loaded, "file_name", "left_anti")
+    # Spark plans a scan from a list of file names, so this holds no more than any read of the snapshot.
+    new_names = [name for (name,) in new_files.select("file_name").collect()]
+    log.info("%s: %d new files", table, len(new_names))
+
+    entries, succeeded = [_entries_without_rows(files.join(loaded, "file_name", "left_semi"), SKIPPED)], True
+    if new_names:
+        try:
+            attempt = _append_files(update, table, new_files, snapshots.read_snapshot(update.spark, paths, new_names))
+        except (PySparkException, Py4JJavaError) as error:
+            cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+            attempt = _Attempt(_entries_without_rows(new_files, FAILED, str(cause).split("\n")[0]), False)
+        entries, succeeded = [*entries, attempt.log_entries], attempt.succeeded
+    stamp = {"table_name": F.lit(table), "last_load_time": F.current_timestamp()}
+    update.append(LOAD_LOG, union_all(entries).withColumns(stamp))
     return succeeded
 
 
-def find_snapshots(spark: SparkSession, sources: Sequence[str]) -> dict[str, list[str]]:
-    """The paths of each raw table's snapshot, which goes by the table's or the extract's name."""
+def find_snapshots(spark: SparkSession, sources: Sequence[str]) -> dict[str, Snapshot]:
+    """Each raw table's snapshot, under the table's or the extract's name, from the first source that has one."""
     landings = [Tables(spark, source) for source in sources]
     for landing in landings:
         landing.location.require_folder()
-    return {
-        table: [
-            path
+
+    def find(table: str) -> Snapshot:
+        candidates = (
+            Snapshot(landing.paths(name), complete=landing.published.has(name))
             for landing in landings
-            for name in dict.fromkeys([table, SNAPSHOT_NAMES.get(table, table)])
+            for name in (table, SNAPSHOT_NAMES.get(table, table))
             if landing.has(name)
-            for path in landing.paths(name)
-        ]
-        for table in schemas.RAW_TABLES
-    }
+        )
+        return next(candidates, Snapshot([]))
+
+    return {table: find(table) for table in schemas.RAW_TABLES}
 
 
 def row_count_check(raw: Version, tables: Sequence[str]) -> DataFrame:
@@ -174,25 +154,36 @@ def row_count_check(raw: Version, tables: Sequence[str]) -> DataFrame:
 
 
 def load_raw_tables(
-    spark: SparkSession, snapshots: Mapping[str, Sequence[str]], target: str, *, replace: bool = False
+    spark: SparkSession, landed: Mapping[str, Snapshot], target: str, *, replace: bool = False
 ) -> Version:
     """Load snapshots into the raw tables at ``target``.
 
-    Tables that are missing, or all with ``replace``, are first created from their snapshot's own schema,
-    and their size is compared with the snapshot afterwards. A failed table does not hold up the others,
-    but ends the job with ``LoadFailed``.
+    A table is created from its snapshot's own schema if it is missing, if a new complete snapshot has come,
+    or with ``replace``; its size is then compared with the snapshot afterwards. A failed table does not
+    hold up the others, but ends the job with ``LoadFailed``.
     """
     store = Store(spark, target)
-    existing = store.current()
-    fresh = [table for table in snapshots if replace or not existing.has(table)]
 
     def schema_of(table: str) -> StructType:
-        return read_snapshot(spark, snapshots[table]).schema if snapshots[table] else schemas.RAW_TABLES[table]
+        paths = landed[table].paths
+        return snapshots.parquet_infer_schema(spark, paths) if paths else schemas.RAW_TABLES[table]
+
+    def load(table: str) -> bool:
+        with store.update() as update:
+            return load_by_name(update, table, landed[table].paths)
+
+    with store.update() as update:
+        fresh = [
+            table
+            for table, (paths, complete) in landed.items()
+            if replace or not update.has(table) or (complete and update.notes.get(_source_note(table)) != [*paths])
+        ]
+        create_raw_tables(update, dict(zip(fresh, concurrently(spark, schema_of, fresh))))
+        update.notes.update({_source_note(table): [*landed[table].paths] for table in fresh})
 
-    create_raw_tables(store, dict(zip(fresh, concurrently(spark, schema_of, fresh))))
-    landed = [table for table, paths in snapshots.items() if paths]
-    outcomes = concurrently(spark, lambda table: load_by_name(store, table, snapshots[table]), landed)
-    if failed := [table for table, succeeded in zip(landed, outcomes) if not succeeded]:
+    with_files = [table for table, snapshot in landed.items() if snapshot.paths]
+    outcomes = dict(zip(with_files, concurrently(spark, load, with_files)))
+    if failed := [table for table, succeeded in outcomes.items() if not succeeded]:
         raise LoadFailed(f"Nothing was added to {', '.join(failed)}; the table {LOAD_LOG} says why")
 
     raw = store.current()

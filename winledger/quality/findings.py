@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winledger.operators.frames import union_all, union_tagged
+from winledger.operators.frames import require_present, union_all, union_tagged
 from winledger.quality.assertions import ALL_TEAMS_LISTED, LEAGUES_COMPLETE
 from winledger.quality.rules import AcceptedValues, NamedTables, NotNull, Relationship, Rule, Unique
 from winledger.quality.suite import Assertions
@@ -35,6 +35,20 @@ def repeated_keys(tables: NamedTables, assertions: Assertions) -> DataFrame:
     )
 
 
+def repeated_values(tables: NamedTables, assertions: Assertions) -> DataFrame:
+    """The non-null values that occur more than once in a column that should identify a row by itself."""
+    return union_all(
+        require_present(rule.violations(tables[model], tables), rule.column).select(
+            F.lit(model).alias("model"),
+            F.lit(rule.column).alias("column_name"),
+            F.col(rule.column).cast("string").alias("repeated_value"),
+            "row_count",
+        )
+        for model, rule in _of_kind(assertions, Unique)
+        if len(rule.key) == 1
+    )
+
+
 def unlisted_values(tables: NamedTables, assertions: Assertions) -> DataFrame:
     """The values that are not among the accepted ones, with their ``row_count``."""
     return union_all(

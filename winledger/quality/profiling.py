@@ -1,17 +1,16 @@
 """Reports on freshly loaded raw tables. They describe and never change anything."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from winledger.domain import SALARY_CEILING
-from winledger.functions.numbers import exact, exact_sum, or_zero
-from winledger.functions.text import has_id_prefix, quoted
-from winledger.operators.frames import literal_rows, require_present, union_all, union_tagged
+from winledger.functions.numbers import exact_sum, or_zero, rounded
+from winledger.functions.text import has_id_prefix
+from winledger.operators.frames import require_present, union_all, union_tagged
 from winledger.operators.ordering import ascending, descending, with_position, with_ranks
+from winledger.operators.wide import each_column, filled_cells, numeric_columns
 from winledger.quality.rules import NamedTables, Unique
 
 NATURAL_KEYS = {
@@ -130,38 +129,29 @@ def rows_per_source_file(tables: NamedTables) -> DataFrame:
     return with_position(counted, ["table_name"], order, "position")
 
 
-class Measures(NamedTuple):
-    """The cells of a wide table as ``measure_no`` and ``value``, and each number's ``column_name``."""
-
-    cells: DataFrame
-    names: DataFrame
-
-
-def long_measures(stats: DataFrame, keep: Sequence[str]) -> Measures:
-    """One row per cell of every numeric column that is no key, beside the ``keep`` columns of its row.
-
-    A few aggregates over these rows stay compiled, where hundreds side by side would not.
-    """
-    skipped = {"idfg", "season", *keep}
-    names = [f.name for f in stats.schema if isinstance(f.dataType, NumericType) and f.name not in skipped]
-    values = ", ".join(f"double({quoted(name)})" for name in names)
-    cells = stats.selectExpr(*keep, f"posexplode(array({values})) as (measure_no, value)")
-    return Measures(cells, literal_rows(stats.sparkSession, [*enumerate(names)], "measure_no int, column_name string"))
-
-
 def measure_profile(stats: DataFrame) -> DataFrame:
     """Counts, extremes and mean of every measure per season, to spot empty, sparse or drifting columns."""
-    cells, names = long_measures(stats, ["season"])
-    values = F.count("value")
-    figures = {
-        "value_count": values,
-        "null_count": F.count("*") - values,
-        "min_value": F.min("value"),
-        "max_value": F.max("value"),
-        "mean_value": F.try_divide(exact_sum("value"), values),
-    }
-    profile = cells.groupBy("season", "measure_no").agg(*(value.alias(name) for name, value in figures.items()))
-    return profile.join(F.broadcast(names), "measure_no").select("season", "column_name", *figures)
+    measures = numeric_columns(stats, except_for=("idfg", "season"))
+    figures = (
+        filled_cells(stats, measures, ["season"])
+        .groupBy("season", "column_no")
+        .agg(
+            F.count("*").alias("filled"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            (exact_sum("value") / F.count("*")).alias("mean_value"),
+        )
+    )
+    every_measure = stats.groupBy("season").count().select("season", "count", each_column(measures))
+    return every_measure.join(figures, ["season", "column_no"], "left").select(
+        "season",
+        "column_name",
+        or_zero("filled").alias("value_count"),
+        (F.col("count") - or_zero("filled")).alias("null_count"),
+        "min_value",
+        "max_value",
+        "mean_value",
+    )
 
 
 def payroll_stats_coverage(payroll: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
@@ -176,7 +166,7 @@ def payroll_stats_coverage(payroll: DataFrame, batting: DataFrame, pitching: Dat
         .agg(
             coverage.otherwise("stats_only").alias("coverage"),
             F.sum("salary").alias("salary"),
-            F.sum(exact("war")).alias("war"),
+            F.sum(rounded("war")).alias("war"),
         )
         .groupBy("season", "coverage")
         .agg(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from winledger import schemas
 from winledger.domain import EXEMPT_TEAM_CODES, SALARY_CEILING, STATS_KINDS
 from winledger.operators.frames import union_tagged
-from winledger.quality import findings, load_audit, profiling
-from winledger.quality.assertions import ALL_ASSERTIONS, MART_ASSERTIONS, STAGING_ASSERTIONS
+from winledger.quality import findings, load_audit, profiling, repairs, spot_checks
+from winledger.quality.assertions import ALL_ASSERTIONS, ALL_TEAMS_LISTED, MART_ASSERTIONS, STAGING_ASSERTIONS
 from winledger.quality.suite import run_assertions
 from winledger.warehouse import Warehouse
 
@@ -32,6 +32,11 @@ def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     return findings.missing_values(staged, ["player_id", "player_name", "team", "season"])
 
 
+def check_unique(spark: SparkSession, location: str) -> DataFrame:
+    """Repeated ids, names and abbreviations in the team list and the player registry."""
+    return findings.repeated_values(Warehouse(spark, location), ALL_ASSERTIONS)
+
+
 def check_unique_combination(spark: SparkSession, location: str) -> DataFrame:
     """Repeated keys in the statistics and the player marts, which make wins and pay count twice."""
     models = ["stg_batting", "stg_pitching", "dollars_per_war", "dollars_per_war_qualified", "dim_players"]
@@ -51,6 +56,12 @@ def check_relationship(
     return findings.unknown_teams(Warehouse(spark, location), STAGING_ASSERTIONS, exempt_codes)
 
 
+def check_row_count(spark: SparkSession, location: str) -> DataFrame:
+    """Whether the team list has the expected number of rows."""
+    sizes = ALL_TEAMS_LISTED.sizes(Warehouse(spark, location)["dim_teams"])
+    return sizes.selectExpr("'dim_teams' as model", "actual_count", "expected_count", "outcome")
+
+
 def check_group_counts(spark: SparkSession, location: str) -> DataFrame:
     """Whether the team list and each league have the expected number of teams."""
     return findings.league_sizes(Warehouse(spark, location)["dim_teams"])
@@ -103,3 +114,51 @@ def load_history(
 ) -> DataFrame:
     """The latest file loads of each raw table, newest first."""
     return load_audit.load_history(Warehouse(spark, location)["load_log"], table, as_of, hours)
+
+
+def table_row_counts(spark: SparkSession, location: str) -> DataFrame:
+    """The size of each raw table."""
+    return spot_checks.table_row_counts(Warehouse(spark, location).tables(schemas.RAW_TABLES))
+
+
+def rows_per_season(spark: SparkSession, location: str) -> DataFrame:
+    """The number of batting and pitching rows in each season."""
+    return spot_checks.rows_per_season(Warehouse(spark, location).tables(STATS_KINDS))
+
+
+def teams_per_season(spark: SparkSession, location: str) -> DataFrame:
+    """How many teams have a tax summary in each season; fewer than the league has means missing workbooks."""
+    return spot_checks.teams_per_season(Warehouse(spark, location)["payroll_summary"])
+
+
+def prefixed_id_counts(spark: SparkSession, location: str) -> DataFrame:
+    """The raw payroll rows per season whose id marks a player without statistics, which staging will drop."""
+    return spot_checks.prefixed_id_counts(Warehouse(spark, location)["payroll_players"])
+
+
+def null_blank_profile(spark: SparkSession, location: str) -> DataFrame:
+    """The null and the blank values in every column of the three payroll tables."""
+    payroll = Warehouse(spark, location).tables(schemas.PAYROLL)
+    return union_tagged({name: spot_checks.null_blank_profile(rows) for name, rows in payroll.items()}, "table_name")
+
+
+def negative_value_count(spark: SparkSession, location: str) -> DataFrame:
+    """How many raw payroll rows have a negative salary or annual value."""
+    return spot_checks.negative_value_count(Warehouse(spark, location)["payroll_players"], ["salary", "aav"])
+
+
+def high_value_outliers(spark: SparkSession, location: str, limit: float = SALARY_CEILING) -> DataFrame:
+    """The players whose listed salary is above a limit, highest first."""
+    salaries = Warehouse(spark, location)["payroll_players"].select("player", "team", "season", "salary")
+    return spot_checks.high_value_outliers(salaries, "salary", limit)
+
+
+def repeated_loads(spark: SparkSession, location: str) -> DataFrame:
+    """Workbooks that were loaded twice or under a second name, and the pay that this overstates."""
+    return repairs.repeated_loads(Warehouse(spark, location)["payroll_players"])
+
+
+def team_name_repairs(spark: SparkSession, location: str) -> DataFrame:
+    """The listed team that each unknown team name of the payroll tables most likely stands for."""
+    warehouse = Warehouse(spark, location)
+    return repairs.team_name_repairs(warehouse.tables(schemas.PAYROLL), warehouse["dim_teams"])

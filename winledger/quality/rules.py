@@ -70,12 +70,16 @@ class Unique(Rule):
     kind = "unique"
     column: str
 
+    @property
+    def key(self) -> list[str]:
+        return self.column.split(",")
+
     def violations(self, rows: DataFrame, tables: NamedTables) -> DataFrame:
-        keys = rows.groupBy(*self.column.split(",")).agg(F.count("*").alias("row_count"))
+        keys = rows.groupBy(*self.key).agg(F.count("*").alias("row_count"))
         return keys.where(F.col("row_count") > 1)
 
     def witness(self) -> Column:
-        return F.to_json(F.struct(*self.column.split(",")))
+        return F.to_json(F.struct(*self.key))
 
     @staticmethod
     def failures(found: Column, expected: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winledger.functions.formats import TIER_LABELS, TYPE_LABELS, display_label, display_number
-from winledger.functions.numbers import DECIMALS
+from winledger.functions.numbers import rounded
 from winledger.operators.frames import filtered
 from winledger.operators.ordering import SortKey, ascending, descending, sort_orders, top_k, with_ranks
 
@@ -52,7 +52,7 @@ def player_leaderboard(
     sort = [SortKey(*key) for key in sort]
     order = [SortKey(f"sort_{index}", key.descending) for index, key in enumerate(sort)]
     sort_values = [
-        (F.round(key.column, DECIMALS) if key.column == "total_war" else F.col(key.column)).alias(by.column)
+        (rounded(key.column) if key.column == "total_war" else F.col(key.column)).alias(by.column)
         for key, by in zip(sort, order)
     ]
     players = filtered(qualified, filters).select(*_LEADERBOARD_COLUMNS, *sort_values)

@@ -34,6 +34,11 @@ def league_overview(spark: SparkSession, location: str, seasons: Collection[int]
     return teams.league_overview(Warehouse(spark, location)["team_seasons"], seasons)
 
 
+def teams_by_cost(spark: SparkSession, location: str) -> DataFrame:
+    """The whole team mart, sorted by season and cost per win."""
+    return teams.teams_by_cost(Warehouse(spark, location)["team_war_value"])
+
+
 def efficiency_top_k(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
     """The most and the least efficient team-seasons of all time."""
     return teams.efficiency_top_k(Warehouse(spark, location)["team_seasons"], k)

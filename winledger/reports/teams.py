@@ -5,10 +5,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from winledger.functions.numbers import DECIMALS, exact_sum, ratio
+from winledger.functions.numbers import exact_sum, ratio, rounded
 from winledger.operators.frames import filtered, require_present
+from winledger.operators.joins import lookup
 from winledger.operators.ordering import ascending, top_k, with_position
-from winledger.sources.scratch import checkpoint
+from winledger.sources.scratch import scratch_table
+
+
+def teams_by_cost(team_mart: DataFrame) -> DataFrame:
+    """The team mart in reading order: season by season, from the cheapest win to teams without any."""
+    return team_mart.orderBy("season", F.asc_nulls_last("dollars_per_war"), "team")
 
 
 def league_overview(team_seasons: DataFrame, seasons: Collection[int] | None = None) -> DataFrame:
@@ -38,19 +44,19 @@ def team_drilldown(qualified: DataFrame, team: str | None = None, season: int |
     roster = ["team", "season"]
     details = ["player_id", "player_name", "player_type", "contract_status"]
     # Players are compared with their roster's maxima, so both must come from the very same market rates.
-    players = checkpoint(
-        filtered(qualified, chosen).select(*roster, *details, "salary", "total_war", "value_above_market")
+    players = scratch_table(
+        filtered(qualified, chosen).select(*roster, *details, "salary", "total_war", "value_above_market"), "rosters"
     )
     rosters = players.groupBy(*roster).agg(
         exact_sum("total_war").alias("team_war"),
-        F.round(F.max("total_war"), DECIMALS).alias("most_war"),
+        rounded(F.max("total_war")).alias("most_war"),
         F.round(F.max("value_above_market")).alias("most_surplus"),
     )
     is_best_bargain = F.round("value_above_market") == F.col("most_surplus")
-    return players.join(rosters, roster, "left").select(
+    return lookup(players, rosters, roster).select(
         *players.columns,
         "team_war",
         ratio("total_war", "team_war").alias("war_share"),
-        (F.round("total_war", DECIMALS) == F.col("most_war")).alias("top_contributor"),
+        (rounded("total_war") == F.col("most_war")).alias("top_contributor"),
         F.coalesce(is_best_bargain, F.lit(False)).alias("best_bargain"),
     )

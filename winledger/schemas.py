@@ -48,6 +48,10 @@ PAYROLL_WORKBOOKS = _schema(
     ("file_path", _TEXT), ("modified_at", TimestampType()), ("file_bytes", BinaryType())
 )
 
+PAYROLL_DOWNLOADS = _schema(("team", _TEXT), ("season", _INT), ("modified_at", TimestampType()), ("file_path", _TEXT))
+
+REJECTED_FILES = _schema(("file_path", _TEXT), ("modified_at", TimestampType()), ("reason error", _TEXT))
+
 LOAD_LOG = _schema(
     ("table_name file_name status", _TEXT),
     ("rows_parsed rows_loaded error_count", _LONG),

@@ -11,34 +11,27 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 ROWS_PER_TASK = "spark.winledger.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 250_000
-_FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_DEFAULT_ROWS_PER_TASK = 100_000
 _CONCURRENT_ACTIONS = 8
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression takes ten calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session set up for this library. Without ``master``, the one of ``spark-submit`` applies."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("winledger").config(map={**defaults, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    split_skewed_joins(spark)
-    return spark
-
-
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even where that costs another shuffle, unless the user chose.
-
-    Payroll meets batting and then pitching on one key. By default Spark would keep that shared
-    partitioning, and with it a hot key in a single task.
+    """The session of the command line. Without ``master``, the one of ``spark-submit`` applies.
+
+    The library works in any other session too, and never changes a session's SQL settings.
     """
-    if spark.conf.get(_FORCE_SKEW_JOIN, None) is None:
-        spark.conf.set(_FORCE_SKEW_JOIN, "true")
+    builder = SparkSession.builder.appName("winledger").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -46,9 +39,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on a handful of items at once, so that a short job's tail leaves no cores idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

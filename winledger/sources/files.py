@@ -1,5 +1,6 @@
 """Paths and landed files on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 
+def literal_path(path: object) -> str:
+    """A path as Spark must be given it, so that brackets, braces and stars in it are not taken for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", str(path))
+
+
 class Location:
     """A file or folder, addressed through Hadoop so that object stores and HDFS work like local disks."""
 
@@ -26,10 +32,17 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._path).isDirectory()
+
+    def holds(self, path: str) -> bool:
+        """Whether a full path is this one or lies below it."""
+        return path == self._text or path.startswith(f"{self}/")
+
     def require_folder(self) -> None:
         if not self.exists():
             raise FileNotFoundError(f"There is no folder {self}")
-        if not self._file_system.getFileStatus(self._path).isDirectory():
+        if not self.is_folder():
             raise NotADirectoryError(f"{self} is a file, not a folder")
 
     def children(self, pattern: str) -> list[str]:
@@ -42,7 +55,7 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def _glob(self, pattern: str):
-        return self._file_system.globStatus((self / pattern)._path) or []
+        return self._file_system.globStatus(Location(self._spark, f"{literal_path(self)}/{pattern}")._path) or []
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -75,7 +88,7 @@ def landed_files(
     location = Location(spark, folder)
     location.require_folder()
     files = (reader or spark.read).load(
-        str(location),
+        literal_path(location),
         format="binaryFile",
         schema="path string, modificationTime timestamp, length long, content binary",
         recursiveFileLookup=True,

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from winledger.domain import FIRST_SEASON, LAST_SEASON, STATS_KINDS, VOLUME_COLUMN
 from winledger.functions import csv_text, headers
-from winledger.functions.text import parse_as, quoted
+from winledger.functions.text import parse_as, quoted, text_array
 from winledger.sources.files import landed_files
 from winledger.sources.tables import Tables
 
@@ -18,7 +18,7 @@ LINEAGE = ("_file_path", "_modified_at", "_line_no")
 
 _FIRST_RECORDED_SEASON = 1871
 _MOST_COLUMNS = 5_000
-_LAYOUT = ["kind", "header"]
+_LAYOUT = ["kind", "layout_id"]
 
 
 def leaderboard_files(spark: SparkSession, location: str) -> DataFrame:
@@ -33,7 +33,7 @@ def leaderboard_files(spark: SparkSession, location: str) -> DataFrame:
         "file_path",
         F.regexp_extract(F.lower("file_path"), f".*({'|'.join(STATS_KINDS)})", 1).alias("kind"),
         "modified_at",
-        F.regexp_replace(F.col("file_bytes").cast("string"), r"\A﻿", "").alias("csv_text"),
+        F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\uFEFF", "").alias("csv_text"),
     )
 
 
@@ -49,12 +49,14 @@ def check_season_range(first_season: int, last_season: int) -> None:
 
 def normalize_column_names(stats: DataFrame, kind: str | None = None) -> DataFrame:
     """A leaderboard that was read some other way, under the column names that this module would give it."""
-    names = headers.column_names(F.lit(stats.columns), F.lit(kind).cast("string"))
+    names = headers.column_names(text_array(stats.columns), F.lit(kind).cast("string"))
     return stats.toDF(*stats.sparkSession.range(1).select(names).first()[0])
 
 
 def _with_header(exports: DataFrame) -> DataFrame:
-    return exports.withColumn("header", csv_text.first_line(F.col("csv_text")))
+    """Add each file's ``header`` line, and a short ``layout_id`` that stands for it."""
+    header = csv_text.first_line(F.col("csv_text"))
+    return exports.withColumn("header", header).withColumn("layout_id", F.unhex(F.sha2("header", 256)))
 
 
 def header_layouts(exports: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def header_layouts(exports: DataFrame) -> DataFrame:
     """
     return (
         _with_header(exports)
-        .select(*_LAYOUT)
+        .select(*_LAYOUT, "header")
         .distinct()
         .withColumn("raw_names", csv_text.fields(F.col("header")))
         .withColumn("names", headers.column_names(F.col("raw_names"), F.col("kind")))
@@ -99,6 +101,18 @@ def found_schemas(layouts: DataFrame, known: Mapping[str, StructType]) -> dict[s
     return {kind: schema(kind) for kind in known}
 
 
+def _data_lines(exports: DataFrame) -> DataFrame:
+    """The lines below the headers, dealt out evenly so that one huge file is not parsed by one task."""
+    # A plain explode would make Spark split every file twice, the first time just to see that it has lines.
+    lines = _with_header(exports).select(
+        F.col("file_path").alias("_file_path"),
+        F.col("modified_at").alias("_modified_at"),
+        "layout_id",
+        F.posexplode_outer(csv_text.lines(F.col("csv_text"))).alias("_line_no", "line"),
+    )
+    return lines.where(F.col("_line_no") > 0).hint("rebalance", "_file_path", "_line_no")
+
+
 def stats_lines(
     exports: DataFrame,
     layouts: DataFrame,
@@ -113,16 +127,10 @@ def stats_lines(
     The columns are those of ``schema``, null where a file lacks one, followed by ``LINEAGE``.
     """
     check_season_range(first_season, last_season)
-    places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name).cast("int") - 1)
-    files = _with_header(exports.where(F.col("kind") == kind)).join(
-        layouts.select(*_LAYOUT, places.alias("places")), _LAYOUT
+    places = F.transform(text_array(schema.names), lambda name: F.array_position("names", name).cast("int") - 1)
+    lines = _data_lines(exports.where(F.col("kind") == kind)).join(
+        layouts.where(F.col("kind") == kind).select("layout_id", places.alias("places")), "layout_id"
     )
-    lines = files.select(
-        F.col("file_path").alias("_file_path"),
-        F.col("modified_at").alias("_modified_at"),
-        "places",
-        F.posexplode(csv_text.lines(F.col("csv_text"))).alias("_line_no", "line"),
-    ).where(F.col("_line_no") > 0)
     # Behind a generator, the filter below reads the split fields rather than splitting the line again.
     split = lines.select(*LINEAGE, "places", F.explode(F.array(csv_text.fields(F.col("line")))).alias("fields"))
 
@@ -140,7 +148,7 @@ def stats_lines(
 
     # Hundreds of columns are parsed as one array per type, which keeps the generated code small.
     def values(indices: list[int], data_type: DataType) -> Column:
-        return F.transform(F.lit(indices), lambda index: value(index, data_type))
+        return F.transform(F.expr(f"array({', '.join(map(str, indices))})"), lambda index: value(index, data_type))
 
     indices_by_type: dict[DataType, list[int]] = {}
     picks = []

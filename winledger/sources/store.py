@@ -3,7 +3,7 @@
 Overwriting a folder in place destroys the old table before the new one is complete. Here every write goes
 to a new folder instead, and a small numbered JSON file, written last, says which folders are current::
 
-    marts/team_war_value/<write id>/_partition=2024/part-00000.parquet
+    marts/team_war_value/_write=<id>/_partition=2024/part-00000.parquet
     marts/_versions/00000007.json
 
 Nothing is ever deleted; ``Store.superseded_folders`` tells a retention job what it may remove. Only one
@@ -20,11 +20,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from winledger.operators.frames import no_rows
-from winledger.sources.files import Location
+from winledger.sources.files import Location, literal_path
 
+_WRITE = "_write"
 _PARTITION = "_partition"
 # Spark's name for the folder of null partition values. Unpartitioned tables are filed under it too.
 _NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -61,11 +62,20 @@ class Version:
         return [f"{self._location}/{folder}" for value in wanted for folder in folders.get(value, ())]
 
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
+        """A table, or some of its partitions."""
         return self.read_folders(name, self.paths(name, partitions))
 
     def read_folders(self, name: str, paths: Collection[str]) -> DataFrame:
-        schema = self.schema(name)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        """Some folders of a table. A later filter on the column that it is partitioned by skips whole folders."""
+        schema, column = self.schema(name), self._table(name)["partition_by"]
+        if not paths:
+            return no_rows(self.spark, schema)
+        if column not in schema.names:
+            return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+        from_folders = [StructField(_WRITE, StringType()), StructField(_PARTITION, schema[column].dataType)]
+        reader = self.spark.read.schema(StructType([*schema, *from_folders]))
+        rows = reader.option("basePath", f"{self._location}/{name}").parquet(*map(literal_path, paths))
+        return rows.withColumn(column, F.col(_PARTITION)).drop(_WRITE, _PARTITION)
 
     def partitions(self, name: str) -> list[str]:
         return list(self._table(name)["folders"])
@@ -140,7 +150,7 @@ class Update(Version):
         self._tables.pop(name, None)
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
-        table, folder = self._table(name), f"{name}/{uuid.uuid4().hex}"
+        table, folder = self._table(name), f"{name}/{_WRITE}={uuid.uuid4().hex}"
         target = self._location / folder
         rows = rows.to(self.schema(name))
         if not table["partition_by"]:
@@ -209,6 +219,10 @@ class Store:
             update.replace(name, rows, partition_by)
         return update.read(name)
 
+    def all_writes(self, name: str) -> str:
+        """A pattern for every folder that was ever written for a partitioned table, to follow a log as a stream."""
+        return f"{literal_path(self.location)}/{name}/{_WRITE}=*/{_PARTITION}=*"
+
     def superseded_folders(self) -> list[str]:
         """Written folders that the current version does not use. Ask only while no job is writing."""
         version = self.current()
@@ -216,6 +230,6 @@ class Store:
         written = (
             f"{self.location}/{name}/{write_id}"
             for name in self.location.children("[!_]*")
-            for write_id in (self.location / name).children("[0-9a-f]" * 32)
+            for write_id in (self.location / name).children(f"{_WRITE}=*")
         )
         return [folder for folder in written if folder not in in_use]

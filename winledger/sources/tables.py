@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winledger.session import split_skewed_joins
+from winledger.sources.files import literal_path
 from winledger.sources.store import Store
 
 
@@ -10,7 +10,6 @@ class Tables:
     """The tables at one location: those published there, and any ``<name>.parquet`` file or folder."""
 
     def __init__(self, spark: SparkSession, location: str):
-        split_skewed_joins(spark)
         store = Store(spark, location)
         self.spark = spark
         self.location = store.location
@@ -26,7 +25,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         if self.published.has(name):
             return self.published.read(name)
-        return self.spark.read.parquet(*self.paths(name))
+        return self.spark.read.parquet(*map(literal_path, self.paths(name)))
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from winledger.functions.file_names import WORKBOOK_SUFFIX, file_name, file_team_season
-from winledger.operators.frames import use_all_cores
+from winledger.operators.sizing import use_all_cores
 from winledger.sources.files import landed_files
 from winledger.sources.scratch import scratch_table
 from winledger.sources.tables import Tables
@@ -83,9 +83,16 @@ def decode_workbooks(files: DataFrame, sheets: Collection[str] | None = None) ->
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, modified, content in zip(*batch.columns):
-                yield from _decode_file(path.as_py(), modified.as_py(), content.as_py(), sheets)
+        gathered, size = [], 0
+        for path, modified, content in (file for batch in batches for file in zip(*batch.columns)):
+            for rows in _decode_file(path.as_py(), modified.as_py(), content.as_py(), sheets):
+                gathered.append(rows)
+                size += rows.num_rows
+                if size >= _ROWS_PER_BATCH:
+                    yield pa.concat_batches(gathered)
+                    gathered, size = [], 0
+        if gathered:
+            yield pa.concat_batches(gathered)
 
     workbooks = files.where(F.col("file_path").endswith(WORKBOOK_SUFFIX))
     contents = workbooks.select("file_path", F.unix_micros("modified_at").alias("modified_at"), "file_bytes")
@@ -98,12 +105,16 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("sheet").isNotNull()).drop("error")
 
 
-def sheet_rows_at(spark: SparkSession, location: str) -> DataFrame:
-    """The sheet rows at a location: its ``payroll_sheet_rows`` table, or else those of its workbooks."""
+def sheet_rows_at(spark: SparkSession, location: str, *, spread: bool = False) -> DataFrame:
+    """The sheet rows at a location: its ``payroll_sheet_rows`` table, or else those of its workbooks.
+
+    With ``spread``, a table of few files is dealt out to all cores, which pays if most rows are extracted.
+    """
     tables = Tables(spark, location)
-    if tables.has("payroll_sheet_rows"):
-        return tables.read("payroll_sheet_rows")
-    return scratch_table(sheet_rows(decode_workbooks(workbook_files(spark, location))), "sheet-rows")
+    if not tables.has("payroll_sheet_rows"):
+        return scratch_table(sheet_rows(decode_workbooks(workbook_files(spark, location))), "sheet-rows")
+    rows = tables.read("payroll_sheet_rows")
+    return use_all_cores(rows, "file_path", "row_no") if spread else rows
 
 
 def file_outcomes(decoded: DataFrame) -> DataFrame:

@@ -22,14 +22,19 @@ UNREADABLE = (
 )
 
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
+_LARGEST_PART_IN_MEMORY = 256 << 10
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """The elements with a tag, in any namespace, without keeping the whole document in memory."""
-    suffix = "}" + tag
+    """The elements with a tag. A small document is parsed at once, which is faster; a large one is streamed."""
+    if archive.getinfo(part).file_size <= _LARGEST_PART_IN_MEMORY:
+        root = ElementTree.fromstring(archive.read(part))
+        namespace = root.tag[: root.tag.rfind("}") + 1]
+        yield from root.iter(namespace + tag)
+        return
     with archive.open(part) as document:
         for _, element in ElementTree.iterparse(document):
-            if element.tag.endswith(suffix):
+            if element.tag.endswith("}" + tag):
                 yield element
                 element.clear()
 

@@ -2,15 +2,16 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from winledger import schemas
 from winledger.functions.numbers import or_zero
-from winledger.quality.load_audit import FAILED, LOADED
+from winledger.quality.load_audit import FAILED, LOAD_LOG, LOADED
 from winledger.sources.scratch import checkpoint
-from winledger.sources.store import Update
-from winledger.streaming.runner import maintain
+from winledger.sources.store import Store, Update
+from winledger.streaming.runner import Output, maintain, stream_reader, table_stream
 
 HOURLY_LOADS = "hourly_loads"
 EPISODES = "load_episodes"
@@ -27,6 +28,14 @@ def _week_of(column: str) -> str:
     return f"floor(unix_micros({column}) / {_WEEK_MICROS})"
 
 
+def load_log_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+    """The log that the load job keeps beside the raw tables at a location, or else its ``load_log.parquet``."""
+    store = Store(spark, location)
+    if store.current().has(LOAD_LOG):
+        return stream_reader(spark, files_per_batch).schema(schemas.LOAD_LOG).parquet(store.all_writes(LOAD_LOG))
+    return table_stream(spark, location, LOAD_LOG, schemas.LOAD_LOG, files_per_batch)
+
+
 def hourly_loads(load_log: DataFrame) -> DataFrame:
     """Attempts, failures and rows per table and UTC hour, with an ``alert`` where loads often fail."""
     attempts, failures = F.count("*"), F.count_if(F.col("status") == FAILED)
@@ -47,10 +56,11 @@ def monitor_loads(load_log: DataFrame, target: str, every: str | None = None) ->
 
     def store_changed_hours(batch: DataFrame, update: Update) -> None:
         hours = checkpoint(batch)
-        update.ensure(HOURLY_LOADS, hours.schema, _week_of("hour_start"), rebalance=True)
         update.replace_keys(HOURLY_LOADS, hours.select("table_name", "hour_start"), hours)
 
-    return maintain(hourly_loads(load_log), target, "load_monitor", store_changed_hours, every)
+    counted = hourly_loads(load_log)
+    outputs = {HOURLY_LOADS: Output(counted.schema, _week_of("hour_start"), rebalance=True)}
+    return maintain(counted, target, "load_monitor", outputs, store_changed_hours, every)
 
 
 def _combined(episodes: DataFrame, part: str) -> DataFrame:
@@ -113,13 +123,13 @@ def track_retries(
     """
 
     def extend_episodes(batch: DataFrame, update: Update) -> None:
-        bursts = attempt_bursts(batch, gap)
-        update.ensure(EPISODES, bursts.schema, _week_of("last_attempt"))
         (earliest,) = batch.agg(F.unix_micros(F.min("last_load_time"))).first()
         if earliest is not None:
             first_week = (earliest - gap // _MICROSECOND) // _WEEK_MICROS
             weeks = [week for week in update.partitions(EPISODES) if int(week) >= first_week]
-            episodes = join_episodes(update.read(EPISODES, weeks).unionByName(bursts), gap)
+            episodes = join_episodes(update.read(EPISODES, weeks).unionByName(attempt_bursts(batch, gap)), gap)
             update.replace_partitions(EPISODES, episodes, weeks)
 
-    return maintain(load_log, target, "load_retries", extend_episodes, every)
+    attempts = load_log.select(*_FILE, "status", "last_load_time")
+    outputs = {EPISODES: Output(attempt_bursts(attempts, gap).schema, _week_of("last_attempt"))}
+    return maintain(attempts, target, "load_retries", outputs, extend_episodes, every)

@@ -96,7 +96,7 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Count load attempts per table and hour, flagging the hours in which they often fail."""
     target = target or scratch_folder(spark, "stream")
-    attempts = table_stream(spark, location, "load_log", schemas.LOAD_LOG)
+    attempts = load_log.load_log_stream(spark, location)
     load_log.monitor_loads(attempts, target, every).awaitTermination()
     return read_table(spark, target, load_log.HOURLY_LOADS)
 
@@ -106,6 +106,6 @@ def stream_load_retries(
 ) -> DataFrame:
     """Group each file's load attempts into episodes; show those with a failure and whether it is resolved."""
     target = target or scratch_folder(spark, "stream")
-    attempts = table_stream(spark, location, "load_log", schemas.LOAD_LOG)
+    attempts = load_log.load_log_stream(spark, location)
     load_log.track_retries(attempts, target, every).awaitTermination()
     return load_log.incidents(read_table(spark, target, load_log.EPISODES))

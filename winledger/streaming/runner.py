@@ -1,57 +1,74 @@
 """Reading tables as streams, and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from winledger.session import split_skewed_joins
-from winledger.sources.files import Location
+from winledger.sources.files import Location, literal_path
 from winledger.sources.store import Store, Update
 
 BUCKETS = "spark.winledger.buckets"
 _CORES_PER_BUCKET = 8
 
 
+class Output(NamedTuple):
+    """A table that a stream keeps current. See ``Update.create`` for the layout."""
+
+    schema: StructType
+    partition_by: str | None = None
+    rebalance: bool = False
+
+
+def bucketed_output(spark: SparkSession, schema: StructType, key: str) -> Output:
+    """A table filed by season and a hash of ``key``, so that changing a few keys rewrites little.
+
+    The number of buckets follows the size of the cluster, unless ``spark.winledger.buckets`` sets it. A
+    table keeps the number that it was created with.
+    """
+    buckets = int(spark.conf.get(BUCKETS, str(spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)))
+    if buckets <= 1:
+        return Output(schema, "season")
+    return Output(schema, f"concat(season, '-', pmod(xxhash64({key}), {buckets}))", rebalance=True)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose batches take ``files_per_batch`` files, or by default all that have arrived."""
+    # By default Spark passes over files that are a week older than the newest, as a restored download may be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def table_stream(
     spark: SparkSession, location: str, name: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in the folder ``<name>.parquet``, or that one file, as a stream."""
     folder = Location(spark, location)
     folder.require_folder()
-    split_skewed_joins(spark)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Only as a glob pattern may the path of a stream name a single file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
-
-
-def season_buckets(spark: SparkSession, key: str) -> str:
-    """A partitioning by season and a hash of ``key``, so that changing a few keys rewrites little.
-
-    The number of buckets follows the size of the cluster, unless ``spark.winledger.buckets`` sets it. A
-    table keeps the number that it was created with.
-    """
-    default = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-    return f"concat(season, '-', pmod(hash({key}), {int(spark.conf.get(BUCKETS, str(default)))}))"
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(f"{literal_path(folder)}/{{{name}.parquet}}")
 
 
 def maintain(
     stream: DataFrame,
     target: str,
     job: str,
+    outputs: Mapping[str, Output],
     apply_batch: Callable[[DataFrame, Update], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start applying a stream to the store at ``target``.
+    """Create those ``outputs`` that the store at ``target`` lacks, and start applying a stream to them.
 
     The stream ends when all input that is there has been read, unless ``every`` gives an interval such as
     '5 minutes'. A batch's tables are published together with its number, so when Spark replays a batch
     after a stop, it is recognised. The stream's checkpoint lies in the store, as the two belong together.
     """
     store, last_batch = Store(stream.sparkSession, target), f"last_batch_of_{job}"
+    with store.update() as update:
+        for name, output in outputs.items():
+            update.ensure(name, output.schema, output.partition_by, rebalance=output.rebalance)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with store.update() as update:

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from winledger import schemas
 from winledger.domain import CONTRACT_STATUSES, SALARY_CEILING, SEASONS
 from winledger.functions.text import clean_player_id
+from winledger.operators.frames import row_digest
 from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Update
-from winledger.streaming.runner import maintain
+from winledger.streaming.runner import Output, maintain
 from winledger.warehouse.staging import is_excluded_id
 
 ACCEPTED = "payroll_accepted"
@@ -37,16 +38,6 @@ def with_problem(payroll_players: DataFrame, dim_teams: DataFrame) -> DataFrame:
     return rows.select(*payroll_players.columns, problem.alias("problem"))
 
 
-def _fingerprint() -> Column:
-    """A digest of all raw columns, so that finding an earlier copy of a row reads one stored column."""
-    # Adding zero turns -0.0 into 0.0.
-    values = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name
-        for field in schemas.PAYROLL_PLAYERS
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
-
-
 def _with_outcome(rows: DataFrame, accepted_before: DataFrame) -> DataFrame:
     """Of equal rows without a problem, accept the first, unless an earlier batch had such a row."""
     copies = (
@@ -54,7 +45,7 @@ def _with_outcome(rows: DataFrame, accepted_before: DataFrame) -> DataFrame:
         .groupBy("fingerprint")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    seen = accepted_before.join(rows, "fingerprint", "left_semi").select("fingerprint", F.lit(True).alias("seen"))
+    seen = accepted_before.join(copies, "fingerprint", "left_semi").selectExpr("fingerprint", "true as seen")
     # Few rows are repeats. Joining on those alone lets Spark leave the wide rows where they are.
     repeats = copies.join(seen, "fingerprint", "left").where(F.col("seen") | (F.col("copies") > 1))
     is_duplicate = F.col("seen") | (F.col("row_id") != F.col("first_id"))
@@ -66,17 +57,19 @@ def validate_payroll(
     payroll_players: DataFrame, dim_teams: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every arriving row to ``payroll_accepted`` or, with its outcome, to ``payroll_quarantine``."""
-    raw_columns = schemas.PAYROLL_PLAYERS.names
 
     def sort_rows(batch: DataFrame, update: Update) -> None:
-        identity = {"fingerprint": _fingerprint(), "row_id": F.monotonically_increasing_id()}
+        # With a fingerprint, finding an earlier copy of a row reads one stored column instead of thirteen.
+        identity = {"fingerprint": row_digest(schemas.PAYROLL_PLAYERS), "row_id": F.monotonically_increasing_id()}
         # Row ids only stay the same from one read to the next once they are written down.
         rows = scratch_table(with_problem(batch, dim_teams).withColumns(identity), "arrivals")
-        update.ensure(ACCEPTED, rows.select(*raw_columns, "fingerprint").schema, "season")
         judged = _with_outcome(rows, update.read(ACCEPTED, update.partitions_of(ACCEPTED, rows)))
-        update.ensure(QUARANTINE, judged.select(*raw_columns, "outcome").schema)
         passes = F.col("outcome") == "accepted"
         routes = {ACCEPTED: passes, QUARANTINE: ~passes}
         concurrently(update.spark, lambda table: update.append(table, judged.where(routes[table])), routes)
 
-    return maintain(payroll_players, target, "payroll_validation", sort_rows, every)
+    outputs = {
+        ACCEPTED: Output(StructType([*schemas.PAYROLL_PLAYERS, StructField("fingerprint", BinaryType())]), "season"),
+        QUARANTINE: Output(StructType([*schemas.PAYROLL_PLAYERS, StructField("outcome", StringType())])),
+    }
+    return maintain(payroll_players, target, "payroll_validation", outputs, sort_rows, every)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from winledger.functions import metrics
 from winledger.functions.numbers import exact
-from winledger.operators.frames import require_present, union_tagged
-from winledger.sources.scratch import checkpoint
+from winledger.operators.frames import no_rows, require_present, union_tagged
+from winledger.operators.sizing import is_small
+from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Update
-from winledger.streaming.runner import maintain, season_buckets
+from winledger.streaming.runner import bucketed_output, maintain
 from winledger.warehouse.players import PLAYER_SEASON
 from winledger.warehouse.staging import stg_batting, stg_payroll_players, stg_pitching
 from winledger.warehouse.teams import TEAM_SEASON, team_cost_per_war
@@ -25,40 +27,51 @@ TEAM_TOTALS = "team_efficiency"
 VALUATIONS = "player_valuations"
 _ARRIVALS = "valuation_inputs"
 
+# The sums are stored as decimals too, so adding batch after batch ends exactly at the team mart's values.
+_TEAM_TOTALS_SCHEMA = """
+    team string, season int, total_salary double, total_war double, roster_size long, dollars_per_war double,
+    war_per_million double, exact_salary decimal(38, 6), exact_war decimal(38, 6)
+"""
+
+
+def _salaries(payroll_players: DataFrame) -> DataFrame:
+    """What a valuation needs of a payroll stream. Narrowing the stream itself lets its scan skip the rest."""
+    return require_present(stg_payroll_players(payroll_players), "salary").select(*PAYROLL_COLUMNS)
+
 
 def _summed(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("exact_salary", "exact_war", "roster_size"))
-    totals = rows.groupBy(*TEAM_SEASON).agg(*sums)
-    return team_cost_per_war(
-        totals.selectExpr("*", "double(exact_salary) as total_salary", "double(exact_war) as total_war")
-    )
+    return rows.groupBy(*TEAM_SEASON).agg(*(F.sum(name).alias(name) for name in rows.drop(*TEAM_SEASON).columns))
 
 
 def track_team_efficiency(
     payroll_players: DataFrame, batting: DataFrame, pitching: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``team_efficiency`` current for a payroll stream and complete statistics.
-
-    The sums are stored as decimals too, so adding batch after batch ends exactly at the team mart's values.
-    """
-    stats = stg_batting(batting), stg_pitching(pitching)
+    """Keep the table ``team_efficiency`` current for a payroll stream and complete statistics."""
+    all_stats = stg_batting(batting), stg_pitching(pitching)
 
     def add_to_totals(batch: DataFrame, update: Update) -> None:
-        payroll = stg_payroll_players(batch)
-        players = payroll.select(*PLAYER_SEASON).distinct()
-        # Narrowing the statistics first keeps a small batch from shuffling all of them.
-        matched = payroll_stats_join(payroll, *(side.join(players, PLAYER_SEASON, "left_semi") for side in stats))
-        amounts = dollars_per_war_qualified(matched).withColumns(
-            {"exact_salary": exact("salary"), "exact_war": exact("total_war"), "roster_size": F.lit(1)}
+        stats = all_stats
+        if is_small(batch):
+            # Picking out the batch's players first keeps a few new rows from shuffling all the statistics.
+            players = F.broadcast(batch.select(*PLAYER_SEASON))
+            stats = [side.join(players, PLAYER_SEASON, "left_semi") for side in all_stats]
+        amounts = dollars_per_war_qualified(payroll_stats_join(batch, *stats)).select(
+            *TEAM_SEASON,
+            F.lit(1).alias("roster_size"),
+            exact("salary").alias("exact_salary"),
+            exact("total_war").alias("exact_war"),
         )
-        added = checkpoint(_summed(amounts))
+        added = scratch_table(_summed(amounts), "added-totals")
         teams = added.select(*TEAM_SEASON)
-        update.ensure(TEAM_TOTALS, added.schema, season_buckets(update.spark, "team"), rebalance=True)
         stored = update.read(TEAM_TOTALS, update.partitions_of(TEAM_TOTALS, teams))
-        so_far = stored.join(teams, list(TEAM_SEASON), "left_semi")
-        update.replace_keys(TEAM_TOTALS, teams, _summed(so_far.unionByName(added)))
+        so_far = stored.join(teams, teams.columns, "left_semi").select(*added.columns)
+        totals = _summed(so_far.union(added)).selectExpr(
+            "*", "double(exact_salary) as total_salary", "double(exact_war) as total_war"
+        )
+        update.replace_keys(TEAM_TOTALS, teams, team_cost_per_war(totals))
 
-    return maintain(payroll_players, target, "team_efficiency", add_to_totals, every)
+    output = bucketed_output(batting.sparkSession, StructType.fromDDL(_TEAM_TOTALS_SCHEMA), "team")
+    return maintain(_salaries(payroll_players), target, "team_efficiency", {TEAM_TOTALS: output}, add_to_totals, every)
 
 
 def _valued(inputs: DataFrame) -> DataFrame:
@@ -73,13 +86,10 @@ def _valued(inputs: DataFrame) -> DataFrame:
 
 def _revalue(batch: DataFrame, update: Update) -> None:
     """Value the batch's payroll rows, and anew all earlier ones of the player-seasons in the batch."""
-    partitioning = season_buckets(update.spark, "player_id")
-    update.ensure(_ARRIVALS, batch.schema, partitioning, rebalance=True)
     earlier = update.read(_ARRIVALS, update.partitions_of(_ARRIVALS, batch))
     arrived = update.read_folders(_ARRIVALS, update.append(_ARRIVALS, batch))
     players = require_present(arrived, "player_id").select(*PLAYER_SEASON).distinct()
     valuations = _valued(earlier.join(players, PLAYER_SEASON, "left_semi").unionByName(arrived))
-    update.ensure(VALUATIONS, valuations.schema, partitioning, rebalance=True)
     update.replace_keys(VALUATIONS, players, valuations)
 
 
@@ -91,9 +101,15 @@ def track_valuations(
     A salary is valued on arrival, at first perhaps without statistics. A join of streams could not take
     that row back when statistics follow, so the inputs are kept and the player-season is valued again.
     """
-    inputs = {
-        "payroll": require_present(stg_payroll_players(payroll_players), "salary").select(*PAYROLL_COLUMNS),
+    spark = payroll_players.sparkSession
+    streams = {
+        "payroll": _salaries(payroll_players),
         "batting": stg_batting(batting, [*PLAYER_SEASON, "war", *BATTING_MEASURES]),
         "pitching": stg_pitching(pitching, [*PLAYER_SEASON, "war", *PITCHING_MEASURES]),
     }
-    return maintain(union_tagged(inputs, "source"), target, "player_valuation", _revalue, every)
+    inputs = union_tagged(streams, "source")
+    outputs = {
+        _ARRIVALS: bucketed_output(spark, inputs.schema, "player_id"),
+        VALUATIONS: bucketed_output(spark, _valued(no_rows(spark, inputs.schema)).schema, "player_id"),
+    }
+    return maintain(inputs, target, "player_valuation", outputs, _revalue, every)

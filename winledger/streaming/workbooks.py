@@ -5,33 +5,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from winledger import schemas
 from winledger.extract.payroll import accepted_files, extract_tables, rejected_files
-from winledger.plans.merges import apply_downloads
+from winledger.plans.merges import DOWNLOADS, apply_downloads
 from winledger.plans.payroll_extract import REJECTED_FILES
 from winledger.sources import workbooks
 from winledger.sources.files import landed_files
 from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Update
 from winledger.sources.tables import Tables
-from winledger.streaming.runner import maintain, season_buckets, table_stream
+from winledger.streaming.runner import Output, bucketed_output, maintain, stream_reader, table_stream
 
 
 def workbook_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The downloads that arrive at a location: in its ``payroll_workbooks`` table, or else in its folders."""
     if Tables(spark, location).has("payroll_workbooks"):
         return table_stream(spark, location, "payroll_workbooks", schemas.PAYROLL_WORKBOOKS, files_per_batch)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return landed_files(spark, location, reader=reader)
+    return landed_files(spark, location, reader=stream_reader(spark, files_per_batch))
 
 
 def _ingest(batch: DataFrame, update: Update) -> None:
     decoded = scratch_table(workbooks.decode_workbooks(batch), "sheet-rows")
     outcomes = workbooks.file_outcomes(decoded)
-    for name, schema in schemas.PAYROLL.items():
-        update.ensure(name, schema, season_buckets(update.spark, "team"), rebalance=True)
     apply_downloads(update, accepted_files(outcomes), extract_tables(workbooks.sheet_rows(decoded)))
-    rejected = rejected_files(outcomes)
-    update.ensure(REJECTED_FILES, rejected.schema)
-    update.append(REJECTED_FILES, rejected)
+    update.append(REJECTED_FILES, rejected_files(outcomes))
 
 
 def ingest_workbooks(files: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -39,4 +34,7 @@ def ingest_workbooks(files: DataFrame, target: str, every: str | None = None) ->
 
     Unusable files replace nothing and are listed in ``rejected_files``.
     """
-    return maintain(files, target, "workbook_ingest", _ingest, every)
+    outputs = {name: bucketed_output(files.sparkSession, schema, "team") for name, schema in schemas.PAYROLL.items()}
+    outputs[DOWNLOADS] = Output(schemas.PAYROLL_DOWNLOADS, "season")
+    outputs[REJECTED_FILES] = Output(schemas.REJECTED_FILES)
+    return maintain(files, target, "workbook_ingest", outputs, _ingest, every)

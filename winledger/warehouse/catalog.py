@@ -1,10 +1,12 @@
 """Raw tables, staging views and marts by name."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from winledger.operators.sizing import use_all_cores
+from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
 from winledger.sources.tables import Tables
 from winledger.warehouse import players, staging, teams, valuations
@@ -45,6 +47,8 @@ _MODELS = {
     **STAGING_VIEWS,
     **MARTS,
     "player_seasons": Model(players.player_seasons, _PAY_AND_STATS),
+    "team_pay": Model(players.team_pay, ("stg_payroll_players",)),
+    "team_shares": Model(players.team_shares, _PAY_AND_STATS),
     "team_seasons": Model(teams.team_seasons, ("dollars_per_war_qualified", "dim_teams")),
 }
 
@@ -86,7 +90,7 @@ class Warehouse:
     def compute(self, name: str) -> DataFrame:
         """A model computed from its inputs, even if it is stored."""
         model = _MODELS[name]
-        return model.build(*(self[table] for table in model.inputs))
+        return model.build(*self.tables(model.inputs).values())
 
     def compute_once(self, name: str) -> "Warehouse":
         """Keep a model in scratch space unless it is stored, ahead of a query that reads it repeatedly."""
@@ -94,10 +98,24 @@ class Warehouse:
             self[name] = scratch_table(self[name], name)
         return self
 
-    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+    def spread(self, name: str) -> "Warehouse":
+        """Let all cores share a raw table that is only a few files, ahead of a query that parses every row."""
+        self[name] = use_all_cores(self[name])
+        return self
+
+    def _unread_raw_tables(self, name: str) -> set[str]:
+        if name in self._frames or self.is_stored(name):
+            return set()
+        return set().union(*map(self._unread_raw_tables, _MODELS[name].inputs)) if name in _MODELS else {name}
+
+    def tables(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Several tables by name. The raw tables behind them are listed and opened side by side."""
+        unread = sorted(set().union(*map(self._unread_raw_tables, names)))
+        if len(unread) > 1:
+            self._frames.update(zip(unread, concurrently(self.spark, self.raw.read, unread)))
         return {name: self[name] for name in names}
 
-    def publish_views(self, names: Iterable[str] = (*STAGING_VIEWS, *MARTS, "dim_teams")) -> None:
+    def publish_views(self, names: Collection[str] = (*STAGING_VIEWS, *MARTS, "dim_teams")) -> None:
         """Make tables available to SQL in this session under their own names."""
         for name, rows in self.tables(names).items():
             rows.createOrReplaceTempView(name)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from winledger.domain import ARBITRATION, GUARANTEED, PRE_ARBITRATION
 from winledger.functions import metrics
-from winledger.functions.numbers import DECIMALS
+from winledger.functions.numbers import ratio, rounded
 from winledger.operators.frames import require_present, union_all
+from winledger.operators.joins import lookup
+from winledger.sources.scratch import scratch_table
 
 PLAYER_SEASON = ["player_id", "season"]
 
@@ -86,12 +88,24 @@ def season_performance(batting: DataFrame, pitching: DataFrame) -> DataFrame:
             *PLAYER_SEASON,
             "pa",
             "ip",
-            F.round(metrics.total_war("batting_war", "pitching_war"), DECIMALS).alias("total_war"),
+            rounded(metrics.total_war("batting_war", "pitching_war")).alias("total_war"),
             metrics.player_type(F.col("has_batting"), F.col("has_pitching")).alias("player_type"),
         )
     )
 
 
+def _with_performance(seasons: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
+    """Add playing time, wins and ``qualified`` to rows that were just grouped by player and season."""
+    # Both sides are already partitioned by their key, so merging them moves no rows.
+    return seasons.join(season_performance(batting, pitching).hint("merge"), PLAYER_SEASON, "left").select(
+        *seasons.columns,
+        "pa",
+        "ip",
+        F.coalesce("total_war", F.lit(0.0)).alias("total_war"),
+        F.coalesce(metrics.is_qualified(), F.lit(False)).alias("qualified"),
+    )
+
+
 def player_seasons(payroll: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
     """One row per paid player and season across all teams, in which neither pay nor wins count twice."""
     statuses = F.lit([*_STATUS_PRECEDENCE, OTHER_STATUS])
@@ -107,10 +121,27 @@ def player_seasons(payroll: DataFrame, batting: DataFrame, pitching: DataFrame)
             statuses[F.min("status_place")].alias("contract_status"),
         )
     )
-    return paid.join(season_performance(batting, pitching), PLAYER_SEASON, "left").select(
-        *paid.columns,
-        "pa",
-        "ip",
-        F.coalesce("total_war", F.lit(0.0)).alias("total_war"),
-        F.coalesce(metrics.is_qualified(), F.lit(False)).alias("qualified"),
+    return _with_performance(paid, batting, pitching)
+
+
+def team_shares(payroll: DataFrame, batting: DataFrame, pitching: DataFrame, min_teams: int = 1) -> DataFrame:
+    """Each paying team's ``share`` of a player's season, and the wins allocated to it.
+
+    Shares follow the pay, or are equal if no team paid a positive amount. Only player-seasons with at least
+    ``min_teams`` paying teams appear.
+    """
+    pay = scratch_table(team_pay(payroll).select(*PLAYER_SEASON, "team", "pay"), "team-pay")
+    weight = F.greatest("pay", F.lit(0.0))
+    seasons = (
+        pay.groupBy(*PLAYER_SEASON)
+        .agg(F.count("*").alias("teams"), F.sum(weight).alias("total_weight"))
+        .where(F.col("teams") >= min_teams)
+    )
+    share = F.coalesce(ratio(weight, "total_weight"), 1 / F.col("teams"))
+    return lookup(pay, _with_performance(seasons, batting, pitching), PLAYER_SEASON, "inner").select(
+        *pay.columns,
+        "total_war",
+        "qualified",
+        share.alias("share"),
+        (F.col("total_war") * share).alias("allocated_war"),
     )

@@ -27,7 +27,7 @@ def _next_year(future_years: str) -> Column:
 
 def stg_payroll_players(spark: SparkSession, location: str) -> DataFrame:
     """Publish the staged payroll and its unreadable values; show each row with next season's entry."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).spread("payroll_players")
     unreadable = staging.unreadable_payroll_values(warehouse["payroll_players"])
     unreadable.createOrReplaceTempView("unreadable_payroll_values")
     staged = _published_view(warehouse, "stg_payroll_players")
@@ -43,7 +43,7 @@ def stg_payroll_players(spark: SparkSession, location: str) -> DataFrame:
 
 def unreadable_payroll_values(spark: SparkSession, location: str) -> DataFrame:
     """Service times and future-salary texts that staging cannot read."""
-    return staging.unreadable_payroll_values(Warehouse(spark, location)["payroll_players"])
+    return staging.unreadable_payroll_values(Warehouse(spark, location).spread("payroll_players")["payroll_players"])
 
 
 def stg_payroll_other_payments(spark: SparkSession, location: str) -> DataFrame:

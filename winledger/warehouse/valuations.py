@@ -10,6 +10,7 @@ from winledger.functions import metrics
 from winledger.functions.numbers import or_zero
 from winledger.operators.frames import require_present
 from winledger.operators.joins import left_join
+from winledger.warehouse.players import PLAYER_SEASON
 
 PAYROLL_COLUMNS = ("player_id", "player_name", "team", "season", "contract_status", "salary", "aav", "age")
 BATTING_MEASURES = ("pa", "wrc_plus", "woba", "def_runs")
@@ -18,9 +19,9 @@ MARKET_RATE = "league_avg_dollars_per_war"
 
 
 def _stats_side(stats: DataFrame, kind: str, measures: Sequence[str]) -> DataFrame:
-    return stats.selectExpr(
-        "player_id as match_id", "season", f"true as has_{kind}", f"war as {kind}_war", *measures
-    )
+    """The columns that a valuation takes from a leaderboard. Measures that the exports lacked are null."""
+    shown = (name if name in stats.columns else f"double(null) as {name}" for name in measures)
+    return stats.selectExpr(*PLAYER_SEASON, f"true as has_{kind}", f"war as {kind}_war", *shown)
 
 
 def payroll_stats_join(payroll: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
@@ -29,16 +30,9 @@ def payroll_stats_join(payroll: DataFrame, batting: DataFrame, pitching: DataFra
     The team plays no part in the match, so a traded player's whole season appears with every team that
     paid. Rows without statistics stay, with no wins and no player type.
     """
-    # Rows without an id would all meet in one task. They get scattered ids that match nothing instead,
-    # as no staged id begins with a space.
-    scattered = F.concat(F.lit(" "), F.hash("team", "salary").cast("string"))
-    paid = require_present(payroll, "salary").select(
-        *PAYROLL_COLUMNS, F.coalesce("player_id", scattered).alias("match_id")
-    )
-    keys = ["match_id", "season"]
-    matched = left_join(paid, _stats_side(batting, "batting", BATTING_MEASURES), keys)
-    matched = left_join(matched, _stats_side(pitching, "pitching", PITCHING_MEASURES), keys)
-    return matched.select(
+    paid = require_present(payroll, "salary").select(*PAYROLL_COLUMNS)
+    stats = [_stats_side(batting, "batting", BATTING_MEASURES), _stats_side(pitching, "pitching", PITCHING_MEASURES)]
+    return left_join(paid, stats, PLAYER_SEASON).select(
         *PAYROLL_COLUMNS,
         or_zero("batting_war").alias("batting_war"),
         or_zero("pitching_war").alias("pitching_war"),
