@@ -14,7 +14,7 @@ from tests.support.models import components_of, huber_gradient, pagerank_of
 from tests.support.tables import frame, rows_of, spec_rows, write_tables
 from winledger.analytics import queries
 from winledger.analytics.contracts import contract_clauses
-from winledger.analytics.rosters import best_roster_under_budget
+from winledger.analytics.best_roster import best_roster_under_budget
 from winledger.domain import ARBITRATION, GUARANTEED
 from winledger.operators.frames import literal_rows
 

@@ -122,6 +122,14 @@ def test_models_cope_with_next_to_no_history(spark, tmp_path, name, seasons):
     assert np.isfinite(row[-1])
 
 
+@pytest.mark.parametrize("name", ["salary_model", "war_projection", "qualification_risk"])
+def test_a_saved_model_scores_without_being_learned_again(spark, small_sample, tmp_path, monkeypatch, name):
+    query = getattr(queries, name)
+    learned = records(query(spark, small_sample, str(tmp_path)))
+    monkeypatch.delattr(LinearModel, "fit")
+    assert_same_rows(query(spark, small_sample, str(tmp_path), retrain=False), learned)
+
+
 def test_comparable_batters_are_near_in_scaled_measures(spark, sample):
     measures = similarity.BATTER_PROFILE
     usable = [row for row in rows_of(sample, "batting") if None not in map(row.get, measures) and row["pa"] >= 100]

@@ -115,3 +115,16 @@ def test_a_restart_loads_only_the_files_that_are_missing(spark, tmp_path):
     entries = log_of(store, "file_name", "status", "first_error_message")
     attempts = [(status, bool(why)) for name, status, why in entries if name.endswith(late.name)]
     assert attempts == [("Load failed", True), ("Loaded", False)]
+
+
+def test_an_unreadable_snapshot_does_not_replace_a_table(spark, tmp_path):
+    landing, target = tmp_path / "landing", tmp_path / "raw"
+    land(landing, "batting", [bat(1, 1.0)])
+    load(spark, landing, target)
+    # Made up for the test: a file that is no Parquet at all.
+    (landing / "batting.parquet" / "part-00000.parquet").write_bytes(b"interrupted upload")
+    with pytest.raises(LoadFailed, match="batting"):
+        load(spark, landing, target, replace=True)
+    store = Store(spark, str(target))
+    assert store.read("batting").count() == 1
+    assert log_of(store, "status") == [("Loaded",), ("Load failed",)]

@@ -84,6 +84,13 @@ def test_column_names_agree_with_a_plain_version(spark, request, tables):
     assert sorted(queries.normalize_column_names(spark, location).collect()) == sorted(expected)
 
 
+def test_a_typed_leaderboard_is_named_and_filtered_like_a_file(spark):
+    lines = [(1, 2024, 5, 0.2), (2, 2024, 0, 0.3), (3, 2020, 5, 0.4), (None, 2024, 5, 0.5)]
+    given = spark.createDataFrame(lines, ["IDfg", "Season", "PA", "K%"])
+    kept = leaderboards.stats_ingest(given, "batting").collect()
+    assert [row.asDict() for row in kept] == [{"idfg": 1, "season": 2024, "pa": 5, "k_pct": 0.2}]
+
+
 def test_columns_of_a_frame_are_renamed_by_the_same_rules(spark):
     stats = spark.range(1).selectExpr("id", "id", "id", "id").toDF("IDfg", "1B", "FB%", "FB%")
     assert leaderboards.normalize_column_names(stats, "batting").columns == ["idfg", "singles", "fb_pct", "fb_pct_2"]

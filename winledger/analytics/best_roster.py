@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from winledger.analytics.market import paid_regulars
 from winledger.operators.ordering import ascending, descending, top_k
 
+ROSTER_SIZE = 26
+BUDGET = 50_000_000
+
+# The shares of the wins that the shortlist and the dynamic programme may each give up.
 _BAND_WIDTH = 0.005
 _ROUNDING_LOSS = 0.01
 
@@ -52,7 +56,7 @@ def _choose(salaries: np.ndarray, wins: np.ndarray, size: int, budget: float) ->
     return chosen
 
 
-def best_roster_under_budget(player_seasons: DataFrame, size: int = 26, budget: float = 50_000_000) -> DataFrame:
+def best_roster_under_budget(player_seasons: DataFrame, size: int = ROSTER_SIZE, budget: float = BUDGET) -> DataFrame:
     """Per season, at most ``size`` qualified players within the budget, with 98.5% of the possible wins."""
 
     def pick(shortlist: pd.DataFrame) -> pd.DataFrame:

@@ -14,6 +14,9 @@ from winledger.warehouse.valuations import MARKET_RATE
 
 # Fewer observations than this give no interval, line or correlation.
 MIN_OBSERVATIONS = 30
+RESAMPLES = 500
+# A salary this many dollars off the market line counts as an outlier.
+OUTLIER_GAP = 3_000_000
 
 
 def season_market_rate(valuations: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def season_market_rate(valuations: DataFrame) -> DataFrame:
     return rates.join(medians, "season", "left")
 
 
-def market_rate_interval(valuations: DataFrame, resamples: int = 500) -> DataFrame:
+def market_rate_interval(valuations: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
     """The standard error and 95% bootstrap interval of each season's market rate."""
     prices = checkpoint(valuations.where(F.col("total_war") > 0).select("season", "dollars_per_war"))
     rates = (
@@ -57,7 +60,7 @@ def paid_regulars(player_seasons: DataFrame) -> DataFrame:
     return player_seasons.where(F.col("qualified") & (F.col("salary") > 0))
 
 
-def robust_market_line(player_seasons: DataFrame, threshold: float = 3_000_000) -> DataFrame:
+def robust_market_line(player_seasons: DataFrame, threshold: float = OUTLIER_GAP) -> DataFrame:
     """Each season's base pay and price per extra win among guaranteed contracts.
 
     A salary that misses the line by more than ``threshold`` dollars pulls at it no harder than that.

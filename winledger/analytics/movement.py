@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from winledger.analytics.careers import in_next_season
 from winledger.domain import ARBITRATION, GUARANTEED
 from winledger.functions.numbers import or_zero
-from winledger.operators.graphs import fixed_point, pagerank
+from winledger.operators.graphs import DAMPING, fixed_point, pagerank
 from winledger.operators.joins import lookup
 from winledger.sources.scratch import scratch_table
 
 
-def talent_flow_rank(player_seasons: DataFrame, damping: float = 0.85) -> DataFrame:
+def talent_flow_rank(player_seasons: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Each team's moves in and out between seasons, and its PageRank in the network of those moves."""
     next_team = F.nullif(in_next_season("main_team"), F.col("main_team"))
     # Players who stay are counted too, without a target, so that every team appears as a source.

@@ -1,8 +1,11 @@
-"""Analyses of the tables at a location."""
+"""Analyses of the tables at a location: of the market, of teams, of careers, of contracts and of identities."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from winledger.analytics import (
+    best_roster,
     careers,
     contracts,
     deals,
@@ -10,12 +13,12 @@ from winledger.analytics import (
     market,
     movement,
     roster_building,
-    rosters,
     sketches,
     teams,
 )
 from winledger.domain import LAST_SEASON, STATS_KINDS
 from winledger.operators.frames import union_tagged
+from winledger.operators.graphs import DAMPING
 from winledger.warehouse import Warehouse
 
 
@@ -24,44 +27,58 @@ def _tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
 
 
 def season_market_rate(spark: SparkSession, location: str) -> DataFrame:
-    """The price of a win per season: mean of ratios, pooled rate and exact median."""
+    """The price of a win per season: mean of ratios, pooled rate and exact median.
+
+    The marts use the first, which players with a sliver of a win inflate. The other two show by how much.
+    """
     return market.season_market_rate(Warehouse(spark, location)["dollars_per_war"])
 
 
-def market_rate_interval(spark: SparkSession, location: str, **options) -> DataFrame:
-    """How uncertain each season's market rate is, by resampling. Option: ``resamples``."""
-    return market.market_rate_interval(Warehouse(spark, location)["dollars_per_war"], **options)
+def market_rate_interval(spark: SparkSession, location: str, resamples: int = market.RESAMPLES) -> DataFrame:
+    """How uncertain each season's market rate is: its standard error and 95% interval, by resampling."""
+    return market.market_rate_interval(Warehouse(spark, location)["dollars_per_war"], resamples)
 
 
-def robust_market_line(spark: SparkSession, location: str, **options) -> DataFrame:
-    """Base pay and price per extra win of guaranteed contracts. Option: ``threshold``."""
-    return market.robust_market_line(Warehouse(spark, location)["player_seasons"], **options)
+def robust_market_line(spark: SparkSession, location: str, threshold: float = market.OUTLIER_GAP) -> DataFrame:
+    """Each season's base pay and price per extra win among guaranteed contracts.
+
+    Salaries that miss the line by over ``threshold`` dollars have only limited pull, so typing errors and
+    star contracts do not tilt it.
+    """
+    return market.robust_market_line(Warehouse(spark, location)["player_seasons"], threshold)
 
 
 def salary_war_frontier(spark: SparkSession, location: str) -> DataFrame:
-    """The players of each season whom nobody beats on both price and wins."""
+    """The qualified players of each season whom nobody beats on both price and wins."""
     return market.salary_war_frontier(Warehouse(spark, location)["player_seasons"])
 
 
 def contract_status_efficiency(spark: SparkSession, location: str) -> DataFrame:
-    """Each season's pay and wins by contract status."""
+    """Each season's pay and wins by contract status, which shows how cheap young players' wins are."""
     return market.contract_status_efficiency(Warehouse(spark, location)["dollars_per_war_qualified"])
 
 
 def stat_war_correlations(spark: SparkSession, location: str) -> DataFrame:
-    """Which batting and pitching measures go most closely with wins."""
+    """How closely each batting and pitching measure goes with wins, among regular players."""
     stats = Warehouse(spark, location).tables(STATS_KINDS)
     return union_tagged({kind: market.war_correlations(stats[kind], kind) for kind in stats}, "table_name")
 
 
-def best_roster_under_budget(spark: SparkSession, location: str, **options) -> DataFrame:
-    """The roster with nearly the most wins that a budget could have bought. Options: ``size``, ``budget``."""
-    return rosters.best_roster_under_budget(Warehouse(spark, location)["player_seasons"], **options)
+def best_roster_under_budget(
+    spark: SparkSession, location: str, size: int = best_roster.ROSTER_SIZE, budget: float = best_roster.BUDGET
+) -> DataFrame:
+    """The roster with nearly the most wins that a budget could have bought in each season.
+
+    With hindsight and no regard for positions, it is an upper mark against which to hold real teams.
+    """
+    return best_roster.best_roster_under_budget(Warehouse(spark, location)["player_seasons"], size, budget)
 
 
-def approx_cost_quantiles(spark: SparkSession, location: str, **options) -> DataFrame:
-    """Approximate percentiles of salary and cost per win. Option: ``percentiles``."""
-    return sketches.cost_quantiles(Warehouse(spark, location)["dollars_per_war"], **options)
+def approx_cost_quantiles(
+    spark: SparkSession, location: str, percentiles: Sequence[int] = sketches.PERCENTILES
+) -> DataFrame:
+    """Approximate percentiles of salary and of cost per win, per season and contract status."""
+    return sketches.cost_quantiles(Warehouse(spark, location)["dollars_per_war"], percentiles)
 
 
 def approx_distinct_players(spark: SparkSession, location: str) -> DataFrame:
@@ -70,13 +87,19 @@ def approx_distinct_players(spark: SparkSession, location: str) -> DataFrame:
 
 
 def payroll_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """Each team's full payroll, buyouts and subsidies included, against its luxury-tax estimate."""
+    """Each team's full payroll, buyouts and subsidies included, against its luxury-tax estimate.
+
+    It reads the raw tables, so that no row is left out. A large ``unexplained`` points to a faulty load.
+    """
     raw = _tables(spark, location, "payroll_players", "payroll_other_payments", "payroll_summary")
     return teams.payroll_reconciliation(*raw)
 
 
 def unproductive_salary(spark: SparkSession, location: str) -> DataFrame:
-    """The pay that the team mart leaves out or that bought no wins."""
+    """The pay that the team mart leaves out or that bought no wins.
+
+    The team mart counts qualified players only, which flatters a team whose stars were injured.
+    """
     return teams.unproductive_salary(Warehouse(spark, location)["dollars_per_war"])
 
 
@@ -85,9 +108,9 @@ def league_division_rollup(spark: SparkSession, location: str) -> DataFrame:
     return teams.league_division_rollup(Warehouse(spark, location)["team_seasons"])
 
 
-def team_year_over_year(spark: SparkSession, location: str, **options) -> DataFrame:
-    """Each team's change since the season before, and its recent efficiency. Option: ``span``."""
-    return teams.team_year_over_year(Warehouse(spark, location)["team_seasons"], **options)
+def team_year_over_year(spark: SparkSession, location: str, span: int = teams.RECENT_SEASONS) -> DataFrame:
+    """Each team's change in pay and wins since the season before, and its efficiency over recent seasons."""
+    return teams.team_year_over_year(Warehouse(spark, location)["team_seasons"], span)
 
 
 def corrected_team_value(spark: SparkSession, location: str) -> DataFrame:
@@ -105,13 +128,19 @@ def roster_turnover(spark: SparkSession, location: str) -> DataFrame:
     return roster_building.roster_turnover(Warehouse(spark, location)["team_shares"])
 
 
-def talent_flow_rank(spark: SparkSession, location: str, **options) -> DataFrame:
-    """How strongly players flow towards each team between seasons. Option: ``damping``."""
-    return movement.talent_flow_rank(Warehouse(spark, location)["player_seasons"], **options)
+def talent_flow_rank(spark: SparkSession, location: str, damping: float = DAMPING) -> DataFrame:
+    """How strongly players flow towards each team between seasons.
+
+    The score is a PageRank, so a player who comes from a sought-after team counts for more.
+    """
+    return movement.talent_flow_rank(Warehouse(spark, location)["player_seasons"], damping)
 
 
 def team_pay_premium(spark: SparkSession, location: str) -> DataFrame:
-    """How much more or less each team pays than others for the same players."""
+    """How much more or less each team pays than others for the same players.
+
+    Players who change teams tell a generous team from one that merely employs dear players.
+    """
     return movement.team_pay_premium(Warehouse(spark, location)["player_seasons"])
 
 
@@ -121,7 +150,7 @@ def player_career_value(spark: SparkSession, location: str) -> DataFrame:
 
 
 def player_team_history(spark: SparkSession, location: str) -> DataFrame:
-    """Each player's unbroken spells with each team."""
+    """Each player's unbroken spells with each team, in order and with what they paid."""
     return careers.player_team_history(Warehouse(spark, location)["stg_payroll_players"])
 
 
@@ -137,29 +166,38 @@ def war_tier_transitions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def aging_curve(spark: SparkSession, location: str) -> DataFrame:
-    """How batters' and pitchers' win rates change from one age to the next."""
+    """How batters' and pitchers' win rates change from one age to the next.
+
+    Each player is compared with their own season before, as only good players are still there when old.
+    """
     return careers.aging_curve(Warehouse(spark, location).tables(STATS_KINDS))
 
 
 def future_obligations(spark: SparkSession, location: str) -> DataFrame:
-    """What each team had already committed for every later year, as of each season."""
+    """What each team had already committed for every later year, as of each season.
+
+    Salaries and other payments count; years with only a label such as 'ARB 2' do not.
+    """
     warehouse = Warehouse(spark, location).spread("payroll_players")
     return contracts.future_obligations(warehouse["stg_payroll_players"], warehouse["stg_payroll_other_payments"])
 
 
 def free_agent_classes(spark: SparkSession, location: str) -> DataFrame:
-    """The players, pay and wins that reach free agency in each coming year."""
-    warehouse = Warehouse(spark, location).spread("payroll_players")
-    return contracts.free_agent_classes(warehouse["stg_payroll_players"], warehouse["player_seasons"])
+    """The players, pay and wins that reach free agency in each coming year, as of each season."""
+    payroll = Warehouse(spark, location).spread("payroll_players")["stg_payroll_players"]
+    return contracts.free_agent_classes(payroll, Warehouse(spark, location)["player_seasons"])
 
 
 def contract_terms(spark: SparkSession, location: str) -> DataFrame:
-    """Length and value of each contract text, checked against the listed annual value."""
+    """Length and value of each contract text such as '3yr/$20.25M', checked against the listed annual value."""
     return contracts.contract_terms(Warehouse(spark, location)["payroll_players"])
 
 
 def contract_clause_extraction(spark: SparkSession, location: str) -> DataFrame:
-    """Options, buyouts, opt-outs, deferrals, bonuses and no-trade terms out of free-text notes."""
+    """Options, buyouts, opt-outs, deferrals, bonuses and no-trade terms out of free-text notes.
+
+    There is one row per clause, with its year, amount and condition where it names any.
+    """
     return contracts.contract_clauses(Warehouse(spark, location)["payroll_players"])
 
 
@@ -180,10 +218,16 @@ def contract_length_returns(spark: SparkSession, location: str) -> DataFrame:
 
 
 def missing_id_matches(spark: SparkSession, location: str) -> DataFrame:
-    """Statistics ids proposed for payroll rows without one, by nearly equal names."""
+    """Statistics ids proposed for payroll rows without one, by nearly equal names within the season.
+
+    Without an id a salary is never matched with its wins. An id is only proposed if no other is as close.
+    """
     return identity.missing_id_matches(*_tables(spark, location, "stg_payroll_players", *STATS_KINDS))
 
 
 def player_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """Payroll records of one person, linked across changed ids, missing ids and respelled names."""
+    """Payroll records of one person, linked across changed ids, missing ids and respelled names.
+
+    A player's provisional id is replaced on reaching the major leagues, which would otherwise split a career.
+    """
     return identity.player_identity_clusters(Warehouse(spark, location)["payroll_players"])

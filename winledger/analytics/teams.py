@@ -9,6 +9,8 @@ from winledger.functions.numbers import exact, exact_sum, or_zero, ratio
 from winledger.operators.frames import union_all
 from winledger.warehouse.teams import TAX_ESTIMATE, TEAM_SEASON
 
+RECENT_SEASONS = 3
+
 
 def _sum_where(condition: Column, amount: str) -> Column:
     return or_zero(exact_sum(F.when(condition, F.col(amount))))
@@ -80,7 +82,7 @@ def league_division_rollup(team_seasons: DataFrame) -> DataFrame:
     )
 
 
-def team_year_over_year(team_seasons: DataFrame, span: int = 3) -> DataFrame:
+def team_year_over_year(team_seasons: DataFrame, span: int = RECENT_SEASONS) -> DataFrame:
     """Each team's change since exactly the season before, and its efficiency over the last seasons."""
     by_season = Window.partitionBy("team").orderBy("season")
     last_season, recent = by_season.rangeBetween(-1, -1), by_season.rangeBetween(1 - span, 0)

@@ -47,7 +47,7 @@ def clean_header(header: Column) -> Column:
     return name
 
 
-def dedupe_names(names: Column) -> Column:
+def dedupe_column_names(names: Column) -> Column:
     """An array of names in which, from left to right, a repeat gets the first free suffix _2, _3, ..."""
 
     def add(given: Column, name: Column) -> Column:
@@ -59,7 +59,7 @@ def dedupe_names(names: Column) -> Column:
     return F.aggregate(names, F.array().cast("array<string>"), add)
 
 
-def rename_names(names: Column, renames: Mapping[str, str]) -> Column:
+def rename_columns(names: Column, renames: Mapping[str, str]) -> Column:
     """An array of names with those in ``renames`` replaced."""
     lookup = F.create_map(*(F.lit(name) for pair in renames.items() for name in pair))
     return F.transform(names, lambda name: F.coalesce(F.try_element_at(lookup, name), name))
@@ -67,6 +67,6 @@ def rename_names(names: Column, renames: Mapping[str, str]) -> Column:
 
 def column_names(headers: Column, kind: Column) -> Column:
     """The column names for the array of raw headers of a ``batting`` or ``pitching`` file."""
-    names = dedupe_names(F.transform(headers, clean_header))
-    per_kind = [F.when(kind == known, rename_names(names, renames)) for known, renames in RENAMES.items()]
+    names = dedupe_column_names(F.transform(headers, clean_header))
+    per_kind = [F.when(kind == known, rename_columns(names, renames)) for known, renames in RENAMES.items()]
     return F.coalesce(*per_kind, names)

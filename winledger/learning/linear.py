@@ -1,5 +1,6 @@
 """Linear models that MLlib fits and a plain SQL expression scores."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.operators.frames import literal_rows
-from winledger.sources.scratch import checkpoint
 from winledger.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 _INTERCEPT = "1"
 # A little shrinkage keeps features that repeat one another from blowing up.
 _RIDGE = 1e-3
@@ -35,9 +37,12 @@ class LinearModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str, *, logistic: bool = False) -> "LinearModel":
-        """Fit least squares, or log-odds for a true-or-false label. Without rows, every score is zero."""
+        """Fit least squares, or log-odds for a true-or-false label. Without rows, every score is zero.
+
+        ``rows`` is read several times, so it should come from a stored table.
+        """
         inputs = [f"feature_{index}" for index in range(len(features))]
-        numbers = checkpoint(rows.selectExpr(*map(_as_number, [*features, label])).toDF(*inputs, "label"))
+        numbers = rows.selectExpr(*map(_as_number, [*features, label])).toDF(*inputs, "label")
         lowest, highest = numbers.agg(F.min("label"), F.max("label")).first()
         if lowest is None:
             return cls({_INTERCEPT: 0.0})
@@ -60,7 +65,10 @@ class LinearModel:
             weights = literal_rows(store.spark, list(self.weights.items()), "feature string, weight double")
             update.replace(name, weights.coalesce(1))
             update.replace(f"{name}_report", report)
+        if log.isEnabledFor(logging.INFO):
+            log.info("Saved %s; on held-out rows: %s", name, update.read(f"{name}_report").first().asDict())
 
     @classmethod
     def load(cls, store: Store, name: str) -> "LinearModel":
+        """The model that was saved under that name."""
         return cls(dict(store.read(name).collect()))

@@ -10,7 +10,7 @@ from winledger.functions.numbers import or_zero, rounded
 from winledger.learning.history import with_earlier_seasons
 from winledger.learning.linear import LinearModel
 from winledger.operators.frames import union_all
-from winledger.sources.scratch import checkpoint
+from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Store
 
 MODEL = "war_projection_model"
@@ -82,12 +82,15 @@ def _held_out_report(projections: DataFrame) -> DataFrame:
     )
 
 
-def war_projection(batting: DataFrame, pitching: DataFrame, held_out_season: int, models: Store) -> DataFrame:
-    """Project a season for all who played the one before, and save the model with its held-out error."""
-    examples = checkpoint(projection_examples(batting, pitching))
-    model = fit_projection(examples, held_out_season - 1)
+def war_projection(
+    batting: DataFrame, pitching: DataFrame, held_out_season: int, models: Store, *, retrain: bool = True
+) -> DataFrame:
+    """Project a season with the saved model, which is first learned anew from the seasons before."""
+    examples = scratch_table(projection_examples(batting, pitching), "examples")
+    model = fit_projection(examples, held_out_season - 1) if retrain else LinearModel.load(models, MODEL)
     projections = project_war(model, examples.where(F.col("season") == held_out_season - 1)).selectExpr(
         "idfg", "war as last_war", "next_war as actual_war", "projected_war"
     )
-    model.save(models, MODEL, _held_out_report(projections))
+    if retrain:
+        model.save(models, MODEL, _held_out_report(projections))
     return projections

@@ -1,6 +1,7 @@
 """Models trained on the tables at a location.
 
-Models and their quality reports are saved in the store at ``target``, or in a new scratch folder.
+Models and their held-out quality are saved in the store at ``target``, or in a new scratch folder. With
+``retrain=False``, the model that is saved there does the scoring instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,38 +18,53 @@ def _models(spark: SparkSession, target: str | None) -> Store:
 
 
 def salary_model(
-    spark: SparkSession, location: str, target: str | None = None, season: int = LAST_SEASON
+    spark: SparkSession, location: str, target: str | None = None, season: int = LAST_SEASON, retrain: bool = True
 ) -> DataFrame:
-    """Each player's salary of a season beside the one that earlier seasons predict."""
-    return salaries.salary_model(Warehouse(spark, location)["player_seasons"], season, _models(spark, target))
+    """Each player's salary of a season beside the one that earlier seasons predict.
+
+    The prediction knows the player's status, service, age and record, but nothing of that season's pay or
+    play. It serves as a budget figure, and a wide gap marks an unusual contract.
+    """
+    seasons = Warehouse(spark, location)["player_seasons"]
+    return salaries.salary_model(seasons, season, _models(spark, target), retrain=retrain)
 
 
 def war_projection(
-    spark: SparkSession, location: str, target: str | None = None, season: int = LAST_SEASON
+    spark: SparkSession, location: str, target: str | None = None, season: int = LAST_SEASON, retrain: bool = True
 ) -> DataFrame:
-    """Each player's wins of a season as projected from earlier statistics and age."""
+    """Each player's wins of a season as projected from earlier statistics and age.
+
+    Everyone who played the season before gets a projection, beside the actual wins if there are any yet.
+    """
     stats = Warehouse(spark, location).tables(STATS_KINDS)
-    return projections.war_projection(*stats.values(), season, _models(spark, target))
+    return projections.war_projection(*stats.values(), season, _models(spark, target), retrain=retrain)
 
 
 def qualification_risk(
-    spark: SparkSession, location: str, target: str | None = None, season: int = LAST_SEASON
+    spark: SparkSession, location: str, target: str | None = None, season: int = LAST_SEASON, retrain: bool = True
 ) -> DataFrame:
     """Each paid player's risk of missing qualifying playing time in a season, and the salary at risk."""
-    return risk.qualification_risk(Warehouse(spark, location)["player_seasons"], season, _models(spark, target))
+    seasons = Warehouse(spark, location)["player_seasons"]
+    return risk.qualification_risk(seasons, season, _models(spark, target), retrain=retrain)
 
 
 def remaining_contract_surplus(spark: SparkSession, location: str, as_of: int = LAST_SEASON) -> DataFrame:
-    """Each guaranteed contract's expected surplus over the years that remain after a season."""
+    """Each guaranteed contract's expected surplus over the years that remain after a season.
+
+    That is the contract's worth in a trade: projected wins at future market rates, less the salaries owed.
+    """
     tables = Warehouse(spark, location).tables(["stg_payroll_players", "player_seasons", *STATS_KINDS])
     return surplus.remaining_contract_surplus(*tables.values(), as_of)
 
 
 def comparable_batters(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
-    """Statistically similar batters of the same season, as comparables in salary talks."""
+    """Statistically similar batters of the same season, as comparables in salary talks.
+
+    The search is approximate in seasons of over two thousand batters; about 95% of the true nearest are found.
+    """
     return similarity.comparable_batters(Warehouse(spark, location)["batting"], k)
 
 
 def pitcher_archetypes(spark: SparkSession, location: str, target: str | None = None, k: int = 6) -> DataFrame:
-    """Qualified pitchers grouped by the mix of pitches that they throw."""
+    """Qualified pitchers grouped by the mix of pitches that they throw; each group's mix and size are stored."""
     return similarity.pitcher_archetypes(Warehouse(spark, location)["pitching"], _models(spark, target), k)

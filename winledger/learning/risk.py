@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from winledger.domain import FIRST_SEASON, FULL_SEASON_IP, FULL_SEASON_PA, SALARY_CEILING
 from winledger.learning.history import with_earlier_seasons
 from winledger.learning.linear import LinearModel
-from winledger.sources.scratch import checkpoint
+from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Store
 
 MODEL = "qualification_risk_model"
@@ -64,10 +64,15 @@ def _held_out_report(predictions: DataFrame) -> DataFrame:
     )
 
 
-def qualification_risk(player_seasons: DataFrame, held_out_season: int, models: Store) -> DataFrame:
-    """Learn from the seasons before one, estimate its risks, and save the model with its held-out quality."""
-    examples = checkpoint(risk_examples(player_seasons))
-    model = LinearModel.fit(examples.where(F.col("season") < held_out_season), _FEATURES, "missed", logistic=True)
-    predictions = predict_risks(model, examples.where(F.col("season") == held_out_season))
-    model.save(models, MODEL, _held_out_report(predictions))
-    return predictions.select("player_id", "salary", "missed", "risk", "salary_at_risk")
+def qualification_risk(
+    player_seasons: DataFrame, held_out_season: int, models: Store, *, retrain: bool = True
+) -> DataFrame:
+    """Estimate a season's risks with the saved model, which is first learned anew from the seasons before."""
+    examples = scratch_table(risk_examples(player_seasons), "examples")
+    held_out = examples.where(F.col("season") == held_out_season)
+    if retrain:
+        model = LinearModel.fit(examples.where(F.col("season") < held_out_season), _FEATURES, "missed", logistic=True)
+        model.save(models, MODEL, _held_out_report(predict_risks(model, held_out)))
+    else:
+        model = LinearModel.load(models, MODEL)
+    return predict_risks(model, held_out).select("player_id", "salary", "missed", "risk", "salary_at_risk")

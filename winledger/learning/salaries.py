@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from winledger.domain import ARBITRATION, GUARANTEED, PRE_ARBITRATION, SALARY_CEILING
 from winledger.learning.history import with_earlier_seasons
 from winledger.learning.linear import LinearModel
-from winledger.sources.scratch import checkpoint
+from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Store
 from winledger.warehouse.players import OTHER_STATUS
 
@@ -60,11 +60,14 @@ def _held_out_report(predictions: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def salary_model(player_seasons: DataFrame, held_out_season: int, models: Store) -> DataFrame:
-    """Learn from the seasons before one, predict its salaries, and save the model with its held-out error."""
-    examples = checkpoint(salary_examples(player_seasons))
-    training = examples.where(F.col("season") < held_out_season)
-    model = LinearModel.fit(training, _FEATURES, "ln(salary)")
-    predictions = predict_salaries(model, examples.where(F.col("season") == held_out_season))
-    model.save(models, MODEL, _held_out_report(predictions, training))
-    return predictions.select("player_id", "salary", "predicted_salary")
+def salary_model(player_seasons: DataFrame, held_out_season: int, models: Store, *, retrain: bool = True) -> DataFrame:
+    """Predict a season's salaries with the saved model, which is first learned anew from the seasons before."""
+    examples = scratch_table(salary_examples(player_seasons), "examples")
+    held_out = examples.where(F.col("season") == held_out_season)
+    if retrain:
+        training = examples.where(F.col("season") < held_out_season)
+        model = LinearModel.fit(training, _FEATURES, "ln(salary)")
+        model.save(models, MODEL, _held_out_report(predict_salaries(model, held_out), training))
+    else:
+        model = LinearModel.load(models, MODEL)
+    return predict_salaries(model, held_out).select("player_id", "salary", "predicted_salary")

@@ -12,7 +12,7 @@ from winledger.learning.projections import fit_projection, project_war, projecti
 from winledger.operators.frames import require_present
 from winledger.operators.statistics import Line
 from winledger.session import concurrently
-from winledger.sources.scratch import checkpoint
+from winledger.sources.scratch import scratch_table
 
 
 def _trend(summary: DataFrame) -> Line | None:
@@ -60,7 +60,7 @@ def remaining_years(payroll: DataFrame, as_of: int) -> DataFrame:
 
 def _outlook(batting: DataFrame, pitching: DataFrame, as_of: int) -> DataFrame:
     """Each player's projection from the latest season played, with the age and workload of that season."""
-    examples = checkpoint(projection_examples(batting, pitching))
+    examples = scratch_table(projection_examples(batting, pitching), "examples")
     projected = project_war(fit_projection(examples, as_of), examples)
     return projected.groupBy(F.col("idfg").cast("string").alias("player_id")).agg(
         F.max(F.struct("season", "projected_war", "age", "workload")).alias("last")

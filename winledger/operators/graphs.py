@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from winledger.operators.joins import Salting, lookup
 from winledger.sources.scratch import checkpoint, scratch_table
 
+DAMPING = 0.85
+
 _STEPS_PER_CYCLE = 8
 _MOST_CYCLES = 150
 
@@ -99,7 +101,7 @@ def fixed_point(nodes: DataFrame, weights: DataFrame, tolerance: float = 1e-9) -
     raise NotConverged(f"Values still change after {_MOST_CYCLES * _STEPS_PER_CYCLE} steps")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """The ``score`` of each ``node``, for edges with ``source``, ``target`` and a positive ``weight``.
 
     Nodes without a way out pass their score to all nodes alike. That raises every score by the same factor,

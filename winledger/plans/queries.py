@@ -25,7 +25,7 @@ from winledger.sources.leaderboards import leaderboard_files
 from winledger.sources.scratch import scratch_folder
 from winledger.sources.snapshots import align_by_name
 from winledger.sources.store import Store
-from winledger.sources.tables import Tables, read_table
+from winledger.sources.tables import Tables, read_table, set_base
 from winledger.sources.workbooks import sheet_rows_at
 from winledger.warehouse import MARTS, STAGING_VIEWS
 from winledger.warehouse.valuations import MARKET_RATE, attach_market_rate
@@ -60,12 +60,13 @@ def _control_totals(tables: Mapping[str, DataFrame], tag_column: str) -> DataFra
 
 
 def _working_copy(spark: SparkSession, location: str, names: Iterable[str], target: str | None) -> Store:
-    """A store to merge into. Tables that it does not hold yet are copied from the location."""
+    """A store to merge into, with its own copies of the named tables. All others are read from the location."""
     source, store = Tables(spark, location), Store(spark, target or scratch_folder(spark, "raw"))
+    set_base(store, source)
     with store.update() as update:
 
         def copy(name: str) -> None:
-            update.replace(name, source.read(name), "season" if name in schemas.RAW_TABLES else None)
+            update.replace(name, source.read(name), "season")
 
         concurrently(spark, copy, [name for name in names if not update.has(name)])
     return store
@@ -188,8 +189,7 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Merge one season's new downloads and refresh only that season of the marts; show the team mart."""
     target = target or scratch_folder(spark, "refresh")
-    inputs = ["payroll_players", "payroll_summary", *STATS_KINDS, "dim_teams"]
-    raw, marts = _working_copy(spark, location, inputs, f"{target}/raw"), f"{target}/marts"
+    raw, marts = _working_copy(spark, location, ["payroll_players"], f"{target}/raw"), f"{target}/marts"
     if set(MARTS) - set(Store(spark, marts).current().names()):
         build_warehouse(spark, str(raw.location), marts, layers=["marts"])
     merges.merge_workbooks(raw, sheet_rows_at(spark, location, spread=True), [season])

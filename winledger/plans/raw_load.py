@@ -28,6 +28,8 @@ from winledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class LoadFailed(RuntimeError):
     """A snapshot could not be loaded, or a table does not hold the rows that were loaded into it."""
@@ -53,9 +55,13 @@ def _source_note(table: str) -> str:
     return f"snapshot_of_{table}"
 
 
+def _ensure_log(update: Update) -> None:
+    update.ensure(LOAD_LOG, schemas.LOAD_LOG, "table_name")
+
+
 def create_raw_tables(update: Update, table_schemas: Mapping[str, StructType]) -> None:
     """Create or replace empty raw tables. A replaced table starts with a clean log."""
-    update.ensure(LOAD_LOG, schemas.LOAD_LOG, "table_name")
+    _ensure_log(update)
     update.clear_partitions(LOAD_LOG, table_schemas)
     for name, schema in table_schemas.items():
         update.create(name, schema, "season" if "season" in schema.names else None)
@@ -70,6 +76,16 @@ def _entries_without_rows(files: DataFrame, status: str, message: str | None = N
     )
 
 
+def _failed_entries(files: DataFrame, error: Exception) -> DataFrame:
+    cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+    return _entries_without_rows(files, FAILED, str(cause).split("\n")[0])
+
+
+def _log_attempts(update: Update, table: str, entries: Sequence[DataFrame]) -> None:
+    stamp = {"table_name": F.lit(table), "last_load_time": F.current_timestamp()}
+    update.append(LOAD_LOG, union_all(entries).withColumns(stamp))
+
+
 def _append_files(update: Update, table: str, files: DataFrame, rows: DataFrame) -> _Attempt:
     """Append the rows of some files, unless one of their values does not convert."""
     aligned, problem = snapshots.align_by_name(rows, update.schema(table))
@@ -111,12 +127,10 @@ def load_by_name(update: Update, table: str, paths: Sequence[str]) -> bool:
     if new_names:
         try:
             attempt = _append_files(update, table, new_files, snapshots.read_snapshot(update.spark, paths, new_names))
-        except (PySparkException, Py4JJavaError) as error:
-            cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
-            attempt = _Attempt(_entries_without_rows(new_files, FAILED, str(cause).split("\n")[0]), False)
+        except _SPARK_ERRORS as error:
+            attempt = _Attempt(_failed_entries(new_files, error), succeeded=False)
         entries, succeeded = [*entries, attempt.log_entries], attempt.succeeded
-    stamp = {"table_name": F.lit(table), "last_load_time": F.current_timestamp()}
-    update.append(LOAD_LOG, union_all(entries).withColumns(stamp))
+    _log_attempts(update, table, entries)
     return succeeded
 
 
@@ -153,36 +167,45 @@ def row_count_check(raw: Version, tables: Sequence[str]) -> DataFrame:
     )
 
 
+def _is_outdated(raw: Version, table: str, snapshot: Snapshot) -> bool:
+    """Whether a table is missing, or was loaded from another complete snapshot than this one."""
+    return not raw.has(table) or (snapshot.complete and raw.notes.get(_source_note(table)) != list(snapshot.paths))
+
+
+def _start_afresh(update: Update, table: str, paths: Sequence[str]) -> bool:
+    """Replace a table by an empty one with its snapshot's schema. If that is unreadable, the old table stays."""
+    try:
+        schema = snapshots.parquet_infer_schema(update.spark, paths) if paths else schemas.RAW_TABLES[table]
+    except _SPARK_ERRORS as error:
+        _log_attempts(update, table, [_failed_entries(snapshots.snapshot_files(update.spark, paths), error)])
+        return False
+    create_raw_tables(update, {table: schema})
+    update.notes[_source_note(table)] = list(paths)
+    return True
+
+
 def load_raw_tables(
     spark: SparkSession, landed: Mapping[str, Snapshot], target: str, *, replace: bool = False
 ) -> Version:
     """Load snapshots into the raw tables at ``target``.
 
     A table is created from its snapshot's own schema if it is missing, if a new complete snapshot has come,
-    or with ``replace``; its size is then compared with the snapshot afterwards. A failed table does not
-    hold up the others, but ends the job with ``LoadFailed``.
+    or with ``replace``. Readers see the old table until the new one is full, and its size is compared with
+    the snapshot afterwards. A failed table does not hold up the others, but ends the job with ``LoadFailed``.
     """
     store = Store(spark, target)
-
-    def schema_of(table: str) -> StructType:
-        paths = landed[table].paths
-        return snapshots.parquet_infer_schema(spark, paths) if paths else schemas.RAW_TABLES[table]
+    with store.update() as update:
+        _ensure_log(update)
+        fresh = [table for table, snapshot in landed.items() if replace or _is_outdated(update, table, snapshot)]
 
     def load(table: str) -> bool:
-        with store.update() as update:
-            return load_by_name(update, table, landed[table].paths)
+        paths = landed[table].paths
+        with store.update() as own_update:
+            if table in fresh and not _start_afresh(own_update, table, paths):
+                return False
+            return not paths or load_by_name(own_update, table, paths)
 
-    with store.update() as update:
-        fresh = [
-            table
-            for table, (paths, complete) in landed.items()
-            if replace or not update.has(table) or (complete and update.notes.get(_source_note(table)) != [*paths])
-        ]
-        create_raw_tables(update, dict(zip(fresh, concurrently(spark, schema_of, fresh))))
-        update.notes.update({_source_note(table): [*landed[table].paths] for table in fresh})
-
-    with_files = [table for table, snapshot in landed.items() if snapshot.paths]
-    outcomes = dict(zip(with_files, concurrently(spark, load, with_files)))
+    outcomes = dict(zip(landed, concurrently(spark, load, landed)))
     if failed := [table for table, succeeded in outcomes.items() if not succeeded]:
         raise LoadFailed(f"Nothing was added to {', '.join(failed)}; the table {LOAD_LOG} says why")
 

@@ -1,27 +1,30 @@
 """Building the marts, in full or for the seasons that changed."""
 
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from winledger import schemas
+from winledger.domain import STATS_KINDS
 from winledger.operators.frames import require_present, union_all
 from winledger.session import concurrently
+from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Store
-from winledger.warehouse import MARTS, STAGING_VIEWS, Warehouse
-from winledger.warehouse.catalog import RAW_LOCATION
+from winledger.sources.tables import set_base
+from winledger.warehouse import STAGING_VIEWS, Warehouse
 from winledger.warehouse.players import dim_players
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("staging", "marts")
 
-# Once the valuations are stored, these two chains of marts do not depend on each other.
-_CHAINS = (("dollars_per_war_qualified", "team_war_value"), ("dim_players",))
+_VALUATIONS = "dollars_per_war"
+_TEAM_MARTS = ("dollars_per_war_qualified", "team_war_value")
+_REGISTRY = "dim_players"
 
 
-def build_warehouse(
-    spark: SparkSession, raw_location: str, target: str, layers: Collection[str] = LAYERS
-) -> Warehouse:
+def build_warehouse(spark: SparkSession, raw_location: str, target: str, layers: Collection[str] = LAYERS) -> Warehouse:
     """Publish the staging views over the raw tables and rebuild the marts at ``target``.
 
     Each mart is computed from the stored marts before it and replaces its predecessor only once it is
@@ -30,19 +33,18 @@ def build_warehouse(
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {LAYERS}")
     warehouse, store = Warehouse(spark, raw_location), Store(spark, target)
-    if "staging" in layers:
-        warehouse.publish_views(STAGING_VIEWS)
-    with store.update() as update:
-        update.notes[RAW_LOCATION] = str(warehouse.raw.location)
+    set_base(store, warehouse.source)
 
-    def rebuild(chain: Sequence[str]) -> None:
-        for name in chain:
-            warehouse[name] = store.replace(name, warehouse.compute(name), MARTS[name].partition_by)
+    def rebuild(marts: Sequence[str]) -> None:
+        for name in marts:
+            warehouse.materialize(name, store)
+            log.info("Replaced %s in %s", name, target)
 
+    if "staging" in layers:
+        warehouse.publish_views(STAGING_VIEWS)
     if "marts" in layers:
-        rebuild(["dollars_per_war"])
-        concurrently(spark, rebuild, _CHAINS)
-        warehouse.publish_views(MARTS)
+        rebuild([_VALUATIONS])
+        concurrently(spark, rebuild, [_TEAM_MARTS, [_REGISTRY]])
     return warehouse
 
 
@@ -53,26 +55,24 @@ def refresh_seasons(spark: SparkSession, target: str, seasons: Collection[int])
     player registry is recomputed for everyone who was or is paid in them. All four change together.
     """
     changed = Warehouse(spark, target)
-    for name, rows in changed.tables(schemas.RAW_TABLES.keys() - {"payroll_other_payments"}).items():
+    for name, rows in changed.tables(["payroll_players", "payroll_summary", *STATS_KINDS]).items():
         changed[name] = rows.where(F.col("season").isin(*seasons))
 
     with Store(spark, target).update() as update:
-        valued_before = update.read("dollars_per_war", seasons)
+        valued_before = update.read(_VALUATIONS, seasons)
+
+        def refresh(*marts: str) -> None:
+            for name in marts:
+                update.replace_partitions(name, changed.compute(name), seasons)
+                changed[name] = update.read(name, seasons)
 
         def refresh_registry() -> None:
-            valued = union_all([valued_before, changed["dollars_per_war"]])
-            players = require_present(valued, "player_id").select("player_id").distinct()
-            careers = update.read("dollars_per_war").join(players, "player_id", "left_semi")
-            update.replace_keys("dim_players", players, dim_players(careers))
-
-        def refresh(chain: Sequence[str]) -> None:
-            for name in chain:
-                if MARTS[name].partition_by:
-                    update.replace_partitions(name, changed.compute(name), seasons)
-                    changed[name] = update.read(name, seasons)
-                else:
-                    refresh_registry()
-
-        refresh(["dollars_per_war"])
-        concurrently(spark, refresh, _CHAINS)
+            valued = require_present(union_all([valued_before, changed[_VALUATIONS]]), "player_id")
+            players = scratch_table(valued.select("player_id").distinct(), "changed-players")
+            careers = update.read(_VALUATIONS).join(players, "player_id", "left_semi")
+            update.replace_keys(_REGISTRY, players, dim_players(careers))
+
+        refresh(_VALUATIONS)
+        concurrently(spark, lambda step: step(), [lambda: refresh(*_TEAM_MARTS), refresh_registry])
+    log.info("Refreshed the seasons %s in %s", sorted(seasons), target)
     return Warehouse(spark, target)

@@ -1,7 +1,7 @@
 """Leaderboard CSV files of differing layouts as a Spark source: files in, typed player-seasons out."""
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,19 @@ def normalize_column_names(stats: DataFrame, kind: str | None = None) -> DataFra
     return stats.toDF(*stats.sparkSession.range(1).select(names).first()[0])
 
 
+def _is_wanted(column: Callable[[str], Column], kind: str, seasons: tuple[int, int], min_volume: float) -> Column:
+    check_season_range(*seasons)
+    has_played = column(VOLUME_COLUMN[kind]) >= min_volume
+    return column("idfg").isNotNull() & column("season").between(*seasons) & has_played
+
+
+def stats_ingest(
+    stats: DataFrame, kind: str, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON, min_volume: float = 1
+) -> DataFrame:
+    """A typed leaderboard with raw headers, as from Parquet or a database, named and filtered like a CSV file."""
+    return normalize_column_names(stats, kind).where(_is_wanted(F.col, kind, (first_season, last_season), min_volume))
+
+
 def _with_header(exports: DataFrame) -> DataFrame:
     """Add each file's ``header`` line, and a short ``layout_id`` that stands for it."""
     header = csv_text.first_line(F.col("csv_text"))
@@ -113,6 +126,27 @@ def _data_lines(exports: DataFrame) -> DataFrame:
     return lines.where(F.col("_line_no") > 0).hint("rebalance", "_file_path", "_line_no")
 
 
+def _field(index: Column, data_type: DataType) -> Column:
+    """A line's value for the schema's column of that index, wherever its file has that column."""
+    return parse_as(F.get("fields", F.get("places", index)), data_type)
+
+
+def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The fields as columns. Hundreds of them are parsed as one array per type, to keep the generated code small."""
+
+    def values(indices: list[int], data_type: DataType) -> Column:
+        return F.transform(F.expr(f"array({', '.join(map(str, indices))})"), lambda index: _field(index, data_type))
+
+    indices_by_type: dict[DataType, list[int]] = {}
+    picks = []
+    for index, field in enumerate(schema):
+        indices = indices_by_type.setdefault(field.dataType, [])
+        picks.append(f"{quoted(field.dataType.simpleString())}[{len(indices)}] as {quoted(field.name)}")
+        indices.append(index)
+    arrays = [values(indices, of).alias(of.simpleString()) for of, indices in indices_by_type.items()]
+    return lines.select(*arrays, *LINEAGE).selectExpr(*picks, *LINEAGE)
+
+
 def stats_lines(
     exports: DataFrame,
     layouts: DataFrame,
@@ -126,7 +160,6 @@ def stats_lines(
 
     The columns are those of ``schema``, null where a file lacks one, followed by ``LINEAGE``.
     """
-    check_season_range(first_season, last_season)
     places = F.transform(text_array(schema.names), lambda name: F.array_position("names", name).cast("int") - 1)
     lines = _data_lines(exports.where(F.col("kind") == kind)).join(
         layouts.where(F.col("kind") == kind).select("layout_id", places.alias("places")), "layout_id"
@@ -134,27 +167,7 @@ def stats_lines(
     # Behind a generator, the filter below reads the split fields rather than splitting the line again.
     split = lines.select(*LINEAGE, "places", F.explode(F.array(csv_text.fields(F.col("line")))).alias("fields"))
 
-    def value(index: Column, data_type: DataType) -> Column:
-        return parse_as(F.get("fields", F.get("places", index)), data_type)
-
     def column(name: str) -> Column:
-        return value(F.lit(schema.names.index(name)), schema[name].dataType)
-
-    kept = split.where(
-        column("idfg").isNotNull()
-        & column("season").between(first_season, last_season)
-        & (column(VOLUME_COLUMN[kind]) >= min_volume)
-    )
-
-    # Hundreds of columns are parsed as one array per type, which keeps the generated code small.
-    def values(indices: list[int], data_type: DataType) -> Column:
-        return F.transform(F.expr(f"array({', '.join(map(str, indices))})"), lambda index: value(index, data_type))
+        return _field(F.lit(schema.names.index(name)), schema[name].dataType)
 
-    indices_by_type: dict[DataType, list[int]] = {}
-    picks = []
-    for index, field in enumerate(schema):
-        indices = indices_by_type.setdefault(field.dataType, [])
-        picks.append(f"{quoted(field.dataType.simpleString())}[{len(indices)}] as {quoted(field.name)}")
-        indices.append(index)
-    arrays = [values(indices, of).alias(of.simpleString()) for of, indices in indices_by_type.items()]
-    return kept.select(*arrays, *LINEAGE).selectExpr(*picks, *LINEAGE)
+    return _typed(split.where(_is_wanted(column, kind, (first_season, last_season), min_volume)), schema)

@@ -7,7 +7,7 @@ from winledger.sources import leaderboards, workbooks
 
 def file_listing(spark: SparkSession, location: str) -> DataFrame:
     """Landed payroll files with the team and season in their names, and the names that are unusable."""
-    return workbooks.file_listing(workbooks.workbook_files(spark, location))
+    return workbooks.file_listing(workbooks.workbook_files(spark, location, pattern="*"))
 
 
 def workbook_scan(spark: SparkSession, location: str, sheets: list[str] | None = None) -> DataFrame:

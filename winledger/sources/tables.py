@@ -5,27 +5,47 @@ from pyspark.sql import DataFrame, SparkSession
 from winledger.sources.files import literal_path
 from winledger.sources.store import Store
 
+# The note in which a store names the location that it builds on, as marts do on raw tables.
+BASE_LOCATION = "base_location"
+
 
 class Tables:
-    """The tables at one location: those published there, and any ``<name>.parquet`` file or folder."""
+    """The tables at one location: those published there, any ``<name>.parquet``, and those of its base."""
 
     def __init__(self, spark: SparkSession, location: str):
         store = Store(spark, location)
         self.spark = spark
         self.location = store.location
         self.published = store.current()
+        base = self.published.notes.get(BASE_LOCATION)
+        self._base = Tables(spark, base) if base else None
 
-    def has(self, name: str) -> bool:
+    def _holds(self, name: str) -> bool:
         return self.published.has(name) or (self.location / f"{name}.parquet").exists()
 
+    def _owner(self, name: str) -> "Tables":
+        return self if self._base is None or self._holds(name) else self._base._owner(name)
+
+    def has(self, name: str) -> bool:
+        return self._owner(name)._holds(name)
+
     def paths(self, name: str) -> list[str]:
         """The Parquet files or folders that hold a table."""
-        return self.published.paths(name) if self.published.has(name) else [f"{self.location}/{name}.parquet"]
+        owner = self._owner(name)
+        return owner.published.paths(name) if owner.published.has(name) else [f"{owner.location}/{name}.parquet"]
 
     def read(self, name: str) -> DataFrame:
-        if self.published.has(name):
-            return self.published.read(name)
-        return self.spark.read.parquet(*map(literal_path, self.paths(name)))
+        owner = self._owner(name)
+        if owner.published.has(name):
+            return owner.published.read(name)
+        return self.spark.read.parquet(*map(literal_path, owner.paths(name)))
+
+
+def set_base(store: Store, base: Tables) -> None:
+    """Let readers of a store also find the tables of another location, without copying them."""
+    if str(store.location) != str(base.location):
+        with store.update() as update:
+            update.notes[BASE_LOCATION] = str(base.location)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -15,6 +15,8 @@ from winledger.sources.scratch import scratch_table
 from winledger.sources.tables import Tables
 from winledger.sources.xlsx import UNREADABLE, read_rows
 
+WORKBOOK_PATTERN = f"*{WORKBOOK_SUFFIX}"
+
 _CELL = pa.struct({"column_no": pa.int32(), "heading": pa.string(), "cell_text": pa.string()})
 _DECODED = pa.struct(
     {
@@ -29,10 +31,12 @@ _DECODED = pa.struct(
 _ROWS_PER_BATCH = 5_000
 
 
-def workbook_files(spark: SparkSession, location: str) -> DataFrame:
-    """The downloads at a location: its ``payroll_workbooks`` table, or else the files in its folders."""
+def workbook_files(spark: SparkSession, location: str, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
+    """The downloads at a location: its ``payroll_workbooks`` table, or else the matching files in its folders."""
     tables = Tables(spark, location)
-    return tables.read("payroll_workbooks") if tables.has("payroll_workbooks") else landed_files(spark, location)
+    if tables.has("payroll_workbooks"):
+        return tables.read("payroll_workbooks")
+    return landed_files(spark, location, pattern)
 
 
 def with_team_season(files: DataFrame) -> DataFrame:

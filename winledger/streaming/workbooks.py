@@ -19,7 +19,7 @@ def workbook_stream(spark: SparkSession, location: str, files_per_batch: int | N
     """The downloads that arrive at a location: in its ``payroll_workbooks`` table, or else in its folders."""
     if Tables(spark, location).has("payroll_workbooks"):
         return table_stream(spark, location, "payroll_workbooks", schemas.PAYROLL_WORKBOOKS, files_per_batch)
-    return landed_files(spark, location, reader=stream_reader(spark, files_per_batch))
+    return landed_files(spark, location, workbooks.WORKBOOK_PATTERN, stream_reader(spark, files_per_batch))
 
 
 def _ingest(batch: DataFrame, update: Update) -> None:

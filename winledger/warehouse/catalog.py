@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from winledger.operators.sizing import use_all_cores
 from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
+from winledger.sources.store import Store
 from winledger.sources.tables import Tables
 from winledger.warehouse import players, staging, teams, valuations
 
-# The note in which a store of marts remembers where its raw tables are.
-RAW_LOCATION = "raw_location"
-
 
 class Model(NamedTuple):
     """A function, the tables that it takes, and the column that its stored result is partitioned by."""
@@ -62,10 +60,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        here = Tables(spark, location)
-        self._stored = here.published
-        raw_location = self._stored.notes.get(RAW_LOCATION)
-        self.raw = Tables(spark, raw_location) if raw_location else here
+        self.source = Tables(spark, location)
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -79,18 +74,24 @@ class Warehouse:
 
     def _find(self, name: str) -> DataFrame:
         if self.is_stored(name):
-            return self._stored.read(name)
+            return self.source.read(name)
         if name == "team_seasons" and self.is_stored("team_war_value"):
             return teams.team_seasons_of_mart(self["team_war_value"])
-        return self.compute(name) if name in _MODELS else self.raw.read(name)
+        return self.compute(name) if name in _MODELS else self.source.read(name)
 
     def is_stored(self, name: str) -> bool:
-        return self._stored.has(name)
+        return self.source.published.has(name)
 
-    def compute(self, name: str) -> DataFrame:
-        """A model computed from its inputs, even if it is stored."""
+    def compute(self, name: str, **options) -> DataFrame:
+        """A model computed from its inputs, even if it is stored. ``options`` go to its function."""
         model = _MODELS[name]
-        return model.build(*self.tables(model.inputs).values())
+        return model.build(*self.tables(model.inputs).values(), **options)
+
+    def materialize(self, name: str, store: Store, **options) -> DataFrame:
+        """Replace a mart in a store, and use the stored rows for SQL and for all later models."""
+        self[name] = store.replace(name, self.compute(name, **options), MARTS[name].partition_by)
+        self.publish_views([name])
+        return self[name]
 
     def compute_once(self, name: str) -> "Warehouse":
         """Keep a model in scratch space unless it is stored, ahead of a query that reads it repeatedly."""
@@ -112,7 +113,7 @@ class Warehouse:
         """Several tables by name. The raw tables behind them are listed and opened side by side."""
         unread = sorted(set().union(*map(self._unread_raw_tables, names)))
         if len(unread) > 1:
-            self._frames.update(zip(unread, concurrently(self.spark, self.raw.read, unread)))
+            self._frames.update(zip(unread, concurrently(self.spark, self.source.read, unread)))
         return {name: self[name] for name in names}
 
     def publish_views(self, names: Collection[str] = (*STAGING_VIEWS, *MARTS, "dim_teams")) -> None:

@@ -24,37 +24,32 @@ def _precedence(column: str, values: tuple[str, ...]) -> Column:
     return F.coalesce(*places, F.lit(len(values)))
 
 
+def player_span() -> list[Column]:
+    """Aggregates for a player's greatest age and first and last season."""
+    seasons = [F.min("season").alias("first_season"), F.max("season").alias("last_season")]
+    return [F.max("age").alias("current_age"), *seasons]
+
+
+def latest_player_record() -> Column:
+    """An aggregate for the ``player_name`` and ``player_type`` of a player's latest valuation.
+
+    Of several in that season, the one with the fullest role counts, and then the best paid.
+    """
+    role = _precedence("player_type", _TYPE_PRECEDENCE)
+    return F.min(F.struct(-F.col("season"), role, -F.col("salary"), "team", "player_name", "player_type"))
+
+
 def dim_players(valuations: DataFrame) -> DataFrame:
     """The player registry: career span and age, with the name and role of the latest valuation.
 
     The latest valuation is the least of a sort key, so one aggregation does it all, without a window or a
     join, and most of the work happens before the shuffle.
     """
-    recency = F.struct(
-        -F.col("season"),
-        _precedence("player_type", _TYPE_PRECEDENCE),
-        -F.col("salary"),
-        "team",
-        "player_name",
-        "player_type",
-    )
     return (
         require_present(valuations, "player_id")
         .groupBy("player_id")
-        .agg(
-            F.min(recency).alias("latest"),
-            F.max("age").alias("current_age"),
-            F.min("season").alias("first_season"),
-            F.max("season").alias("last_season"),
-        )
-        .select(
-            "player_id",
-            "latest.player_name",
-            "current_age",
-            "first_season",
-            "last_season",
-            "latest.player_type",
-        )
+        .agg(latest_player_record().alias("latest"), *player_span())
+        .select("player_id", "latest.player_name", "current_age", "first_season", "last_season", "latest.player_type")
     )
 
 

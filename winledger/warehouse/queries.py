@@ -1,4 +1,8 @@
-"""The staging views and marts of the tables at a location."""
+"""The staging views and marts of the tables at a location.
+
+A staging query also publishes its view to the session. A mart query replaces that mart in the store at
+``target``, or in a new scratch store for a trial run.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +10,8 @@ from pyspark.sql import functions as F
 from winledger.domain import QUALIFYING_IP, QUALIFYING_PA
 from winledger.sources.scratch import scratch_folder
 from winledger.sources.store import Store
-from winledger.warehouse import staging, valuations
-from winledger.warehouse.catalog import MARTS, Warehouse
+from winledger.warehouse import staging
+from winledger.warehouse.catalog import Warehouse
 
 
 def _published_view(warehouse: Warehouse, name: str) -> DataFrame:
@@ -15,10 +19,9 @@ def _published_view(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse[name]
 
 
-def _stored_mart(name: str, rows: DataFrame, target: str | None) -> DataFrame:
-    """Replace a mart in the store at ``target``, or in a new scratch store, and read it back."""
-    spark = rows.sparkSession
-    return Store(spark, target or scratch_folder(spark, "marts")).replace(name, rows, MARTS[name].partition_by)
+def _rebuilt_mart(spark: SparkSession, location: str, name: str, target: str | None, **options) -> DataFrame:
+    store = Store(spark, target or scratch_folder(spark, "marts"))
+    return Warehouse(spark, location).materialize(name, store, **options)
 
 
 def _next_year(future_years: str) -> Column:
@@ -26,7 +29,11 @@ def _next_year(future_years: str) -> Column:
 
 
 def stg_payroll_players(spark: SparkSession, location: str) -> DataFrame:
-    """Publish the staged payroll and its unreadable values; show each row with next season's entry."""
+    """The staged payroll, each row with the amount or label that it lists for the next season.
+
+    Staging makes ids comparable with the statistics, drops the players who cannot have any, and parses
+    service time and future salaries. What it could not parse is in the view ``unreadable_payroll_values``.
+    """
     warehouse = Warehouse(spark, location).spread("payroll_players")
     unreadable = staging.unreadable_payroll_values(warehouse["payroll_players"])
     unreadable.createOrReplaceTempView("unreadable_payroll_values")
@@ -42,12 +49,12 @@ def stg_payroll_players(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unreadable_payroll_values(spark: SparkSession, location: str) -> DataFrame:
-    """Service times and future-salary texts that staging cannot read."""
+    """Service times and future-salary texts that staging cannot read, with the workbook to fix them in."""
     return staging.unreadable_payroll_values(Warehouse(spark, location).spread("payroll_players")["payroll_players"])
 
 
 def stg_payroll_other_payments(spark: SparkSession, location: str) -> DataFrame:
-    """Publish the staged other payments; show each with next season's instalment."""
+    """The staged buyouts, trade subsidies and tax adjustments, each with next season's instalment."""
     staged = _published_view(Warehouse(spark, location), "stg_payroll_other_payments")
     return staged.select(
         *(name for name in staged.columns if name not in ("future_amounts", "source_file")),
@@ -58,23 +65,27 @@ def stg_payroll_other_payments(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stg_payroll_summary(spark: SparkSession, location: str) -> DataFrame:
-    """Publish the staged luxury-tax estimates."""
+    """The staged luxury-tax estimates, one per workbook."""
     return _published_view(Warehouse(spark, location), "stg_payroll_summary")
 
 
 def stg_batting(spark: SparkSession, location: str) -> DataFrame:
-    """Publish the staged batting seasons with all their measures."""
+    """The staged batting seasons with all their measures, keyed like the payroll."""
     return _published_view(Warehouse(spark, location), "stg_batting")
 
 
 def stg_pitching(spark: SparkSession, location: str) -> DataFrame:
-    """Publish the staged pitching seasons with all their measures."""
+    """The staged pitching seasons with all their measures, keyed like the payroll."""
     return _published_view(Warehouse(spark, location), "stg_pitching")
 
 
 def dollars_per_war(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Rebuild the player valuations: cost per win, market rate, surplus and tier of every salary."""
-    return _stored_mart("dollars_per_war", Warehouse(spark, location).compute("dollars_per_war"), target)
+    """The player valuations: cost per win, market rate, surplus and tier of every salary.
+
+    There is one row per payroll row that has a salary, and more if its statistics are repeated. All other
+    marts are built from this one.
+    """
+    return _rebuilt_mart(spark, location, "dollars_per_war", target)
 
 
 def dollars_per_war_qualified(
@@ -84,22 +95,31 @@ def dollars_per_war_qualified(
     min_pa: float = QUALIFYING_PA,
     min_ip: float = QUALIFYING_IP,
 ) -> DataFrame:
-    """Rebuild the valuations of players with meaningful playing time."""
-    all_players = Warehouse(spark, location)["dollars_per_war"]
-    qualified = valuations.dollars_per_war_qualified(all_players, min_pa, min_ip)
-    return _stored_mart("dollars_per_war_qualified", qualified, target)
+    """The valuations of players with meaningful playing time.
+
+    A few games say little about a player and give absurd costs per win. Batters need ``min_pa`` plate
+    appearances and pitchers ``min_ip`` innings; two-way players always count.
+    """
+    return _rebuilt_mart(spark, location, "dollars_per_war_qualified", target, min_pa=min_pa, min_ip=min_ip)
 
 
 def team_war_value(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Rebuild the team mart: what each team paid per win in each season, and how that ranks."""
-    return _stored_mart("team_war_value", Warehouse(spark, location).compute("team_war_value"), target)
+    """The team mart: what each team paid per win in each season, and how that ranks.
+
+    It adds up the qualified valuations, counts the roster by type, status and tier, and sets the pay beside
+    the luxury-tax estimate.
+    """
+    return _rebuilt_mart(spark, location, "team_war_value", target)
 
 
 def dim_players(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Rebuild the registry of paid players."""
-    return _stored_mart("dim_players", Warehouse(spark, location).compute("dim_players"), target)
+    """The registry of paid players: first and last season, age, and latest name and role."""
+    return _rebuilt_mart(spark, location, "dim_players", target)
 
 
 def player_seasons(spark: SparkSession, location: str) -> DataFrame:
-    """Pay and wins per player and season across all teams, free of double counting."""
+    """Pay and wins per player and season across all teams, free of double counting.
+
+    Trades and repeated rows inflate sums over the marts, so career analyses and models start from this table.
+    """
     return Warehouse(spark, location)["player_seasons"]

@@ -49,7 +49,10 @@ def market_rates(matched: DataFrame) -> DataFrame:
 
 
 def attach_market_rate(matched: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the season's rate to every row. The rates are one row per calendar year, so they are broadcast."""
+    """Add the season's rate to every row.
+
+    A payroll season is a year from 2000 to 2099 in a file name, so at most a hundred rates are broadcast.
+    """
     return matched.join(F.broadcast(rates), "season", "left").select(*matched.columns, MARKET_RATE)
 
 
