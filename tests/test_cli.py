@@ -1,11 +1,14 @@
 """The commands, in the order in which a user would run them on folders of downloads."""
 
 import os
+import re
+from pathlib import Path
 
 import pytest
 
 from tests.support.league import roster_workbook
 from winledger.cli import main
+from winledger.registry import all_queries
 
 
 @pytest.fixture
@@ -38,6 +41,7 @@ def test_from_downloads_to_answers_and_through_a_revision(spark, run, tmp_path):
     assert "duplicate_keys" in run("validate", "@raw", "@audit")
     run("build", "@raw", "@marts")
     assert "76 of 78 assertions hold" in run("check", "@marts", "@audit", status=1)
+    assert "4 of 4 assertions hold" in run("check", "@marts", "@audit", "--models", "dim_players")
     assert "|1500000.0|" in run("sql", "@marts", cost, "Owls", "2024")
 
     run("extract-payroll", "@payroll", "@snapshots")
@@ -61,3 +65,14 @@ def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "team_war_value" in capsys.readouterr().out
+
+
+def test_a_missing_folder_is_reported_in_one_line(spark, tmp_path, capsys, setting):
+    setting("spark.sql.session.timeZone", "UTC")
+    assert main(["extract-payroll", str(tmp_path / "nowhere"), str(tmp_path / "snapshots")]) == 2
+    assert capsys.readouterr().err.startswith("winledger: There is no folder")
+
+
+def test_every_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert listed == list(all_queries())

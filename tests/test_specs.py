@@ -1,5 +1,7 @@
 """Every query that SQL can state must agree with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.tables import assert_same_rows, records, run_sql, spec_rows, with_plain_json
@@ -24,23 +26,54 @@ ORDERED = [
     "payroll_concentration",
     "corrected_team_value",
 ]
+QUERIES_AT_ONCE = 5
+
+
+def assert_agrees_with_sql(result, name, location):
+    expected = run_sql(spec_sql(name), location)
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
+
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results for all selected cases. Small queries mostly wait for planning, so several run at once."""
 
-def check(spark, name, location):
-    result, expected = QUERIES[name](spark, location), run_sql(spec_sql(name), location)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+    def run(name, location):
+        return QUERIES[name](spark.newSession(), location).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_agrees_with_its_sql(spark, request, tables, name):
-    check(spark, name, request.getfixturevalue(tables))
+def test_query_agrees_with_its_sql(request, results, tables, name):
+    assert_agrees_with_sql(results[name, tables].result(), name, request.getfixturevalue(tables))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("tables", ["empty"])
+def test_other_queries_give_no_rows_for_empty_tables(results, tables, name):
+    assert results[name, tables].result().num_rows == 0
 
 
 @pytest.mark.parametrize("name", [*SALTED, *ORDERED])
 def test_paths_for_large_inputs_give_the_same_rows(spark, awkward, as_if_huge, name):
-    check(spark, name, awkward)
+    assert_agrees_with_sql(QUERIES[name](spark, awkward).toArrow(), name, awkward)
+
+
+@pytest.mark.parametrize("name", ["display_formats", "player_leaderboard"])
+def test_salted_and_sliced_rows_are_the_same_after_all_shuffle_files_are_lost(spark, awkward, as_if_huge, name):
+    result = QUERIES[name](spark, awkward)
+    result.toArrow()
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_agrees_with_sql(result.toArrow(), name, awkward)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
@@ -55,8 +88,3 @@ def test_extract_agrees_with_its_sql_but_for_json_spelling(spark, request, table
     location = request.getfixturevalue(tables)
     result = with_plain_json(records(QUERIES[name](spark, location)), json_column)
     assert_same_rows(result, with_plain_json(spec_rows(statement, location), json_column))
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_other_queries_give_no_rows_for_empty_tables(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []

@@ -5,6 +5,7 @@ import datetime
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 
@@ -14,8 +15,9 @@ from winledger import registry
 from winledger.domain import FIRST_SEASON, LAST_SEASON, SALARY_CEILING
 from winledger.plans import merges, raw_load, validation, warehouse_build
 from winledger.plans.end_to_end import Refresh
-from winledger.plans.payroll_extract import extract_payroll
+from winledger.plans.payroll_extract import RejectedWorkbook, extract_payroll
 from winledger.plans.stats_extract import extract_stats
+from winledger.quality.assertions import ALL_ASSERTIONS
 from winledger.reports.queries import parameterized_sql
 from winledger.session import build_session
 from winledger.sources.leaderboards import leaderboard_files
@@ -82,8 +84,9 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _check(spark: SparkSession, arguments: Arguments) -> int:
-    """Run all assertions and store their outcomes. The exit status is 1 if any fails."""
-    outcomes = sorted(validation.check_models(spark, arguments.marts, arguments.audit).collect())
+    """Run the assertions and store their outcomes. The exit status is 1 if any fails."""
+    assertions = {model: ALL_ASSERTIONS[model] for model in arguments.models}
+    outcomes = sorted(validation.check_models(spark, arguments.marts, arguments.audit, assertions).collect())
     failed = [outcome for outcome in outcomes if outcome.failures]
     for model, rule, column, failures in failed:
         print(f"FAILED {model}: {rule} on {column} ({failures})")
@@ -175,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate, "raw", "audit").add_argument("--salary-ceiling", type=float, default=SALARY_CEILING)
     layers = warehouse_build.LAYERS
     command(_build, "raw", "marts").add_argument("--layers", nargs="+", choices=layers, default=layers)
-    command(_check, "marts", "audit")
+    check = command(_check, "marts", "audit")
+    check.add_argument("--models", nargs="+", choices=ALL_ASSERTIONS, default=ALL_ASSERTIONS, metavar="MODEL")
     refresh = command(_refresh, "source", "target")
     refresh.add_argument("--anew", action="store_true", help="repeat finished stages too, for new input")
     command(_merge_workbooks, "source", "raw").add_argument("--seasons", nargs="+", type=int)
@@ -198,8 +202,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(command_line: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command. The exit status is 1 for failed assertions and 2 for unusable input."""
     arguments = _parser().parse_args(command_line)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("winledger").setLevel(logging.INFO)
-    return arguments.run(build_session(arguments.master), arguments) or 0
+    try:
+        return arguments.run(build_session(arguments.master), arguments) or 0
+    except (FileNotFoundError, NotADirectoryError, RejectedWorkbook, raw_load.LoadFailed) as problem:
+        print(f"winledger: {problem}", file=sys.stderr)
+        return 2

@@ -7,7 +7,10 @@ from winledger.sources import workbooks
 
 
 def parse_money(spark: SparkSession, location: str) -> DataFrame:
-    """Which texts in money cells are amounts, status labels, blanks or junk."""
+    """Which texts in money cells are amounts, status labels, blanks or junk.
+
+    Junk such as '$1.5M' becomes a missing salary, so this is where to look when pay is lost in extraction.
+    """
     return payroll.money_cells(workbooks.sheet_rows_at(spark, location))
 
 

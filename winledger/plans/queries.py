@@ -73,7 +73,10 @@ def _working_copy(spark: SparkSession, location: str, names: Iterable[str], targ
 
 
 def payroll_extract_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Extract all workbooks; show the rows and amounts that each file gave to each snapshot."""
+    """Extract all workbooks; show the rows and amounts that each file gave to each snapshot.
+
+    Every usable workbook counts, repeated downloads too. The others are listed in the table ``rejected_files``.
+    """
     written = extract_payroll(spark, location, target or scratch_folder(spark, "snapshots"))
 
     def amounts(table: str, snapshot: str) -> DataFrame:
@@ -93,7 +96,11 @@ def payroll_extract_job(spark: SparkSession, location: str, target: str | None =
 
 
 def stats_extract_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Extract all leaderboard files; show the main measures of every line that was kept."""
+    """Extract all leaderboard files; show the main measures of every line that was kept.
+
+    The files differ in their headers and column order. A line is kept if it has an id, a season under analysis
+    and some playing time.
+    """
     target = target or scratch_folder(spark, "snapshots")
     extract_stats(spark, location, target)
     written = Store(spark, target).current()
@@ -111,7 +118,10 @@ def stats_extract_job(spark: SparkSession, location: str, target: str | None = N
 
 
 def raw_load_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Load the five snapshots, then sweep for files that landed meanwhile; show each table's totals."""
+    """Load the five snapshots, then sweep for files that landed meanwhile; show each table's totals.
+
+    A file is loaded only once, so ``logged_rows`` equals ``row_count`` however often the sweep is repeated.
+    """
     target = target or scratch_folder(spark, "raw")
     snapshots = raw_load.find_snapshots(spark, [location])
     raw_load.load_raw_tables(spark, snapshots, target, replace=True)
@@ -130,12 +140,18 @@ def raw_load_job(spark: SparkSession, location: str, target: str | None = None)
 
 
 def raw_validation_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Profile the raw tables and store all reports; show the one with a figure per table and metric."""
+    """Profile the raw tables and store all reports; show the one with a figure per table and metric.
+
+    It is meant for a person to read after a load. Nothing passes or fails, and no table is changed.
+    """
     return validate_raw_tables(spark, location, target or scratch_folder(spark, "audit")).read(VALIDATION_REPORT)
 
 
 def warehouse_build_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Publish the staging views and rebuild the marts; show each model's size and control total."""
+    """Publish the staging views and rebuild the marts; show each model's size and control total.
+
+    The totals let two builds, or a build and its raw tables, be compared at a glance.
+    """
     warehouse = build_warehouse(spark, location, target or scratch_folder(spark, "marts"))
     materialization = F.when(F.col("model").isin(*MARTS), "table").otherwise("view")
     return _control_totals(warehouse.tables([*STAGING_VIEWS, *MARTS]), "model").select(
@@ -144,17 +160,27 @@ def warehouse_build_job(spark: SparkSession, location: str, target: str | None =
 
 
 def quality_suite(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Run and store all assertions; show which models pass."""
+    """Run and store all assertions; show which models pass.
+
+    ``quality_suite_staging`` and ``quality_suite_marts`` show single assertions, and the ``check_`` queries the rows
+    behind them.
+    """
     return model_verdicts(check_models(spark, location, target or scratch_folder(spark, "audit")))
 
 
 def end_to_end_refresh(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Run every stage from workbooks to tested marts; show the team mart."""
+    """Run every stage from workbooks to tested marts; show the team mart.
+
+    The payroll comes from the workbooks alone. With a ``target``, a stopped run carries on at its open stage.
+    """
     return Refresh(spark, location, target or scratch_folder(spark, "refresh")).run()["team_war_value"]
 
 
 def payroll_workbook_merge(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Merge revised workbooks into a stored copy of the payroll; show every row and where it came from."""
+    """Merge revised workbooks into a stored copy of the payroll; show every row and where it came from.
+
+    The newest download replaces its whole team-season, as only that removes the players whom it no longer lists.
+    """
     store = _working_copy(spark, location, ["payroll_players"], target)
     merges.merge_workbooks(store, sheet_rows_at(spark, location, spread=True))
     merged = store.current()
@@ -166,11 +192,15 @@ def payroll_workbook_merge(spark: SparkSession, location: str, target: str | Non
 
 def payroll_revision_diff(spark: SparkSession, location: str) -> DataFrame:
     """What the newest downloads change against the loaded payroll, without merging them."""
-    return merges.revision_diff(read_table(spark, location, "payroll_players"), sheet_rows_at(spark, location))
+    sheet_rows = sheet_rows_at(spark, location, spread=True)
+    return merges.revision_diff(read_table(spark, location, "payroll_players"), sheet_rows)
 
 
 def stats_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Upsert leaderboard files into stored copies of the statistics; show every row and its origin."""
+    """Upsert leaderboard files into stored copies of the statistics; show every row and its origin.
+
+    The last line of the newest file wins for each player and season, and replaces the stored rows whole.
+    """
     store = _working_copy(spark, location, STATS_KINDS, target)
     changes = merges.upsert_stats(store, leaderboard_files(spark, location))
     merged = store.current()
@@ -187,7 +217,11 @@ def stats_upsert(spark: SparkSession, location: str, target: str | None = None)
 def incremental_mart_refresh(
     spark: SparkSession, location: str, target: str | None = None, season: int = LAST_SEASON
 ) -> DataFrame:
-    """Merge one season's new downloads and refresh only that season of the marts; show the team mart."""
+    """Merge one season's new downloads and refresh only that season of the marts; show the team mart.
+
+    One changed salary moves the season's market rate and ranks, so a season is the least that can be refreshed.
+    Marts that the target lacks are built first.
+    """
     target = target or scratch_folder(spark, "refresh")
     raw, marts = _working_copy(spark, location, ["payroll_players"], f"{target}/raw"), f"{target}/marts"
     if set(MARTS) - set(Store(spark, marts).current().names()):

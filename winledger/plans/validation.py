@@ -6,7 +6,7 @@ from winledger import schemas
 from winledger.domain import SALARY_CEILING
 from winledger.quality import profiling
 from winledger.quality.assertions import ALL_ASSERTIONS
-from winledger.quality.suite import Assertions, run_assertions
+from winledger.quality.suite import Assertions, run_assertions, tested_columns
 from winledger.session import concurrently
 from winledger.sources.store import Store, Version
 from winledger.warehouse import MARTS, Warehouse
@@ -41,5 +41,5 @@ def check_models(
     """Run assertions on the models of a location, store each one's outcome at ``target`` and return them."""
     warehouse = Warehouse(spark, location)
     if MARTS.keys() & assertions.keys():
-        warehouse.compute_once("dollars_per_war")
+        warehouse.value_once(tested_columns(assertions))
     return Store(spark, target).replace(ASSERTION_OUTCOMES, run_assertions(warehouse, assertions))

@@ -45,7 +45,7 @@ def repeated_values(tables: NamedTables, assertions: Assertions) -> DataFrame:
             "row_count",
         )
         for model, rule in _of_kind(assertions, Unique)
-        if len(rule.key) == 1
+        if len(rule.columns) == 1
     )
 
 

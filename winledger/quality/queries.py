@@ -10,24 +10,30 @@ from winledger.domain import EXEMPT_TEAM_CODES, SALARY_CEILING, STATS_KINDS
 from winledger.operators.frames import union_tagged
 from winledger.quality import findings, load_audit, profiling, repairs, spot_checks
 from winledger.quality.assertions import ALL_ASSERTIONS, ALL_TEAMS_LISTED, MART_ASSERTIONS, STAGING_ASSERTIONS
-from winledger.quality.suite import run_assertions
+from winledger.quality.suite import run_assertions, tested_columns
 from winledger.warehouse import Warehouse
 
 _PLAYER_VIEWS = ("stg_payroll_players", "stg_batting", "stg_pitching")
 
 
 def quality_suite_staging(spark: SparkSession, location: str) -> DataFrame:
-    """The number of failures of each assertion on the staging views."""
+    """The number of failures of each assertion on the staging views.
+
+    They cover missing values, repeated keys, unknown teams, and seasons and statuses outside their lists.
+    """
     return run_assertions(Warehouse(spark, location), STAGING_ASSERTIONS)
 
 
 def quality_suite_marts(spark: SparkSession, location: str) -> DataFrame:
-    """The number of failures of each assertion on the marts."""
-    return run_assertions(Warehouse(spark, location).compute_once("dollars_per_war"), MART_ASSERTIONS)
+    """The number of failures of each assertion on the marts.
+
+    A repeated key here means that pay or wins count twice in the team totals.
+    """
+    return run_assertions(Warehouse(spark, location).value_once(tested_columns(MART_ASSERTIONS)), MART_ASSERTIONS)
 
 
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
-    """Staged player rows that lack an id, a name, a team or a season."""
+    """Staged player rows that lack an id, a name, a team or a season, to be fixed at the source."""
     staged = Warehouse(spark, location).tables(_PLAYER_VIEWS)
     return findings.missing_values(staged, ["player_id", "player_name", "team", "season"])
 
@@ -52,7 +58,10 @@ def check_accepted_values(spark: SparkSession, location: str) -> DataFrame:
 def check_relationship(
     spark: SparkSession, location: str, exempt_codes: Sequence[str] = EXEMPT_TEAM_CODES
 ) -> DataFrame:
-    """Team names and codes in the staging views that the team list does not know."""
+    """Team names and codes in the staging views that the team list does not know.
+
+    Such teams get no league or division. ``exempt_codes`` are leaderboard codes that need no entry.
+    """
     return findings.unknown_teams(Warehouse(spark, location), STAGING_ASSERTIONS, exempt_codes)
 
 
@@ -68,13 +77,16 @@ def check_group_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def wide_stats_profile(spark: SparkSession, location: str) -> DataFrame:
-    """Counts, extremes and mean of every batting and pitching measure per season."""
+    """Counts, extremes and mean of every batting and pitching measure per season.
+
+    A measure that is empty or out of line in one season points to a changed export.
+    """
     stats = Warehouse(spark, location).tables(STATS_KINDS)
     return union_tagged({kind: profiling.measure_profile(rows) for kind, rows in stats.items()}, "table_name")
 
 
 def season_coverage(spark: SparkSession, location: str) -> DataFrame:
-    """Rows, teams and ids without statistics per raw table and season."""
+    """Rows, teams and ids without statistics per raw table and season, to spot incomplete loads."""
     return profiling.season_coverage(Warehouse(spark, location).tables(schemas.RAW_TABLES))
 
 
@@ -91,7 +103,7 @@ def payroll_stats_coverage(spark: SparkSession, location: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, location: str) -> DataFrame:
-    """Repeated natural keys in the raw payroll tables, worst first."""
+    """Repeated natural keys in the raw payroll tables, worst first, as a sign of a bad load."""
     return profiling.duplicate_key_report(Warehouse(spark, location))
 
 
@@ -112,7 +124,10 @@ def load_history(
     as_of: datetime.datetime | None = None,
     hours: float = 24,
 ) -> DataFrame:
-    """The latest file loads of each raw table, newest first."""
+    """The latest file loads of each raw table, newest first.
+
+    The report covers the ``hours`` up to ``as_of``, by default the log's last entry.
+    """
     return load_audit.load_history(Warehouse(spark, location)["load_log"], table, as_of, hours)
 
 

@@ -27,6 +27,11 @@ class Rule(ABC):
     kind: ClassVar[str]
     column: str
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the rule looks at."""
+        return self.column.split(",")
+
     @abstractmethod
     def violations(self, rows: DataFrame, tables: NamedTables) -> DataFrame:
         """What is wrong with ``rows``."""
@@ -70,16 +75,12 @@ class Unique(Rule):
     kind = "unique"
     column: str
 
-    @property
-    def key(self) -> list[str]:
-        return self.column.split(",")
-
     def violations(self, rows: DataFrame, tables: NamedTables) -> DataFrame:
-        keys = rows.groupBy(*self.key).agg(F.count("*").alias("row_count"))
+        keys = rows.groupBy(*self.columns).agg(F.count("*").alias("row_count"))
         return keys.where(F.col("row_count") > 1)
 
     def witness(self) -> Column:
-        return F.to_json(F.struct(*self.key))
+        return F.to_json(F.struct(*self.columns))
 
     @staticmethod
     def failures(found: Column, expected: Column) -> Column:

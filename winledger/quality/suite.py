@@ -14,6 +14,11 @@ Assertions = Mapping[str, Sequence[Rule]]
 _CHECK = ["model", "rule_no"]
 
 
+def tested_columns(assertions: Assertions) -> set[str]:
+    """The columns that any of the assertions looks at."""
+    return {column for rules in assertions.values() for rule in rules for column in rule.columns}
+
+
 def _tally_entries(tables: NamedTables, model: str, rules: Sequence[Rule]) -> DataFrame:
     """The witnesses that one scan of a model finds for all its rules, and those that the rules expect."""
     rows = tables[model]

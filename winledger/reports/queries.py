@@ -52,12 +52,19 @@ def team_drilldown(
 
 
 def player_leaderboard(spark: SparkSession, location: str, **choices) -> DataFrame:
-    """Qualified players across seasons with their place. ``choices`` set filters, sort and limit."""
+    """Qualified players across seasons with their place. ``choices`` set filters, sort and limit.
+
+    They are ``seasons``, ``player_types``, ``tiers``, ``teams``, ``statuses``, ``sort`` and ``limit``. By default the
+    most wins come first, and among equals the cheapest.
+    """
     return players.player_leaderboard(Warehouse(spark, location)[_QUALIFIED], **(_OPENING_FILTERS | choices))
 
 
 def value_analysis(spark: SparkSession, location: str, k: int = 20) -> DataFrame:
-    """The biggest bargains and overpays of each season."""
+    """The biggest bargains and overpays of each season.
+
+    They are measured by value above market, which only players with positive WAR have.
+    """
     return players.value_analysis(Warehouse(spark, location)[_QUALIFIED], k)
 
 
@@ -69,7 +76,10 @@ def display_formats(spark: SparkSession, location: str) -> DataFrame:
 def season_selection(
     spark: SparkSession, location: str, requests: Mapping[str, Sequence[int] | None] = _SEASON_REQUESTS
 ) -> DataFrame:
-    """Which seasons, and how many rows, each request for seasons gets."""
+    """Which seasons, and how many rows, each request for seasons gets.
+
+    A request gets those of its seasons that exist, or else all of them, so that a page is never empty.
+    """
     return selection.season_choices(Warehouse(spark, location)[_QUALIFIED], requests)
 
 
@@ -79,7 +89,10 @@ def parameterized_sql(
     statement: str = YOUNG_REGULARS_SQL,
     parameters: Sequence = (PRE_ARBITRATION, 2.0, "D'"),
 ) -> DataFrame:
-    """Run SQL with positional parameters over the views and marts that it names."""
+    """Run SQL with positional parameters over the views and marts that it names.
+
+    Parameters are bound as values, never pasted into the text. The default statement shows each team's young regulars.
+    """
     named = selection.words_of(statement)
     Warehouse(spark, location).publish_views(named.intersection([*STAGING_VIEWS, *MARTS, "dim_teams"]))
     return selection.parameterized_sql(spark, statement, parameters)

@@ -20,6 +20,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Batches and iterations repeat the same plans, which need compiling only once if all share one cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column expression takes ten calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,7 @@ def file_listing(spark: SparkSession, location: str) -> DataFrame:
 
 
 def workbook_scan(spark: SparkSession, location: str, sheets: list[str] | None = None) -> DataFrame:
-    """Every filled cell of every workbook, under its column's heading."""
+    """Every filled cell of every readable workbook, under its column's heading, from all or some sheets."""
     decoded = workbooks.decode_workbooks(workbooks.workbook_files(spark, location), sheets)
     return workbooks.workbook_cells(decoded)
 

@@ -71,9 +71,9 @@ def _cell_text(cell: Element, shared_strings: list[str]) -> str | None:
     return None
 
 
-def _column_number(cell_reference: str) -> int:
+def _column_number(cell_address: str) -> int:
     number = 0
-    for letter in cell_reference.rstrip("0123456789"):
+    for letter in cell_address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

@@ -1,7 +1,8 @@
 """Each stream run over the input at a location, with the table that it has built when the input ends.
 
 With a ``target``, a later call carries on where the last one stopped. With ``every``, an interval such as
-'5 minutes', the stream keeps waiting for more input until it is stopped.
+'5 minutes', the stream keeps waiting for more input until it is stopped. ``files_per_batch`` works off a
+large backlog in steps, each of which is published.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,19 @@ from winledger.streaming.runner import table_stream
 
 
 def stream_workbook_ingest(
-    spark: SparkSession, location: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the payroll tables at each team-season's newest workbook; show what each of those gave."""
+    """Keep the payroll tables at each team-season's newest workbook; show what each of those gave.
+
+    A rejected file replaces nothing, and neither does an older download that arrives late.
+    """
     target = target or scratch_folder(spark, "stream")
-    workbooks.ingest_workbooks(workbooks.workbook_stream(spark, location), target, every).awaitTermination()
+    files = workbooks.workbook_stream(spark, location, files_per_batch)
+    workbooks.ingest_workbooks(files, target, every).awaitTermination()
     stored = Store(spark, target).current()
     return (
         union_all(stored.read(name) for name in (DOWNLOADS, *schemas.PAYROLL))
@@ -39,11 +48,18 @@ def stream_workbook_ingest(
 
 
 def stream_team_efficiency(
-    spark: SparkSession, location: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each team's qualified pay, wins and cost per win current while payroll rows arrive."""
+    """Keep each team's qualified pay, wins and cost per win current while payroll rows arrive.
+
+    The statistics must be complete from the start. The totals then end exactly at those of the team mart.
+    """
     target = target or scratch_folder(spark, "stream")
-    payroll = table_stream(spark, location, "payroll_players", schemas.PAYROLL_PLAYERS)
+    payroll = table_stream(spark, location, "payroll_players", schemas.PAYROLL_PLAYERS, files_per_batch)
     stats = map(Tables(spark, location).read, STATS_KINDS)
     valuations.track_team_efficiency(payroll, *stats, target, every).awaitTermination()
     return read_table(spark, target, valuations.TEAM_TOTALS).select(
@@ -52,12 +68,19 @@ def stream_team_efficiency(
 
 
 def stream_player_valuation(
-    spark: SparkSession, location: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep player valuations current while payroll and statistics arrive in any order."""
+    """Keep player valuations current while payroll and statistics arrive in any order.
+
+    A salary is valued at once, and again whenever statistics for that player and season follow.
+    """
     target = target or scratch_folder(spark, "stream")
     names = ("payroll_players", *STATS_KINDS)
-    streams = (table_stream(spark, location, name, schemas.RAW_TABLES[name]) for name in names)
+    streams = (table_stream(spark, location, name, schemas.RAW_TABLES[name], files_per_batch) for name in names)
     valuations.track_valuations(*streams, target, every).awaitTermination()
     return read_table(spark, target, valuations.VALUATIONS).select(
         "player_id",
@@ -75,11 +98,18 @@ def stream_player_valuation(
 
 
 def stream_payroll_validation(
-    spark: SparkSession, location: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Accept or quarantine arriving payroll rows; show the rows and pay per season and outcome."""
+    """Accept or quarantine arriving payroll rows; show the rows and pay per season and outcome.
+
+    This keeps repeats from double loads, unknown teams and implausible salaries away from the marts.
+    """
     target = target or scratch_folder(spark, "stream")
-    payroll = table_stream(spark, location, "payroll_players", schemas.PAYROLL_PLAYERS)
+    payroll = table_stream(spark, location, "payroll_players", schemas.PAYROLL_PLAYERS, files_per_batch)
     dim_teams = read_table(spark, location, "dim_teams")
     validation.validate_payroll(payroll, dim_teams, target, every).awaitTermination()
     stored = Store(spark, target).current()
@@ -92,20 +122,31 @@ def stream_payroll_validation(
 
 
 def stream_load_monitor(
-    spark: SparkSession, location: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Count load attempts per table and hour, flagging the hours in which they often fail."""
+    """Count load attempts per table and UTC hour, with an alert where over a fifth of them fail."""
     target = target or scratch_folder(spark, "stream")
-    attempts = load_log.load_log_stream(spark, location)
+    attempts = load_log.load_log_stream(spark, location, files_per_batch)
     load_log.monitor_loads(attempts, target, every).awaitTermination()
     return read_table(spark, target, load_log.HOURLY_LOADS)
 
 
 def stream_load_retries(
-    spark: SparkSession, location: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Group each file's load attempts into episodes; show those with a failure and whether it is resolved."""
+    """Group each file's load attempts into episodes; show those with a failure and whether it is resolved.
+
+    Attempts at most half an hour apart belong together. The unresolved episodes are those that need a person.
+    """
     target = target or scratch_folder(spark, "stream")
-    attempts = load_log.load_log_stream(spark, location)
+    attempts = load_log.load_log_stream(spark, location, files_per_batch)
     load_log.track_retries(attempts, target, every).awaitTermination()
     return load_log.incidents(read_table(spark, target, load_log.EPISODES))

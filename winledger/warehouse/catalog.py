@@ -93,10 +93,15 @@ class Warehouse:
         self.publish_views([name])
         return self[name]
 
-    def compute_once(self, name: str) -> "Warehouse":
-        """Keep a model in scratch space unless it is stored, ahead of a query that reads it repeatedly."""
+    def value_once(self, columns: Collection[str] = ()) -> "Warehouse":
+        """Ahead of reading several marts that are not stored, join payroll and statistics just once.
+
+        Only the valuations' core columns and the named ones are kept.
+        """
+        name, kept = "dollars_per_war", {*valuations.CORE_COLUMNS, *columns}
         if not self.is_stored(name):
-            self[name] = scratch_table(self[name], name)
+            rows = self[name]
+            self[name] = scratch_table(rows.select(*(column for column in rows.columns if column in kept)), name)
         return self
 
     def spread(self, name: str) -> "Warehouse":

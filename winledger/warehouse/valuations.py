@@ -17,6 +17,9 @@ BATTING_MEASURES = ("pa", "wrc_plus", "woba", "def_runs")
 PITCHING_MEASURES = ("ip", "era", "fip", "xfip", "era_minus", "fip_minus")
 MARKET_RATE = "league_avg_dollars_per_war"
 
+# All that the team mart and the player registry need of a valuation.
+CORE_COLUMNS = (*PAYROLL_COLUMNS, "batting_war", "pitching_war", "total_war", "pa", "ip", "player_type", "war_tier")
+
 
 def _stats_side(stats: DataFrame, kind: str, measures: Sequence[str]) -> DataFrame:
     """The columns that a valuation takes from a leaderboard. Measures that the exports lacked are null."""
