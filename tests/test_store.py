@@ -6,7 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from winledger.operators.frames import literal_rows
-from winledger.sources.scratch import scratch_folder, shared_folder
+from winledger.session import concurrently
+from winledger.sources.files import Location
+from winledger.sources.scratch import scratch_folder, scratch_scope, scratch_table, shared_folder
 from winledger.sources.sharing import export_tables, register_tables
 from winledger.sources.store import ConflictingUpdate, Store
 
@@ -96,6 +98,24 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, rows):
+    def stored_file(_=None) -> Path:
+        return Path(scratch_table(rows((2024, "Owls")), "trial").inputFiles()[0].removeprefix("file://"))
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *concurrently(spark, stored_file, range(2))]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and stored_file().exists()
+
+
+def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).as_temporary_folder():
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

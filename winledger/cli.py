@@ -21,6 +21,7 @@ from winledger.quality.assertions import ALL_ASSERTIONS
 from winledger.reports.queries import parameterized_sql
 from winledger.session import build_session
 from winledger.sources.leaderboards import leaderboard_files
+from winledger.sources.scratch import scratch_scope
 from winledger.sources.seeds import load_team_list
 from winledger.sources.sharing import export_tables, register_tables
 from winledger.sources.store import Store
@@ -206,8 +207,10 @@ def main(command_line: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(command_line)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("winledger").setLevel(logging.INFO)
+    spark = build_session(arguments.master)
     try:
-        return arguments.run(build_session(arguments.master), arguments) or 0
+        with scratch_scope(spark):
+            return arguments.run(spark, arguments) or 0
     except (FileNotFoundError, NotADirectoryError, RejectedWorkbook, raw_load.LoadFailed) as problem:
         print(f"winledger: {problem}", file=sys.stderr)
         return 2

@@ -7,12 +7,13 @@ of Afrati and Ullman, 2010). Without a hot key they are plain joins.
 """
 
 import functools
+import operator
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winledger.operators.frames import require_present
 from winledger.operators.sizing import crowded_groups, is_small
 from winledger.session import shuffle_partitions
 
@@ -29,27 +30,31 @@ def null_safe_left_join(rows: DataFrame, values: DataFrame, keys: Sequence[str])
     return rows.join(values.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
 
+def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> pa.Table:
+    """The hottest keys, each with the number of ``_parts`` into which to cut its rows on every side."""
+    crowded_sides = F.size(F.filter("loads", lambda load: load > 1))
+    most_parts = F.pow(F.lit(shuffle_partitions(sides[0].sparkSession) * _PARTS_PER_TASK), 1 / crowded_sides)
+    can_match = functools.reduce(operator.and_, map(F.isnotnull, keys))
+
+    def parts(load: Column, side: Column) -> Column:
+        is_cut = (load > 1) & (can_match | (side == 0))
+        return F.when(is_cut, F.ceil(F.least(load * _PARTS_PER_TASK, most_parts))).otherwise(1).cast("int")
+
+    hottest = crowded_groups(sides, keys).orderBy(F.array_max("loads").desc()).limit(_MOST_HOT_KEYS)
+    return hottest.select(*keys, F.transform("loads", parts).alias("_parts")).toArrow()
+
+
 class Salting:
-    """The hot keys of some sides of a join, and into how many ``_parts`` each side is cut for each."""
+    """How the hot keys of a join are spread. ``sides`` are those that may have any, the left one first."""
 
     def __init__(self, sides: Sequence[DataFrame], keys: Sequence[str]):
         self.keys = list(keys)
         self.hot_keys: DataFrame | None = None
         self.cut_sides: list[int] = []
-        if all(map(is_small, sides)):
-            return
-        spark = sides[0].sparkSession
-        crowded_sides = F.size(F.filter("loads", lambda load: load > 1))
-        most_parts = F.pow(F.lit(shuffle_partitions(spark) * _PARTS_PER_TASK), 1 / crowded_sides)
-
-        def parts_for(load: Column) -> Column:
-            return F.when(load > 1, F.ceil(F.least(load * _PARTS_PER_TASK, most_parts))).otherwise(1).cast("int")
-
-        hottest = crowded_groups(sides, keys).orderBy(F.array_max("loads").desc()).limit(_MOST_HOT_KEYS)
-        found = hottest.select(*keys, F.transform("loads", parts_for).alias("_parts")).toArrow()
-        if found.num_rows:
-            self.hot_keys = spark.createDataFrame(found)
-            self.cut_sides = [side for side, cuts in enumerate(zip(*found["_parts"].to_pylist())) if max(cuts) > 1]
+        if not all(map(is_small, sides)) and (found := _hot_keys(sides, keys)).num_rows:
+            self.hot_keys = sides[0].sparkSession.createDataFrame(found)
+            parts_by_side = zip(*found["_parts"].to_pylist())
+            self.cut_sides = [side for side, parts in enumerate(parts_by_side) if max(parts) > 1]
 
     @property
     def salts(self) -> list[str]:
@@ -87,7 +92,7 @@ def left_join(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str])
     None is broadcast. Spark guesses the size of a few columns of a wide, sparse table so low that it would
     otherwise gather millions of rows in one place.
     """
-    salting = Salting([left, *(require_present(right, *keys) for right in rights)], keys)
+    salting = Salting([left, *rights], keys)
 
     def join(joined: DataFrame, side: int) -> DataFrame:
         right = salting.spread(rights[side - 1], side).hint("merge")

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +59,17 @@ class Location:
     def _glob(self, pattern: str):
         return self._file_system.globStatus(Location(self._spark, f"{literal_path(self)}/{pattern}")._path) or []
 
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Make this folder for the length of a ``with`` block. One that exists already is refused, never removed."""
+        if self.exists():
+            raise FileExistsError(f"{self} exists already")
+        self._file_system.mkdirs(self._path)
+        try:
+            yield
+        finally:
+            self._file_system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -7,11 +7,17 @@ unset; it then gets a temporary folder that lasts as long as the process.
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from winledger.sources.files import Location, literal_path
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+# As a property of the Spark thread, the current scope reaches the threads that it starts.
+_SCOPE = "winledger.scratchScope"
 
 
 @functools.cache
@@ -35,7 +41,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark).rstrip("/")
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch folders of a ``with`` block in one new folder, and remove that at its end.
+
+    DataFrames that were made in the block cannot be used after it.
+    """
+    context = spark.sparkContext
+    outer, own_folder = context.getLocalProperty(_SCOPE), Location(spark, scratch_folder(spark, "scope"))
+    context.setLocalProperty(_SCOPE, str(own_folder))
+    try:
+        with own_folder.as_temporary_folder():
+            yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -52,4 +75,4 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

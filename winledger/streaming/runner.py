@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from winledger.sources.files import Location, literal_path
+from winledger.sources.scratch import scratch_scope
 from winledger.sources.store import Store, Update
 
 BUCKETS = "spark.winledger.buckets"
@@ -71,7 +72,7 @@ def maintain(
             update.ensure(name, output.schema, output.partition_by, rebalance=output.rebalance)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with store.update() as update:
+        with scratch_scope(batch.sparkSession), store.update() as update:
             if batch_id > update.notes.get(last_batch, -1):
                 apply_batch(batch, update)
                 update.notes[last_batch] = batch_id
