@@ -41,6 +41,13 @@ def test_left_join_gives_the_rows_of_plain_joins(spark, setting, hot_players):
     assert_same_rows(left_join(pay, [bat, arm], KEYS), records(plain))
 
 
+def test_a_unique_left_side_is_not_read_to_look_for_hot_keys(spark, setting):
+    setting(ROWS_PER_TASK, 20)
+    totals, bat = side(spark, "pay", [1]).groupBy(*KEYS).count(), side(spark, "bat", [1])
+    left_join(totals.where(F.raise_error("player").isNull()), [bat], KEYS, left_is_unique=True)
+    assert_same_rows(left_join(totals, [bat], KEYS, left_is_unique=True), records(totals.join(bat, KEYS, "left")))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_gives_the_rows_of_a_plain_join(spark, setting, how):
     setting(ROWS_PER_TASK, 20)

@@ -11,6 +11,7 @@ from winledger import schemas
 from winledger.domain import STATS_KINDS
 from winledger.plans import merges, queries
 from winledger.plans.end_to_end import STAGES, Refresh
+from winledger.plans.raw_load import find_snapshots, load_raw_tables
 from winledger.plans.warehouse_build import build_warehouse
 from winledger.reports.queries import league_overview
 from winledger.sources.store import Store, Update
@@ -53,6 +54,25 @@ def test_a_failed_build_leaves_the_previous_mart_readable(spark, awkward, empty,
     assert_same_rows(Warehouse(spark, str(tmp_path))["team_war_value"], spec_rows("team_war_value", awkward))
 
 
+def test_raw_tables_cannot_be_built_from_their_own_marts(spark, tmp_path):
+    raw, marts = write_tables(tmp_path / "raw"), str(tmp_path / "marts")
+    build_warehouse(spark, raw, marts, ["staging"])
+    with pytest.raises(ValueError, match="not the other way round"):
+        build_warehouse(spark, marts, raw)
+
+
+def test_a_merge_reaches_all_payroll_tables_and_is_repeated_after_a_fresh_load(spark, tmp_path):
+    loaded = {"payroll_players": [league.pay("1", 1.0)], "payroll_summary": [league.summary(2.0)]}
+    snapshots = find_snapshots(spark, [write_tables(tmp_path / "landing", **loaded)])
+    file = league.download("Owls-2024.xlsx", league.roster_workbook(2024, {1: 5.0}, estimate=7.0))
+    raw = Store(spark, str(tmp_path / "raw"))
+    for _ in range(2):
+        load_raw_tables(spark, {table: snapshots[table] for table in loaded}, str(raw.location), replace=True)
+        merges.merge_workbooks(raw, frame(spark, "payroll_sheet_rows", sheet_rows_of([file])))
+        assert raw.read("payroll_players").select("salary").collect() == [(5,)]
+        assert raw.read("payroll_summary").select("luxury_tax_payroll_estimate").collect() == [(7,)]
+
+
 def test_validation_stores_all_reports(spark, awkward, tmp_path):
     queries.raw_validation_job(spark, awkward, str(tmp_path))
     names = ("season_coverage", "key_coverage_diff", "duplicate_key_report", "salary_outliers", "rows_per_source_file")

@@ -2,12 +2,13 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import league
 from tests.support.snapshots import expected_snapshots
-from tests.support.tables import assert_same_rows, land, records, rows_of, spec_rows
+from tests.support.tables import arrow_table, assert_same_rows, land, records, rows_of, spec_rows
 from tests.support.workbooks import read_grids
 from winledger import schemas
 from winledger.sources.files import Location
@@ -101,6 +102,15 @@ def test_workbooks_can_arrive_as_files_in_a_folder_that_starts_empty(spark, tmp_
     ]
 
 
+def test_files_with_wider_integers_are_read_alongside_the_others(spark, tmp_path):
+    land(tmp_path, "dim_teams", [league.team("Owls")])
+    land(tmp_path, "payroll_players", [league.pay("1", 1.0)])
+    narrow = arrow_table("payroll_players", [league.pay("2", 2.0)])
+    wide = narrow.set_column(narrow.column_names.index("season"), "season", narrow["season"].cast("int64"))
+    pq.write_table(wide, tmp_path / "payroll_players.parquet" / "from-pandas.parquet")
+    assert queries.stream_payroll_validation(spark, str(tmp_path)).collect() == [(2024, "accepted", 2, 3)]
+
+
 def test_late_statistics_revise_a_valuation(spark, tmp_path):
     def valuations(**arrivals):
         for name in ("payroll_players", "batting", "pitching"):

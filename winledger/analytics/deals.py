@@ -68,8 +68,8 @@ def commitment_outcomes(payroll: DataFrame, last_season: int = LAST_SEASON) -> D
     )
     return players.groupBy("season", outcome.alias("outcome")).agg(
         F.count("*").alias("players"),
-        exact_sum("promised").alias("promised_salary"),
-        or_zero(exact_sum("paid")).alias("paid_salary"),
+        F.sum("promised").alias("promised_salary"),
+        or_zero(F.sum("paid")).alias("paid_salary"),
     )
 
 

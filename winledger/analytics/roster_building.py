@@ -40,7 +40,7 @@ def payroll_concentration(team_pay: DataFrame) -> DataFrame:
     levels = team_pay.where(F.col("pay") > 0).groupBy(*TEAM_SEASON, "pay").count()
     spent = F.col("pay") * F.col("count")
     climbing = with_preceding(levels, TEAM_SEASON, [ascending("pay")], "spent_below", spent)
-    players, payroll = F.sum("count"), exact_sum(spent)
+    players, payroll = F.sum("count"), F.sum(spent)
     twice_the_area = F.sum(F.col("count") * (2 * or_zero("spent_below") + spent))
     return climbing.groupBy(*TEAM_SEASON).agg(
         players.alias("players"),

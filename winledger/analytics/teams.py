@@ -13,7 +13,7 @@ RECENT_SEASONS = 3
 
 
 def _sum_where(condition: Column, amount: str) -> Column:
-    return or_zero(exact_sum(F.when(condition, F.col(amount))))
+    return or_zero(F.sum(F.when(condition, F.col(amount))))
 
 
 def payroll_reconciliation(players: DataFrame, other_payments: DataFrame, summary: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def payroll_reconciliation(players: DataFrame, other_payments: DataFrame, summar
     )
     is_tax = F.col("payment_type").eqNullSafe(TAX_PAYMENTS)
     parts = {
-        "player_salary": or_zero(exact_sum("salary")),
+        "player_salary": or_zero(F.sum("salary")),
         "other_payments": _sum_where(~is_tax, "amount"),
         "tax_payments": _sum_where(is_tax, "amount"),
     }

@@ -113,13 +113,17 @@ def extract_summary(rows: DataFrame) -> DataFrame:
     )
 
 
+# The three extracts, by the name of the raw table that each is for.
+EXTRACTS = {
+    "payroll_players": extract_players,
+    "payroll_other_payments": extract_other_payments,
+    "payroll_summary": extract_summary,
+}
+
+
 def extract_tables(rows: DataFrame) -> dict[str, DataFrame]:
-    """All three extracts, by the name of the raw table that each is for."""
-    return {
-        "payroll_players": extract_players(rows),
-        "payroll_other_payments": extract_other_payments(rows),
-        "payroll_summary": extract_summary(rows),
-    }
+    """The rows for all three raw payroll tables."""
+    return {table: extract(rows) for table, extract in EXTRACTS.items()}
 
 
 def money_cells(rows: DataFrame) -> DataFrame:

@@ -52,9 +52,9 @@ def remaining_years(payroll: DataFrame, as_of: int) -> DataFrame:
     return (
         later_years(current, "future_salaries", "player_id", "season", "team", "player_name")
         .where((F.col("due_year") > as_of) & (F.col("amount") > 0))
-        .join(latest, ["player_id", "season"], "left_semi")
         .groupBy("player_id", "season", "due_year")
         .agg(F.max(F.struct("amount", "team", "player_name")).alias("due"))
+        .join(latest.hint("merge"), ["player_id", "season"], "left_semi")
     )
 
 

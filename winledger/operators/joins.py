@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winledger.operators.frames import no_rows
 from winledger.operators.sizing import crowded_groups, is_small
 from winledger.session import shuffle_partitions
 
@@ -82,17 +83,23 @@ class Salting:
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with a table that has one row per key, such as their own group totals, of any size."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     salting = Salting([rows], keys)
     return salting.spread(rows, side=0).join(salting.spread(table), salting.join_keys, how).drop(*salting.salts)
 
 
-def left_join(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def left_join(
+    left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str], *, left_is_unique: bool = False
+) -> DataFrame:
     """Left-join large tables on the same keys, which may repeat on every side. Each is shuffled once.
 
     None is broadcast. Spark guesses the size of a few columns of a wide, sparse table so low that it would
-    otherwise gather millions of rows in one place.
+    otherwise gather millions of rows in one place. With ``left_is_unique``, as for an aggregate by these
+    keys, the left side is not computed an extra time to look for hot keys.
     """
-    salting = Salting([left, *rights], keys)
+    sampled_left = no_rows(left.sparkSession, left.select(*keys).schema) if left_is_unique else left
+    salting = Salting([sampled_left, *rights], keys)
 
     def join(joined: DataFrame, side: int) -> DataFrame:
         right = salting.spread(rights[side - 1], side).hint("merge")

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import SparkSession
 
 from winledger.domain import STATS_KINDS
-from winledger.plans.payroll_extract import SNAPSHOT_NAMES, extract_payroll
-from winledger.plans.raw_load import Snapshot, load_raw_tables
+from winledger.plans.payroll_extract import extract_payroll
+from winledger.plans.raw_load import Snapshot, extracted_payroll, load_raw_tables
 from winledger.plans.validation import check_models, validate_raw_tables
 from winledger.plans.warehouse_build import build_warehouse
 from winledger.sources.seeds import load_team_list
@@ -40,11 +40,7 @@ class Refresh:
         extract_payroll(self.spark, str(self.source.location), self.snapshots)
 
     def load(self) -> None:
-        extracted = Store(self.spark, self.snapshots).current()
-        payroll = {
-            table: Snapshot(extracted.paths(name) if extracted.has(name) else [])
-            for table, name in SNAPSHOT_NAMES.items()
-        }
+        payroll = extracted_payroll(Store(self.spark, self.snapshots).current())
         stats = {kind: Snapshot(self.source.paths(kind)) for kind in STATS_KINDS}
         load_raw_tables(self.spark, payroll | stats, self.raw, replace=True)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from winledger import schemas
 from winledger.domain import STATS_KINDS
-from winledger.extract.payroll import extract_players
+from winledger.extract.payroll import EXTRACTS, extract_players
 from winledger.operators.frames import filtered, require_present, union_tagged
 from winledger.session import concurrently
 from winledger.sources import leaderboards
@@ -81,13 +81,16 @@ def apply_downloads(update: Update, downloads: DataFrame, extracts: Mapping[str,
 
 
 def merge_workbooks(raw: Store, sheet_rows: DataFrame, seasons: Collection[int] | None = None) -> None:
-    """Merge decoded workbooks, of all or some seasons, into the stored ``payroll_players``.
+    """Merge decoded workbooks, of all or some seasons, into those payroll tables that the store holds.
 
     The merge is published in one step. It can be repeated, and downloads can be applied in any order.
     """
     downloads = filtered(downloads_of(sheet_rows), {"season": seasons})
     with raw.update() as update:
-        apply_downloads(update, downloads, {"payroll_players": extract_players(sheet_rows)})
+        extracts = {table: extract(sheet_rows) for table, extract in EXTRACTS.items() if update.has(table)}
+        if not extracts:
+            raise FileNotFoundError(f"There are no payroll tables in {raw.location}")
+        apply_downloads(update, downloads, extracts)
 
 
 def upsert_stats(raw: Store, exports: DataFrame) -> DataFrame:
@@ -108,7 +111,7 @@ def upsert_stats(raw: Store, exports: DataFrame) -> DataFrame:
             )
             stored = update.read(kind).select(*_PLAYER_SEASON, F.lit("updated").alias("origin")).distinct()
             changes = scratch_table(
-                newest.join(stored, _PLAYER_SEASON, "left")
+                newest.join(stored.hint("merge"), _PLAYER_SEASON, "left")
                 .select(*_PLAYER_SEASON, "line.*", "origin")
                 .fillna({"origin": "inserted"}),
                 "newest-lines",

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from winledger import schemas
 from winledger.domain import LAST_SEASON, STATS_KINDS, VOLUME_COLUMN
 from winledger.functions.numbers import or_zero
-from winledger.operators.frames import no_rows, union_all, union_tagged
+from winledger.operators.frames import literal_rows, no_rows, union_all, union_tagged
 from winledger.plans import merges, raw_load
 from winledger.plans.end_to_end import Refresh
 from winledger.plans.payroll_extract import SNAPSHOT_NAMES, extract_payroll
@@ -48,15 +48,20 @@ def _control_column(table: str) -> str:
 
 def _control_totals(tables: Mapping[str, DataFrame], tag_column: str) -> DataFrame:
     """The number of rows and columns and the control total of each table."""
-    totals = {
-        name: rows.selectExpr(
-            "count(*) as row_count",
-            f"{len(rows.columns)} as column_count",
-            f"sum({_control_column(name)}) as measure_total",
-        )
-        for name, rows in tables.items()
+    measures = {
+        name: rows.selectExpr("1 as row", f"{_control_column(name)} as measure") for name, rows in tables.items()
     }
-    return union_tagged(totals, tag_column)
+    all_rows = union_tagged(measures, tag_column)
+    widths = [(name, len(rows.columns)) for name, rows in tables.items()]
+    return (
+        union_all([all_rows, literal_rows(all_rows.sparkSession, widths, f"{tag_column} string, width int")])
+        .groupBy(tag_column)
+        .agg(
+            F.count("row").alias("row_count"),
+            F.max("width").alias("column_count"),
+            F.sum("measure").alias("measure_total"),
+        )
+    )
 
 
 def _working_copy(spark: SparkSession, location: str, names: Iterable[str], target: str | None) -> Store:

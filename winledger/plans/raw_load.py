@@ -5,6 +5,7 @@ which files are in, and a load can be repeated at any time.
 """
 
 import logging
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -17,7 +18,8 @@ from pyspark.sql.types import StructType
 from winledger import schemas
 from winledger.functions.numbers import or_zero
 from winledger.operators.frames import union_all, union_tagged
-from winledger.plans.payroll_extract import SNAPSHOT_NAMES
+from winledger.plans.merges import DOWNLOADS
+from winledger.plans.payroll_extract import REJECTED_FILES, SNAPSHOT_NAMES
 from winledger.quality.load_audit import FAILED, LOAD_LOG, LOADED, SKIPPED
 from winledger.session import concurrently
 from winledger.sources import snapshots
@@ -60,9 +62,11 @@ def _ensure_log(update: Update) -> None:
 
 
 def create_raw_tables(update: Update, table_schemas: Mapping[str, StructType]) -> None:
-    """Create or replace empty raw tables. A replaced table starts with a clean log."""
+    """Create or replace empty raw tables. What was loaded or merged into a replaced table is forgotten."""
     _ensure_log(update)
     update.clear_partitions(LOAD_LOG, table_schemas)
+    if "payroll_players" in table_schemas:
+        update.withdraw(DOWNLOADS)
     for name, schema in table_schemas.items():
         update.create(name, schema, "season" if "season" in schema.names else None)
 
@@ -134,22 +138,27 @@ def load_by_name(update: Update, table: str, paths: Sequence[str]) -> bool:
     return succeeded
 
 
+def extracted_payroll(extraction: Version) -> dict[str, Snapshot]:
+    """The snapshots that an extraction of workbooks published. One that it left out stands for an empty table."""
+    return {
+        table: Snapshot(extraction.paths(name) if extraction.has(name) else [], complete=True)
+        for table, name in SNAPSHOT_NAMES.items()
+    }
+
+
+def _snapshots_at(landing: Tables) -> dict[str, Snapshot]:
+    landing.location.require_folder()
+    found = extracted_payroll(landing.published) if landing.published.has(REJECTED_FILES) else {}
+    for table in schemas.RAW_TABLES:
+        for name in filter(landing.has, (SNAPSHOT_NAMES.get(table, table), table)):
+            found[table] = Snapshot(landing.paths(name), complete=landing.published.has(name))
+    return found
+
+
 def find_snapshots(spark: SparkSession, sources: Sequence[str]) -> dict[str, Snapshot]:
     """Each raw table's snapshot, under the table's or the extract's name, from the first source that has one."""
-    landings = [Tables(spark, source) for source in sources]
-    for landing in landings:
-        landing.location.require_folder()
-
-    def find(table: str) -> Snapshot:
-        candidates = (
-            Snapshot(landing.paths(name), complete=landing.published.has(name))
-            for landing in landings
-            for name in (table, SNAPSHOT_NAMES.get(table, table))
-            if landing.has(name)
-        )
-        return next(candidates, Snapshot([]))
-
-    return {table: find(table) for table in schemas.RAW_TABLES}
+    found = ChainMap(*(_snapshots_at(Tables(spark, source)) for source in sources))
+    return {table: found.get(table, Snapshot([])) for table in schemas.RAW_TABLES}
 
 
 def row_count_check(raw: Version, tables: Sequence[str]) -> DataFrame:

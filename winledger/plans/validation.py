@@ -39,7 +39,17 @@ def check_models(
     spark: SparkSession, location: str, target: str, assertions: Assertions = ALL_ASSERTIONS
 ) -> DataFrame:
     """Run assertions on the models of a location, store each one's outcome at ``target`` and return them."""
-    warehouse = Warehouse(spark, location)
-    if MARTS.keys() & assertions.keys():
-        warehouse.value_once(tested_columns(assertions))
-    return Store(spark, target).replace(ASSERTION_OUTCOMES, run_assertions(warehouse, assertions))
+    on_marts = {model: rules for model, rules in assertions.items() if model in MARTS}
+    on_others = {model: rules for model, rules in assertions.items() if model not in MARTS}
+
+    with Store(spark, target).update() as update:
+        update.create(ASSERTION_OUTCOMES, schemas.ASSERTION_OUTCOMES)
+
+        def check(part: Assertions) -> None:
+            warehouse = Warehouse(spark, location)
+            if part is on_marts:
+                warehouse.value_once(tested_columns(part))
+            update.append(ASSERTION_OUTCOMES, run_assertions(warehouse, part))
+
+        concurrently(spark, check, filter(None, [on_marts, on_others]))
+    return update.read(ASSERTION_OUTCOMES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from winledger.domain import STATS_KINDS
 from winledger.operators.frames import require_present, union_all
+from winledger.operators.joins import lookup
 from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Store
@@ -69,7 +70,7 @@ def refresh_seasons(spark: SparkSession, target: str, seasons: Collection[int])
         def refresh_registry() -> None:
             valued = require_present(union_all([valued_before, changed[_VALUATIONS]]), "player_id")
             players = scratch_table(valued.select("player_id").distinct(), "changed-players")
-            careers = update.read(_VALUATIONS).join(players, "player_id", "left_semi")
+            careers = lookup(update.read(_VALUATIONS), players, ["player_id"], "left_semi")
             update.replace_keys(_REGISTRY, players, dim_players(careers))
 
         refresh(_VALUATIONS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winledger.functions.numbers import exact_sum, or_zero
+from winledger.functions.numbers import or_zero
 from winledger.functions.text import name_key
 from winledger.operators.frames import row_digest, union_all
 from winledger.operators.joins import lookup
@@ -23,7 +23,7 @@ def _file_contents(payroll_players: DataFrame) -> DataFrame:
         F.array(*halves).alias("content"),
         F.sum("count").alias("row_count"),
         F.min("count").alias("times_loaded"),
-        or_zero(exact_sum(F.col("salary") * F.col("count"))).alias("total_salary"),
+        or_zero(F.sum(F.col("salary") * F.col("count"))).alias("total_salary"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winledger.domain import ARBITRATION, GUARANTEED, PRE_ARBITRATION, SEASONS, WAR_TIERS
 from winledger.reports import players, selection, teams
-from winledger.warehouse import MARTS, STAGING_VIEWS, Warehouse
+from winledger.warehouse import TABLE_NAMES, Warehouse
 
 _QUALIFIED = "dollars_per_war_qualified"
 
@@ -89,10 +89,10 @@ def parameterized_sql(
     statement: str = YOUNG_REGULARS_SQL,
     parameters: Sequence = (PRE_ARBITRATION, 2.0, "D'"),
 ) -> DataFrame:
-    """Run SQL with positional parameters over the views and marts that it names.
+    """Run SQL with positional parameters over the marts, views and raw tables that it names.
 
     Parameters are bound as values, never pasted into the text. The default statement shows each team's young regulars.
     """
     named = selection.words_of(statement)
-    Warehouse(spark, location).publish_views(named.intersection([*STAGING_VIEWS, *MARTS, "dim_teams"]))
+    Warehouse(spark, location).publish_views(named.intersection(TABLE_NAMES))
     return selection.parameterized_sql(spark, statement, parameters)

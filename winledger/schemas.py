@@ -52,6 +52,8 @@ PAYROLL_DOWNLOADS = _schema(("team", _TEXT), ("season", _INT), ("modified_at", T
 
 REJECTED_FILES = _schema(("file_path", _TEXT), ("modified_at", TimestampType()), ("reason error", _TEXT))
 
+ASSERTION_OUTCOMES = _schema(("model rule column_name", _TEXT), ("failures", _LONG))
+
 LOAD_LOG = _schema(
     ("table_name file_name status", _TEXT),
     ("rows_parsed rows_loaded error_count", _LONG),

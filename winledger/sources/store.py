@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from winledger.operators.frames import no_rows
+from winledger.operators.joins import lookup
 from winledger.sources.files import Location, literal_path
 
 _WRITE = "_write"
@@ -141,7 +142,7 @@ class Update(Version):
         """
         touched = self.partitions_of(name, keys)
         if touched:
-            kept = self.read(name, touched).join(keys, keys.columns, "left_anti")
+            kept = lookup(self.read(name, touched), keys, keys.columns, "left_anti")
             rows = kept.unionByName(rows.to(self.schema(name)))
         self.replace_partitions(name, rows, touched)
 

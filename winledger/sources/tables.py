@@ -26,6 +26,10 @@ class Tables:
     def _owner(self, name: str) -> "Tables":
         return self if self._base is None or self._holds(name) else self._base._owner(name)
 
+    def locations(self) -> list[str]:
+        """This location and those that it builds on."""
+        return [str(self.location), *(self._base.locations() if self._base else ())]
+
     def has(self, name: str) -> bool:
         return self._owner(name)._holds(name)
 
@@ -43,9 +47,12 @@ class Tables:
 
 def set_base(store: Store, base: Tables) -> None:
     """Let readers of a store also find the tables of another location, without copying them."""
-    if str(store.location) != str(base.location):
+    location, (base_location, *beneath) = str(store.location), base.locations()
+    if location in beneath:
+        raise ValueError(f"{base_location} builds on {location}, not the other way round")
+    if location != base_location:
         with store.update() as update:
-            update.notes[BASE_LOCATION] = str(base.location)
+            update.notes[BASE_LOCATION] = base_location
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

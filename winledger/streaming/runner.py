@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from winledger.sources.files import Location, literal_path
 from winledger.sources.scratch import scratch_scope
@@ -48,8 +48,11 @@ def table_stream(
     """The Parquet files that arrive in the folder ``<name>.parquet``, or that one file, as a stream."""
     folder = Location(spark, location)
     folder.require_folder()
+    # Some writers, such as pandas, store every integer in 64 bits. Reading them as that suits both kinds of file.
+    stored = [StructField(field.name, LongType()) if field.dataType == IntegerType() else field for field in schema]
+    reader = stream_reader(spark, files_per_batch).schema(StructType(stored))
     # Only as a glob pattern may the path of a stream name a single file.
-    return stream_reader(spark, files_per_batch).schema(schema).parquet(f"{literal_path(folder)}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_path(folder)}/{{{name}.parquet}}").to(schema)
 
 
 def maintain(

@@ -9,6 +9,7 @@ from winledger import schemas
 from winledger.domain import CONTRACT_STATUSES, SALARY_CEILING, SEASONS
 from winledger.functions.text import clean_player_id
 from winledger.operators.frames import row_digest
+from winledger.operators.joins import lookup
 from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Update
@@ -28,13 +29,13 @@ def with_problem(payroll_players: DataFrame, dim_teams: DataFrame) -> DataFrame:
     problem = (
         F.when(is_excluded_id("player_id"), "excluded_id")
         .when(clean_player_id("player_id").isNull(), "missing_id")
-        .when(F.isnull("team_name"), "unknown_team")
+        .when(F.isnull("is_listed"), "unknown_team")
         .when(is_outside("season", SEASONS), "bad_season")
         .when(is_outside("contract_status", CONTRACT_STATUSES), "bad_status")
         .when(~F.col("salary").between(0, SALARY_CEILING), "bad_salary")
     )
-    teams = dim_teams.select("team_name").distinct()
-    rows = payroll_players.join(teams, F.col("team") == F.col("team_name"), "left")
+    teams = dim_teams.selectExpr("team_name as team", "true as is_listed").distinct()
+    rows = lookup(payroll_players, teams, ["team"])
     return rows.select(*payroll_players.columns, problem.alias("problem"))
 
 
@@ -50,7 +51,7 @@ def _with_outcome(rows: DataFrame, accepted_before: DataFrame) -> DataFrame:
     repeats = copies.join(seen, "fingerprint", "left").where(F.col("seen") | (F.col("copies") > 1))
     is_duplicate = F.col("seen") | (F.col("row_id") != F.col("first_id"))
     outcome = F.coalesce("problem", F.when(is_duplicate, "duplicate").otherwise("accepted"))
-    return rows.join(scratch_table(repeats, "repeats"), "fingerprint", "left").withColumn("outcome", outcome)
+    return lookup(rows, scratch_table(repeats, "repeats"), ["fingerprint"]).withColumn("outcome", outcome)
 
 
 def validate_payroll(

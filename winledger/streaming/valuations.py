@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from winledger.functions import metrics
 from winledger.functions.numbers import exact
 from winledger.operators.frames import no_rows, require_present, union_tagged
+from winledger.operators.joins import lookup
 from winledger.operators.sizing import is_small
 from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Update
@@ -89,7 +90,7 @@ def _revalue(batch: DataFrame, update: Update) -> None:
     earlier = update.read(_ARRIVALS, update.partitions_of(_ARRIVALS, batch))
     arrived = update.read_folders(_ARRIVALS, update.append(_ARRIVALS, batch))
     players = require_present(arrived, "player_id").select(*PLAYER_SEASON).distinct()
-    valuations = _valued(earlier.join(players, PLAYER_SEASON, "left_semi").unionByName(arrived))
+    valuations = _valued(lookup(earlier, players, PLAYER_SEASON, "left_semi").unionByName(arrived))
     update.replace_keys(VALUATIONS, players, valuations)
 
 

@@ -1,5 +1,5 @@
 """Staging views and marts: from raw payroll and statistics to cost per win."""
 
-from winledger.warehouse.catalog import MARTS, STAGING_VIEWS, Warehouse
+from winledger.warehouse.catalog import MARTS, STAGING_VIEWS, TABLE_NAMES, Warehouse
 
-__all__ = ["MARTS", "STAGING_VIEWS", "Warehouse"]
+__all__ = ["MARTS", "STAGING_VIEWS", "TABLE_NAMES", "Warehouse"]

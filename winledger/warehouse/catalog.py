@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from winledger import schemas
 from winledger.operators.sizing import use_all_cores
 from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
@@ -50,6 +51,9 @@ _MODELS = {
     "team_seasons": Model(teams.team_seasons, ("dollars_per_war_qualified", "dim_teams")),
 }
 
+# Everything that can be looked up by name.
+TABLE_NAMES = (*schemas.RAW_TABLES, "dim_teams", "load_log", *_MODELS)
+
 
 class Warehouse:
     """Every table of one location, as in ``Warehouse(spark, location)["team_war_value"]``.

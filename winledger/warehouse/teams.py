@@ -68,7 +68,7 @@ def attach_team_dimension(teams: DataFrame, dim_teams: DataFrame) -> DataFrame:
 
 def attach_tax_estimate(teams: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the luxury-tax estimate. A team-season with several summaries appears once for each."""
-    estimated = left_join(teams, [summary.select(*TEAM_SEASON, TAX_ESTIMATE)], TEAM_SEASON)
+    estimated = left_join(teams, [summary.select(*TEAM_SEASON, TAX_ESTIMATE)], TEAM_SEASON, left_is_unique=True)
     delta = metrics.tax_salary_delta(TAX_ESTIMATE, "total_salary")
     return estimated.withColumn("luxury_tax_vs_salary_delta", delta)
 
