@@ -11,7 +11,7 @@ from winledger.sources.scratch import checkpoint, scratch_table
 
 DAMPING = 0.85
 
-_STEPS_PER_CYCLE = 8
+_STEPS_PER_CYCLE = 10
 _MOST_CYCLES = 150
 
 

@@ -17,6 +17,8 @@ from winledger.session import shuffle_partitions
 _BLOCK_SIZE = 1024
 _MOST_CURVES = 10
 _KEY_BITS = 62
+# The distances from this many points to a whole block fit into a core's cache.
+_ROWS_IN_CACHE = 64
 
 
 def _curve_keys(points: np.ndarray, curve: int) -> np.ndarray:
@@ -49,19 +51,27 @@ def _keys_on_curves(vectors: pa.Array, curves: pa.Array) -> pa.Array:
     return pa.array(keys)
 
 
+def _nearest_rows(points: np.ndarray, k: int) -> np.ndarray:
+    """For each point, the row numbers of its ``k`` nearest other points."""
+    centred = points - points.mean(axis=0)
+    pulls, lengths = -2 * centred.T, (centred**2).sum(axis=1)
+    nearest = np.empty((len(points), k), int)
+    for first in range(0, len(points), _ROWS_IN_CACHE):
+        # Squared distances, but for a term that is the same along each row.
+        remoteness = centred[first : first + _ROWS_IN_CACHE] @ pulls
+        remoteness += lengths
+        rows = np.arange(len(remoteness))
+        taken = first + rows
+        for place in range(k):
+            remoteness[rows, taken] = np.inf
+            nearest[first + rows, place] = taken = remoteness.argmin(axis=1)
+    return nearest
+
+
 def _search_block(block: pa.Table, k: int) -> pa.Table:
     """Each point of a block with its nearest ``neighbours`` there and their ``distances``."""
     points, ids = _matrix(block["vector"].combine_chunks()), block["id"].to_numpy()
-    k = min(k, len(points) - 1)
-    # Squared distances, but for a term that is the same along each row.
-    centred = points - points.mean(axis=0)
-    remoteness = centred @ (-2 * centred.T)
-    remoteness += (centred**2).sum(axis=1)
-    np.fill_diagonal(remoteness, np.inf)
-    nearest = np.empty((len(points), k), int)
-    for place in range(k):
-        nearest[:, place] = remoteness.argmin(axis=1)
-        remoteness[np.arange(len(points)), nearest[:, place]] = np.inf
+    nearest = _nearest_rows(points, min(k, len(points) - 1))
     distances = np.sqrt(((points[:, None] - points[nearest]) ** 2).sum(axis=2))
     found = {"neighbours": _lists(ids[nearest]), "distances": _lists(distances)}
     return pa.table({"group": block["group"], "id": block["id"], **found})
