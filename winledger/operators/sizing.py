@@ -29,10 +29,10 @@ def is_small(rows: DataFrame) -> bool:
     return largest_input_bytes(rows) <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
-def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *keys: str, bytes_per_core: int = _BYTES_TO_OCCUPY_A_CORE) -> DataFrame:
     """Ahead of heavy work per row, spread a scan that is too short to occupy all cores by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if largest_input_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE else rows
+    return rows.repartition(cores, *keys) if largest_input_bytes(rows) < cores * bytes_per_core else rows
 
 
 def crowded_groups(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
