@@ -46,15 +46,14 @@ class HarmonicPacker:
     def cuts(self, n_tokens: int) -> list[int]:
         """Where the pieces of a document start.
 
-        Whole sequences come off first. If the rest would waste too much of its slot, it is cut once more, into
-        a head that fills a slot and a tail that nearly does. Of such cuts, the most even one is taken.
+        Whole sequences come off first. If the rest would waste too much of its slot, it is cut as evenly as can be
+        into a head that fills a slot and a tail that nearly does. Failing that, the largest slot comes off first.
         """
         starts = list(range(0, n_tokens, self._capacity))
-        rest = n_tokens - starts[-1]
-        if self._slack(rest) > self._max_slack:
+        while self._slack(rest := n_tokens - starts[-1]) > self._max_slack:
             heads = self._slot_sizes[self._slot_sizes < rest]
-            excess = np.maximum(self._slack(rest - heads) - self._max_slack, 0)
-            starts.append(starts[-1] + int(heads[np.lexsort((abs(rest - 2 * heads), excess))[0]]))
+            final = heads[self._slack(rest - heads) <= self._max_slack]
+            starts.append(starts[-1] + int(final[abs(rest - 2 * final).argmin()] if len(final) else heads[-1]))
         return starts
 
     def add_document(self, doc_id: Any, ids: np.ndarray) -> Iterator[list[Piece]]:
@@ -97,7 +96,7 @@ def pack_documents(
     ``doc_tokens`` ids; its ``token_ids`` as little-endian 32-bit integers; and its ``sequence_id`` and ``offset``.
     Offsets have no gaps. Sequence ids are unique but not consecutive, as each task numbers its own.
 
-    A piece that would leave more than ``max_slack`` tokens of its slot unused is cut in two. With ``max_slack``
+    A piece that would leave more than ``max_slack`` tokens of its slot unused is cut up. With ``max_slack``
     set to the capacity, no document that fits into a sequence is cut.
 
     A null or empty text is a piece of just the end id. Rows with null or repeated ids are each packed. A task
