@@ -83,7 +83,8 @@ def gram_probabilities(counts: DataFrame, max_order: int, min_context_count: int
 
     Starting from equal odds for all known characters and one unknown, each longer context is blended in by how
     often it was seen against how many different characters followed it. Rare contexts are left out, so the order
-    varies with the evidence.
+    varies with the evidence. Where both models know a context they use the lower of their weights; otherwise
+    whatever neither has seen would count against the model with more examples.
     """
     sides = (ALLOW, BLOCK)
     trained = counts.where(F.col(ALLOW) + F.col(BLOCK) > 0)
@@ -105,11 +106,15 @@ def gram_probabilities(counts: DataFrame, max_order: int, min_context_count: int
     figures = F.struct("order", *(f"{side}{suffix}" for side in sides for suffix in ("", "_total", "_kinds")))
     by_gram = evidence.groupBy("gram").agg(F.array_sort(F.collect_list(figures)).alias("orders"))
 
+    def trust(order: Column, side: str) -> Column:
+        total = order[f"{side}_total"]
+        return F.when(total >= max(min_context_count, 1), total / (total + order[f"{side}_kinds"]))
+
     def smoothed(side: str) -> Column:
         def blend(shorter: Column, order: Column) -> Column:
-            total, kinds = order[f"{side}_total"], order[f"{side}_kinds"]
-            is_trusted = total >= max(min_context_count, 1)
-            return F.when(is_trusted, (order[side] + kinds * shorter) / (total + kinds)).otherwise(shorter)
+            weight = F.least(trust(order, ALLOW), trust(order, BLOCK))
+            blended = weight * order[side] / order[f"{side}_total"] + (1 - weight) * shorter
+            return F.when(trust(order, side).isNotNull(), blended).otherwise(shorter)
 
         return F.aggregate("orders", F.lit(1 / alphabet), blend).alias(side)
 
