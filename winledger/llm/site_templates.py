@@ -34,8 +34,8 @@ _RUNNING_TEXT = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6
 class Recurrence:
     """On how many pages of a host, and on what share of them, a subtree must occur to be template.
 
-    Articles quote each other, so a subtree within a marked article, and a plain paragraph, heading, list item or
-    table cell anywhere, must reach the stricter pair of limits.
+    Articles quote each other, so the stricter pair of limits holds for whatever may be their text: a subtree within
+    a marked article or around a headline, and a plain paragraph, heading, list item or table cell anywhere.
     """
 
     min_pages: int = 3
@@ -86,7 +86,8 @@ def _prune(page: Page, page_counts: Mapping[int, int], least_in_text: float) ->
             continue
         if is_article(element) or element.parent in in_article:
             in_article.add(element)
-        is_text = element in in_article or element.tag in _RUNNING_TEXT and not element.attributes
+        is_plain_text = element.tag in _RUNNING_TEXT and not element.attributes
+        is_text = is_plain_text or element in in_article or element.has_headline or element.has_main
         is_template = page_counts.get(element.digest, 0) >= (least_in_text if is_text else 1)
         if is_template or is_surrounding(element, page, element in in_article):
             page.runs[element.start : element.end] = [""] * (element.end - element.start)
