@@ -79,7 +79,7 @@ class Page:
         self.elements = [self.root]
         self._open_tags, self._open_blocks = Counter(), [""]
 
-        first_text, *parts = _TAG.split(source.removeprefix("﻿"))
+        first_text, *parts = _TAG.split(source.removeprefix("\ufeff"))
         self._add_text(first_text)
         for is_end, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
             if tag and (tag := tag.lower()) not in _TRANSPARENT:

@@ -25,15 +25,12 @@ _LONGEST_REMEMBERED_PIECE = 48
 _PIECES_PER_CALL = 4096
 
 # Unicode's white space beyond ASCII, with the Mongolian vowel separator that older versions counted too.
-_WIDE_SPACES = "\x85\xa0 ᠎" + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+_WIDE_SPACES = "\x85\xa0\u1680\u180e" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _ENDS_WIDE_SPACE = np.isin(np.arange(1 << 16), [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 # Each kind of character before and after each kind of cut.
-_CUT_SAMPLES = [
-    "".join(parts)
-    for parts in product(["a", "Zé", "7", "!", "中"], [" ", "\n", "  ", "\n\n", " \n", ".", ", "], ["b", "'s", "8", ".", ""])
-]
+_AROUND_CUTS = (["a", "Zé", "7", "!", "中"], [" ", "\n", "  ", "\n\n", " \n", ".", ", "], ["b", "'s", "8", ".", ""])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -106,7 +103,7 @@ def _allows_word_cuts(tokenizer: Tokenizer) -> bool:
     added = tokenizer.get_added_tokens_decoder().values()
     if any(token.rstrip or len(pieces_of(f"aa{token.content}")) > 1 for token in added):
         return False
-    return all(is_unchanged(f"x {sample}") for sample in _CUT_SAMPLES)
+    return all(is_unchanged("x " + "".join(sample)) for sample in product(*_AROUND_CUTS))
 
 
 class PieceCache:
