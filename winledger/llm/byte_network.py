@@ -2,7 +2,8 @@
 
 A text is covered by overlapping chunks. In each chunk, bytes are embedded, filters slide over them, and every
 filter keeps its strongest response. A hidden layer turns these maxima into the chunk's log odds, and the mean
-over all chunks gives the text's probability.
+over all chunks gives the text's probability. The layer is also told what share of the filters reach their maximum
+in both halves of the chunk. All do where a text repeats itself, which the maxima could only learn word by word.
 """
 
 from collections.abc import Sequence
@@ -22,12 +23,14 @@ _EMBEDDING_SIZE = 8
 _FILTER_BYTES = 5
 _FILTERS = 32
 _HIDDEN_UNITS = 32
+# Gives the one feature for repetition as much sway at the start as all the maxima together.
+_REPETITION_SCALE = 8
 
 _CHUNKS_PER_PASS = 512
 _TEXTS_PER_STEP = 64
 _CHUNKS_PER_TEXT_AND_STEP = 3
 _LEARNING_RATE = 0.02
-_WEIGHT_DECAY = 0.02
+_WEIGHT_DECAY = 0.1
 # How fast Adam forgets the gradients and their squares.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
@@ -61,12 +64,13 @@ class ByteNetwork(NamedTuple):
     def untrained(random: np.random.Generator, log_odds: float) -> "ByteNetwork":
         """A network with random filters that gives every text the same odds."""
         window = _FILTER_BYTES * _EMBEDDING_SIZE
-        hidden = random.normal(0, _FILTERS**-0.5, (_HIDDEN_UNITS, _FILTERS))
+        on_maxima = random.normal(0, _FILTERS**-0.5, (_HIDDEN_UNITS, _FILTERS))
+        on_repetition = random.normal(0, _FILTERS**-0.5, (_HIDDEN_UNITS, 1))
         weights = (
             random.normal(0, 0.5, (_EMBEDDING_SIZE, 256)),
             random.normal(0, window**-0.5, (_FILTERS, window)),
-            # All maxima are positive, so units whose weights add up to zero start out neither stuck on nor off.
-            hidden - hidden.mean(axis=1, keepdims=True),
+            # All maxima are positive, so units whose weights for them add up to zero start out neither on nor off.
+            np.hstack([on_maxima - on_maxima.mean(axis=1, keepdims=True), on_repetition]),
             np.zeros((_HIDDEN_UNITS, 1)),
             np.zeros(_HIDDEN_UNITS),
             np.array([log_odds]),
@@ -74,19 +78,24 @@ class ByteNetwork(NamedTuple):
         return ByteNetwork(*(layer.astype(np.float32) for layer in weights))
 
     def _windows(self, chunks: np.ndarray) -> np.ndarray:
-        """The embedded bytes under a filter at each position, as a view of (position, window, chunk)."""
+        """The embedded bytes under a filter at each position, as a view of (half, position, window, chunk)."""
         embedded = self.embedding.take(chunks.T, axis=1).swapaxes(0, 1).reshape(-1, len(chunks))
-        return sliding_window_view(embedded, self.filters.shape[1], axis=0)[::_EMBEDDING_SIZE].swapaxes(1, 2)
+        windows = sliding_window_view(embedded, self.filters.shape[1], axis=0)[::_EMBEDDING_SIZE].swapaxes(1, 2)
+        return windows.reshape(2, -1, *windows.shape[1:])
 
-    def _head(self, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        units = np.tanh(self.hidden @ maxima + self.hidden_bias)
-        return units, self.output @ units + self.output_bias
+    def _head(self, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From the maxima by half and filter: the features, the hidden units and the log odds."""
+        repetition = np.isclose(*maxima).mean(axis=0, dtype=maxima.dtype)
+        features = np.vstack([maxima.max(axis=0), _REPETITION_SCALE * repetition])
+        units = np.tanh(self.hidden @ features + self.hidden_bias)
+        return features, units, self.output @ units + self.output_bias
 
     def _chunk_log_odds(self, chunks: np.ndarray) -> np.ndarray:
-        maxima = np.full((len(self.filters), len(chunks)), -np.inf, self.filters.dtype)
-        for window in self._windows(chunks):
-            np.maximum(maxima, self.filters @ window, out=maxima)
-        return self._head(maxima)[1]
+        maxima = np.full((2, len(self.filters), len(chunks)), -np.inf, self.filters.dtype)
+        for strongest, half in zip(maxima, self._windows(chunks)):
+            for window in half:
+                np.maximum(strongest, self.filters @ window, out=strongest)
+        return self._head(maxima)[-1]
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         chunks, bounds = covering_chunks(texts)
@@ -97,13 +106,13 @@ class ByteNetwork(NamedTuple):
     def gradient(self, chunks: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
         """The gradient of the mean cross-entropy, for equally many consecutive chunks per label."""
         responses = self.filters @ self._windows(chunks)
-        peaks, maxima = responses.argmax(axis=0), responses.max(axis=0)
-        units, log_odds = self._head(maxima)
+        peaks = responses.reshape(-1, *responses.shape[2:]).argmax(axis=0)
+        features, units, log_odds = self._head(responses.max(axis=1))
         errors = _probability(log_odds.reshape(len(labels), -1).mean(axis=1)) - labels
 
         to_log_odds = (np.repeat(errors, len(chunks) // len(labels)) / len(chunks)).astype(units.dtype)
         to_units = np.outer(self.output, to_log_odds) * (1 - units**2)
-        to_maxima = self.hidden.T @ to_units
+        to_maxima = self.hidden[:, :_FILTERS].T @ to_units
         # Only the bytes under a filter's peak have had an effect. Sum it up by filter, place in it and byte.
         places = np.arange(_FILTER_BYTES)
         under_peak = chunks[np.arange(len(chunks))[:, None], peaks[..., None] + places]
@@ -113,7 +122,7 @@ class ByteNetwork(NamedTuple):
         return ByteNetwork(
             embedding=self.filters.reshape(-1, _EMBEDDING_SIZE).T @ effects,
             filters=(effects @ self.embedding.T).reshape(self.filters.shape),
-            hidden=to_units @ maxima.T,
+            hidden=to_units @ features.T,
             hidden_bias=to_units.sum(axis=1, keepdims=True),
             output=units @ to_log_odds,
             output_bias=to_log_odds.sum(keepdims=True),
