@@ -242,10 +242,22 @@ def test_clauses_are_read_with_their_years_amounts_and_conditions(spark):
             ("performance_bonus", None, 5e4, 5, "starts"),
             ("other", None, None, None, None),
         ],
+        "$20M club option for 2027, $22M player option for 2028": [
+            ("club_option", 2027, 20e6, None, None),
+            ("player_option", 2028, 22e6, None, None),
+        ],
+        "Opt-outs after 2025 and 2026": [("opt_out", 2025, None, None, None), ("opt_out", 2026, None, None, None)],
+        "2027 and 2028 club options at $5M and $6M with a $1M buyout, and a full no-trade clause": [
+            ("club_option", 2027, 5e6, None, None),
+            ("club_option", 2028, 6e6, None, None),
+            ("buyout", 2027, 1e6, None, None),
+            ("buyout", 2028, 1e6, None, None),
+            ("full_no_trade", None, None, None, None),
+        ],
         "see side letter; " * 2000 + "club option for 2030": [("other", None, None, None, None)] * 2000
         + [("club_option", 2030, None, None, None)],
     }
     rows = [pay(str(number), 1.0, info=note) for number, note in enumerate([*notes, " ", None])]
-    clauses = contract_clauses(frame(spark, "payroll_players", rows * 2)).orderBy("player_id", "clause_no")
+    clauses = contract_clauses(frame(spark, "payroll_players", rows * 2)).orderBy("player_id", "clause_no", "year")
     found = clauses.select("clause_type", "year", "amount", "threshold", "threshold_unit").collect()
     assert found == [clause for expected in notes.values() for clause in expected]

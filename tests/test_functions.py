@@ -69,6 +69,7 @@ def test_future_years_keep_amounts_and_labels_apart(spark):
         '{"2025": NaN}': {},
     }
     invalid = ['{"2025": 1', '{"2025": 1}}', '{"2025": 1} x', "[1]", "NaN", '"text"', "", None]
+    invalid += ['{"2025": 1}, "x": 2', '{"2025": 1}}, {"value": 2', '{"2025": 1}}]', '{"2025": 1}},{"end":0}]']
     check(spark, parse_future_years, texts | dict.fromkeys(invalid))
 
 
@@ -89,6 +90,12 @@ def test_exact_sums_equal_sums_of_decimals(spark, millionths):
     assert values.agg(exact_sum("value")).first()[0] == sum(millionths) / 10**6
 
 
+def test_sums_stay_exact_beyond_the_whole_numbers_of_a_double(spark):
+    amounts = [4e15] * 5 + [1.0] * 3 + [-4e15] * 5 + [0.25]
+    rows = literal_rows(spark, [(amount,) for amount in amounts], "value double").coalesce(1)
+    assert rows.agg(exact_sum("value")).first()[0] == 3.25
+
+
 def test_an_absurd_amount_does_not_fail_a_sum(spark):
     assert literal_rows(spark, [(1e300,), (1.5,)], "value double").agg(exact_sum("value")).first()[0] == 1e300
 

@@ -50,6 +50,19 @@ def test_damage_at_the_end_of_a_long_workbook_voids_all_its_rows(spark):
     assert [row.file_path for row in workbooks.unreadable_files(decoded).collect()] == ["torn.xlsx"]
 
 
+def test_no_damaged_byte_fails_the_scan(spark):
+    # Made up for the test: each byte of a workbook in turn is flipped, or made to name another compression method.
+    whole = league.roster_workbook(2024, {1: 5.0})
+    files = [
+        league.download(f"{place}-{value}.xlsx", whole[:place] + bytes([value]) + whole[place + 1 :])
+        for place in range(len(whole))
+        for value in {12, 14, whole[place] ^ 255}
+    ]
+    outcomes = workbooks.file_outcomes(workbooks.decode_workbooks(frame(spark, "payroll_workbooks", files))).collect()
+    assert len(outcomes) == len(files)
+    assert {"", "OSError", "BadZipFile"} <= {(row.error or "").partition(":")[0] for row in outcomes}
+
+
 def test_chosen_sheets_from_a_folder_with_subfolders(spark, tmp_path):
     (tmp_path / "new drop").mkdir()
     content = workbook({"One": [["Player"], ["Ann"]], "Two": [["Player"], ["Bo"]]})

@@ -34,6 +34,10 @@ _CLAUSE_END = (
     r"(?i)[;\n]|\.\s+(?=\S)"
     r"|(?:\bwith\s+(?:an?\s+)?|\bor\s+(?:an?\s+)?|,\s+|\()(?=(?:\$\S+\s+(?:million\s+)?)?buy[- ]?out)"
 )
+# Within a sentence, a comma or an 'and' starts a new clause if there is clause wording on both sides of it.
+_WORDING = f"(?:{'|'.join(CLAUSE_WORDINGS.values())})"
+_JOINER = r"(?:,\s+(?:and\s+|plus\s+)?|\s(?:and|plus)\s+)"
+_CLAUSE = rf"(?is)\G{_JOINER}?((?>.*?{_WORDING}).*?(?={_JOINER}(?:(?!{_JOINER}).)*?{_WORDING})|.+)"
 _AMOUNT = r"(?i)\$([0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?)(?:\s?([MK])(?:illion|M)?\b)?"
 _YEAR = r"(?<![$0-9.,])(20[0-9]{2})(?![0-9])"
 _CONDITION = r"(?i)\b([0-9]{1,3})[- ](plate appearance|inning|start|game|save|appearance|club|team)s?\b"
@@ -43,11 +47,15 @@ def _found(text: Column | str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
-def _dollars(text: Column | str, pattern: str) -> Column:
-    """The first amount that a pattern of digits and unit finds. An exponent scales it without rounding."""
-    unit = F.regexp_extract(text, pattern, 2)
+def _scaled(digits: Column, unit: Column) -> Column:
+    """Dollars from digits and a unit. An exponent scales them without rounding."""
     exponent = F.when(unit.isin("M", "m"), "e6").when(unit.isin("K", "k"), "e3").otherwise("")
-    return F.concat(F.translate(_found(text, pattern), ",", ""), exponent).try_cast("double")
+    return F.concat(F.translate(digits, ",", ""), exponent).try_cast("double")
+
+
+def _dollars(text: Column | str, pattern: str) -> Column:
+    """All amounts that a pattern of digits and unit finds."""
+    return F.zip_with(*(F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2)), _scaled)
 
 
 def contract_years(contract: Column | str) -> Column:
@@ -62,7 +70,7 @@ def contract_terms(payroll_players: DataFrame) -> DataFrame:
     terms = listed.withColumns(
         {
             "years": contract_years("contract"),
-            "total_value": _dollars("contract", r"(?i)\$([0-9]+(?:\.[0-9]+)?)([MK])"),
+            "total_value": F.get(_dollars("contract", r"(?i)\$([0-9]+(?:\.[0-9]+)?)([MK])"), 0),
         }
     ).withColumn("annual_value", ratio("total_value", "years"))
     disagrees = F.abs(F.col("aav") - F.col("annual_value")) > _AAV_TOLERANCE * F.col("annual_value")
@@ -76,8 +84,10 @@ def contract_terms(payroll_players: DataFrame) -> DataFrame:
 def contract_clauses(payroll_players: DataFrame) -> DataFrame:
     """The clauses in each player's contract notes, with their kind, year, amount and condition.
 
-    The whole note is read, and wording that fits no kind stays as ``other``. A buyout without a year takes
-    that of the option before it. A note that was loaded twice counts once.
+    The whole note is read, and wording that fits no kind stays as ``other``. A clause with several years or
+    amounts has a row for each, paired in their order. A single amount holds for every year of an option or
+    buyout, and otherwise stands once. A buyout without a year takes those of the option before it. A note that
+    was loaded twice counts once.
     """
     whose = ["player_id", "player_name", *TEAM_SEASON]
     notes = (
@@ -86,7 +96,8 @@ def contract_clauses(payroll_players: DataFrame) -> DataFrame:
         .select(*whose, "info")
         .distinct()
     )
-    texts = F.filter(F.transform(F.split("info", _CLAUSE_END), trim_space), lambda text: text != "")
+    parts = F.transform(F.split("info", _CLAUSE_END), lambda part: F.regexp_extract_all(part, F.lit(_CLAUSE), 1))
+    texts = F.filter(F.transform(F.flatten(parts), trim_space), lambda text: text != "")
     with_previous = F.transform(
         "texts", lambda text, index: F.struct(text.alias("text"), F.get("texts", index - 1).alias("previous"))
     )
@@ -95,13 +106,18 @@ def contract_clauses(payroll_players: DataFrame) -> DataFrame:
     text, previous = F.col("col.text"), F.col("col.previous")
     kinds = (F.when(text.rlike(f"(?i){wording}"), kind) for kind, wording in CLAUSE_WORDINGS.items())
     follows_option = (F.col("clause_type") == "buyout") & previous.rlike(r"(?i)option|\bvest")
-    year = F.coalesce(_found(text, _YEAR), F.when(follows_option, _found(previous, _YEAR)))
-    return clauses.withColumn("clause_type", F.coalesce(*kinds, F.lit("other"))).select(
+    dated = F.when(follows_option & ~text.rlike(_YEAR), previous).otherwise(text)
+    terms = clauses.withColumn("clause_type", F.coalesce(*kinds, F.lit("other"))).withColumns(
+        {"years": F.regexp_extract_all(dated, F.lit(_YEAR), 1), "amounts": _dollars(text, _AMOUNT)}
+    )
+    term_no = F.explode(F.sequence(F.lit(0), F.greatest(F.size("years"), F.size("amounts"), F.lit(1)) - 1))
+    is_yearly = "(clause_type like '%option' or clause_type = 'buyout')"
+    return terms.withColumn("term_no", term_no).select(
         *whose,
         (F.col("pos") + 1).alias("clause_no"),
         "clause_type",
-        year.cast("int").alias("year"),
-        _dollars(text, _AMOUNT).alias("amount"),
+        F.expr("int(get(years, if(size(years) = 1, 0, term_no)))").alias("year"),
+        F.expr(f"get(amounts, if(size(amounts) = 1 and {is_yearly}, 0, term_no))").alias("amount"),
         _found(text, _CONDITION).cast("int").alias("threshold"),
         F.concat(F.lower(_found(text, _CONDITION, 2)), F.lit("s")).alias("threshold_unit"),
         text.alias("clause_text"),

@@ -48,9 +48,13 @@ def json_to_variant(text: Column | str) -> Column:
     """JSON text as a variant, or null if it is invalid. A bare NaN, as pandas writes it, reads as null."""
     text = as_column(text)
     strict = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
-    # The parser stops after the first value. Nesting the text makes anything behind that value an error.
-    nested = F.try_parse_json(F.concat(F.lit('[{"value":'), strict, F.lit("}]")))
-    return F.try_variant_get(nested, "$[0].value", "variant")
+    # The parser stops after the first value. So the text is nested, ahead of a key that it cannot foresee:
+    # anything behind its value is then an error, adds a key, or keeps the parser from reaching that one.
+    seal = F.xxhash64(text).cast("string")
+    nested = F.try_parse_json(F.concat(F.lit('{"value":'), strict, F.lit(',"'), seal, F.lit('":0}')))
+    wrappers = F.array(F.try_variant_get(nested, "$", "map<string,variant>"))
+    intact = F.filter(wrappers, lambda wrapper: (F.size(wrapper) == 2) & F.array_contains(F.map_keys(wrapper), seal))
+    return F.get(intact, 0)["value"]
 
 
 def parse_future_years(text: Column | str) -> Column:

@@ -26,14 +26,19 @@ def exact_sum(number: Column | str) -> Column:
     """The sum of values rounded to six places, the same however the rows are partitioned, as a double.
 
     Plain sums of doubles differ in their last digits from run to run, which would break ties in ranks at
-    random. Whole numbers add up without error to nine quadrillion, so units and millionths are summed
-    apart and only meet as decimals once per group. That is several times faster than a decimal per row.
+    random. Whole numbers add up without error, so millions, units and millionths are summed apart and only
+    meet as decimals once per group. That is several times faster than a decimal per row, and exact for
+    trillions of rows with a total of up to 9e21.
     """
     number = as_column(number)
-    units = F.sum(F.rint(number))
-    millionths = F.sum(F.rint((number - F.rint(number)) * _MILLIONTHS))
-    total = units.try_cast("decimal(30,0)") + millionths.try_cast("decimal(24,0)") * F.expr("0.000001BD")
-    return F.coalesce(total.cast("double"), units)
+    whole, millions = F.rint(number), F.rint(number / _MILLIONTHS)
+    units, millionths = whole - millions * _MILLIONTHS, F.rint((number - whole) * _MILLIONTHS)
+    total = (
+        F.sum(millions).try_cast("decimal(20,0)") * F.expr("1000000BD")
+        + F.sum(units.try_cast("long"))
+        + F.sum(millionths.try_cast("long")) * F.expr("0.000001BD")
+    )
+    return F.coalesce(total.cast("double"), F.sum(millions) * _MILLIONTHS)
 
 
 def or_zero(number: Column | str) -> Column:

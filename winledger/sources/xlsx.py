@@ -1,8 +1,10 @@
 """The cell texts of one xlsx file, which is a zip archive of XML documents."""
 
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
@@ -13,9 +15,12 @@ from xml.etree.ElementTree import Element
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
