@@ -1,6 +1,6 @@
 """How deals turned out: arbitration raises, promised salaries, and long contracts against short ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.analytics.careers import in_next_season
@@ -15,17 +15,19 @@ from winledger.warehouse.players import PLAYER_SEASON
 _PROMISE_TOLERANCE = 0.01
 
 
-def _plausibly_paid(player_seasons: DataFrame) -> DataFrame:
-    return player_seasons.where((F.col("salary") > 0) & (F.col("salary") <= SALARY_CEILING))
+def _flagged(is_suspect: Column, salary: Column, count_name: str) -> list[Column]:
+    """Aggregates for the rows that may hold a typing error, and their pay. They count in all other figures too."""
+    return [F.count_if(is_suspect).alias(count_name), or_zero(F.sum(F.when(is_suspect, salary))).alias("flagged_salary")]
 
 
 def arbitration_raises(player_seasons: DataFrame) -> DataFrame:
     """What players get in arbitration, by their status and performance tier in the season before.
 
-    ``typical_factor`` is the geometric mean of new over old salary. Implausible salaries are left out.
+    ``typical_factor`` is the geometric mean of new over old salary, which needs both to be positive and is
+    hardly moved by a rare typing error. A player is flagged if either salary is above the salary ceiling.
     """
     raised = (
-        _plausibly_paid(player_seasons)
+        player_seasons.where(F.col("salary") > 0)
         .withColumn("next", in_next_season(F.struct("contract_status", "salary")))
         .where(F.col("next.contract_status") == ARBITRATION)
     )
@@ -37,6 +39,7 @@ def arbitration_raises(player_seasons: DataFrame) -> DataFrame:
         F.avg(after - before).alias("mean_raise"),
         F.exp(F.avg(F.ln(after / before))).alias("typical_factor"),
         F.count_if(after < before).alias("pay_cuts"),
+        *_flagged(F.greatest(before, after) > SALARY_CEILING, after, "flagged_players"),
     )
 
 
@@ -76,7 +79,8 @@ def commitment_outcomes(payroll: DataFrame, last_season: int = LAST_SEASON) -> D
 def contract_length_returns(payroll: DataFrame, player_seasons: DataFrame) -> DataFrame:
     """What a win costs under guaranteed contracts of each length, and how many of their seasons brought none.
 
-    A player-season that is listed with several contracts counts under the longest.
+    A player-season that is listed with several contracts counts under the longest. Seasons paid above the
+    salary ceiling are flagged.
     """
     lengths = (
         require_present(payroll, "player_id", "contract")
@@ -86,14 +90,14 @@ def contract_length_returns(payroll: DataFrame, player_seasons: DataFrame) -> Da
         .where(F.col("years") > 0)
     )
     return (
-        _plausibly_paid(player_seasons)
-        .join(lengths.hint("merge"), PLAYER_SEASON)
+        player_seasons.join(lengths.hint("merge"), PLAYER_SEASON)
         .groupBy("years")
         .agg(
             F.count("*").alias("player_seasons"),
             F.count_if(F.col("total_war") <= 0).alias("winless_seasons"),
             exact_sum("salary").alias("total_salary"),
             exact_sum("total_war").alias("total_war"),
+            *_flagged(F.col("salary") > SALARY_CEILING, F.col("salary"), "flagged_seasons"),
         )
         .withColumn("dollars_per_war", metrics.cost_per_war("total_salary", "total_war"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from winledger.domain import FIRST_SEASON, FULL_SEASON_IP, FULL_SEASON_PA, SALARY_CEILING
+from winledger.domain import FIRST_SEASON, FULL_SEASON_IP, FULL_SEASON_PA
 from winledger.learning.history import with_earlier_seasons
 from winledger.learning.linear import LinearModel
 from winledger.sources.scratch import scratch_table
@@ -16,7 +16,7 @@ _FEATURES = [
     "least(greatest(coalesce(age, 28), 18), 45) - 28",
     "least(greatest(service_time, 0), 12)",
     "service_time < 1",
-    f"ln(least(greatest(salary, 1e5), {SALARY_CEILING}) / 1e6)",
+    "ln(greatest(salary, 1e5) / 1e6)",
     "ln(least(greatest(salary, 1e5), 1e6) / 1e6)",
     # Having no earlier row means a newcomer, except in the first season on record.
     f"one_back is null and season <= {FIRST_SEASON}",

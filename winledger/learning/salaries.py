@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winledger.domain import ARBITRATION, GUARANTEED, PRE_ARBITRATION, SALARY_CEILING
+from winledger.domain import ARBITRATION, GUARANTEED, PRE_ARBITRATION
 from winledger.learning.history import with_earlier_seasons
 from winledger.learning.linear import LinearModel
 from winledger.sources.scratch import scratch_table
@@ -12,12 +12,12 @@ from winledger.warehouse.players import OTHER_STATUS
 
 MODEL = "salary_model"
 
-# Nothing here looks at the season's own pay or play. Values are bounded so that a typing error stays mild.
+# Nothing here looks at the season's own pay or play. Logarithms and bounds keep a typing error mild.
 _SIGNALS = {
     "service": "least(greatest(service_time, 0), 12)",
     "no_service": "service_time is null",
     "years_old": "least(greatest(coalesce(age, 28), 18), 45) - 28",
-    "was_paid": f"one_back.salary between 1 and {SALARY_CEILING}",
+    "was_paid": "one_back.salary > 0",
     "last_pay": "if(was_paid, ln(one_back.salary / 1e6), 0)",
     "was_guaranteed": f"was_paid and one_back.contract_status = '{GUARANTEED}'",
     "guaranteed_pay": "if(was_guaranteed, last_pay, 0)",
@@ -45,9 +45,8 @@ def salary_examples(player_seasons: DataFrame) -> DataFrame:
 
 
 def predict_salaries(model: LinearModel, examples: DataFrame) -> DataFrame:
-    """Add the ``predicted_salary`` in whole dollars, from one dollar up to the salary ceiling."""
-    dollars = F.least(F.greatest(F.round(F.exp(model.score())), F.lit(1)), F.lit(SALARY_CEILING))
-    return examples.withColumn("predicted_salary", dollars)
+    """Add the ``predicted_salary`` in whole dollars, which is one dollar at least."""
+    return examples.withColumn("predicted_salary", F.greatest(F.round(F.exp(model.score())), F.lit(1)))
 
 
 def _held_out_report(predictions: DataFrame, training: DataFrame) -> DataFrame:

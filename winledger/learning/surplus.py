@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from winledger.analytics.careers import aging_curve
 from winledger.analytics.contracts import later_years
-from winledger.domain import GUARANTEED, SALARY_CEILING
+from winledger.domain import GUARANTEED
 from winledger.functions.numbers import exact_sum, or_zero, ratio
 from winledger.learning.projections import fit_projection, project_war, projection_examples
 from winledger.operators.frames import require_present
@@ -14,6 +14,8 @@ from winledger.operators.statistics import Line
 from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
 
+_OUTLYING_DEVIATIONS = 3
+
 
 def _trend(summary: DataFrame) -> Line | None:
     """The weighted straight line through a few rows of x, y and weight, such as one per age or season."""
@@ -29,10 +31,17 @@ def _trend(summary: DataFrame) -> Line | None:
 def market_trend(player_seasons: DataFrame) -> Line | None:
     """The logarithm of the price of a win by year, from what guaranteed contracts paid for theirs.
 
-    Pay and wins are pooled per season, since a mean of ratios mostly reflects a few tiny win totals.
+    Pay and wins are pooled per season, since a mean of ratios mostly reflects a few tiny win totals. Every
+    contract counts, but pay that lies far above the rest of its season, as a typing error does, is pulled in to
+    three standard deviations of the logarithms.
     """
-    bought = player_seasons.where((F.col("contract_status") == GUARANTEED) & F.col("salary").between(1, SALARY_CEILING))
-    return _trend(bought.groupBy("season").agg(F.ln(ratio(exact_sum("salary"), exact_sum("total_war"))), F.count("*")))
+    bought = player_seasons.where((F.col("contract_status") == GUARANTEED) & (F.col("salary") > 0))
+    bought = scratch_table(bought.select("season", "salary", "total_war"), "bought")
+    reach = F.exp(F.avg(F.ln("salary")) + _OUTLYING_DEVIATIONS * F.stddev_pop(F.ln("salary")))
+    # The bounds are one row per calendar year.
+    bounded = bought.join(F.broadcast(bought.groupBy("season").agg(F.ceil(reach).alias("reach"))), "season")
+    price = ratio(exact_sum(F.least("salary", "reach")), exact_sum("total_war"))
+    return _trend(bounded.groupBy("season").agg(F.ln(price), F.count("*")))
 
 
 def aging_trend(batting: DataFrame, pitching: DataFrame) -> Line:
