@@ -34,10 +34,11 @@ def largest_share(rows) -> float:
     ids=["none", "left", "right", "different on each side", "same on two sides"],
 )
 def test_left_join_gives_the_rows_of_plain_joins(spark, setting, hot_players):
-    setting(ROWS_PER_TASK, 20)
+    setting(ROWS_PER_TASK, 50)
     pay, bat, arm = (side(spark, name, hot) for name, hot in zip(("pay", "bat", "arm"), hot_players))
     plain = pay.join(bat, KEYS, "left").join(arm, KEYS, "left")
-    assert Salting([pay, bat, arm], KEYS).cut_sides == [number for number, hot in enumerate(hot_players) if hot]
+    cut_sides = Salting.of_all_sides(pay, [bat, arm], KEYS).cut_sides
+    assert cut_sides == [number for number, hot in enumerate(hot_players) if hot]
     assert_same_rows(left_join(pay, [bat, arm], KEYS), records(plain))
 
 
@@ -65,6 +66,20 @@ def test_a_mass_of_identical_rows_is_spread_over_the_tasks(spark, setting):
     assert largest_share(left_join(pay, [bat], KEYS)) < 0.25
 
 
+def test_a_key_that_is_small_on_every_side_but_multiplies_is_spread(spark):
+    players = spark.range(0, 500_000, numPartitions=1).selectExpr("greatest(id, 199) as player")
+    rows = players.withColumn("season", 2021 + F.col("player") % 5)
+    joined = left_join(rows, [rows.withColumn("bat", F.lit(1)), rows.withColumn("arm", F.lit(1))], KEYS)
+    assert joined.count() == 200**3 + 499_800
+    assert largest_share(joined) < 0.25
+
+
+def test_only_keys_with_a_fair_share_of_the_load_are_listed(spark, setting):
+    setting(ROWS_PER_TASK, 2)
+    rows = spark.range(100_000).selectExpr("if(id < 30000, -1, id % 14000) as player")
+    assert [row.player for row in Salting.of_one_side(rows, ["player"]).hot_keys.collect()] == [-1]
+
+
 def test_only_a_large_group_counts_as_crowded_not_a_large_table(spark, setting):
     setting(ROWS_PER_TASK, 1_000)
     rows = spark.range(100_000).selectExpr("id % 5 as season", "id % 20000 as player")

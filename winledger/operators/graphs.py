@@ -76,7 +76,7 @@ def fixed_point(nodes: DataFrame, weights: DataFrame, tolerance: float = 1e-9) -
     # A node's link to itself brings in its constant and its earlier values, so a step needs no second join.
     own = nodes.selectExpr("node as source", "node as target", "0d as weight", "constant", "true as is_own")
     links = scratch_table(own.unionByName(weights.selectExpr("*", "0d as constant", "false as is_own")), "links")
-    salting = Salting([links], ["source"])
+    salting = Salting.of_one_side(links, ["source"])
     salted_links = salting.spread(links, side=0)
     values = [f"value_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
     moves = [f"({after} - {before})" for before, after in zip(values, values[1:])]

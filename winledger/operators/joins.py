@@ -7,21 +7,20 @@ of Afrati and Ullman, 2010). Without a hot key they are plain joins.
 """
 
 import functools
-import operator
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winledger.operators.frames import no_rows
+from winledger.operators.frames import require_present, union_all
 from winledger.operators.sizing import crowded_groups, is_small
-from winledger.session import shuffle_partitions
+from winledger.session import rows_per_task, shuffle_partitions
+from winledger.sources.scratch import checkpoint
 
-# This bounds what is broadcast. Any further key has under 0.03% of the rows, and is joined unsalted.
-_MOST_HOT_KEYS = 10_000
 # Parts are dealt to tasks by hash, which comes out more even when they are small.
-_PARTS_PER_TASK = 4
+_PARTS_PER_TASK = 16
 
 
 def null_safe_left_join(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,32 +30,68 @@ def null_safe_left_join(rows: DataFrame, values: DataFrame, keys: Sequence[str])
     return rows.join(values.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
 
-def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> pa.Table:
-    """The hottest keys, each with the number of ``_parts`` into which to cut its rows on every side."""
-    crowded_sides = F.size(F.filter("loads", lambda load: load > 1))
-    most_parts = F.pow(F.lit(shuffle_partitions(sides[0].sparkSession) * _PARTS_PER_TASK), 1 / crowded_sides)
-    can_match = functools.reduce(operator.and_, map(F.isnotnull, keys))
+def _parts(counts: Sequence[float], wanted: float) -> list[int]:
+    """Into how many parts to cut each side of a key for ``wanted`` combinations. The largest parts are cut first."""
+    parts = [1] * len(counts)
+    while math.prod(parts) < wanted:
+        side = max(range(len(counts)), key=lambda side: counts[side] / parts[side])
+        if parts[side] >= counts[side]:
+            break
+        parts[side] += 1
+    return parts
 
-    def parts(load: Column, side: Column) -> Column:
-        is_cut = (load > 1) & (can_match | (side == 0))
-        return F.when(is_cut, F.ceil(F.least(load * _PARTS_PER_TASK, most_parts))).otherwise(1).cast("int")
 
-    hottest = crowded_groups(sides, keys).orderBy(F.array_max("loads").desc()).limit(_MOST_HOT_KEYS)
-    return hottest.select(*keys, F.transform("loads", parts).alias("_parts")).toArrow()
+def _hot_keys(counted: DataFrame) -> pa.Table | None:
+    """From keys with their row ``counts`` on every side, the hot ones with their ``_parts`` on every side.
+
+    A key's load is the rows that it makes. It is hot if that is more than a task should take, and at least one
+    part's share of all such load. So there are no more hot keys than parts, a few per shuffle partition.
+    """
+    limit, all_parts = rows_per_task(counted.sparkSession), shuffle_partitions(counted.sparkSession) * _PARTS_PER_TASK
+    load = F.aggregate("counts", F.lit(1.0), lambda product, count: product * F.greatest(count, F.lit(1)))
+    heavy = checkpoint(counted.withColumn("load", load).where(F.col("load") > limit))
+    (total,) = heavy.agg(F.sum("load")).first()
+    if total is None:
+        return None
+    hot = heavy.where(F.col("load") * all_parts >= total).toArrow()
+    part_load = max(limit / 4, total / all_parts)
+    parts = [_parts(key["counts"], key["load"] / part_load) for key in hot.select(["counts", "load"]).to_pylist()]
+    return hot.drop_columns(["counts", "load"]).append_column("_parts", pa.array(parts, pa.list_(pa.int32())))
 
 
 class Salting:
-    """How the hot keys of a join are spread. ``sides`` are those that may have any, the left one first."""
+    """How the hot keys of a join are spread, given the ``counts`` of keys on its sides, the left one first."""
 
-    def __init__(self, sides: Sequence[DataFrame], keys: Sequence[str]):
+    def __init__(self, keys: Sequence[str], counted: DataFrame | None = None):
         self.keys = list(keys)
         self.hot_keys: DataFrame | None = None
         self.cut_sides: list[int] = []
-        if not all(map(is_small, sides)) and (found := _hot_keys(sides, keys)).num_rows:
-            self.hot_keys = sides[0].sparkSession.createDataFrame(found)
+        if counted is not None and (found := _hot_keys(counted)):
+            self.hot_keys = counted.sparkSession.createDataFrame(found)
             parts_by_side = zip(*found["_parts"].to_pylist())
             self.cut_sides = [side for side, parts in enumerate(parts_by_side) if max(parts) > 1]
 
+    @classmethod
+    def of_one_side(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+        """For a join whose other side has few rows per key. A thin sample shows which keys are hot."""
+        if is_small(rows):
+            return cls(keys)
+        return cls(keys, crowded_groups(rows, keys).select(*keys, F.array("row_count").alias("counts")))
+
+    @classmethod
+    def of_all_sides(cls, left: DataFrame | None, rights: Sequence[DataFrame], keys: Sequence[str]) -> "Salting":
+        """For a left join whose sides multiply; ``left`` is None if it has one row per key.
+
+        A few hundred repeats on each side swamp a task, and no sample shows those, so the keys are counted.
+        """
+        sides = {side: require_present(rows, *keys) for side, rows in enumerate(rights, 1)}
+        sides |= {} if left is None else {0: left}
+        if all(map(is_small, sides.values())):
+            return cls(keys)
+        tagged = union_all(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items())
+        counts = F.array(*(F.count_if(F.col("_side") == side) for side in range(len(rights) + 1)))
+        return cls(keys, tagged.groupBy(*keys).agg(counts.alias("counts")))
+
     @property
     def salts(self) -> list[str]:
         return [f"_salt_{side}" for side in self.cut_sides]
@@ -65,27 +100,36 @@ class Salting:
     def join_keys(self) -> list[str]:
         return self.keys + self.salts
 
-    def spread(self, rows: DataFrame, side: int | None = None, *, keep_parts: bool = False) -> DataFrame:
+    def spread(self, rows: DataFrame, side: int | None = None, *, multiplies: bool = False) -> DataFrame:
         """Add the salts: a row goes to one part of its own ``side``, and is copied for all parts of the others.
 
-        The part follows from the row's input partition, so even identical rows are spread, and a retried
-        task sends each row where it went before.
+        The part follows from the row's input partition, so even identical rows are spread. Where the join
+        ``multiplies`` rows, one partition can be too much, so its hot rows are sorted and dealt out in turn,
+        and ``_parts`` stays. Either way a retried task sends each row where it went before.
         """
         if not self.cut_sides:
             return rows
+        content, turn = F.xxhash64(F.to_json(F.struct(*rows.columns))), F.spark_partition_id()
         rows = null_safe_left_join(rows, F.broadcast(self.hot_keys), self.keys)
+        if multiplies and side in self.cut_sides:
+            rows = rows.sortWithinPartitions(F.when(F.col("_parts")[side] > 1, F.struct(*self.keys, content)))
+            turn += F.monotonically_increasing_id() % 2**32
+        rows = rows.withColumn("_turn", turn)
         for cut_side, salt in zip(self.cut_sides, self.salts):
             parts = F.coalesce(F.col("_parts")[cut_side], F.lit(1))
-            own_part, all_parts = F.spark_partition_id() % parts, F.explode(F.sequence(F.lit(0), parts - 1))
+            own_part, all_parts = (F.col("_turn") % parts).cast("int"), F.explode(F.sequence(F.lit(0), parts - 1))
             rows = rows.withColumn(salt, own_part if cut_side == side else all_parts)
-        return rows if keep_parts else rows.drop("_parts")
+        if not multiplies:
+            return rows.drop("_turn", "_parts")
+        # Left to itself, Spark would merge the partitions again by the few bytes that go into them.
+        return rows.drop("_turn").repartition(shuffle_partitions(rows.sparkSession), *self.join_keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with a table that has one row per key, such as their own group totals, of any size."""
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    salting = Salting([rows], keys)
+    salting = Salting.of_one_side(rows, keys)
     return salting.spread(rows, side=0).join(salting.spread(table), salting.join_keys, how).drop(*salting.salts)
 
 
@@ -98,16 +142,15 @@ def left_join(
     otherwise gather millions of rows in one place. With ``left_is_unique``, as for an aggregate by these
     keys, the left side is not computed an extra time to look for hot keys.
     """
-    sampled_left = no_rows(left.sparkSession, left.select(*keys).schema) if left_is_unique else left
-    salting = Salting([sampled_left, *rights], keys)
+    salting = Salting.of_all_sides(None if left_is_unique else left, rights, keys)
 
     def join(joined: DataFrame, side: int) -> DataFrame:
-        right = salting.spread(rights[side - 1], side).hint("merge")
+        right = salting.spread(rights[side - 1], side, multiplies=True).drop("_parts").hint("merge")
         if side not in salting.cut_sides:
             return joined.join(right, salting.join_keys, "left")
         # A key that is cut on the right is sure to match, so a copy that met an empty part is not needed.
         joined = joined.join(right.withColumn("_matched", F.lit(True)), salting.join_keys, "left")
         return joined.where(F.col("_matched") | (F.coalesce(F.col("_parts")[side], F.lit(1)) == 1)).drop("_matched")
 
-    joined = functools.reduce(join, range(1, len(rights) + 1), salting.spread(left, side=0, keep_parts=True))
+    joined = functools.reduce(join, range(1, len(rights) + 1), salting.spread(left, side=0, multiplies=True))
     return joined.drop("_parts", *salting.salts) if salting.cut_sides else joined

@@ -58,6 +58,12 @@ def _computed_once(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else scratch_table(rows, "to-order")
 
 
+def _in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows by ranges, numbered as ``_slice``. Range bounds come from a sample, so store what relies on them."""
+    slices = _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id())
+
+
 def with_preceding(
     rows: DataFrame,
     groups: Sequence[str],
@@ -79,10 +85,7 @@ def with_preceding(
     if not has_crowded_group(rows, groups):
         return rows.withColumn(name, over_earlier(value, groups, order))
 
-    slices = _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
-    # Range bounds come from a sample, so the slice numbers are stored before two plans rely on them.
-    by_range = rows.repartitionByRange(slices, *groups, *sort_orders(order))
-    sliced = scratch_table(by_range.withColumn("_slice", F.spark_partition_id()), "slices")
+    sliced = scratch_table(_in_slices(rows, *groups, *sort_orders(order)), "slices")
     piece = ["_slice", *groups]
     # Only the group that crosses into a slice has anything to carry, so this is one row per slice at most.
     carried = (
@@ -103,24 +106,49 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[SortKe
     return counted.withColumn(name, or_zero(name) + 1)
 
 
-def with_ranks(rows: DataFrame, groups: Sequence[str], ranks: Mapping[str, Sequence[SortKey]]) -> DataFrame:
-    """Add one rank column per entry of ``ranks``. Ties share a rank and leave a gap.
+def _with_sliced_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
+    """Rank within slices, and add the rows of earlier slices. A tie may span any number of slices."""
+    piece = ["_slice", *groups]
+    # The input partition is the last sort key, so that a huge tie is shared among tasks.
+    sliced = _in_slices(rows.withColumn("_origin", F.spark_partition_id()), *groups, *sort_orders(order), "_origin")
+    local_rank = F.rank().over(Window.partitionBy(*piece).orderBy(*sort_orders(order)))
+    within = scratch_table(sliced.withColumn(name, local_rank).drop("_origin"), "slices")
+
+    value, in_order = F.struct(*(key.column for key in order)), Window.partitionBy(*groups).orderBy("_slice")
+    ends = within.groupBy(*piece).agg(
+        F.count("*").alias("_size"),
+        F.min_by(value, name).alias("_first"),
+        F.max_by(value, name).alias("_last"),
+        F.max(name).alias("_last_rank"),
+    )
+    ahead, continues_tie = F.col("_ahead"), F.col("_continues_tie")
+    ends = ends.withColumns(
+        {
+            "_ahead": F.sum("_size").over(in_order) - F.col("_size"),
+            "_continues_tie": F.lag("_last").over(in_order).eqNullSafe(F.col("_first")),
+        }
+    )
+    rank_of_new_last_tie = F.when(~continues_tie | (F.col("_last_rank") > 1), ahead + F.col("_last_rank"))
+    rank_of_open_tie = F.max(rank_of_new_last_tie).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    first_rank = F.when(continues_tie, rank_of_open_tie).otherwise(ahead + 1).alias("_first_rank")
+    # Only the group that crosses into a slice has anything to carry, so this is one row per slice at most.
+    carried = ends.select(*piece, ahead, first_rank).where(ahead > 0)
 
-    Large groups are first reduced to their distinct sort values, so a huge tie is a single row to rank.
-    """
+    rank = F.coalesce(F.when(F.col(name) == 1, F.col("_first_rank")), or_zero(ahead) + F.col(name))
+    return null_safe_left_join(within, F.broadcast(carried), piece).select(*rows.columns, rank.alias(name))
+
+
+def with_ranks(rows: DataFrame, groups: Sequence[str], ranks: Mapping[str, Sequence[SortKey]]) -> DataFrame:
+    """Add one rank column per entry of ``ranks``. Ties share a rank and leave a gap."""
     rows = _computed_once(rows)
     if not has_crowded_group(rows, groups):
         window = Window.partitionBy(*groups)
         return rows.withColumns(
             {name: F.rank().over(window.orderBy(*sort_orders(by))).cast("long") for name, by in ranks.items()}
         )
-    ranked = rows
     for name, order in ranks.items():
-        keys = list(dict.fromkeys([*groups, *(key.column for key in order)]))
-        ties = rows.groupBy(*keys).agg(F.count("*").alias("_tied"))
-        ahead = with_preceding(ties, groups, order, name, F.col("_tied"))
-        ranked = null_safe_left_join(ranked, ahead.select(*keys, (or_zero(name) + 1).alias(name)), keys)
-    return ranked
+        rows = _with_sliced_rank(rows, groups, order, name)
+    return rows
 
 
 def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[SortKey], k: int, name: str) -> DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winledger.operators.frames import union_all
 from winledger.session import rows_per_task
 
 # About what a payroll row takes in a compressed Parquet file.
@@ -35,21 +34,14 @@ def use_all_cores(rows: DataFrame, *keys: str, bytes_per_core: int = _BYTES_TO_O
     return rows.repartition(cores, *keys) if largest_input_bytes(rows) < cores * bytes_per_core else rows
 
 
-def crowded_groups(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The keys that have more rows in one of the frames than a task should take, judged by a thin sample.
-
-    ``loads`` holds, for each frame, how many tasks the key's rows would fill.
-    """
-    limit = rows_per_task(frames[0].sparkSession)
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more rows than a task should take, with their ``row_count`` as a thin sample suggests."""
+    limit = rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK_LOAD / limit)
-    sample = union_all(
-        rows.select(*keys, F.lit(number).alias("frame_no")).sample(fraction, seed=number)
-        for number, rows in enumerate(frames)
-    )
-    loads = (F.count_if(F.col("frame_no") == number) / (limit * fraction) for number in range(len(frames)))
-    return sample.groupBy(*keys).agg(F.array(*loads).alias("loads")).where(F.array_max("loads") > 1)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("row_count")).where(F.col("row_count") > limit)
 
 
 def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a window over ``keys`` would put too many rows into one task."""
-    return not is_small(rows) and not crowded_groups([rows], keys).isEmpty()
+    return not is_small(rows) and not crowded_groups(rows, keys).isEmpty()
