@@ -160,7 +160,7 @@ def test_k_means_finds_planted_clusters_whatever_the_partitioning(spark):
     draw = np.random.default_rng(7)
     rows = [(id, *map(float, draw.normal([id % 3 * 10, -(id % 3)], 0.5))) for id in range(3000)]
     points = literal_rows(spark, rows, "id int, x double, y double")
-    first, second = (k_means(points.repartition(parts), ["id"], ["x", "y"], 3) for parts in (1, 6))
+    first, second = (k_means(points.repartition(parts), ["x", "y"], 3) for parts in (1, 6))
     assert_same_rows(first.points, records(second.points))
     assert len({(row.id % 3, row.cluster) for row in first.points.collect()}) == 3
     assert [row.size for row in first.clusters.collect()] == [1000] * 3
@@ -168,6 +168,20 @@ def test_k_means_finds_planted_clusters_whatever_the_partitioning(spark):
 
 def test_k_means_with_fewer_distinct_points_than_clusters(spark):
     points = literal_rows(spark, [(1, 0.1), (2, 0.1), (3, 0.7)], "id int, x double")
-    found = k_means(points, ["id"], ["x"], 6).points.collect()
+    found = k_means(points, ["x"], 6).points.collect()
     assert len({row.cluster for row in found}) == 2
     assert [row.distance for row in found] == pytest.approx([0, 0, 0])
+
+
+def test_k_means_finds_rare_points_beside_a_mass_of_equal_ones(spark):
+    points = spark.range(300_000).selectExpr("id", "double(if(id < 5, id + 1, 0)) as x")
+    assert sorted(row.size for row in k_means(points, ["x"], 6).clusters.collect()) == [1] * 5 + [299_995]
+
+
+def test_most_true_neighbours_are_found_in_a_group_of_many_blocks(spark):
+    points = np.random.default_rng(8).normal(size=(20_000, 8))
+    rows = [(1, len(points), id, point) for id, point in enumerate(points.tolist())]
+    frame = literal_rows(spark, rows, "group int, group_size long, id long, vector array<double>")
+    found = nearest_neighbours(frame, 5).where("id < 200").collect()
+    fifth = [np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points[:200]]
+    assert len(found) == 1000 and np.mean([row.distance <= fifth[row.id] + 1e-12 for row in found]) > 0.9

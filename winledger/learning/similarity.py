@@ -58,6 +58,6 @@ def pitcher_archetypes(pitching: DataFrame, models: Store, k: int = 6) -> DataFr
         .groupBy(*keys)
         .agg(*(F.avg(or_zero(name)).alias(name) for name in PITCH_MIX))
     )
-    points, clusters = k_means(mixes, keys, PITCH_MIX, k)
+    points, clusters = k_means(mixes, PITCH_MIX, k)
     models.replace(ARCHETYPES, clusters.withColumnRenamed("cluster", "archetype").coalesce(1))
     return points.selectExpr(*keys, "cluster as archetype", "distance")

@@ -1,14 +1,16 @@
 """K-means whose result depends on the points alone.
 
 MLlib seeds its centres per partition, so its clusters change when the same data is laid out differently,
-and it has no restarts to escape a poor start. Here the start is the best of many on a small sample that is
-chosen by hash; Lloyd's iterations then run over all points as Spark aggregations.
+and it has no restarts to escape a poor start. This is k-means|| (Bahmani et al., 2012) with draws by hash: a few
+passes over all points pick candidates far from those before, and weigh each by the points nearest to it. The
+best of many ways to group these few dozen candidates starts Lloyd's iterations, which are Spark aggregations.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from winledger.operators.frames import literal_rows
 from winledger.operators.graphs import NotConverged
 from winledger.sources.scratch import checkpoint
 
-_SAMPLE_SIZE = 2_000
+_SEEDING_PASSES = 5
+_CANDIDATES_PER_CLUSTER_AND_PASS = 3
 _RESTARTS = 12
 _MOST_ITERATIONS = 100
+# Points are told apart at this many decimals, as an average differs in its last digits from run to run.
+_DECIMALS = 10
 
 
 class Clustering(NamedTuple):
@@ -28,22 +33,54 @@ class Clustering(NamedTuple):
     clusters: DataFrame
 
 
-def _sample_run(sample: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """The squared error and centres of one k-means++ run. Fewer distinct points give fewer centres."""
+def _nearest_candidate(candidates: np.ndarray) -> Column:
+    """For the column ``point``, the number of the nearest ``candidate`` and the squared ``gap`` to it."""
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+    def search(points: pa.Array) -> pa.Array:
+        matrix = points.flatten().to_numpy().reshape(len(points), candidates.shape[1])
+        gaps = np.array([((matrix - candidate) ** 2).sum(axis=1) for candidate in candidates])
+        return pa.StructArray.from_arrays([gaps.argmin(axis=0), gaps.min(axis=0)], ["candidate", "gap"])
+
+    return F.arrow_udf(search, "candidate long, gap double")("point")
+
+
+def _weighted_candidates(points: DataFrame, features: Sequence[str], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points that between them lie near all others, and how many points each one stands for."""
+    point = F.array(*(F.round(name, _DECIMALS) + 0.0 for name in features)).alias("point")
+    distinct = checkpoint(points.groupBy(point).count())
+
+    def draw(appeal: Column, count: int, seed: int) -> np.ndarray:
+        # Sorting by an exponential variable over the weight draws by weight, without putting back.
+        luck = -F.ln((F.shiftrightunsigned(F.xxhash64("point", F.lit(seed)), 11) + 1) / 2.0**53)
+        weighed = distinct.select("point", (appeal * F.col("count")).alias("weight"))
+        drawn = weighed.orderBy(F.try_divide(luck, "weight").asc_nulls_last(), "point").take(count)
+        return np.reshape([row.point for row in drawn if row.weight > 0], (-1, len(features)))
+
+    candidates = draw(F.lit(1), 1, seed=0)
+    for seed in range(1, _SEEDING_PASSES + 1):
+        drawn = draw(_nearest_candidate(candidates)["gap"], _CANDIDATES_PER_CLUSTER_AND_PASS * k, seed)
+        candidates = np.vstack([candidates, drawn])
+    weights = dict(distinct.groupBy(_nearest_candidate(candidates)["candidate"]).agg(F.sum("count")).collect())
+    return candidates, np.array([weights[number] for number in range(len(candidates))], float)
+
+
+def _group_candidates(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
+    """The squared error and centres of one weighted k-means++ run. Fewer candidates give fewer centres."""
+
+    def errors(centres: np.ndarray) -> np.ndarray:
+        return weights[:, None] * ((candidates[:, None] - centres) ** 2).sum(axis=2)
 
     random = np.random.default_rng(seed)
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < k and (gaps := squared_distances(centres).min(axis=1)).any():
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=gaps / gaps.sum())]])
+    centres = random.choice(candidates, 1, p=weights / weights.sum())
     for _ in range(_MOST_ITERATIONS):
-        labels, before = squared_distances(centres).argmin(axis=1), centres
-        centres = np.array([sample[labels == label].mean(axis=0) for label in np.unique(labels)])
+        while len(centres) < min(k, len(candidates)):
+            gaps = errors(centres).min(axis=1)
+            centres = np.vstack([centres, random.choice(candidates, p=gaps / gaps.sum())])
+        labels, before = errors(centres).argmin(axis=1), centres
+        centres = np.array([np.average(candidates, 0, weights * (labels == label)) for label in np.unique(labels)])
         if np.array_equal(centres, before):
             break
-    return squared_distances(centres).min(axis=1).sum(), centres
+    return errors(centres).min(axis=1).sum(), centres
 
 
 def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
@@ -59,10 +96,11 @@ def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Col
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def k_means(
-    points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int, restless_share: float = 0.002
-) -> Clustering:
-    """Up to ``k`` clusters, once at most ``restless_share`` of the points would rather be in another one."""
+def k_means(points: DataFrame, features: Sequence[str], k: int, restless_share: float = 0.002) -> Clustering:
+    """``k`` clusters, or one per distinct point if those are fewer.
+
+    The search ends once at most ``restless_share`` of the points would rather be in another cluster.
+    """
     points = checkpoint(points)
     size = points.count()
     columns = ", ".join(["cluster int", "size long", *(f"{name} double" for name in features)])
@@ -70,18 +108,20 @@ def k_means(
         nothing = points.selectExpr("*", "0 as cluster", "0d as distance")
         return Clustering(nothing, literal_rows(points.sparkSession, [], columns))
 
-    luck = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
-    sample = np.array(sorted(points.where(luck < _SAMPLE_SIZE / size).select(*features).collect())).round(12)
-    _, start = min((_sample_run(sample, k, seed) for seed in range(_RESTARTS)), key=lambda run: run[0])
+    candidates = _weighted_candidates(points, features, k)
+    _, start = min((_group_candidates(*candidates, k, seed) for seed in range(_RESTARTS)), key=lambda run: run[0])
 
     labels = _nearest(features, sorted(start.tolist(), reverse=True))
     for _ in range(_MOST_ITERATIONS):
         summary = points.groupBy(labels).agg(F.count("*"), *(F.round(F.avg(name), 12) for name in features))
         clusters = sorted(summary.collect())
         means = [cluster[2:] for cluster in clusters]
+        while len(means) < len(start):
+            # A cluster that has lost all its points starts again at the point that is served worst.
+            remoteness = F.array_min(_squared_distances(features, means))
+            means.append(points.orderBy(remoteness.desc(), *features).select(*features).first())
         nearest = _nearest(features, means)
-        is_numbered_through = clusters[-1][0] == len(clusters) - 1
-        if is_numbered_through and points.where(nearest != labels).count() <= restless_share * size:
+        if len(clusters) == len(start) and points.where(nearest != labels).count() <= restless_share * size:
             distance = F.sqrt(F.get(_squared_distances(features, means), "cluster"))
             labelled = points.withColumn("cluster", labels).withColumn("distance", distance)
             return Clustering(labelled, literal_rows(points.sparkSession, clusters, columns))

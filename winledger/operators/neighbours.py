@@ -15,7 +15,6 @@ from winledger.operators.ordering import ascending, with_position
 from winledger.session import shuffle_partitions
 
 _BLOCK_SIZE = 1024
-_MOST_CURVES = 10
 _KEY_BITS = 62
 # The distances from this many points to a whole block fit into a core's cache.
 _ROWS_IN_CACHE = 64
@@ -82,11 +81,12 @@ def nearest_neighbours(points: DataFrame, k: int, block_size: int = _BLOCK_SIZE)
 
     ``points`` has ``group``, ``group_size``, ``id`` and a standardised ``vector`` of a few dimensions. The
     result has ``group``, ``id``, ``position``, ``neighbour`` and the true Euclidean ``distance``. A group
-    of less than two blocks is searched exactly; larger ones get more curves.
+    of less than two blocks is one block, and so searched exactly. The number of curves grows with the logarithm
+    of a group's size, without limit, so that the share of true neighbours found does not sink.
     """
     block_size = max(block_size, 4 * k)
     blocks = F.greatest(F.floor(F.col("group_size") / block_size), F.lit(1))
-    curves = F.when(blocks == 1, 1).otherwise(F.least(F.round(3 + 1.5 * F.log10(blocks)), F.lit(_MOST_CURVES)))
+    curves = F.when(blocks == 1, 1).otherwise(F.round(3 + 1.5 * F.log10(blocks)))
     on_curves = points.withColumn("curve", F.explode(F.sequence(F.lit(1), curves.cast("int")))).withColumn(
         "key", F.arrow_udf(_keys_on_curves, "long")("vector", "curve")
     )
