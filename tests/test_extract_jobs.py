@@ -53,6 +53,23 @@ def test_a_strict_extraction_stops_before_writing(spark, awkward, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_hidden_and_empty_files_are_extracted_or_rejected_like_any_other(spark, tmp_path):
+    content = league.roster_workbook(2024, {1: 5.0})
+    files = {"Owls-2024.xlsx": content, "_old 100%/Hawks #1-2024.xlsx": content, "_2024.xlsx": content}
+    files |= {"Crows-2024.xlsx": b"", "_a=1/Voles-2024.xlsx": content, ".x/_batting2.csv": b"IDfg,Season,PA\n1,2024,5"}
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    with pytest.raises(RejectedWorkbook, match="2 rejected"):
+        extract_payroll(spark, *folders, strict=True)
+    written = extract_payroll(spark, *folders)
+    assert sorted(row.team for row in written.read("players").collect()) == ["Hawks #1", "Owls", "Voles"]
+    rejected = dict(written.read("rejected_files").select("file_path", "reason").collect())
+    assert rejected == {"_2024.xlsx": "no_team", "Crows-2024.xlsx": "unreadable"}
+    assert extract_stats(spark, *folders)["batting"].rows == 1
+
+
 def test_snapshots_without_rows_are_left_out_even_if_an_earlier_run_had_them(spark, awkward, tmp_path):
     extract_payroll(spark, awkward, str(tmp_path / "out"))
     (tmp_path / "in" / "deep").mkdir(parents=True)

@@ -27,12 +27,26 @@ def scanned_columns(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+):", fields) for fields in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
 
-def test_valuations_read_few_columns_and_broadcast_only_the_market_rates(spark, sample, plan_of):
-    plan = plan_of(Warehouse(spark, sample)["dollars_per_war"])
+def test_the_central_join_reads_few_columns_and_shuffles_each_table_once(spark, sample, plan_of):
+    plan = plan_of(Warehouse(spark, sample)["valuations"])
     assert max(map(len, scanned_columns(plan))) == WIDEST_STATS_SCAN
     assert not {"info", "future_salaries"} & {name for scan in scanned_columns(plan) for name in scan}
+    assert len(scanned_columns(plan)) == len(re.findall(r"\) \w*Exchange", plan)) == 3
+
+
+def test_rows_and_market_rates_come_from_one_stored_join(spark, sample, plan_of):
+    plan = plan_of(Warehouse(spark, sample)["dollars_per_war"])
+    assert scanned_columns(plan)[1:] == [["season", "salary", "total_war"]]
     assert len(re.findall(r"\) BroadcastExchange", plan)) == 1
-    assert "Window" not in plan
+    assert not re.search("Window|SortMergeJoin", plan)
+
+
+def test_the_check_of_keys_does_not_join_for_each_mart(spark, small_sample, plan_of):
+    assert "Join" not in plan_of(all_queries()["check_unique_combination"](spark, small_sample))
+
+
+def test_large_ranks_shuffle_no_rows_for_a_join(spark, small_sample, as_if_huge, plan_of):
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(all_queries()["load_history"](spark, small_sample)))
 
 
 def test_team_totals_join_once_and_skip_the_market_rates(spark, sample, plan_of):

@@ -92,6 +92,14 @@ def test_the_load_monitor_follows_the_log_of_the_load_job(spark, tmp_path):
         assert hours.selectExpr("sum(attempts)", "sum(rows_loaded)").first() == (attempts, 2)
 
 
+def test_the_load_monitor_ignores_a_load_that_died_before_it_published(spark, raw, tmp_path):
+    file = snapshot(tmp_path / "in" / "a.parquet", team=["Owls"])
+    with pytest.raises(ConnectionError), raw.update() as update:
+        load_by_name(update, "payroll_summary", [file])
+        raise ConnectionError("made-up crash")
+    assert stream_load_monitor(spark, str(raw.location)).collect() == []
+
+
 def test_a_restart_loads_only_the_files_that_are_missing(spark, tmp_path):
     landing, target = tmp_path / "landing", tmp_path / "raw"
     land(landing, "batting", [bat(1, 1.0)])
@@ -128,3 +136,22 @@ def test_an_unreadable_snapshot_does_not_replace_a_table(spark, tmp_path):
     store = Store(spark, str(target))
     assert store.read("batting").count() == 1
     assert log_of(store, "status") == [("Loaded",), ("Load failed",)]
+
+
+def test_a_reload_that_fails_midway_keeps_the_old_rows_and_can_be_retried(spark, tmp_path):
+    landing, target = tmp_path / "landing", tmp_path / "raw"
+    land(landing, "batting", [bat(1, 1.0)])
+    load(spark, landing, target)
+    land(landing, "batting", [bat(2, 2.0)])
+    # Made up for the test: a file whose footer is sound, but whose first data page is not.
+    late = landing / "batting.parquet" / "part-00001.parquet"
+    whole = late.read_bytes()
+    late.write_bytes(whole[:4] + b"\xff" * 40 + whole[44:])
+    with pytest.raises(LoadFailed, match="batting"):
+        load(spark, landing, target, replace=True)
+    store = Store(spark, str(target))
+    assert store.read("batting").select("idfg").collect() == [(1,)]
+    assert log_of(store, "status") == [("Loaded",), ("Load failed",), ("Load failed",)]
+
+    late.write_bytes(whole)
+    assert load(spark, landing, target, replace=True).read("batting").count() == 2

@@ -5,7 +5,7 @@ import pytest
 from tests.support import league
 from tests.support.leaderboards import kept_lines
 from tests.support.snapshots import expected_snapshots
-from tests.support.tables import assert_same_rows, frame, only, records, rows_of, spec_rows, write_tables
+from tests.support.tables import assert_same_rows, frame, land, only, records, rows_of, spec_rows, write_tables
 from tests.support.workbooks import sheet_rows_of
 from winledger import schemas
 from winledger.domain import STATS_KINDS
@@ -148,6 +148,17 @@ def test_end_to_end(spark, sample, tmp_path):
     assert_same_rows(queries.end_to_end_refresh(spark, sample), expected_team_mart(sample, tmp_path))
 
 
+def test_a_finished_run_starts_again_only_for_new_input(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    for name, rows in {"batting": [league.bat(1, 2.0)], "pitching": [], "dim_teams": []}.items():
+        land(source, name, rows)
+    for teams in (["Geese"], ["Geese", "Owls"]):
+        (source / f"{teams[-1]}-2024.xlsx").write_bytes(league.roster_workbook(2024, {1: 5.0}))
+        mart = queries.end_to_end_refresh(spark, str(source), target)
+        assert sorted(row.team for row in mart.collect()) == teams
+    assert queries.end_to_end_refresh(spark, str(source), target).inputFiles() == mart.inputFiles()
+
+
 def test_a_run_that_stops_after_every_stage_ends_like_an_unbroken_one(spark, awkward, tmp_path, monkeypatch):
     calls = []
 

@@ -11,9 +11,11 @@ from tests.support.snapshots import expected_snapshots
 from tests.support.tables import arrow_table, assert_same_rows, land, records, rows_of, spec_rows
 from tests.support.workbooks import read_grids
 from winledger import schemas
+from winledger.operators.frames import literal_rows
+from winledger.plans.raw_load import find_snapshots, load_raw_tables
 from winledger.sources.files import Location
 from winledger.sources.store import Store
-from winledger.streaming import load_log, queries, runner
+from winledger.streaming import deltas, feeds, load_log, queries, runner, valuations
 
 STREAMED_TABLES = {
     "stream_team_efficiency": ["payroll_players"],
@@ -101,6 +103,66 @@ def test_workbooks_can_arrive_as_files_in_a_folder_that_starts_empty(spark, tmp_
         ("Tin Geese", 2024, "monday/Tin Geese-2024.xlsx", 1, 0, 5, 7)
     ]
 
+    (inbox / "_old").mkdir()
+    (inbox / "_old" / "Owls-2024.xlsx").write_bytes(league.roster_workbook(2024, {1: 5.0}))
+    (inbox / "Crows-2024.xlsx").touch()
+    for _ in range(2):
+        assert {row.team for row in queries.stream_workbook_ingest(spark, str(inbox), target).collect()} == {
+            "Owls",
+            "Tin Geese",
+        }
+        assert [row.file_path for row in Store(spark, target).read("rejected_files").collect()] == ["Crows-2024.xlsx"]
+
+
+def test_streams_follow_the_tables_of_the_load_job_until_those_are_rewritten(spark, awkward, tmp_path):
+    landing, raw, names = tmp_path / "landing", str(tmp_path / "raw"), list(STREAMED_TABLES)[:3]
+    Store(spark, raw).replace("dim_teams", spark.read.parquet(f"{awkward}/dim_teams.parquet"))
+    with pytest.raises(FileNotFoundError, match="no table payroll_players"):
+        queries.stream_payroll_validation(spark, raw)
+
+    for kind in ("batting", "pitching"):
+        land(landing, kind, rows_of(awkward, kind))
+    for half in (0, 1):
+        land(landing, "payroll_players", rows_of(awkward, "payroll_players")[half::2])
+        load_raw_tables(spark, find_snapshots(spark, [str(landing)]), raw)
+        results = {name: getattr(queries, name)(spark, raw, str(tmp_path / "live")) for name in names}
+    for name, result in results.items():
+        assert_same_rows(result, spec_rows(name, awkward))
+
+    Store(spark, raw).replace("payroll_players", Store(spark, raw).read("payroll_players"))
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        queries.stream_team_efficiency(spark, raw, str(tmp_path / "live"))
+
+
+def test_a_small_batch_writes_only_the_valuations_that_it_changes(spark, small_sample, tmp_path):
+    source, target = tmp_path / "in", Store(spark, str(tmp_path / "out"))
+    for name in ("payroll_players", "batting", "pitching"):
+        land(source, name, rows_of(small_sample, name))
+    assert queries.stream_player_valuation(spark, str(source), str(target.location)).count() > 500
+    before = target.current().paths(valuations.VALUATIONS)
+    land(source, "payroll_players", rows_of(small_sample, "payroll_players")[::10][:20])
+    queries.stream_player_valuation(spark, str(source), str(target.location))
+    *unchanged, added = target.current().paths(valuations.VALUATIONS)
+    assert unchanged == before and 0 < spark.read.parquet(added).count() <= 3 * 20
+
+
+def test_deltas_are_merged_so_that_few_folders_remain(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deltas, "_FOLDERS_PER_MERGE", 3)
+    store, folder_counts = Store(spark, str(tmp_path)), []
+
+    def latest(rows):
+        return deltas.latest_versions(rows, ["player"])
+
+    for batch in range(1, 12):
+        rows = literal_rows(spark, [(batch % 4, batch), (None, batch)], f"player int, {deltas.VERSION} int")
+        with store.update() as update:
+            update.ensure("changes", rows.schema)
+            deltas.append_delta(update, "changes", rows, ["player"], latest)
+        folder_counts.append(len(store.current().paths("changes")))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    expected = {(0, 8), (1, 9), (2, 10), (3, 11), *((None, batch) for batch in range(1, 12))}
+    assert sorted(latest(store.read("changes")).collect(), key=hash) == sorted(expected, key=hash)
+
 
 def test_files_with_wider_integers_are_read_alongside_the_others(spark, tmp_path):
     land(tmp_path, "dim_teams", [league.team("Owls")])
@@ -127,7 +189,7 @@ def test_a_late_attempt_joins_two_episodes_across_the_turn_of_a_week(spark, tmp_
     turn = 5 * 24 * 60
     for minutes, status in ((-25, "Load failed"), (35, "Loaded"), (5, "Load failed")):
         land(tmp_path / "in", "load_log", [league.attempt(turn + minutes, status)])
-    attempts = runner.table_stream(spark, str(tmp_path / "in"), "load_log", schemas.LOAD_LOG, files_per_batch=1)
+    attempts = feeds.table_feed(spark, str(tmp_path / "in"), "load_log", schemas.LOAD_LOG, files_per_batch=1)
     load_log.track_retries(attempts, str(tmp_path / "out")).awaitTermination()
     (episode,) = records(load_log.incidents(Store(spark, str(tmp_path / "out")).read(load_log.EPISODES)))
     assert (episode["attempts"], episode["failures"], episode["resolved"]) == (3, 2, True)

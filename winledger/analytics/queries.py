@@ -31,12 +31,12 @@ def season_market_rate(spark: SparkSession, location: str) -> DataFrame:
 
     The marts use the first, which players with a sliver of a win inflate. The other two show by how much.
     """
-    return market.season_market_rate(Warehouse(spark, location)["dollars_per_war"])
+    return market.season_market_rate(Warehouse(spark, location)["valuations"])
 
 
 def market_rate_interval(spark: SparkSession, location: str, resamples: int = market.RESAMPLES) -> DataFrame:
     """How uncertain each season's market rate is: its standard error and 95% interval, by resampling."""
-    return market.market_rate_interval(Warehouse(spark, location)["dollars_per_war"], resamples)
+    return market.market_rate_interval(Warehouse(spark, location)["valuations"], resamples)
 
 
 def robust_market_line(spark: SparkSession, location: str, threshold: float = market.OUTLIER_GAP) -> DataFrame:
@@ -55,7 +55,7 @@ def salary_war_frontier(spark: SparkSession, location: str) -> DataFrame:
 
 def contract_status_efficiency(spark: SparkSession, location: str) -> DataFrame:
     """Each season's pay and wins by contract status, which shows how cheap young players' wins are."""
-    return market.contract_status_efficiency(Warehouse(spark, location)["dollars_per_war_qualified"])
+    return market.contract_status_efficiency(Warehouse(spark, location)["qualified_valuations"])
 
 
 def stat_war_correlations(spark: SparkSession, location: str) -> DataFrame:
@@ -78,7 +78,7 @@ def approx_cost_quantiles(
     spark: SparkSession, location: str, percentiles: Sequence[int] = sketches.PERCENTILES
 ) -> DataFrame:
     """Approximate percentiles of salary and of cost per win, per season and contract status."""
-    return sketches.cost_quantiles(Warehouse(spark, location)["dollars_per_war"], percentiles)
+    return sketches.cost_quantiles(Warehouse(spark, location)["valuations"], percentiles)
 
 
 def approx_distinct_players(spark: SparkSession, location: str) -> DataFrame:
@@ -100,7 +100,7 @@ def unproductive_salary(spark: SparkSession, location: str) -> DataFrame:
 
     The team mart counts qualified players only, which flatters a team whose stars were injured.
     """
-    return teams.unproductive_salary(Warehouse(spark, location)["dollars_per_war"])
+    return teams.unproductive_salary(Warehouse(spark, location)["valuations"])
 
 
 def league_division_rollup(spark: SparkSession, location: str) -> DataFrame:

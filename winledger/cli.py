@@ -16,15 +16,18 @@ from winledger.domain import FIRST_SEASON, LAST_SEASON, SALARY_CEILING
 from winledger.plans import merges, raw_load, validation, warehouse_build
 from winledger.plans.end_to_end import Refresh
 from winledger.plans.payroll_extract import RejectedWorkbook, extract_payroll
+from winledger.plans.restatement import restate
 from winledger.plans.stats_extract import extract_stats
+from winledger.plans.stats_typing import widen_stats
 from winledger.quality.assertions import ALL_ASSERTIONS
 from winledger.reports.queries import parameterized_sql
 from winledger.session import build_session
-from winledger.sources.leaderboards import leaderboard_files
+from winledger.sources.leaderboards import known_schemas, leaderboard_files
 from winledger.sources.scratch import scratch_scope
 from winledger.sources.seeds import load_team_list
 from winledger.sources.sharing import export_tables, register_tables
 from winledger.sources.store import Store
+from winledger.sources.tables import Tables
 from winledger.sources.workbooks import sheet_rows_at
 
 Arguments = argparse.Namespace
@@ -52,6 +55,10 @@ def _deliver(result: DataFrame, arguments: Arguments) -> None:
         result.show(arguments.rows, truncate=40)
 
 
+def _seasons(arguments: Arguments) -> tuple[int, int]:
+    return arguments.first_season, arguments.last_season
+
+
 def _extract_payroll(spark: SparkSession, arguments: Arguments) -> None:
     """Turn a folder of payroll workbooks into three snapshots."""
     extract_payroll(spark, arguments.source, arguments.snapshots, strict=arguments.strict)
@@ -59,7 +66,15 @@ def _extract_payroll(spark: SparkSession, arguments: Arguments) -> None:
 
 def _extract_stats(spark: SparkSession, arguments: Arguments) -> None:
     """Turn a folder of leaderboard CSV files into the batting and pitching snapshots."""
-    extract_stats(spark, arguments.source, arguments.snapshots, arguments.first_season, arguments.last_season)
+    known = known_schemas(Tables(spark, arguments.types_from or arguments.source))
+    extract_stats(spark, arguments.source, arguments.snapshots, *_seasons(arguments), known)
+
+
+def _widen_stats(spark: SparkSession, arguments: Arguments) -> None:
+    """Type new leaderboard columns by their values, add them to the raw statistics, and extract the files."""
+    raw, snapshots = Store(spark, arguments.raw), Store(spark, arguments.snapshots)
+    columns = widen_stats(raw, leaderboard_files(spark, arguments.source), snapshots, *_seasons(arguments))
+    columns.groupBy("kind", "status", "data_type").count().orderBy("kind", "status", "data_type").show(100)
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
@@ -107,7 +122,11 @@ def _merge_workbooks(spark: SparkSession, arguments: Arguments) -> None:
 
 def _upsert_stats(spark: SparkSession, arguments: Arguments) -> None:
     """Apply late and corrected leaderboard lines to the raw statistics."""
-    changes = merges.upsert_stats(Store(spark, arguments.raw), leaderboard_files(spark, arguments.source))
+    raw, exports = Store(spark, arguments.raw), leaderboard_files(spark, arguments.source)
+    if arguments.marts:
+        changes = restate(raw, arguments.marts, exports, *_seasons(arguments))
+    else:
+        changes = merges.upsert_stats(raw, exports, *_seasons(arguments))
     changes.groupBy("kind", "origin").count().show()
 
 
@@ -170,8 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     payroll = command(_extract_payroll, "source", "snapshots")
     payroll.add_argument("--strict", action="store_true", help="stop if any workbook is rejected")
     stats = command(_extract_stats, "source", "snapshots")
-    stats.add_argument("--first-season", type=int, default=FIRST_SEASON)
-    stats.add_argument("--last-season", type=int, default=LAST_SEASON)
+    stats.add_argument("--types-from", metavar="RAW", help="type the columns as in the statistics tables there")
+    upsert = command(_upsert_stats, "source", "raw")
+    upsert.add_argument("--marts", help="also refresh the changed seasons of these marts")
+    for by_season in (stats, upsert, command(_widen_stats, "source", "raw", "snapshots")):
+        by_season.add_argument("--first-season", type=int, default=FIRST_SEASON)
+        by_season.add_argument("--last-season", type=int, default=LAST_SEASON)
     load = command(_load, "snapshots", "raw")
     load.add_argument("--also", nargs="+", default=[], metavar="FOLDER", help="more folders of snapshots")
     load.add_argument("--replace", action="store_true", help="start from empty raw tables")
@@ -182,9 +205,8 @@ def _parser() -> argparse.ArgumentParser:
     check = command(_check, "marts", "audit")
     check.add_argument("--models", nargs="+", choices=ALL_ASSERTIONS, default=ALL_ASSERTIONS, metavar="MODEL")
     refresh = command(_refresh, "source", "target")
-    refresh.add_argument("--anew", action="store_true", help="repeat finished stages too, for new input")
+    refresh.add_argument("--anew", action="store_true", help="repeat finished stages even if the input is unchanged")
     command(_merge_workbooks, "source", "raw").add_argument("--seasons", nargs="+", type=int)
-    command(_upsert_stats, "source", "raw")
     command(_refresh_seasons, "marts").add_argument("seasons", nargs="+", type=int)
     command(_export, "location", "folder")
     command(_register, "location", "database")

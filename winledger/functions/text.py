@@ -38,10 +38,14 @@ def _finite_double(numeral: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def is_decimal_numeral(text: Column) -> Column:
+    return text.rlike(rf"\A{_DECIMAL_NUMERAL}\z")
+
+
 def parse_decimal(text: Column | str) -> Column:
     """The value of a finite decimal numeral with optional sign and exponent, else null."""
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{_DECIMAL_NUMERAL}\z"), _finite_double(text))
+    return F.when(is_decimal_numeral(text), _finite_double(text))
 
 
 def parse_as(text: Column, kind: DataType) -> Column:

@@ -3,21 +3,25 @@
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from winledger.domain import STATS_KINDS
 from winledger.plans.payroll_extract import extract_payroll
 from winledger.plans.raw_load import Snapshot, extracted_payroll, load_raw_tables
 from winledger.plans.validation import check_models, validate_raw_tables
 from winledger.plans.warehouse_build import build_warehouse
+from winledger.sources.files import literal_path
 from winledger.sources.seeds import load_team_list
 from winledger.sources.store import Store
 from winledger.sources.tables import Tables
+from winledger.sources.workbooks import workbook_files
 from winledger.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 STAGES = ("extract", "load", "validate", "seed", "build", "check")
 _FINISHED = "finished_stages"
+_INPUT = "input_fingerprint"
 
 
 class Refresh:
@@ -25,12 +29,14 @@ class Refresh:
 
     The source holds the workbooks, the ``batting`` and ``pitching`` snapshots, and the team list as
     ``dim_teams.csv`` or as a table. Each finished stage is recorded at the target, so that a run which
-    is started again carries on with the first stage that is still open.
+    is started again carries on with the first stage that is still open. If the source has changed
+    meanwhile, all stages are open.
     """
 
     def __init__(self, spark: SparkSession, source: str, target: str):
         self.spark = spark
         self.source = Tables(spark, source)
+        self._team_list = self.source.location / "dim_teams.csv"
         self._progress = Store(spark, target)
         self.snapshots, self.raw, self.marts, self.audit = (
             str(self._progress.location / name) for name in ("snapshots", "raw", "marts", "audit")
@@ -48,9 +54,8 @@ class Refresh:
         validate_raw_tables(self.spark, self.raw, self.audit)
 
     def seed(self) -> None:
-        team_list = self.source.location / "dim_teams.csv"
-        if team_list.exists():
-            load_team_list(self.spark, str(team_list), self.raw)
+        if self._team_list.exists():
+            load_team_list(self.spark, str(self._team_list), self.raw)
         else:
             Store(self.spark, self.raw).replace("dim_teams", self.source.read("dim_teams"))
 
@@ -61,24 +66,32 @@ class Refresh:
         for outcome in check_models(self.spark, self.marts, self.audit).where("failures > 0").collect():
             log.warning("%s: %s on %s has %d failures", *outcome)
 
-    def finished_stages(self) -> list[str]:
-        return self._progress.current().notes.get(_FINISHED, [])
-
-    def _record(self, finished: list[str]) -> None:
+    def _input_fingerprint(self) -> str:
+        """A sum over the name, size and time of every input file. No file is opened for it."""
+        tables = filter(self.source.has, ("payroll_workbooks", *STATS_KINDS, "dim_teams"))
+        paths = [path for table in tables for path in self.source.paths(table)]
+        paths += [self._team_list] if self._team_list.exists() else []
+        listing = self.spark.read.load([*map(literal_path, paths)], format="binaryFile", recursiveFileLookup=True)
+        files = listing.drop("content")
+        if not self.source.has("payroll_workbooks"):
+            files = files.union(workbook_files(self.spark, str(self.source.location)).drop("file_bytes"))
+        return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(20, 0)"))).first()[0])
+
+    def _record(self, finished: list[str], fingerprint: str) -> None:
         with self._progress.update() as update:
-            update.notes[_FINISHED] = finished
+            update.notes |= {_FINISHED: finished, _INPUT: fingerprint}
 
     def run(self, *, anew: bool = False) -> Warehouse:
         """Do the open stages, or all with ``anew``, and return the marts. Failed assertions are only reported."""
-        if anew:
-            self._record([])
-        finished = self.finished_stages()
+        fingerprint, progress = self._input_fingerprint(), self._progress.current().notes
+        finished = [] if anew or progress.get(_INPUT) != fingerprint else progress[_FINISHED]
+        self._record(finished, fingerprint)
         for stage in STAGES:
             log.info("Stage %s%s", stage, " is finished already" if stage in finished else "")
             if stage not in finished:
                 getattr(self, stage)()
                 finished = [*finished, stage]
-                self._record(finished)
+                self._record(finished, fingerprint)
         warehouse = Warehouse(self.spark, self.marts)
         warehouse.publish_views()
         return warehouse

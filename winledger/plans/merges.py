@@ -4,10 +4,9 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from winledger import schemas
-from winledger.domain import STATS_KINDS
+from winledger.domain import FIRST_SEASON, LAST_SEASON, STATS_KINDS
 from winledger.extract.payroll import EXTRACTS, extract_players
 from winledger.operators.frames import filtered, require_present, union_tagged
 from winledger.session import concurrently
@@ -93,18 +92,22 @@ def merge_workbooks(raw: Store, sheet_rows: DataFrame, seasons: Collection[int]
         apply_downloads(update, downloads, extracts)
 
 
-def upsert_stats(raw: Store, exports: DataFrame) -> DataFrame:
-    """Let the newest leaderboard line of each player-season replace or join the stored statistics.
+def upsert_stats(
+    raw: Store, exports: DataFrame, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON
+) -> DataFrame:
+    """Let the newest leaderboard line of each player-season in the range replace or join the stored statistics.
 
     Returns the ``kind``, ``idfg`` and ``season`` of each change, with its ``origin``: ``updated`` or
     ``inserted``. Both tables change in one step, and applying the same files again changes no row.
     """
+    leaderboards.check_season_range(first_season, last_season)
     layouts = scratch_table(leaderboards.header_layouts(exports), "layouts")
     with raw.update() as update:
 
         def upsert(kind: str) -> DataFrame:
-            measures = StructType([field for field in update.schema(kind) if field.name not in leaderboards.LINEAGE])
-            lines = leaderboards.stats_lines(exports, layouts, kind, measures)
+            measures = leaderboards.without_lineage(update.schema(kind))
+            lines = leaderboards.stats_lines(exports, layouts, kind, measures, first_season, last_season)
+            lines = scratch_table(lines, "lines")
             # Only keys and line numbers are shuffled to find the winners, not hundreds of measures.
             newest = lines.groupBy(*_PLAYER_SEASON).agg(
                 F.max(F.struct("_modified_at", "_file_path", "_line_no")).alias("line")

@@ -10,25 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from winledger import schemas
-from winledger.domain import LAST_SEASON, STATS_KINDS, VOLUME_COLUMN
+from winledger.domain import FIRST_SEASON, LAST_SEASON, STATS_KINDS, VOLUME_COLUMN
 from winledger.functions.numbers import or_zero
 from winledger.operators.frames import literal_rows, no_rows, union_all, union_tagged
 from winledger.plans import merges, raw_load
 from winledger.plans.end_to_end import Refresh
 from winledger.plans.payroll_extract import SNAPSHOT_NAMES, extract_payroll
+from winledger.plans.restatement import restate, restatement_report
 from winledger.plans.stats_extract import extract_stats
+from winledger.plans.stats_typing import widen_stats
 from winledger.plans.validation import VALIDATION_REPORT, check_models, validate_raw_tables
 from winledger.plans.warehouse_build import build_warehouse, refresh_seasons
+from winledger.quality.assertions import MART_ASSERTIONS
+from winledger.quality.dictionary import data_dictionary
 from winledger.quality.suite import model_verdicts
 from winledger.session import concurrently
-from winledger.sources.leaderboards import leaderboard_files
+from winledger.sources.leaderboards import check_season_range, leaderboard_files
 from winledger.sources.scratch import scratch_folder
 from winledger.sources.snapshots import align_by_name
 from winledger.sources.store import Store
 from winledger.sources.tables import Tables, read_table, set_base
 from winledger.sources.workbooks import sheet_rows_at
 from winledger.warehouse import MARTS, STAGING_VIEWS
-from winledger.warehouse.valuations import MARKET_RATE, attach_market_rate
+from winledger.warehouse.valuations import attach_market_rate, stored_market_rates
 
 # The column whose sum serves as a table's control total, where that is not the salary.
 _CONTROL_COLUMN = {
@@ -77,6 +81,14 @@ def _working_copy(spark: SparkSession, location: str, names: Iterable[str], targ
     return store
 
 
+def _built_marts(raw: Store, location: str) -> Store:
+    """The store of marts at a location, where they are first built from the raw tables if any is missing."""
+    marts = Store(raw.spark, location)
+    if set(MARTS) - set(marts.current().names()):
+        build_warehouse(raw.spark, str(raw.location), location, layers=["marts"])
+    return marts
+
+
 def payroll_extract_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Extract all workbooks; show the rows and amounts that each file gave to each snapshot.
 
@@ -100,14 +112,20 @@ def payroll_extract_job(spark: SparkSession, location: str, target: str | None =
     )
 
 
-def stats_extract_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def stats_extract_job(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """Extract all leaderboard files; show the main measures of every line that was kept.
 
     The files differ in their headers and column order. A line is kept if it has an id, a season under analysis
     and some playing time.
     """
     target = target or scratch_folder(spark, "snapshots")
-    extract_stats(spark, location, target)
+    extract_stats(spark, location, target, first_season, last_season)
     written = Store(spark, target).current()
     lines = {
         kind: written.read(kind)
@@ -173,12 +191,13 @@ def quality_suite(spark: SparkSession, location: str, target: str | None = None)
     return model_verdicts(check_models(spark, location, target or scratch_folder(spark, "audit")))
 
 
-def end_to_end_refresh(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def end_to_end_refresh(spark: SparkSession, location: str, target: str | None = None, anew: bool = False) -> DataFrame:
     """Run every stage from workbooks to tested marts; show the team mart.
 
-    The payroll comes from the workbooks alone. With a ``target``, a stopped run carries on at its open stage.
+    The payroll comes from the workbooks alone. With a ``target``, a stopped run carries on at its open stage,
+    unless the input has changed or ``anew`` is set.
     """
-    return Refresh(spark, location, target or scratch_folder(spark, "refresh")).run()["team_war_value"]
+    return Refresh(spark, location, target or scratch_folder(spark, "refresh")).run(anew=anew)["team_war_value"]
 
 
 def payroll_workbook_merge(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -201,13 +220,19 @@ def payroll_revision_diff(spark: SparkSession, location: str) -> DataFrame:
     return merges.revision_diff(read_table(spark, location, "payroll_players"), sheet_rows)
 
 
-def stats_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def stats_upsert(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """Upsert leaderboard files into stored copies of the statistics; show every row and its origin.
 
     The last line of the newest file wins for each player and season, and replaces the stored rows whole.
     """
     store = _working_copy(spark, location, STATS_KINDS, target)
-    changes = merges.upsert_stats(store, leaderboard_files(spark, location))
+    changes = merges.upsert_stats(store, leaderboard_files(spark, location), first_season, last_season)
     merged = store.current()
     tables = {
         kind: merged.read(kind).selectExpr(
@@ -229,8 +254,7 @@ def incremental_mart_refresh(
     """
     target = target or scratch_folder(spark, "refresh")
     raw, marts = _working_copy(spark, location, ["payroll_players"], f"{target}/raw"), f"{target}/marts"
-    if set(MARTS) - set(Store(spark, marts).current().names()):
-        build_warehouse(spark, str(raw.location), marts, layers=["marts"])
+    _built_marts(raw, marts)
     merges.merge_workbooks(raw, sheet_rows_at(spark, location, spread=True), [season])
     warehouse = refresh_seasons(spark, marts, [season])
     teams = warehouse["team_war_value"].select(
@@ -244,5 +268,42 @@ def incremental_mart_refresh(
         "total_war_rank",
         "efficiency_rank",
     )
-    rates = warehouse["dollars_per_war"].groupBy("season").agg(F.max(MARKET_RATE).alias(MARKET_RATE))
-    return attach_market_rate(teams, rates)
+    return attach_market_rate(teams, stored_market_rates(warehouse["dollars_per_war"]))
+
+
+def stats_restatement_job(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    first_season: int = FIRST_SEASON - 1,
+    last_season: int = LAST_SEASON + 1,
+) -> DataFrame:
+    """Carry late statistics through to the marts; show each team's pay, wins and rank before and after.
+
+    By default it also takes the season on either side of those under analysis, for which payrolls may exist.
+    Marts that the target lacks are built first.
+    """
+    check_season_range(first_season, last_season)
+    target = target or scratch_folder(spark, "restatement")
+    raw = _working_copy(spark, location, STATS_KINDS, f"{target}/raw")
+    marts = _built_marts(raw, f"{target}/marts")
+    before = marts.current()
+    changes = restate(raw, str(marts.location), leaderboard_files(spark, location), first_season, last_season)
+    return restatement_report(before, marts.current(), changes)
+
+
+def stats_schema_evolution(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Widen stored copies of the statistics by the files' new measures; show every column's type and values.
+
+    A new column gets the narrowest type that fits all its values, so that analyses can use it as a number.
+    """
+    target = target or scratch_folder(spark, "typing")
+    raw = _working_copy(spark, location, STATS_KINDS, f"{target}/raw")
+    return widen_stats(raw, leaderboard_files(spark, location), Store(spark, f"{target}/snapshots"))
+
+
+def mart_data_dictionary(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Publish the marts with their descriptions; show each column's meaning, type, assertions and nulls."""
+    target = target or scratch_folder(spark, "marts")
+    build_warehouse(spark, location, target, layers=["marts"])
+    return data_dictionary(Store(spark, target).current(), MART_ASSERTIONS)

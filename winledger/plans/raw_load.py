@@ -123,7 +123,7 @@ def load_by_name(update: Update, table: str, paths: Sequence[str]) -> bool:
     files = snapshots.snapshot_files(update.spark, paths)
     loaded = update.read(LOAD_LOG, [table]).where(F.col("status") == LOADED)
     new_files = files.join(loaded, "file_name", "left_anti")
-    # Spark plans a scan from a list of file names, so this holds no more than any read of the snapshot.
+    # Naming the files that came since the last load keeps all earlier ones from being opened.
     new_names = [name for (name,) in new_files.select("file_name").collect()]
     log.info("%s: %d new files", table, len(new_names))
 
@@ -181,15 +181,21 @@ def _is_outdated(raw: Version, table: str, snapshot: Snapshot) -> bool:
     return not raw.has(table) or (snapshot.complete and raw.notes.get(_source_note(table)) != list(snapshot.paths))
 
 
-def _start_afresh(update: Update, table: str, paths: Sequence[str]) -> bool:
-    """Replace a table by an empty one with its snapshot's schema. If that is unreadable, the old table stays."""
+def _load_afresh(store: Store, table: str, paths: Sequence[str]) -> bool:
+    """Replace a table by its whole snapshot. If that fails, nothing is published but the log entries that say so."""
     try:
-        schema = snapshots.parquet_infer_schema(update.spark, paths) if paths else schemas.RAW_TABLES[table]
+        with store.update() as update:
+            schema = snapshots.parquet_infer_schema(store.spark, paths) if paths else schemas.RAW_TABLES[table]
+            create_raw_tables(update, {table: schema})
+            update.notes[_source_note(table)] = list(paths)
+            if paths:
+                files = snapshots.snapshot_files(store.spark, paths)
+                attempt = _append_files(update, table, files, snapshots.read_snapshot(store.spark, paths, schema=schema))
+                _log_attempts(update, table, [attempt.log_entries])
     except _SPARK_ERRORS as error:
-        _log_attempts(update, table, [_failed_entries(snapshots.snapshot_files(update.spark, paths), error)])
+        with store.update() as update:
+            _log_attempts(update, table, [_failed_entries(snapshots.snapshot_files(store.spark, paths), error)])
         return False
-    create_raw_tables(update, {table: schema})
-    update.notes[_source_note(table)] = list(paths)
     return True
 
 
@@ -209,14 +215,14 @@ def load_raw_tables(
 
     def load(table: str) -> bool:
         paths = landed[table].paths
+        if table in fresh:
+            return _load_afresh(store, table, paths)
         with store.update() as own_update:
-            if table in fresh and not _start_afresh(own_update, table, paths):
-                return False
             return not paths or load_by_name(own_update, table, paths)
 
     outcomes = dict(zip(landed, concurrently(spark, load, landed)))
     if failed := [table for table, succeeded in outcomes.items() if not succeeded]:
-        raise LoadFailed(f"Nothing was added to {', '.join(failed)}; the table {LOAD_LOG} says why")
+        raise LoadFailed(f"Nothing was changed in {', '.join(failed)}; the table {LOAD_LOG} says why")
 
     raw = store.current()
     if fresh and (wrong := row_count_check(raw, fresh).where("row_count != snapshot_rows").collect()):

@@ -5,19 +5,22 @@ import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from winledger import schemas
 from winledger.domain import FIRST_SEASON, LAST_SEASON
 from winledger.functions.headers import UNUSUAL_CHARACTER
 from winledger.session import concurrently
 from winledger.sources import leaderboards
 from winledger.sources.scratch import scratch_table
-from winledger.sources.store import Store
+from winledger.sources.store import Store, Update
+from winledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+REJECTED_EXPORTS = "rejected_exports"
+
 
 class Written(NamedTuple):
     """The size of a snapshot, and those of its column names that need quoting in SQL."""
@@ -27,24 +30,43 @@ class Written(NamedTuple):
     unusual_names: list[str]
 
 
+def admit_exports(
+    update: Update, exports: DataFrame, known: Mapping[str, StructType]
+) -> tuple[DataFrame, dict[str, StructType]]:
+    """The layouts to extract, and their schema per kind.
+
+    Files with thousands of headers that no other has are set aside, and listed in ``rejected_exports``.
+    """
+    layouts = scratch_table(leaderboards.header_layouts(exports), "layouts")
+    columns, misfits = leaderboards.fitting_layouts(layouts)
+    update.withdraw(REJECTED_EXPORTS)
+    if misfits is not None:
+        log.warning("Some files have too many headers; the table %s lists them", REJECTED_EXPORTS)
+        rejected = leaderboards.files_with_layouts(exports, misfits).select("file_path", "kind", "modified_at")
+        update.replace(REJECTED_EXPORTS, rejected.withColumn("reason", F.lit("too_many_columns")))
+        layouts = layouts.join(misfits, misfits.columns, "left_anti")
+    return layouts, leaderboards.found_schemas(columns, known)
+
+
 def extract_stats(
     spark: SparkSession,
     source: str,
     target: str,
     first_season: int = FIRST_SEASON,
     last_season: int = LAST_SEASON,
-    known: Mapping[str, StructType] = schemas.STATS,
+    known: Mapping[str, StructType] | None = None,
 ) -> dict[str, Written]:
     """Replace the ``batting`` and ``pitching`` snapshots at ``target`` with the files below ``source``.
 
-    A snapshot has every column that any file of its kind has, typed as in ``known`` or else as text.
+    A snapshot has every column that any file of its kind has, typed as in ``known`` or else as text. By default
+    the types are those of the statistics tables beside the files, or without such tables the usual ones.
     """
     leaderboards.check_season_range(first_season, last_season)
     exports = leaderboards.leaderboard_files(spark, source)
-    layouts = scratch_table(leaderboards.header_layouts(exports), "layouts")
-    found = leaderboards.found_schemas(layouts, known)
+    known = known or leaderboards.known_schemas(Tables(spark, source))
 
     with Store(spark, target).update() as update:
+        layouts, found = admit_exports(update, exports, known)
 
         def publish(kind: str) -> Written:
             schema = found[kind]

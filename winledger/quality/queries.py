@@ -46,7 +46,8 @@ def check_unique(spark: SparkSession, location: str) -> DataFrame:
 def check_unique_combination(spark: SparkSession, location: str) -> DataFrame:
     """Repeated keys in the statistics and the player marts, which make wins and pay count twice."""
     models = ["stg_batting", "stg_pitching", "dollars_per_war", "dollars_per_war_qualified", "dim_players"]
-    repeats = findings.repeated_keys(Warehouse(spark, location), {name: ALL_ASSERTIONS[name] for name in models})
+    warehouse = Warehouse(spark, location).value_once()
+    repeats = findings.repeated_keys(warehouse, {name: ALL_ASSERTIONS[name] for name in models})
     return repeats.select("model", "player_id", "season", "team", "row_count")
 
 

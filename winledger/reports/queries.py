@@ -80,7 +80,7 @@ def season_selection(
 
     A request gets those of its seasons that exist, or else all of them, so that a page is never empty.
     """
-    return selection.season_choices(Warehouse(spark, location)[_QUALIFIED], requests)
+    return selection.season_choices(Warehouse(spark, location)["qualified_valuations"], requests)
 
 
 def parameterized_sql(

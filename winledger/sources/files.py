@@ -1,13 +1,11 @@
-"""Paths and landed files on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import SparkSession
 
 
 def literal_path(path: object) -> str:
@@ -56,6 +54,15 @@ class Location:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def files_where(self, is_wanted: Callable[[str, int], bool]) -> Iterator[tuple[str, int, int]]:
+        """Relative path, size and time in milliseconds of each file below this folder that is wanted by the first two."""
+        listing, folder = self._file_system.listFiles(self._path, True), self._text.rstrip("/") + "/"
+        while listing.hasNext():
+            status = listing.next()
+            path, size = status.getPath().toString().removeprefix(folder), status.getLen()
+            if is_wanted(path, size):
+                yield path, size, status.getModificationTime()
+
     def _glob(self, pattern: str):
         return self._file_system.globStatus(Location(self._spark, f"{literal_path(self)}/{pattern}")._path) or []
 
@@ -87,29 +94,3 @@ class Location:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(f"Another job has just written {self}")
-
-
-def landed_files(
-    spark: SparkSession, folder: str, pattern: str = "*", reader: DataStreamReader | None = None
-) -> DataFrame:
-    """The files in a folder and its subfolders whose names match a glob pattern.
-
-    Columns: ``file_path`` (relative to the folder), ``modified_at``, ``size_bytes`` and ``file_bytes``.
-    Files are only opened if ``file_bytes`` is used. Spark passes over empty files and over names that
-    start with '_' or '.'. With a stream ``reader`` the result is a stream of arriving files.
-    """
-    location = Location(spark, folder)
-    location.require_folder()
-    files = (reader or spark.read).load(
-        literal_path(location),
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length long, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=pattern,
-    )
-    return files.select(
-        F.substr("path", F.lit(len(str(location).rstrip("/")) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )

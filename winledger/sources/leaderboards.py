@@ -1,23 +1,26 @@
 """Leaderboard CSV files of differing layouts as a Spark source: files in, typed player-seasons out."""
 
 import datetime
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from winledger import schemas
 from winledger.domain import FIRST_SEASON, LAST_SEASON, STATS_KINDS, VOLUME_COLUMN
 from winledger.functions import csv_text, headers
 from winledger.functions.text import parse_as, quoted, text_array
-from winledger.sources.files import landed_files
+from winledger.operators.frames import literal_rows
+from winledger.sources.landing import landed_files
 from winledger.sources.tables import Tables
 
 # Where each line came from. No cleaned header can collide with these names.
 LINEAGE = ("_file_path", "_modified_at", "_line_no")
 
 _FIRST_RECORDED_SEASON = 1871
-_MOST_COLUMNS = 5_000
+# A schema is held in one place and planned as a whole, so it cannot take whatever headers some file has.
+_WIDEST_SCHEMAS = 5_000
 _LAYOUT = ["kind", "layout_id"]
 
 
@@ -98,15 +101,43 @@ def file_columns(exports: DataFrame) -> DataFrame:
     )
 
 
-def found_schemas(layouts: DataFrame, known: Mapping[str, StructType]) -> dict[str, StructType]:
-    """Per kind, the keys and every column that some file has. Columns that are not ``known`` are text."""
-    names = layouts.where(F.col("kind").isin(*known)).select("kind", F.explode("names")).distinct()
-    found = names.take(_MOST_COLUMNS + 1)
-    if len(found) > _MOST_COLUMNS:
-        raise ValueError(f"The files have over {_MOST_COLUMNS} different headers; are they all leaderboards?")
+def without_lineage(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name not in LINEAGE])
+
+
+def known_schemas(tables: Tables) -> dict[str, StructType]:
+    """The columns of the statistics tables at a location. For a table that it lacks, the usual ones."""
+    return {
+        kind: without_lineage(tables.read(kind).schema) if tables.has(kind) else usual
+        for kind, usual in schemas.STATS.items()
+    }
+
+
+def fitting_layouts(layouts: DataFrame) -> tuple[list[Row], DataFrame | None]:
+    """The kinds and names of the columns to extract, and the layouts that do not fit among them, if any.
+
+    If all layouts together are too wide for a table, those with a player id come first, and then the narrow ones.
+    """
+    precedence = F.struct(~F.array_contains("names", "idfg"), F.size("names"), "layout_id").alias("precedence")
+    names = layouts.where(F.col("kind").isin(*STATS_KINDS)).select(*_LAYOUT, precedence, F.explode("names").alias("name"))
+    first_uses = names.groupBy("kind", "name").agg(F.min("precedence").alias("first_use"))
+    columns = first_uses.orderBy("first_use").take(_WIDEST_SCHEMAS + 1)
+    if len(columns) <= _WIDEST_SCHEMAS:
+        return columns, None
+    columns = [column for column in columns if column.first_use != columns[-1].first_use]
+    admitted = literal_rows(layouts.sparkSession, [column[:2] for column in columns], "kind string, name string")
+    return columns, names.join(F.broadcast(admitted), ["kind", "name"], "left_anti").select(*_LAYOUT).distinct()
+
+
+def files_with_layouts(exports: DataFrame, layouts: DataFrame) -> DataFrame:
+    return _with_header(exports).select("file_path", "modified_at", *_LAYOUT).join(layouts, _LAYOUT, "left_semi")
+
+
+def found_schemas(columns: Sequence[Row], known: Mapping[str, StructType]) -> dict[str, StructType]:
+    """Per kind, the keys and the given columns. Columns that are not ``known`` are text."""
 
     def schema(kind: str) -> StructType:
-        present = {"idfg", "season", VOLUME_COLUMN[kind], *(name for of, name in found if of == kind)}
+        present = {"idfg", "season", VOLUME_COLUMN[kind], *(column.name for column in columns if column.kind == kind)}
         typed = [field for field in known[kind] if field.name in present]
         others = [StructField(name, StringType()) for name in sorted(present - set(known[kind].names))]
         return StructType(typed + others)
@@ -147,6 +178,23 @@ def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.select(*arrays, *LINEAGE).selectExpr(*picks, *LINEAGE)
 
 
+def _kept_lines(
+    exports: DataFrame, layouts: DataFrame, kind: str, schema: StructType, seasons: tuple[int, int], min_volume: float
+) -> DataFrame:
+    """The wanted lines as ``fields``, with the ``places`` at which their files have the schema's columns."""
+    places = F.transform(text_array(schema.names), lambda name: F.array_position("names", name).cast("int") - 1)
+    lines = _data_lines(exports.where(F.col("kind") == kind)).join(
+        layouts.where(F.col("kind") == kind).select("layout_id", places.alias("places")), "layout_id"
+    )
+    # Behind a generator, the filter below reads the split fields rather than splitting the line again.
+    split = lines.select(*LINEAGE, "places", F.explode(F.array(csv_text.fields(F.col("line")))).alias("fields"))
+
+    def column(name: str) -> Column:
+        return _field(F.lit(schema.names.index(name)), schema[name].dataType)
+
+    return split.where(_is_wanted(column, kind, seasons, min_volume))
+
+
 def stats_lines(
     exports: DataFrame,
     layouts: DataFrame,
@@ -160,14 +208,14 @@ def stats_lines(
 
     The columns are those of ``schema``, null where a file lacks one, followed by ``LINEAGE``.
     """
-    places = F.transform(text_array(schema.names), lambda name: F.array_position("names", name).cast("int") - 1)
-    lines = _data_lines(exports.where(F.col("kind") == kind)).join(
-        layouts.where(F.col("kind") == kind).select("layout_id", places.alias("places")), "layout_id"
-    )
-    # Behind a generator, the filter below reads the split fields rather than splitting the line again.
-    split = lines.select(*LINEAGE, "places", F.explode(F.array(csv_text.fields(F.col("line")))).alias("fields"))
+    return _typed(_kept_lines(exports, layouts, kind, schema, (first_season, last_season), min_volume), schema)
 
-    def column(name: str) -> Column:
-        return _field(F.lit(schema.names.index(name)), schema[name].dataType)
 
-    return _typed(split.where(_is_wanted(column, kind, (first_season, last_season), min_volume)), schema)
+def kept_fields(
+    exports: DataFrame, layouts: DataFrame, kind: str, schema: StructType, first_season: int, last_season: int
+) -> DataFrame:
+    """For each of the ``stats_lines`` and each ``column_name`` that its file has, the ``field`` as it was written."""
+    lines = _kept_lines(exports, layouts, kind, schema, (first_season, last_season), min_volume=1)
+    fields = F.transform("places", lambda place: F.when(place >= 0, F.coalesce(F.get("fields", place), F.lit(""))))
+    cells = lines.select(F.posexplode_outer(fields).alias("index", "field")).where("field is not null")
+    return cells.select(F.get(text_array(schema.names), "index").alias("column_name"), "field")

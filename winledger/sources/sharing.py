@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from winledger.functions.text import quoted
 from winledger.session import concurrently
 from winledger.sources.files import literal_path
-from winledger.sources.store import Store, Version
+from winledger.sources.store import COMMENT, Store, Version, description_note
 
 
 def export_tables(spark: SparkSession, location: str, folder: str) -> list[str]:
@@ -23,13 +23,20 @@ def _select_all(tables: Version, name: str) -> str:
     return " UNION ALL ".join(scans) or f"SELECT {nulls} LIMIT 0"
 
 
+def _comment(text: str | None) -> str:
+    return "" if text is None else " COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register_tables(spark: SparkSession, location: str, database: str) -> list[str]:
     """Point one view per table of a store, in a database of Spark's catalog, at that table's current files.
 
-    Nothing is copied. A dashboard that reads the views keeps seeing this version until they are registered again.
+    Nothing is copied, and descriptions become comments. A dashboard that reads the views keeps seeing this
+    version until they are registered again.
     """
     tables = Store(spark, location).current()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for name in tables.names():
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {_select_all(tables, name)}")
+        columns = ", ".join(quoted(field.name) + _comment(field.metadata.get(COMMENT)) for field in tables.schema(name))
+        view = f"{quoted(database)}.{quoted(name)} ({columns}){_comment(tables.notes.get(description_note(name)))}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(tables, name)}")
     return tables.names()

@@ -31,17 +31,21 @@ def snapshot_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return listing.selectExpr("path as file_name", f"_metadata.file_path as {FILE_URI}")
 
 
-def read_snapshot(spark: SparkSession, paths: Sequence[str], only_files: Sequence[str] | None = None) -> DataFrame:
+def read_snapshot(
+    spark: SparkSession, paths: Sequence[str], only_files: Sequence[str] | None = None, schema: StructType | None = None
+) -> DataFrame:
     """Parquet files or folders, or some of the files in them, with every column that any of the files has.
 
-    Subfolders such as ``season=2024`` give a column too. ``FILE_URI`` and ``ROW_NO`` are added.
+    Subfolders such as ``season=2024`` give a column too. ``FILE_URI`` and ``ROW_NO`` are added. A ``schema``
+    that is known already spares reading every footer first.
     """
     parts = []
     for root in (Location(spark, path) for path in paths):
         files = [str(root)] if only_files is None else [name for name in only_files if root.holds(name)]
         options = {"basePath": str(root)} if root.is_folder() else {}
         if files:
-            rows = spark.read.options(mergeSchema=True, **options).parquet(*map(literal_path, files))
+            reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
+            rows = reader.options(**options).parquet(*map(literal_path, files))
             parts.append(rows.selectExpr("*", f"_metadata.file_path as {FILE_URI}", f"_metadata.row_index as {ROW_NO}"))
     return union_all(parts)
 

@@ -26,12 +26,20 @@ from winledger.operators.frames import no_rows
 from winledger.operators.joins import lookup
 from winledger.sources.files import Location, literal_path
 
+# The key of a column's description in its metadata, as Spark names it.
+COMMENT = "comment"
+
 _WRITE = "_write"
 _PARTITION = "_partition"
 # Spark's name for the folder of null partition values. Unpartitioned tables are filed under it too.
 _NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def description_note(name: str) -> str:
+    """The note that says what a row of a table is."""
+    return f"description_of_{name}"
+
+
 class Version:
     """The tables and notes of a store at one moment. Later writes do not change what it reads."""
 
@@ -76,7 +84,8 @@ class Version:
         from_folders = [StructField(_WRITE, StringType()), StructField(_PARTITION, schema[column].dataType)]
         reader = self.spark.read.schema(StructType([*schema, *from_folders]))
         rows = reader.option("basePath", f"{self._location}/{name}").parquet(*map(literal_path, paths))
-        return rows.withColumn(column, F.col(_PARTITION)).drop(_WRITE, _PARTITION)
+        rows = rows.withColumn(column, F.col(_PARTITION)).withMetadata(column, schema[column].metadata)
+        return rows.drop(_WRITE, _PARTITION)
 
     def partitions(self, name: str) -> list[str]:
         return list(self._table(name)["folders"])
@@ -130,6 +139,10 @@ class Update(Version):
         for value in partitions:
             self._table(name)["folders"].pop(str(value), None)
 
+    def clear_folders(self, name: str, paths: Collection[str]) -> None:
+        for folders in self._table(name)["folders"].values():
+            folders[:] = [folder for folder in folders if f"{self._location}/{folder}" not in paths]
+
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection) -> None:
         """Empty the given partitions and add ``rows``. The files of other partitions stay as they are."""
         self.clear_partitions(name, partitions)
@@ -188,16 +201,23 @@ class Store:
         self.spark = spark
         self.location = Location(spark, location)
         self._versions = self.location / "_versions"
+        # A pattern that matches one more file with each update.
+        self.version_files = f"{literal_path(self._versions)}/*.json"
         self._publishing = threading.Lock()
 
-    def _latest(self) -> tuple[int, dict]:
-        name = self._versions.last_child("*.json")
-        if name is None:
-            return 0, {"tables": {}, "notes": {}}
-        return int(name.removesuffix(".json")), json.loads((self._versions / name).read_text())
+    def latest_number(self) -> int:
+        return int((self._versions.last_child("*.json") or "0").removesuffix(".json"))
+
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number:08d}.json"
+
+    def version(self, number: int) -> Version:
+        """The store as it was after that many updates."""
+        contents = json.loads(self._version_file(number).read_text()) if number else {"tables": {}, "notes": {}}
+        return Version(self.spark, self.location, contents)
 
     def current(self) -> Version:
-        return Version(self.spark, self.location, self._latest()[1])
+        return self.version(self.latest_number())
 
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
         return self.current().read(name, partitions)
@@ -205,14 +225,14 @@ class Store:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Publish everything that is written in the ``with`` block at its end, or nothing if it fails."""
-        base = self._latest()[1]
+        base = self.current().contents
         update = Update(self.spark, self.location, copy.deepcopy(base))
         yield update
         if update.contents != base:
             with self._publishing:
-                number, latest = self._latest()
-                contents = _merged(base, update.contents, latest)
-                (self._versions / f"{number + 1:08d}.json").create_text(json.dumps(contents))
+                number = self.latest_number()
+                contents = _merged(base, update.contents, self.version(number).contents)
+                self._version_file(number + 1).create_text(json.dumps(contents))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Publish one table in place of any earlier one, and return it as stored."""
@@ -220,10 +240,6 @@ class Store:
             update.replace(name, rows, partition_by)
         return update.read(name)
 
-    def all_writes(self, name: str) -> str:
-        """A pattern for every folder that was ever written for a partitioned table, to follow a log as a stream."""
-        return f"{literal_path(self.location)}/{name}/{_WRITE}=*/{_PARTITION}=*"
-
     def superseded_folders(self) -> list[str]:
         """Written folders that the current version does not use. Ask only while no job is writing."""
         version = self.current()

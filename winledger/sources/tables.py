@@ -23,23 +23,24 @@ class Tables:
     def _holds(self, name: str) -> bool:
         return self.published.has(name) or (self.location / f"{name}.parquet").exists()
 
-    def _owner(self, name: str) -> "Tables":
-        return self if self._base is None or self._holds(name) else self._base._owner(name)
+    def owner(self, name: str) -> "Tables":
+        """The first of this location and its bases that holds a table, or else the last of them."""
+        return self if self._base is None or self._holds(name) else self._base.owner(name)
 
     def locations(self) -> list[str]:
         """This location and those that it builds on."""
         return [str(self.location), *(self._base.locations() if self._base else ())]
 
     def has(self, name: str) -> bool:
-        return self._owner(name)._holds(name)
+        return self.owner(name)._holds(name)
 
     def paths(self, name: str) -> list[str]:
         """The Parquet files or folders that hold a table."""
-        owner = self._owner(name)
+        owner = self.owner(name)
         return owner.published.paths(name) if owner.published.has(name) else [f"{owner.location}/{name}.parquet"]
 
     def read(self, name: str) -> DataFrame:
-        owner = self._owner(name)
+        owner = self.owner(name)
         if owner.published.has(name):
             return owner.published.read(name)
         return self.spark.read.parquet(*map(literal_path, owner.paths(name)))

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from winledger.functions.file_names import WORKBOOK_SUFFIX, file_name, file_team_season
 from winledger.operators.sizing import use_all_cores
-from winledger.sources.files import landed_files
+from winledger.sources.landing import landed_files
 from winledger.sources.scratch import scratch_table
 from winledger.sources.tables import Tables
 from winledger.sources.xlsx import UNREADABLE, read_rows

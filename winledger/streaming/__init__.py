@@ -1,5 +1,6 @@
 """Streams that keep stored tables current while files and rows arrive.
 
 No row is ever too late for these jobs, so nothing could expire behind a watermark. State that grows with
-the data therefore lives in the stored tables, where a batch touches only the partitions that it concerns.
+the data therefore lives in the stored tables, where a batch appends its changes, or rewrites only the
+partitions that it concerns.
 """

@@ -10,8 +10,9 @@ from winledger import schemas
 from winledger.functions.numbers import or_zero
 from winledger.quality.load_audit import FAILED, LOAD_LOG, LOADED
 from winledger.sources.scratch import checkpoint
-from winledger.sources.store import Store, Update
-from winledger.streaming.runner import Output, maintain, stream_reader, table_stream
+from winledger.sources.store import Update
+from winledger.streaming.feeds import Feed, table_feed
+from winledger.streaming.runner import Output, maintain
 
 HOURLY_LOADS = "hourly_loads"
 EPISODES = "load_episodes"
@@ -28,39 +29,40 @@ def _week_of(column: str) -> str:
     return f"floor(unix_micros({column}) / {_WEEK_MICROS})"
 
 
-def load_log_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+def load_log_feed(spark: SparkSession, location: str, files_per_batch: int | None = None) -> Feed:
     """The log that the load job keeps beside the raw tables at a location, or else its ``load_log.parquet``."""
-    store = Store(spark, location)
-    if store.current().has(LOAD_LOG):
-        return stream_reader(spark, files_per_batch).schema(schemas.LOAD_LOG).parquet(store.all_writes(LOAD_LOG))
-    return table_stream(spark, location, LOAD_LOG, schemas.LOAD_LOG, files_per_batch)
+    return table_feed(spark, location, LOAD_LOG, schemas.LOAD_LOG, files_per_batch, is_log=True)
 
 
-def hourly_loads(load_log: DataFrame) -> DataFrame:
-    """Attempts, failures and rows per table and UTC hour, with an ``alert`` where loads often fail."""
-    attempts, failures = F.count("*"), F.count_if(F.col("status") == FAILED)
-    return (
-        load_log.groupBy("table_name", F.window("last_load_time", "1 hour")["start"].alias("hour_start"))
-        .agg(
-            attempts.alias("attempts"),
-            failures.alias("failures"),
-            or_zero(F.sum("rows_loaded")).alias("rows_loaded"),
-            or_zero(F.sum("error_count")).alias("error_count"),
-            (failures * _ATTEMPTS_PER_TOLERATED_FAILURE > attempts).alias("alert"),
-        )
+def _attempts_by_hour(load_log: DataFrame) -> DataFrame:
+    return load_log.select(
+        "table_name",
+        F.window("last_load_time", "1 hour")["start"].alias("hour_start"),
+        F.lit(1).alias("attempts"),
+        (F.col("status") == FAILED).cast("long").alias("failures"),
+        "rows_loaded",
+        "error_count",
     )
 
 
-def monitor_loads(load_log: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``hourly_loads`` current. Spark's state is just a row per table and hour."""
+def _hourly_totals(counts: DataFrame) -> DataFrame:
+    sums = (or_zero(F.sum(name)).alias(name) for name in ("attempts", "failures", "rows_loaded", "error_count"))
+    alert = F.col("failures") * _ATTEMPTS_PER_TOLERATED_FAILURE > F.col("attempts")
+    return counts.groupBy("table_name", "hour_start").agg(*sums).withColumn("alert", alert)
+
+
+def monitor_loads(load_log: Feed, target: str, every: str | None = None) -> StreamingQuery:
+    """Keep ``hourly_loads`` current: attempts, failures and rows per table and UTC hour, with an ``alert``."""
 
-    def store_changed_hours(batch: DataFrame, update: Update) -> None:
-        hours = checkpoint(batch)
-        update.replace_keys(HOURLY_LOADS, hours.select("table_name", "hour_start"), hours)
+    def add_to_hours(batch: DataFrame, update: Update) -> None:
+        added = checkpoint(_hourly_totals(batch))
+        weeks = update.partitions_of(HOURLY_LOADS, added)
+        hours = _hourly_totals(update.read(HOURLY_LOADS, weeks).unionByName(added))
+        update.replace_partitions(HOURLY_LOADS, hours, weeks)
 
-    counted = hourly_loads(load_log)
-    outputs = {HOURLY_LOADS: Output(counted.schema, _week_of("hour_start"), rebalance=True)}
-    return maintain(counted, target, "load_monitor", outputs, store_changed_hours, every)
+    attempts = load_log.transform(_attempts_by_hour)
+    outputs = {HOURLY_LOADS: Output(_hourly_totals(attempts.stream).schema, _week_of("hour_start"), rebalance=True)}
+    return maintain(attempts, target, "load_monitor", outputs, add_to_hours, every)
 
 
 def _combined(episodes: DataFrame, part: str) -> DataFrame:
@@ -114,7 +116,7 @@ def incidents(episodes: DataFrame) -> DataFrame:
 
 
 def track_retries(
-    load_log: DataFrame, target: str, every: str | None = None, gap: datetime.timedelta = RETRY_GAP
+    load_log: Feed, target: str, every: str | None = None, gap: datetime.timedelta = RETRY_GAP
 ) -> StreamingQuery:
     """Keep the table ``load_episodes`` current. A late attempt may extend an episode or join two.
 
@@ -130,6 +132,6 @@ def track_retries(
             episodes = join_episodes(update.read(EPISODES, weeks).unionByName(attempt_bursts(batch, gap)), gap)
             update.replace_partitions(EPISODES, episodes, weeks)
 
-    attempts = load_log.select(*_FILE, "status", "last_load_time")
-    outputs = {EPISODES: Output(attempt_bursts(attempts, gap).schema, _week_of("last_attempt"))}
+    attempts = load_log.transform(lambda rows: rows.select(*_FILE, "status", "last_load_time"))
+    outputs = {EPISODES: Output(attempt_bursts(attempts.stream, gap).schema, _week_of("last_attempt"))}
     return maintain(attempts, target, "load_retries", outputs, extend_episodes, every)

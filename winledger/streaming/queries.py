@@ -16,7 +16,7 @@ from winledger.sources.scratch import scratch_folder
 from winledger.sources.store import Store
 from winledger.sources.tables import Tables, read_table
 from winledger.streaming import load_log, validation, valuations, workbooks
-from winledger.streaming.runner import table_stream
+from winledger.streaming.feeds import table_feed
 
 
 def stream_workbook_ingest(
@@ -31,7 +31,7 @@ def stream_workbook_ingest(
     A rejected file replaces nothing, and neither does an older download that arrives late.
     """
     target = target or scratch_folder(spark, "stream")
-    files = workbooks.workbook_stream(spark, location, files_per_batch)
+    files = workbooks.workbook_feed(spark, location, files_per_batch)
     workbooks.ingest_workbooks(files, target, every).awaitTermination()
     stored = Store(spark, target).current()
     return (
@@ -59,10 +59,10 @@ def stream_team_efficiency(
     The statistics must be complete from the start. The totals then end exactly at those of the team mart.
     """
     target = target or scratch_folder(spark, "stream")
-    payroll = table_stream(spark, location, "payroll_players", schemas.PAYROLL_PLAYERS, files_per_batch)
+    payroll = table_feed(spark, location, "payroll_players", schemas.PAYROLL_PLAYERS, files_per_batch)
     stats = map(Tables(spark, location).read, STATS_KINDS)
     valuations.track_team_efficiency(payroll, *stats, target, every).awaitTermination()
-    return read_table(spark, target, valuations.TEAM_TOTALS).select(
+    return valuations.current_team_totals(Store(spark, target).current()).select(
         "team", "season", "total_salary", "total_war", "roster_size", "dollars_per_war", "war_per_million"
     )
 
@@ -80,9 +80,9 @@ def stream_player_valuation(
     """
     target = target or scratch_folder(spark, "stream")
     names = ("payroll_players", *STATS_KINDS)
-    streams = (table_stream(spark, location, name, schemas.RAW_TABLES[name], files_per_batch) for name in names)
-    valuations.track_valuations(*streams, target, every).awaitTermination()
-    return read_table(spark, target, valuations.VALUATIONS).select(
+    feeds = (table_feed(spark, location, name, schemas.RAW_TABLES[name], files_per_batch) for name in names)
+    valuations.track_valuations(*feeds, target, every).awaitTermination()
+    return valuations.current_valuations(Store(spark, target).current()).select(
         "player_id",
         "team",
         "season",
@@ -109,7 +109,7 @@ def stream_payroll_validation(
     This keeps repeats from double loads, unknown teams and implausible salaries away from the marts.
     """
     target = target or scratch_folder(spark, "stream")
-    payroll = table_stream(spark, location, "payroll_players", schemas.PAYROLL_PLAYERS, files_per_batch)
+    payroll = table_feed(spark, location, "payroll_players", schemas.PAYROLL_PLAYERS, files_per_batch)
     dim_teams = read_table(spark, location, "dim_teams")
     validation.validate_payroll(payroll, dim_teams, target, every).awaitTermination()
     stored = Store(spark, target).current()
@@ -130,7 +130,7 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Count load attempts per table and UTC hour, with an alert where over a fifth of them fail."""
     target = target or scratch_folder(spark, "stream")
-    attempts = load_log.load_log_stream(spark, location, files_per_batch)
+    attempts = load_log.load_log_feed(spark, location, files_per_batch)
     load_log.monitor_loads(attempts, target, every).awaitTermination()
     return read_table(spark, target, load_log.HOURLY_LOADS)
 
@@ -147,6 +147,6 @@ def stream_load_retries(
     Attempts at most half an hour apart belong together. The unresolved episodes are those that need a person.
     """
     target = target or scratch_folder(spark, "stream")
-    attempts = load_log.load_log_stream(spark, location, files_per_batch)
+    attempts = load_log.load_log_feed(spark, location, files_per_batch)
     load_log.track_retries(attempts, target, every).awaitTermination()
     return load_log.incidents(read_table(spark, target, load_log.EPISODES))

@@ -1,15 +1,16 @@
-"""Reading tables as streams, and applying each micro-batch to a store exactly once."""
+"""Applying each micro-batch of a stream to a store exactly once."""
 
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from winledger.sources.files import Location, literal_path
+from winledger.operators.frames import union_all
 from winledger.sources.scratch import scratch_scope
 from winledger.sources.store import Store, Update
+from winledger.streaming.feeds import Feed
 
 BUCKETS = "spark.winledger.buckets"
 _CORES_PER_BUCKET = 8
@@ -35,41 +36,21 @@ def bucketed_output(spark: SparkSession, schema: StructType, key: str) -> Output
     return Output(schema, f"concat(season, '-', pmod(xxhash64({key}), {buckets}))", rebalance=True)
 
 
-def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader whose batches take ``files_per_batch`` files, or by default all that have arrived."""
-    # By default Spark passes over files that are a week older than the newest, as a restored download may be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def table_stream(
-    spark: SparkSession, location: str, name: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in the folder ``<name>.parquet``, or that one file, as a stream."""
-    folder = Location(spark, location)
-    folder.require_folder()
-    # Some writers, such as pandas, store every integer in 64 bits. Reading them as that suits both kinds of file.
-    stored = [StructField(field.name, LongType()) if field.dataType == IntegerType() else field for field in schema]
-    reader = stream_reader(spark, files_per_batch).schema(StructType(stored))
-    # Only as a glob pattern may the path of a stream name a single file.
-    return reader.parquet(f"{literal_path(folder)}/{{{name}.parquet}}").to(schema)
-
-
 def maintain(
-    stream: DataFrame,
+    feed: Feed,
     target: str,
     job: str,
     outputs: Mapping[str, Output],
     apply_batch: Callable[[DataFrame, Update], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Create those ``outputs`` that the store at ``target`` lacks, and start applying a stream to them.
+    """Create those ``outputs`` that the store at ``target`` lacks, and start applying a feed to them.
 
     The stream ends when all input that is there has been read, unless ``every`` gives an interval such as
     '5 minutes'. A batch's tables are published together with its number, so when Spark replays a batch
     after a stop, it is recognised. The stream's checkpoint lies in the store, as the two belong together.
     """
-    store, last_batch = Store(stream.sparkSession, target), f"last_batch_of_{job}"
+    store, last_batch = Store(feed.stream.sparkSession, target), f"last_batch_of_{job}"
     with store.update() as update:
         for name, output in outputs.items():
             update.ensure(name, output.schema, output.partition_by, rebalance=output.rebalance)
@@ -77,12 +58,11 @@ def maintain(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession), store.update() as update:
             if batch_id > update.notes.get(last_batch, -1):
-                apply_batch(batch, update)
-                update.notes[last_batch] = batch_id
-            else:
-                # The tables have this batch already, but Spark's own state only advances by running it.
-                batch.write.format("noop").mode("append").save()
+                rows = union_all([batch, feed.fetch(update, job)]) if feed.fetch else batch
+                if not (feed.fetch and rows.isEmpty()):
+                    apply_batch(rows, update)
+                    update.notes[last_batch] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
+    writer = feed.stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store.location}/_checkpoints/{job}")

@@ -13,6 +13,8 @@ from winledger.operators.joins import lookup
 from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Update
+from winledger.streaming.deltas import append_delta, may_be_among
+from winledger.streaming.feeds import Feed
 from winledger.streaming.runner import Output, maintain
 from winledger.warehouse.staging import is_excluded_id
 
@@ -55,7 +57,7 @@ def _with_outcome(rows: DataFrame, accepted_before: DataFrame) -> DataFrame:
 
 
 def validate_payroll(
-    payroll_players: DataFrame, dim_teams: DataFrame, target: str, every: str | None = None
+    payroll_players: Feed, dim_teams: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every arriving row to ``payroll_accepted`` or, with its outcome, to ``payroll_quarantine``."""
 
@@ -64,13 +66,13 @@ def validate_payroll(
         identity = {"fingerprint": row_digest(schemas.PAYROLL_PLAYERS), "row_id": F.monotonically_increasing_id()}
         # Row ids only stay the same from one read to the next once they are written down.
         rows = scratch_table(with_problem(batch, dim_teams).withColumns(identity), "arrivals")
-        judged = _with_outcome(rows, update.read(ACCEPTED, update.partitions_of(ACCEPTED, rows)))
-        passes = F.col("outcome") == "accepted"
-        routes = {ACCEPTED: passes, QUARANTINE: ~passes}
-        concurrently(update.spark, lambda table: update.append(table, judged.where(routes[table])), routes)
+        accepted_before = update.read(ACCEPTED).where(may_be_among("fingerprint", rows.select("fingerprint")))
+        judged, passes = _with_outcome(rows, accepted_before), F.col("outcome") == "accepted"
+        routes = [(ACCEPTED, judged.where(passes), ["fingerprint"]), (QUARANTINE, judged.where(~passes), ["source_file"])]
+        concurrently(update.spark, lambda route: append_delta(update, *route), routes)
 
     outputs = {
-        ACCEPTED: Output(StructType([*schemas.PAYROLL_PLAYERS, StructField("fingerprint", BinaryType())]), "season"),
+        ACCEPTED: Output(StructType([*schemas.PAYROLL_PLAYERS, StructField("fingerprint", BinaryType())])),
         QUARANTINE: Output(StructType([*schemas.PAYROLL_PLAYERS, StructField("outcome", StringType())])),
     }
     return maintain(payroll_players, target, "payroll_validation", outputs, sort_rows, every)

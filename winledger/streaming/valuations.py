@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, LongType, StructType
 
-from winledger.functions import metrics
 from winledger.functions.numbers import exact
-from winledger.operators.frames import no_rows, require_present, union_tagged
+from winledger.operators.frames import no_rows, require_present
 from winledger.operators.joins import lookup
 from winledger.operators.sizing import is_small
 from winledger.sources.scratch import scratch_table
-from winledger.sources.store import Update
-from winledger.streaming.runner import bucketed_output, maintain
+from winledger.sources.store import Update, Version
+from winledger.streaming.deltas import VERSION, append_delta, latest_versions, may_be_among, next_version
+from winledger.streaming.feeds import Feed, tagged_feeds
+from winledger.streaming.runner import Output, maintain
 from winledger.warehouse.players import PLAYER_SEASON
 from winledger.warehouse.staging import stg_batting, stg_payroll_players, stg_pitching
 from winledger.warehouse.teams import TEAM_SEASON, team_cost_per_war
@@ -22,21 +23,19 @@ from winledger.warehouse.valuations import (
     PITCHING_MEASURES,
     dollars_per_war_qualified,
     payroll_stats_join,
+    plain_valuations,
 )
 
-TEAM_TOTALS = "team_efficiency"
-VALUATIONS = "player_valuations"
+TEAM_TOTALS = "team_total_deltas"
+VALUATIONS = "player_valuation_deltas"
 _ARRIVALS = "valuation_inputs"
 
-# The sums are stored as decimals too, so adding batch after batch ends exactly at the team mart's values.
-_TEAM_TOTALS_SCHEMA = """
-    team string, season int, total_salary double, total_war double, roster_size long, dollars_per_war double,
-    war_per_million double, exact_salary decimal(38, 6), exact_war decimal(38, 6)
-"""
+# The sums are stored as decimals, so adding batch after batch ends exactly at the team mart's values.
+_TEAM_TOTALS_SCHEMA = "team string, season int, roster_size long, total_salary decimal(38, 6), total_war decimal(38, 6)"
 
 
 def _salaries(payroll_players: DataFrame) -> DataFrame:
-    """What a valuation needs of a payroll stream. Narrowing the stream itself lets its scan skip the rest."""
+    """What a valuation needs of the payroll."""
     return require_present(stg_payroll_players(payroll_players), "salary").select(*PAYROLL_COLUMNS)
 
 
@@ -44,73 +43,83 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*TEAM_SEASON).agg(*(F.sum(name).alias(name) for name in rows.drop(*TEAM_SEASON).columns))
 
 
+def _stats_for(salaries: DataFrame, batting: DataFrame, pitching: DataFrame) -> list[DataFrame]:
+    """The staged statistics. For a few salaries, only their players' are read and shuffled."""
+    if not is_small(salaries):
+        return [stg_batting(batting), stg_pitching(pitching)]
+    is_wanted = may_be_among("idfg", salaries.select(F.col("player_id").try_cast("long")))
+    batting, pitching = (
+        stats.where(is_wanted) if isinstance(stats.schema["idfg"].dataType, IntegralType) else stats
+        for stats in (batting, pitching)
+    )
+    players = F.broadcast(salaries.select(*PLAYER_SEASON))
+    return [stats.join(players, PLAYER_SEASON, "left_semi") for stats in (stg_batting(batting), stg_pitching(pitching))]
+
+
 def track_team_efficiency(
-    payroll_players: DataFrame, batting: DataFrame, pitching: DataFrame, target: str, every: str | None = None
+    payroll_players: Feed, batting: DataFrame, pitching: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``team_efficiency`` current for a payroll stream and complete statistics."""
-    all_stats = stg_batting(batting), stg_pitching(pitching)
+    """Keep ``current_team_totals`` current for arriving payroll and complete statistics."""
 
     def add_to_totals(batch: DataFrame, update: Update) -> None:
-        stats = all_stats
-        if is_small(batch):
-            # Picking out the batch's players first keeps a few new rows from shuffling all the statistics.
-            players = F.broadcast(batch.select(*PLAYER_SEASON))
-            stats = [side.join(players, PLAYER_SEASON, "left_semi") for side in all_stats]
-        amounts = dollars_per_war_qualified(payroll_stats_join(batch, *stats)).select(
+        salaries = scratch_table(batch, "salaries")
+        matched = payroll_stats_join(salaries, *_stats_for(salaries, batting, pitching))
+        amounts = dollars_per_war_qualified(matched).select(
             *TEAM_SEASON,
             F.lit(1).alias("roster_size"),
-            exact("salary").alias("exact_salary"),
-            exact("total_war").alias("exact_war"),
+            exact("salary").alias("total_salary"),
+            exact("total_war").alias("total_war"),
         )
-        added = scratch_table(_summed(amounts), "added-totals")
-        teams = added.select(*TEAM_SEASON)
-        stored = update.read(TEAM_TOTALS, update.partitions_of(TEAM_TOTALS, teams))
-        so_far = stored.join(teams, teams.columns, "left_semi").select(*added.columns)
-        totals = _summed(so_far.union(added)).selectExpr(
-            "*", "double(exact_salary) as total_salary", "double(exact_war) as total_war"
-        )
-        update.replace_keys(TEAM_TOTALS, teams, team_cost_per_war(totals))
+        append_delta(update, TEAM_TOTALS, _summed(amounts), TEAM_SEASON, _summed)
+
+    outputs = {TEAM_TOTALS: Output(StructType.fromDDL(_TEAM_TOTALS_SCHEMA))}
+    return maintain(payroll_players.transform(_salaries), target, "team_efficiency", outputs, add_to_totals, every)
+
 
-    output = bucketed_output(batting.sparkSession, StructType.fromDDL(_TEAM_TOTALS_SCHEMA), "team")
-    return maintain(_salaries(payroll_players), target, "team_efficiency", {TEAM_TOTALS: output}, add_to_totals, every)
+def current_team_totals(stored: Version) -> DataFrame:
+    """Each team's qualified pay, wins and cost per win, as far as ``track_team_efficiency`` has come."""
+    doubles = {name: F.col(name).cast("double") for name in ("total_salary", "total_war")}
+    return team_cost_per_war(_summed(stored.read(TEAM_TOTALS)).withColumns(doubles))
 
 
 def _valued(inputs: DataFrame) -> DataFrame:
-    sides = (inputs.where(F.col("source") == source) for source in ("payroll", "batting", "pitching"))
-    return payroll_stats_join(*sides).withColumns(
-        {
-            "war_tier": metrics.war_tier("total_war"),
-            "dollars_per_war": metrics.cost_per_war("salary", "total_war"),
-        }
-    )
+    return plain_valuations(*(inputs.where(F.col("source") == source) for source in ("payroll", "batting", "pitching")))
+
+
+def _latest_valuations(deltas: DataFrame) -> DataFrame:
+    return latest_versions(deltas, PLAYER_SEASON)
 
 
 def _revalue(batch: DataFrame, update: Update) -> None:
     """Value the batch's payroll rows, and anew all earlier ones of the player-seasons in the batch."""
-    earlier = update.read(_ARRIVALS, update.partitions_of(_ARRIVALS, batch))
-    arrived = update.read_folders(_ARRIVALS, update.append(_ARRIVALS, batch))
+    earlier = update.read(_ARRIVALS)
+    arrived = append_delta(update, _ARRIVALS, batch, PLAYER_SEASON)
     players = require_present(arrived, "player_id").select(*PLAYER_SEASON).distinct()
-    valuations = _valued(lookup(earlier, players, PLAYER_SEASON, "left_semi").unionByName(arrived))
-    update.replace_keys(VALUATIONS, players, valuations)
+    earlier = earlier.where(may_be_among("player_id", players.select("player_id")))
+    concerned = scratch_table(lookup(earlier, players, PLAYER_SEASON, "left_semi"), "earlier-inputs")
+    valuations = _valued(concerned.unionByName(arrived)).withColumn(VERSION, F.lit(next_version(update, VALUATIONS)))
+    append_delta(update, VALUATIONS, valuations, PLAYER_SEASON, _latest_valuations)
 
 
 def track_valuations(
-    payroll_players: DataFrame, batting: DataFrame, pitching: DataFrame, target: str, every: str | None = None
+    payroll_players: Feed, batting: Feed, pitching: Feed, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``player_valuations`` current for three streams that may interleave in any way.
+    """Keep ``current_valuations`` current for three feeds that may interleave in any way.
 
     A salary is valued on arrival, at first perhaps without statistics. A join of streams could not take
     that row back when statistics follow, so the inputs are kept and the player-season is valued again.
     """
-    spark = payroll_players.sparkSession
-    streams = {
-        "payroll": _salaries(payroll_players),
-        "batting": stg_batting(batting, [*PLAYER_SEASON, "war", *BATTING_MEASURES]),
-        "pitching": stg_pitching(pitching, [*PLAYER_SEASON, "war", *PITCHING_MEASURES]),
-    }
-    inputs = union_tagged(streams, "source")
-    outputs = {
-        _ARRIVALS: bucketed_output(spark, inputs.schema, "player_id"),
-        VALUATIONS: bucketed_output(spark, _valued(no_rows(spark, inputs.schema)).schema, "player_id"),
+    feeds = {
+        "payroll": payroll_players.transform(_salaries),
+        "batting": batting.transform(lambda rows: stg_batting(rows, [*PLAYER_SEASON, "war", *BATTING_MEASURES])),
+        "pitching": pitching.transform(lambda rows: stg_pitching(rows, [*PLAYER_SEASON, "war", *PITCHING_MEASURES])),
     }
+    inputs = tagged_feeds(feeds, "source")
+    valuations = _valued(no_rows(inputs.stream.sparkSession, inputs.stream.schema))
+    outputs = {_ARRIVALS: Output(inputs.stream.schema), VALUATIONS: Output(valuations.schema.add(VERSION, LongType()))}
     return maintain(inputs, target, "player_valuation", outputs, _revalue, every)
+
+
+def current_valuations(stored: Version) -> DataFrame:
+    """The valuation of every salary, as far as ``track_valuations`` has come."""
+    return _latest_valuations(stored.read(VALUATIONS)).drop(VERSION)

@@ -8,33 +8,35 @@ from winledger.extract.payroll import accepted_files, extract_tables, rejected_f
 from winledger.plans.merges import DOWNLOADS, apply_downloads
 from winledger.plans.payroll_extract import REJECTED_FILES
 from winledger.sources import workbooks
-from winledger.sources.files import landed_files
 from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Update
 from winledger.sources.tables import Tables
-from winledger.streaming.runner import Output, bucketed_output, maintain, stream_reader, table_stream
+from winledger.streaming.deltas import append_delta
+from winledger.streaming.feeds import Feed, folder_feed, table_feed
+from winledger.streaming.runner import Output, bucketed_output, maintain
 
 
-def workbook_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+def workbook_feed(spark: SparkSession, location: str, files_per_batch: int | None = None) -> Feed:
     """The downloads that arrive at a location: in its ``payroll_workbooks`` table, or else in its folders."""
     if Tables(spark, location).has("payroll_workbooks"):
-        return table_stream(spark, location, "payroll_workbooks", schemas.PAYROLL_WORKBOOKS, files_per_batch)
-    return landed_files(spark, location, workbooks.WORKBOOK_PATTERN, stream_reader(spark, files_per_batch))
+        return table_feed(spark, location, "payroll_workbooks", schemas.PAYROLL_WORKBOOKS, files_per_batch)
+    return folder_feed(spark, location, workbooks.WORKBOOK_PATTERN, files_per_batch)
 
 
 def _ingest(batch: DataFrame, update: Update) -> None:
     decoded = scratch_table(workbooks.decode_workbooks(batch), "sheet-rows")
     outcomes = workbooks.file_outcomes(decoded)
     apply_downloads(update, accepted_files(outcomes), extract_tables(workbooks.sheet_rows(decoded)))
-    update.append(REJECTED_FILES, rejected_files(outcomes))
+    append_delta(update, REJECTED_FILES, rejected_files(outcomes), ["file_path"])
 
 
-def ingest_workbooks(files: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def ingest_workbooks(files: Feed, target: str, every: str | None = None) -> StreamingQuery:
     """Keep the three raw payroll tables at each team-season's newest usable workbook.
 
     Unusable files replace nothing and are listed in ``rejected_files``.
     """
-    outputs = {name: bucketed_output(files.sparkSession, schema, "team") for name, schema in schemas.PAYROLL.items()}
+    spark = files.stream.sparkSession
+    outputs = {name: bucketed_output(spark, schema, "team") for name, schema in schemas.PAYROLL.items()}
     outputs[DOWNLOADS] = Output(schemas.PAYROLL_DOWNLOADS, "season")
     outputs[REJECTED_FILES] = Output(schemas.REJECTED_FILES)
     return maintain(files, target, "workbook_ingest", outputs, _ingest, every)

@@ -9,9 +9,10 @@ from winledger import schemas
 from winledger.operators.sizing import use_all_cores
 from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
-from winledger.sources.store import Store
+from winledger.sources.store import Store, description_note
 from winledger.sources.tables import Tables
 from winledger.warehouse import players, staging, teams, valuations
+from winledger.warehouse.descriptions import MART_DESCRIPTIONS, described
 
 
 class Model(NamedTuple):
@@ -37,18 +38,23 @@ MARTS = {
     "dollars_per_war": Model(valuations.dollars_per_war, _PAY_AND_STATS, "season"),
     "dollars_per_war_qualified": Model(valuations.dollars_per_war_qualified, ("dollars_per_war",), "season"),
     "team_war_value": Model(
-        teams.team_war_value, ("dollars_per_war_qualified", "stg_payroll_summary", "dim_teams"), "season"
+        teams.team_war_value, ("qualified_valuations", "stg_payroll_summary", "dim_teams"), "season"
     ),
-    "dim_players": Model(players.dim_players, ("dollars_per_war",)),
+    "dim_players": Model(players.dim_players, ("valuations",)),
 }
 
+# For readers that need no market rate. Each is its mart where that is at hand, and else cheaper to compute.
+_STAND_INS = {"valuations": "dollars_per_war", "qualified_valuations": "dollars_per_war_qualified"}
+
 _MODELS = {
     **STAGING_VIEWS,
     **MARTS,
+    "valuations": Model(valuations.plain_valuations, _PAY_AND_STATS),
+    "qualified_valuations": Model(valuations.dollars_per_war_qualified, ("valuations",)),
     "player_seasons": Model(players.player_seasons, _PAY_AND_STATS),
     "team_pay": Model(players.team_pay, ("stg_payroll_players",)),
     "team_shares": Model(players.team_shares, _PAY_AND_STATS),
-    "team_seasons": Model(teams.team_seasons, ("dollars_per_war_qualified", "dim_teams")),
+    "team_seasons": Model(teams.team_seasons, ("qualified_valuations", "dim_teams")),
 }
 
 # Everything that can be looked up by name.
@@ -68,6 +74,7 @@ class Warehouse:
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        name = self._preferred(name)
         if name not in self._frames:
             self._frames[name] = self._find(name)
         return self._frames[name]
@@ -76,6 +83,12 @@ class Warehouse:
         """Use ``rows`` for a table in all models that are looked up from now on."""
         self._frames[name] = rows
 
+    def _is_at_hand(self, name: str) -> bool:
+        return name in self._frames or self.is_stored(name)
+
+    def _preferred(self, name: str) -> str:
+        return _STAND_INS[name] if name in _STAND_INS and self._is_at_hand(_STAND_INS[name]) else name
+
     def _find(self, name: str) -> DataFrame:
         if self.is_stored(name):
             return self.source.read(name)
@@ -92,8 +105,13 @@ class Warehouse:
         return model.build(*self.tables(model.inputs).values(), **options)
 
     def materialize(self, name: str, store: Store, **options) -> DataFrame:
-        """Replace a mart in a store, and use the stored rows for SQL and for all later models."""
-        self[name] = store.replace(name, self.compute(name, **options), MARTS[name].partition_by)
+        """Replace a mart and its descriptions in a store, and use the stored rows for SQL and for all later models."""
+        rows = self.compute(name, **options)
+        with store.update() as update:
+            update.create(name, described(name, rows.schema), MARTS[name].partition_by)
+            update.append(name, rows)
+            update.notes[description_note(name)] = MART_DESCRIPTIONS[name]
+        self[name] = update.read(name)
         self.publish_views([name])
         return self[name]
 
@@ -104,7 +122,8 @@ class Warehouse:
         """
         name, kept = "dollars_per_war", {*valuations.CORE_COLUMNS, *columns}
         if not self.is_stored(name):
-            rows = self[name]
+            rows = self["valuations"]
+            rows = rows if kept.issubset(rows.columns) else self[name]
             self[name] = scratch_table(rows.select(*(column for column in rows.columns if column in kept)), name)
         return self
 
@@ -114,7 +133,7 @@ class Warehouse:
         return self
 
     def _unread_raw_tables(self, name: str) -> set[str]:
-        if name in self._frames or self.is_stored(name):
+        if self._is_at_hand(self._preferred(name)):
             return set()
         return set().union(*map(self._unread_raw_tables, _MODELS[name].inputs)) if name in _MODELS else {name}
 

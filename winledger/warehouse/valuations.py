@@ -10,6 +10,7 @@ from winledger.functions import metrics
 from winledger.functions.numbers import or_zero
 from winledger.operators.frames import require_present
 from winledger.operators.joins import left_join
+from winledger.sources.scratch import scratch_table
 from winledger.warehouse.players import PLAYER_SEASON
 
 PAYROLL_COLUMNS = ("player_id", "player_name", "team", "season", "contract_status", "salary", "aav", "age")
@@ -51,6 +52,11 @@ def market_rates(matched: DataFrame) -> DataFrame:
     return matched.groupBy("season").agg(F.avg(metrics.cost_per_war("salary", "total_war")).alias(MARKET_RATE))
 
 
+def stored_market_rates(valuations: DataFrame) -> DataFrame:
+    """Each season's price of a win, as the rows of the valuation mart carry it."""
+    return valuations.groupBy("season").agg(F.max(MARKET_RATE).alias(MARKET_RATE))
+
+
 def attach_market_rate(matched: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the season's rate to every row.
 
@@ -59,9 +65,19 @@ def attach_market_rate(matched: DataFrame, rates: DataFrame) -> DataFrame:
     return matched.join(F.broadcast(rates), "season", "left").select(*matched.columns, MARKET_RATE)
 
 
+def plain_valuations(payroll: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
+    """The rows of ``dollars_per_war`` with tier and cost per win. Without a market rate, that takes one pass."""
+    return payroll_stats_join(payroll, batting, pitching).withColumns(
+        {"war_tier": metrics.war_tier("total_war"), "dollars_per_war": metrics.cost_per_war("salary", "total_war")}
+    )
+
+
 def dollars_per_war(payroll: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
-    """The valuation of every paid payroll row: cost per win, market rate, surplus and tier."""
-    matched = payroll_stats_join(payroll, batting, pitching)
+    """The valuation of every paid payroll row: cost per win, market rate, surplus and tier.
+
+    The join is stored, so that it runs once for the rows and for the rates, which read three of its columns.
+    """
+    matched = scratch_table(payroll_stats_join(payroll, batting, pitching), "matched")
     return attach_market_rate(matched, market_rates(matched)).withColumns(
         {
             "war_tier": metrics.war_tier("total_war"),
