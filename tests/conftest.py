@@ -45,15 +45,21 @@ def as_if_huge(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+def generated_tables(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """A generated league of 30 teams with the usual dirt."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
