@@ -12,6 +12,7 @@ SINGLE_PAGES = {
     "<p>a&nbsp;&#66;&#x43; \n\t&eacute; &amp &am &lt;p&gt;": "a BC é & &am <p>",
     "<P>one<b>two</P><p>th</b>ree<br>four<ul><li>five<li>six</ul></div>seven": "onetwo\nthree\nfour\nfive\nsix\nseven",
     '<head><title>t</title><script>"</p>"</script><body><!-- <p>x --><p title="a>b">kept<style>p{}</style>': "kept",
+    f"&#{'0' * 5000}65;&#{'9' * 5000};&#xD800;": "A\ufffd\ufffd",
     "<p>cut off <a href='x": "cut off",
     "<p>open comment<!-- to the end": "open comment",
     "<header>Site</header><nav>Menu</nav><p>Text<span class=adLabel>Ad</span> on<aside>Side</aside>": "Text on",
@@ -24,6 +25,12 @@ SINGLE_PAGES = {
     "<section><h1>Title</h1>A rather long opening part</section><section>More</section><div>Box</div>": (
         "Title\nA rather long opening part\nMore"
     ),
+    "<div><h1>Title</h1><div><p>First part<p>Second part</div></div><div>" + "<div><p>A reader's view</div>" * 9: (
+        "Title\nFirst part\nSecond part"
+    ),
+    "<div class='x has-comments'><div class=post-header><h2>Title</h2></div>Bare text</div><div>Box</div>": (
+        "Title\nBare text"
+    ),
     "<table><tr><td>a<td>b<tr><td>c</table><svg/><p>after": "a\nb\nc\nafter",
     "<div>" * 30_000 + "deep" + "</span>" * 30_000: "deep",
     "<p>" + "word " * 400_000 + "<p>end": "word " * 399_999 + "word\nend",

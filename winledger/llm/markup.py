@@ -19,6 +19,9 @@ _TAG = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Elements that start a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -56,11 +59,15 @@ class Element:
     characters: int = 0
     link_characters: int = 0
     links: int = 0
+    has_blocks: bool = False
     has_headline: bool = False
     has_main: bool = False
     # The texts and subtree hashes directly below, while the element is open.
     content: list[str] = field(default_factory=list)
 
+    def holds(self, other: "Element") -> bool:
+        return self.start <= other.start and other.end <= self.end
+
 
 def text_hash(text: str) -> int:
     """A hash that fits a signed 64-bit column."""
@@ -94,7 +101,8 @@ class Page:
         self._close_through("")
 
     def _add_text(self, source: str) -> None:
-        self.runs.append(text := html.unescape(source))
+        text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+        self.runs.append(text)
         if text := text.strip():
             self._current.content.append(text)
             self._current.characters += len(text)
@@ -132,6 +140,7 @@ class Page:
             parent.characters += element.characters
             parent.link_characters += element.link_characters
             parent.links += element.links
+            parent.has_blocks |= element.has_blocks or element.tag in BLOCKS
             parent.has_headline |= element.has_headline
             parent.has_main |= element.has_main
         self._open_tags[element.tag] -= 1

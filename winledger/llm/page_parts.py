@@ -4,11 +4,14 @@ This covers what counting cannot see: adverts and comments that differ on every
 """
 
 import re
+from collections import Counter
 from collections.abc import Mapping
 
 from winledger.llm.markup import BLOCKS, Element, Page
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# A class such as 'has-comments' or 'tag-social' tells what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Tags, ARIA roles, and words in class names and ids that mark something other than the article.
@@ -24,6 +27,8 @@ _SURROUNDING_WORDS = frozenset(
     "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# Words that make a header the article's own.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _LINK_LIST_SHARE = 0.7
 
 
@@ -42,39 +47,59 @@ def _is_main(element: Element) -> bool:
 def is_surrounding(element: Element, page: Page, in_article: bool) -> bool:
     """Whether an element is a menu, header, footer, sidebar, notice, advert, form or comment, or is hidden."""
     # A wrapper of the whole layout may well be a form, or be named after the sidebar that it has.
-    wraps_article = element.has_main or element.has_headline and 2 * element.characters > page.root.characters
+    is_most_of_page = 2 * element.characters > page.root.characters
+    wraps_article = element.has_main or element.has_headline and (is_most_of_page or is_article(element))
     if wraps_article or element.tag in ("html", "body"):
         return False
     names = set()
     if element.attributes:
         attributes = _attributes(element)
-        names = set(map(str.lower, _NAME_PART.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")))
+        naming = _QUALIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+        names = set(map(str.lower, _NAME_PART.findall(naming)))
         is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         if is_hidden or attributes.get("role") in _SURROUNDING_ROLES:
             return True
     if element.tag in _SURROUNDING_TAGS or not names.isdisjoint(_SURROUNDING_WORDS):
         return True
-    is_link_list = element.links > 1 and element.link_characters >= _LINK_LIST_SHARE * element.characters
-    is_header = element.tag == "header" or "header" in names
-    return not in_article and (is_header or is_link_list and element.tag in BLOCKS and not element.has_headline)
+    if in_article:
+        return False
+    if element.tag == "header" or "header" in names:
+        return element.parent.tag != "main" and names.isdisjoint(_ARTICLE_WORDS)
+    is_mostly_links = element.links > 1 and element.link_characters >= _LINK_LIST_SHARE * element.characters
+    return is_mostly_links and element.tag in BLOCKS and not element.has_headline
+
+
+def _headed_box(scope: Element, remaining: Mapping[Element, int]) -> Element:
+    """The smallest element around the longest series of paragraphs and its heading; without one, the scope."""
+    inside, own_text = [element for element in remaining if scope.holds(element)], Counter()
+    for box in (element for element in inside if element.has_blocks):
+        own_text[box] += remaining[box]
+        own_text[box.parent] -= remaining[box]
+    box = max(inside, key=own_text.__getitem__)
+    for tag in ("h1", "h2"):
+        if headings := [element for element in inside if element.tag == tag and element.start < box.end]:
+            while not box.holds(headings[-1] if tag == "h1" else headings[0]):
+                box = box.parent
+            return box
+    return scope
 
 
 def article_elements(page: Page, remaining: Mapping[Element, int]) -> list[Element]:
     """The elements that hold the article, given how many characters remain in each that was not deleted.
 
-    These are the marked articles that have a headline; else those without one, or the marked main part, if they
-    are more than teasers; else the smallest box around a headline with most of the text; else the whole page.
+    These are the marked articles that have a headline; else those without one, if they are more than teasers;
+    else the box with the heading and most paragraphs, within the marked main part if there is one.
     """
-    total = remaining[page.root]
+    headlines, total = [element for element in remaining if element.tag == "h1"], remaining[page.root]
     articles = [element for element, left in remaining.items() if left and is_article(element)]
     if headed := [element for element in articles if element.has_headline]:
         return headed
-    for marked in (articles, list(filter(_is_main, remaining))):
-        if marked and 3 * sum(map(remaining.get, marked)) >= total:
-            return [*marked, *(element for element in remaining if element.tag == "h1")]
-    boxes = [e for e, left in remaining.items() if e.has_headline and e.tag != "h1" and 3 * left > 2 * total]
-    if not boxes or boxes[-1] is page.root:
-        return [page.root]
-    # An article may go on in further boxes of the same kind.
-    box = boxes[-1]
-    return [e for e in remaining if (e.parent, e.tag, e.attributes) == (box.parent, box.tag, box.attributes)]
+    if articles and 3 * sum(map(remaining.get, articles)) >= total:
+        return articles + headlines
+    main_parts = (element for element, left in remaining.items() if _is_main(element) and 3 * left >= total)
+    box = _headed_box(next(main_parts, page.root), remaining)
+    boxes = [box]
+    if box.attributes or box.tag == "section":
+        # An article may go on in further boxes of the same kind.
+        boxes = [e for e in remaining if (e.parent, e.tag, e.attributes) == (box.parent, box.tag, box.attributes)]
+    return boxes if box.has_headline else boxes + headlines
