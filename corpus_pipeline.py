@@ -5,12 +5,15 @@ Each stage takes a session, the documents that the stage before kept, and the fo
 counts as empty, ids may be null or repeat, and no rows in means no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from winledger.llm.decontamination import drop_contaminated
 from winledger.llm.queries import QUALITY_THRESHOLD, labelled_quality_classifier, packed_pieces, read_texts
 from winledger.llm.simhash import drop_near_duplicates
-from winledger.sources.scratch import scratch_table
+from winledger.session import build_session
+from winledger.sources.scratch import scratch_scope, scratch_table
 from winledger.sources.tables import read_table
 
 
@@ -48,3 +51,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
