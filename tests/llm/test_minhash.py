@@ -55,8 +55,8 @@ def test_odd_rows_as_columns(spark):
     minhash = OnePermutationMinHash()
     own, blank = minhash.fingerprint("text"), minhash.fingerprint(F.lit(""))
     respaced = minhash.fingerprint(F.concat(F.lit("\n"), F.replace("text", F.lit(" "), F.lit(" \t"))))
-    others = (respaced, blank, F.lit(None).cast("binary"))
-    compared = documents(spark, ODD_DOCUMENTS).select(F.length(own), *(minhash.likeness(own, other) for other in others))
+    likenesses = (minhash.likeness(own, other) for other in (respaced, blank, F.lit(None).cast("binary")))
+    compared = documents(spark, ODD_DOCUMENTS).select(F.length(own), *likenesses)
     for (_, text), (size, to_respaced, to_blank, to_null) in zip(ODD_DOCUMENTS, compared.collect(), strict=True):
         assert (size, to_respaced, to_null) == (128, 1, None)
         assert to_blank < 0.1 if (text or "").strip() else to_blank == 1

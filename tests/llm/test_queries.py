@@ -36,11 +36,12 @@ QUESTION = "Which of the nine tin geese flew over the old mill on the first day
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
+def answers(spark, tmp_path_factory):
     """Schema and rows of every query on odd and on empty tables. Several run at once, as each is mostly planning."""
     items, labels = [(10, "two words"), (9, "words"), (None, None)], [(3, 1), (4, None), (None, 0)]
     odd = {"documents": ODD_DOCUMENTS, "pages": ODD_PAGES, "benchmark": items, "labels": labels}
-    folders = {name: write_tables(tmp_path_factory.mktemp(name), **rows) for name, rows in (("odd", odd), ("empty", {}))}
+    tables = {"odd": odd, "empty": {}}
+    folders = {name: write_tables(tmp_path_factory.mktemp(name), **rows) for name, rows in tables.items()}
 
     def run(query, folder):
         result = query(spark.newSession(), folder)
@@ -51,8 +52,8 @@ def results(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", LEADING_COLUMNS, ids=lambda query: query.__name__)
-def test_every_row_gets_its_result_and_empty_tables_give_none(results, query):
-    (schema, rows), on_empty = (results[query, tables].result() for tables in ("odd", "empty"))
+def test_every_row_gets_its_result_and_empty_tables_give_none(answers, query):
+    (schema, rows), on_empty = (answers[query, tables].result() for tables in ("odd", "empty"))
     assert schema.startswith(LEADING_COLUMNS[query]) and on_empty == (schema, [])
     first_rows = [row for row in rows if LEADING_COLUMNS[query] != PIECES or row.start == 0]
     given = Counter(row[0] for row in (ODD_PAGES if schema.startswith("page_id") else ODD_DOCUMENTS))
@@ -61,9 +62,9 @@ def test_every_row_gets_its_result_and_empty_tables_give_none(results, query):
     assert Counter(row[0] for row in first_rows) == given - dropped
 
 
-def test_reported_values(results, byte_bpe, word_bpe):
+def test_reported_values(answers, byte_bpe, word_bpe):
     def row(query, key):
-        return next(row for row in results[query, "odd"].result()[1] if row[0] == key)
+        return next(row for row in answers[query, "odd"].result()[1] if row[0] == key)
 
     assert row(queries.page_texts, 2)[2:4] == ("é🙂", 2)
     assert row(queries.benchmark_overlap, 4)[1:] == (2, 2, 2, hashlib.sha256(b"10,9").hexdigest(), True)
@@ -75,9 +76,9 @@ def test_reported_values(results, byte_bpe, word_bpe):
     assert row(queries.near_duplicates, 2)[1:] == ("0" * 16, 0)
     assert row(queries.url_verdicts, 2)[1:5] == ("example.org", "/es/1", "example.org/es/", "block")
 
-    scores = results[queries.language_model_scores, "odd"].result()[1]
+    scores = answers[queries.language_model_scores, "odd"].result()[1]
     assert {score.train_tokens for score in scores} == {sum(score.n_tokens for score in scores if not score.held_out)}
-    for folds, rows in ((7, scores), (4, results[queries.quality_scores, "odd"].result()[1])):
+    for folds, rows in ((7, scores), (4, answers[queries.quality_scores, "odd"].result()[1])):
         expected = [row.doc_id is not None and zlib.crc32(str(row.doc_id).encode()) % folds == 2 for row in rows]
         assert [row.held_out for row in rows] == expected
 

@@ -40,7 +40,7 @@ def test_a_number_is_read_without_those_before_it():
     assert np.array_equal(values_at(levels, np.arange(90_000, 100_000)), numbers[90_000:])
 
 
-def test_the_files_hold_all_documents_in_order_and_answer_for_any_position(spark, word_bpe, tmp_path, setting, any_size):
+def test_files_hold_all_documents_in_order_and_answer_for_any_position(spark, word_bpe, tmp_path, setting, any_size):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = ODD_DOCUMENTS + [(1000 - number, prose(number, 25)) for number in range(120)]
     write_token_files(documents(spark, rows), str(tmp_path / "ids"), word_bpe.path, end_id=2, segment_tokens=300)

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -186,6 +185,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     A null or empty document has no words, and such an item has no window. Every document row is returned, also
     if its id is null or repeats. A repeated item id is listed once; an item without id hits but is not listed.
+    Other columns are ignored, and an empty table gives no rows. An empty benchmark hits nothing.
     """
     windows, scanned, occurrences = _search(docs, benchmark, matching)
     occurrences = scratch_table(occurrences, "occurrences")
@@ -200,7 +200,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Keep the rows in which ``find_contamination`` finds nothing, which includes null and empty texts."""
+    """Keep the rows in which ``find_contamination`` finds nothing, which includes null and empty texts.
+
+    Only the text decides, so ids may be null or repeat. Rows keep all their columns, and an empty table stays empty.
+    """
     _, _, occurrences = _search(docs, benchmark, matching)
     contaminated = scratch_table(occurrences.select("digest").distinct(), "contaminated")
     keyed = docs.select(F.struct("*").alias("row"), text_digest("text").alias("digest"))

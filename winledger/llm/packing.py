@@ -101,6 +101,7 @@ def pack_documents(
 
     A null or empty text is a piece of just the end id. Rows with null or repeated ids are each packed. A task
     takes its documents in the order of id and text, so a retried task builds the same sequences.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("The capacity must be positive, and the slack must not be negative")

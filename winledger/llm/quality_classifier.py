@@ -30,7 +30,7 @@ class QualityClassifier:
         return per_text(text, self.network.probabilities, DoubleType())
 
     def drop_rejected(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """Keep the rows whose ``text`` scores at least ``threshold``."""
+        """Keep the rows whose ``text`` scores at least ``threshold``, with all their columns and repeats."""
         return docs.where(self.score("text") >= threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -56,7 +56,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
     agreed = stated.groupBy("doc_id").agg(F.avg("label").alias("label"))
     chosen = lookup(docs.select("doc_id"), agreed, ["doc_id"], "inner").distinct().orderBy(draw).limit(max_documents)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = labelled.select(draw.alias("draw"), "label", per_text("text", spread_chunks, BinaryType()).alias("chunks"))
+    chunks = per_text("text", spread_chunks, BinaryType())
+    examples = labelled.select(draw.alias("draw"), "label", chunks.alias("chunks"))
     # An id that comes with several texts is represented by one of them.
     return examples.groupBy("draw", "label").agg(F.min("chunks").alias("chunks"))
 

@@ -55,6 +55,7 @@ def near_duplicate_groups(
     Fingerprints that differ in ``max_distance`` bits or fewer are linked, and a group is all that links connect.
     Texts without words are linked like any others. Every row is returned, also if its id is null or repeats;
     ``component_id`` is null only in a group that has no id at all.
+    Other columns are ignored, and an empty table gives no rows.
     """
     rows = scratch_table(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "fingerprints")
     grouped = _with_group_minimum(rows, F.col("doc_id"), max_distance, bucket_limit)
@@ -67,6 +68,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``near_duplicate_groups``: the one with the smallest id.
 
     Null ids rank last. Among equal ids the texts decide, and of rows equal in both id and text any one stays.
+    Null, empty and blank texts are one group. Rows keep all their columns, and an empty table stays empty.
     """
     identity = text_digest(F.to_json(F.struct("doc_id", text_digest("text").alias("text")))).alias("identity")
     rows = docs.select("doc_id", identity, simhash("text", shingle_words).alias("fingerprint"))

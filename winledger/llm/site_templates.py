@@ -52,7 +52,7 @@ def _blocks(runs: Iterable[str | None]) -> Iterator[str]:
     return ("".join(block) for is_break, block in groupby(runs, lambda run: run is None) if not is_break)
 
 
-def _survey(source: bytes) -> tuple[int, list[int]]:
+def _outline(source: bytes) -> tuple[int, list[int]]:
     """A hash that copies of the page's article share, from headlines and longest block, and the subtree hashes."""
     page = Page(source.decode(errors="replace"))
     headlines = [str(element.digest) for element in page.elements if element.tag == "h1"]
@@ -63,11 +63,11 @@ def _survey(source: bytes) -> tuple[int, list[int]]:
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """For each ``host`` with a template: its ``host_pages``, the recurring ``subtrees`` and their ``page_counts``."""
-    survey_type = DataType.fromDDL("struct<article: long, subtrees: array<long>>")
-    survey = per_text("html", lambda sources: list(map(_survey, sources)), survey_type)
+    outline_type = DataType.fromDDL("struct<article: long, subtrees: array<long>>")
+    outline = per_text("html", lambda sources: list(map(_outline, sources)), outline_type)
     hosted = pages.select(url_host("url").alias("host"), "html").where("host != ''")
-    surveyed = hosted.select("host", survey.alias("survey"))
-    seen = surveyed.select("host", "survey.article", F.explode_outer("survey.subtrees").alias("subtree")).distinct()
+    outlined = hosted.select("host", outline.alias("outline"))
+    seen = outlined.select("host", "outline.article", F.explode_outer("outline.subtrees").alias("subtree")).distinct()
     counts = seen.groupBy("host", "subtree").agg(F.count("subtree").alias("pages"))
     counts = scratch_table(counts.where(F.col("pages") >= recurrence.min_pages), "subtree-counts")
 
@@ -116,6 +116,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     feeds in page order. Null or empty ``html`` gives an empty text. A page whose ``url`` is null or has no host
     belongs to no site and is cleaned by its markup alone. Every row is returned; repeated ones count once.
+    Other columns are ignored, and an empty table gives no rows.
     """
     templates = scratch_table(site_templates(pages, recurrence), "site-templates")
     sources = pages.select("page_id", "url", url_host("url").alias("host"), utf8("html").alias("text"))

@@ -192,19 +192,21 @@ class LanguageModel:
 
         A null or empty text is one end token. Unknown tokens count as seen zero times, so scores are always
         finite. Every row is returned, also if its id is null or repeats. Only rare tokens are shuffled.
+        Other columns are ignored, and an empty table gives no rows.
         """
-        tree = WorkerCopy(self.tree)
-        partial = per_text("text", lambda texts: tree.get().partial_scores(texts), DataType.fromDDL(_PARTIAL_SCORE_TYPE))
+        tree, partial_type = WorkerCopy(self.tree), DataType.fromDDL(_PARTIAL_SCORE_TYPE)
+        partial = per_text("text", lambda texts: tree.get().partial_scores(texts), partial_type)
         scored = docs.select("doc_id", partial.alias("partial"))
         # The row numbers are stored before two plans rely on them.
         scored = scored.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "partial.*")
         scored = scratch_table(scored, "partial-scores")
 
         known = scored.select("row_no", F.explode("rare_tokens").alias("key")).join(self.vocabulary, "key")
-        rare = known.groupBy("row_no").agg(F.count("*").alias("known"), F.sum(F.log10(F.expr("count + 1"))).alias("seen"))
-        n_rare, log_total = F.size("rare_tokens"), math.log10(self.train_tokens + self.distinct_tokens + 1)
-        frequent = scored.withColumn("n_rare", n_rare).drop("rare_tokens")
-        base_score = F.col("root_score") + F.coalesce("seen", F.lit(0.0)) - F.col("n_rare") * log_total
+        log_counts = F.sum(F.log10(F.col("count") + 1)).alias("log_counts")
+        rare = known.groupBy("row_no").agg(F.count("*").alias("known"), log_counts)
+        frequent = scored.withColumn("n_rare", F.size("rare_tokens")).drop("rare_tokens")
+        log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
+        base_score = F.col("root_score") + F.coalesce("log_counts", F.lit(0.0)) - F.col("n_rare") * log_total
         return frequent.join(rare, "row_no", "left").select(
             "doc_id",
             "n_tokens",

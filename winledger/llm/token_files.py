@@ -112,6 +112,7 @@ def write_token_files(
 
     A null or empty text is just the end id. Null ids come last, and rows with the same id are all written, in an
     order that their texts decide. A document of more than ``segment_tokens`` ids is a segment by itself.
+    Other columns are ignored, and an empty table gives files without documents.
     """
     spark = docs.sparkSession
     segments = _segments(docs, WorkerCopy(DocumentEncoder(tokenizer_file, end_id)), segment_tokens)

@@ -170,6 +170,7 @@ def judge_urls(
     A null URL, or one without ``://``, has an empty host and path and is judged as such. Every row is returned,
     and equal URLs get equal verdicts. If the rules block no URL, the model blocks none; if they only block, it
     blocks all. With too few ruled URLs to hold any out, the log ratio is used uncalibrated.
+    Other columns are ignored, and an empty table gives no rows.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = located.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("fitting"))
