@@ -26,6 +26,8 @@ ORDERED = [
     "payroll_concentration",
     "corrected_team_value",
 ]
+# These list the columns of tables, which even empty ones have.
+COLUMNS_LISTED = {"mart_data_dictionary": 95, "stats_schema_evolution": 117 + 116}
 QUERIES_AT_ONCE = 5
 
 
@@ -59,7 +61,7 @@ def test_query_agrees_with_its_sql(request, results, tables, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 @pytest.mark.parametrize("tables", ["empty"])
 def test_other_queries_give_no_rows_for_empty_tables(results, tables, name):
-    assert results[name, tables].result().num_rows == 0
+    assert results[name, tables].result().num_rows == COLUMNS_LISTED.get(name, 0)
 
 
 @pytest.mark.parametrize("name", [*SALTED, *ORDERED])

@@ -1,6 +1,7 @@
 """Streams must end at the batch result, however the input is cut up, ordered and interrupted."""
 
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from winledger.operators.frames import literal_rows
 from winledger.plans.raw_load import find_snapshots, load_raw_tables
 from winledger.sources.files import Location
 from winledger.sources.store import Store
-from winledger.streaming import deltas, feeds, load_log, queries, runner, valuations
+from winledger.streaming import deltas, feeds, load_log, queries, runner, valuations, workbooks
 
 STREAMED_TABLES = {
     "stream_team_efficiency": ["payroll_players"],
@@ -114,6 +115,23 @@ def test_workbooks_can_arrive_as_files_in_a_folder_that_starts_empty(spark, tmp_
         assert [row.file_path for row in Store(spark, target).read("rejected_files").collect()] == ["Crows-2024.xlsx"]
 
 
+def test_a_running_stream_notices_a_file_that_spark_overlooks(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    target = Store(spark, str(tmp_path / "raw"))
+    running = workbooks.ingest_workbooks(workbooks.workbook_feed(spark, str(inbox)), str(target.location), "1 second")
+    try:
+        while running.isActive and not running.lastProgress:
+            time.sleep(0.1)
+        idle_version = target.latest_number()
+        (inbox / ".Owls-2024.xlsx").touch()
+        deadline = time.monotonic() + 90
+        while running.isActive and target.latest_number() == idle_version and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        running.stop()
+    assert [row.file_path for row in target.read("rejected_files").collect()] == [".Owls-2024.xlsx"]
+
+
 def test_streams_follow_the_tables_of_the_load_job_until_those_are_rewritten(spark, awkward, tmp_path):
     landing, raw, names = tmp_path / "landing", str(tmp_path / "raw"), list(STREAMED_TABLES)[:3]
     Store(spark, raw).replace("dim_teams", spark.read.parquet(f"{awkward}/dim_teams.parquet"))

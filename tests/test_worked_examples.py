@@ -18,7 +18,8 @@ TABLES = {
     "payroll_players": [
         pay("1", 10e6, "Owls", 2023, contract="3yr/$30M", future_salaries='{"2024": 1e7, "2026": "FREE AGENT"}'),
         pay("2", 1e6, "Owls", 2023, contract_status=PRE_ARBITRATION, future_salaries='{"2024": "ARB 1"}'),
-        pay("3", 6e6, "Geese", 2023, contract="2yr/$9M", aav=4e6, future_salaries='{"2024": 5e6, "2025": "FREE AGENT"}'),
+        pay("3", 6e6, "Geese", 2023, contract="2yr/$9M", aav=4e6,
+            future_salaries='{"2024": 5e6, "2025": "FREE AGENT"}'),
         pay("4", 2e6, "Geese", 2023, contract="2yr/$9M", future_salaries='{"2024": 7e6, "2025": "FREE AGENT"}'),
         pay("1", 10e6, contract="3yr/$30M", aav=10.05e6, future_salaries='{"2025": 1e7, "2026": "FREE AGENT"}'),
         *[pay("2", 4e6, contract_status=ARBITRATION)] * 2,

@@ -17,7 +17,8 @@ _PROMISE_TOLERANCE = 0.01
 
 def _flagged(is_suspect: Column, salary: Column, count_name: str) -> list[Column]:
     """Aggregates for the rows that may hold a typing error, and their pay. They count in all other figures too."""
-    return [F.count_if(is_suspect).alias(count_name), or_zero(F.sum(F.when(is_suspect, salary))).alias("flagged_salary")]
+    pay = or_zero(F.sum(F.when(is_suspect, salary)))
+    return [F.count_if(is_suspect).alias(count_name), pay.alias("flagged_salary")]
 
 
 def arbitration_raises(player_seasons: DataFrame) -> DataFrame:

@@ -189,8 +189,8 @@ def _load_afresh(store: Store, table: str, paths: Sequence[str]) -> bool:
             create_raw_tables(update, {table: schema})
             update.notes[_source_note(table)] = list(paths)
             if paths:
-                files = snapshots.snapshot_files(store.spark, paths)
-                attempt = _append_files(update, table, files, snapshots.read_snapshot(store.spark, paths, schema=schema))
+                rows = snapshots.read_snapshot(store.spark, paths, schema=schema)
+                attempt = _append_files(update, table, snapshots.snapshot_files(store.spark, paths), rows)
                 _log_attempts(update, table, [attempt.log_entries])
     except _SPARK_ERRORS as error:
         with store.update() as update:

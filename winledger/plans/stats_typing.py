@@ -44,7 +44,8 @@ def widen_stats(
         layouts, found = admit_exports(extraction, exports, {kind: tables.schema(kind) for kind in STATS_KINDS})
 
         def widen(kind: str) -> list[tuple]:
-            stored, fields = tables.schema(kind), leaderboards.kept_fields(exports, layouts, kind, found[kind], *seasons)
+            stored = tables.schema(kind)
+            fields = leaderboards.kept_fields(exports, layouts, kind, found[kind], *seasons)
             profiles = {name: (count, inferred) for name, count, inferred in sorted(column_profiles(fields).collect())}
             added = [
                 StructField(name, DataType.fromDDL(inferred or "string"))

@@ -55,7 +55,7 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def files_where(self, is_wanted: Callable[[str, int], bool]) -> Iterator[tuple[str, int, int]]:
-        """Relative path, size and time in milliseconds of each file below this folder that is wanted by the first two."""
+        """Relative path, size and time in milliseconds of the files below, as far as path and size are wanted."""
         listing, folder = self._file_system.listFiles(self._path, True), self._text.rstrip("/") + "/"
         while listing.hasNext():
             status = listing.next()

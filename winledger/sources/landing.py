@@ -8,7 +8,6 @@ Arrow's file systems, as Spark has no way to.
 import fnmatch
 import itertools
 import re
-from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa

@@ -119,7 +119,8 @@ def fitting_layouts(layouts: DataFrame) -> tuple[list[Row], DataFrame | None]:
     If all layouts together are too wide for a table, those with a player id come first, and then the narrow ones.
     """
     precedence = F.struct(~F.array_contains("names", "idfg"), F.size("names"), "layout_id").alias("precedence")
-    names = layouts.where(F.col("kind").isin(*STATS_KINDS)).select(*_LAYOUT, precedence, F.explode("names").alias("name"))
+    of_stats = layouts.where(F.col("kind").isin(*STATS_KINDS))
+    names = of_stats.select(*_LAYOUT, precedence, F.explode("names").alias("name"))
     first_uses = names.groupBy("kind", "name").agg(F.min("precedence").alias("first_use"))
     columns = first_uses.orderBy("first_use").take(_WIDEST_SCHEMAS + 1)
     if len(columns) <= _WIDEST_SCHEMAS:

@@ -68,7 +68,10 @@ def validate_payroll(
         rows = scratch_table(with_problem(batch, dim_teams).withColumns(identity), "arrivals")
         accepted_before = update.read(ACCEPTED).where(may_be_among("fingerprint", rows.select("fingerprint")))
         judged, passes = _with_outcome(rows, accepted_before), F.col("outcome") == "accepted"
-        routes = [(ACCEPTED, judged.where(passes), ["fingerprint"]), (QUARANTINE, judged.where(~passes), ["source_file"])]
+        routes = [
+            (ACCEPTED, judged.where(passes), ["fingerprint"]),
+            (QUARANTINE, judged.where(~passes), ["source_file"]),
+        ]
         concurrently(update.spark, lambda route: append_delta(update, *route), routes)
 
     outputs = {
