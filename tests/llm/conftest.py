@@ -1,27 +1,7 @@
-from typing import NamedTuple
-
 import pytest
-from tokenizers import Tokenizer
 
+from tests.llm.support import Vocabulary
 from winledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from winledger.llm.tokenizing import tokenizer_path
-
-
-class Vocabulary(NamedTuple):
-    """A tokenizer file, and the library's own reading of it."""
-
-    path: str
-    tokenizer: Tokenizer
-
-    @staticmethod
-    def named(name: str) -> "Vocabulary":
-        return Vocabulary(tokenizer_path(name), Tokenizer.from_file(tokenizer_path(name)))
-
-    def ids(self, text: str | None) -> tuple[int, ...]:
-        return tuple(self.tokenizer.encode(text or "", add_special_tokens=False).ids)
-
-    def __repr__(self) -> str:
-        return self.path
 
 
 @pytest.fixture(scope="session")

@@ -4,13 +4,16 @@ import random
 import zlib
 from collections import Counter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from winledger.llm.tokenizing import tokenizer_path
 from winledger.operators.frames import literal_rows
 
 TABLES = {
@@ -29,6 +32,23 @@ CLASHING_NAMES = (
 _SYLLABLES = "an ble ché do er fu gü hi in jo ka lü me ño or pa qui re st th un ve wa xe yo zu".split()
 
 
+class Vocabulary(NamedTuple):
+    """A tokenizer file, and the library's own reading of it."""
+
+    path: str
+    tokenizer: Tokenizer
+
+    @staticmethod
+    def named(name: str) -> "Vocabulary":
+        return Vocabulary(tokenizer_path(name), Tokenizer.from_file(tokenizer_path(name)))
+
+    def ids(self, text: str | None) -> tuple[int, ...]:
+        return tuple(self.tokenizer.encode(text or "", add_special_tokens=False).ids)
+
+    def __repr__(self) -> str:
+        return self.path
+
+
 def prose(seed, words: int) -> str:
     """Sentences of invented words."""
     draw = random.Random(seed)

@@ -8,13 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.conftest import Vocabulary
-from tests.llm.support import ODD_DOCUMENTS, ODD_TEXTS, documents, executed_plan, prose
+from tests.llm.support import ODD_DOCUMENTS, ODD_TEXTS, Vocabulary, documents, executed_plan, prose
 from winledger.llm import tokenizing
 from winledger.llm.token_counts import MergeTable, TokenCounter, token_count
 from winledger.llm.tokenizing import DocumentEncoder, load_tokenizer, tokenizer_path
 
-TRICKY_PARTS = [*" \n\t\r.,'!-0aAsß\u00a0\u2009\u3000\x85\x1f\u0301é中🙂Σ", "'ll", "the", "<|endoftext|>", "  ", "\n\n"]
+TRICKY_PARTS = [*" \n\t\r.,'!%-0aAsßİ\xa0\u2009\u3000\x85\x1f\u0301é中🙂Σ"]
+TRICKY_PARTS += ["'ll", "the", "<|endoftext|>", "  ", "\n\n"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8")).map("".join), min_size=1)
 
 
@@ -58,10 +58,12 @@ def test_any_texts(any_bpe, encoder, counter, texts):
     assert counter.count(utf8(texts)).tolist() == list(map(len, expected))
 
 
-def test_odd_texts_with_a_cache_that_overflows(any_bpe, encoder, counter, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 50)
+def test_odd_texts_with_a_cache_that_overflows(any_bpe, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 7)
+    monkeypatch.setattr(tokenizing, "_POOL_BYTES", 400_000)
+    encoder, counter = DocumentEncoder(any_bpe.path, end_id=2), TokenCounter(any_bpe.path)
     expected = [any_bpe.ids(text) for text in ODD_TEXTS]
-    for _ in range(2):
+    for _ in range(4):
         assert encoded(encoder, ODD_TEXTS) == [(*ids, 2) for ids in expected]
         assert counter.count(utf8(ODD_TEXTS)).tolist() == list(map(len, expected))
 

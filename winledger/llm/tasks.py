@@ -17,7 +17,7 @@ from winledger.llm.arrays import portions
 Value = TypeVar("Value")
 
 # A task's working arrays are a few dozen times as large as the texts that it has in hand.
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 _LEAST_BYTES_PER_TEXT = 256
 _KEYS_PER_PARTIAL_COUNT = 3 << 20
 
@@ -53,7 +53,7 @@ def _text_portions(texts: pa.Array) -> Iterator[slice]:
 
 
 def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """A few megabytes of rows at a time: their other columns, and the values of their binary ``text``."""
+    """About a megabyte of rows at a time: their other columns, and the values of their binary ``text``."""
     for batch in batches:
         for rows in _text_portions(batch["text"]):
             yield batch[rows].drop_columns("text"), batch["text"][rows].to_pylist()

@@ -112,7 +112,7 @@ class TokenCounter:
         longest_first = sorted((token.content for token in added), key=len, reverse=True)
         self._added_token = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
-    def _count_pieces(self, pieces: list[str]) -> list[int]:
+    def _count_pieces(self, pieces: list[str]) -> np.ndarray:
         split = pre_tokenizer(self._tokenizer)
         pre_tokens, bounds, added_tokens = [], [0], []
         for piece in pieces:
@@ -121,12 +121,10 @@ class TokenCounter:
                 pre_tokens += split(stretch)
             bounds.append(len(pre_tokens))
             added_tokens.append(len(stretches) - 1)
-        return (row_sums(self._merges.count(pre_tokens), np.array(bounds)) + np.array(added_tokens, int)).tolist()
+        return row_sums(self._merges.count(pre_tokens), np.array(bounds)) + np.array(added_tokens, int)
 
     def count(self, texts: Sequence[bytes]) -> np.ndarray:
-        pieces = self._cache.cut(texts)
-        counts = np.array(self._cache.results(pieces.distinct, self._count_pieces), np.int64)
-        return row_sums(counts[pieces.choices], pieces.bounds)
+        return row_sums(*self._cache.numbers(texts, self._count_pieces))
 
 
 def token_count(text: Column | str, tokenizer_file: str) -> Column:

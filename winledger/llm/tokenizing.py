@@ -8,29 +8,41 @@ tokenizer that does not allow the cuts is given whole texts.
 import os
 import string
 from collections.abc import Callable, Sequence
-from itertools import product
+from itertools import chain, pairwise, product
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from winledger.llm.arrays import lengths_of, ranges, row_bounds
+from winledger.llm.arrays import lengths_of, ranges, row_bounds, scramble
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 690_000
-_LONGEST_REMEMBERED_PIECE = 48
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 128
+
+# A worker's cache takes 32 bytes per slot, and its pool of ids is started afresh beyond this size.
+_CACHE_SLOTS = 1_500_000
+_POOL_BYTES = 28 << 20
+_FURTHER_PROBES = 7
+# The key of a piece is its bytes, filled up with zeros, and its length in the last place. Row n keeps n bytes.
+_KEY_BYTES = 24
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
 
 # Unicode's white space beyond ASCII, with the Mongolian vowel separator that older versions counted too.
 _WIDE_SPACES = "\x85\xa0\u1680\u180e" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _ENDS_WIDE_SPACE = np.isin(np.arange(1 << 16), [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Punctuation that ends a word. The apostrophe may belong to one, and bars and brackets to a special token.
+_MARKS = '!"#$%&()*,.:;?'
+_FLAG_MARKS = bytes(chr(code) in _MARKS for code in range(256))
 
 # Each kind of character before and after each kind of cut.
-_AROUND_CUTS = (["a", "Zé", "7", "!", "中"], [" ", "\n", "  ", "\n\n", " \n", ".", ", "], ["b", "'s", "8", ".", ""])
+_AROUND_CUTS = (
+    ["a", "Zé", "7", "!", "中"],
+    [" ", "\n", "  ", "\n\n", " \n", ", ", *_MARKS],
+    ["b", "'s", "8", ".", ""],
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -60,33 +72,24 @@ def pre_tokenizer(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
     return pre_tokens
 
 
-class Pieces(NamedTuple):
-    """Texts cut into pieces. ``choices`` index ``distinct``, and ``bounds`` divide them among the texts."""
-
-    distinct: list[bytes]
-    choices: np.ndarray
-    bounds: np.ndarray
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow a visible character, and the commas and stops that follow a letter."""
+def _word_ends(text: bytes) -> np.ndarray:
+    """The spaces and line feeds that follow a visible character, and the marks that follow a letter."""
+    data = np.frombuffer(text, np.uint8)
     blanks = np.flatnonzero(((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (data[1:-1] > ord(" "))) + 2
     after_wide_space = _ENDS_WIDE_SPACE[data[blanks - 2].astype(np.intp) << 8 | data[blanks - 1]]
-    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    marks = np.flatnonzero(np.frombuffer(text.translate(_FLAG_MARKS), bool)[1:]) + 1
     return np.concatenate([blanks[~after_wide_space], marks[_IS_LETTER[data[marks - 1]]]])
 
 
-def _cut(texts: Sequence[bytes], at_words: bool) -> Pieces:
+def _cut(texts: Sequence[bytes], at_words: bool) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts end to end, the bounds between their pieces, and the number of each text's first piece."""
     data, text_bounds = b"".join(texts), row_bounds(lengths_of(texts))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_bounds] = True
     if at_words:
-        is_cut[_word_ends(np.frombuffer(data, np.uint8))] = True
+        is_cut[_word_ends(data)] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    encoded = pieces.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Pieces(distinct, encoded.indices.to_numpy().astype(np.intp), np.searchsorted(cuts, text_bounds))
+    return data, cuts, np.searchsorted(cuts, text_bounds)
 
 
 def _allows_word_cuts(tokenizer: Tokenizer) -> bool:
@@ -94,8 +97,8 @@ def _allows_word_cuts(tokenizer: Tokenizer) -> bool:
     pre_tokens = pre_tokenizer(tokenizer)
 
     def pieces_of(text: str) -> list[str]:
-        pieces = _cut([text.encode()], at_words=True)
-        return [pieces.distinct[choice].decode() for choice in pieces.choices]
+        data, cuts, _ = _cut([text.encode()], at_words=True)
+        return [data[start:stop].decode() for start, stop in pairwise(cuts)]
 
     def is_unchanged(text: str) -> bool:
         return pre_tokens(text) == [part for piece in pieces_of(text) for part in pre_tokens(piece)]
@@ -106,27 +109,67 @@ def _allows_word_cuts(tokenizer: Tokenizer) -> bool:
     return all(is_unchanged("x " + "".join(sample)) for sample in product(*_AROUND_CUTS))
 
 
-class PieceCache:
-    """Cuts texts as a tokenizer allows, and remembers a result for a bounded number of short pieces."""
+def _piece_keys(data: bytes, cuts: np.ndarray) -> np.ndarray:
+    """Three 64-bit words per piece, which tell all pieces apart that are shorter than a key."""
+    lengths = np.minimum(np.diff(cuts), _KEY_BYTES)
+    keys = sliding_window_view(np.frombuffer(data + bytes(_KEY_BYTES), np.uint8), _KEY_BYTES)[cuts[:-1]]
+    keys.view(np.uint64)[:] &= _KEY_MASKS.take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._at_words = _allows_word_cuts(tokenizer)
-        self._results: dict[bytes, object] = {}
 
-    def cut(self, texts: Sequence[bytes]) -> Pieces:
-        return _cut(texts, self._at_words)
+def _differ(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    first, second, third = map(np.not_equal, keys.T, others.T)
+    return first | second | third
 
-    def results(self, pieces: list[bytes], compute: Callable[[list[str]], Sequence]) -> list:
-        """The result for each piece. ``compute`` gets the new ones, with invalid UTF-8 replaced."""
-        known = self._results
-        results = list(map(known.get, pieces))
-        missing = [index for index, result in enumerate(results) if result is None]
-        computed = compute([pieces[index].decode(errors="replace") for index in missing])
-        for index, result in zip(missing, computed, strict=True):
-            results[index] = result
-            if len(pieces[index]) <= _LONGEST_REMEMBERED_PIECE and len(known) < _REMEMBERED_PIECES:
-                known[pieces[index]] = result
-        return results
+
+class PieceCache:
+    """Cuts texts as a tokenizer allows, and remembers a number for short pieces in a table of fixed size.
+
+    A piece takes the first free one of a few slots that its hash picks, or else displaces the last. A slot holds
+    the piece itself, so a clash costs time but changes no result.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.cuts_at_words = _allows_word_cuts(tokenizer)
+        self._slots: np.ndarray | None = None
+
+    def clear(self) -> None:
+        self._slots = None
+
+    def _search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place of each key's slot, what that slot holds, and which of the keys are not in theirs."""
+        first, second, third = keys.T
+        hashes = scramble(first + scramble(second + 3 * third))
+        places = ((hashes >> 32) * len(self._slots) >> 32).view(np.int64)
+        entries = self._slots.take(places)
+        searching = elsewhere = np.flatnonzero(_differ(entries["key"], keys))
+        for _ in range(_FURTHER_PROBES):
+            occupants = entries.take(searching)["key"]
+            searching = searching[_differ(occupants, keys.take(searching, axis=0)) & (occupants[:, -1] > 0)]
+            places[searching] = (places[searching] + 1) % len(self._slots)
+            entries.put(searching, self._slots.take(places[searching]))
+        return places, entries, elsewhere[_differ(entries.take(elsewhere)["key"], keys.take(elsewhere, axis=0))]
+
+    def numbers(
+        self, texts: Sequence[bytes], compute: Callable[[list[str]], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The number for each piece, and the bounds between the texts.
+
+        ``compute`` gets the distinct pieces that are not remembered, with invalid UTF-8 replaced.
+        """
+        if self._slots is None:
+            self._slots = np.zeros(_CACHE_SLOTS, [("key", np.uint64, 3), ("number", np.int64)])
+        data, cuts, bounds = _cut(texts, self.cuts_at_words)
+        keys = _piece_keys(data, cuts)
+        places, entries, missing = self._search(keys)
+        starts, stops, new = cuts[missing], cuts[missing + 1], {}
+        choices = [new.setdefault(data[start:stop], len(new)) for start, stop in zip(starts.tolist(), stops.tolist())]
+        entries["key"][missing] = keys[missing]
+        entries["number"][missing] = compute([piece.decode(errors="replace") for piece in new])[choices]
+        short = missing[stops - starts < _KEY_BYTES]
+        self._slots.put(places[short], entries.take(short))
+        return entries["number"].copy(), bounds
 
 
 class DocumentEncoder:
@@ -134,23 +177,41 @@ class DocumentEncoder:
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self._tokenizer = load_tokenizer(tokenizer_file)
-        self._cache = PieceCache(self._tokenizer)
+        self._cache, self._pool = PieceCache(self._tokenizer), bytearray()
         self._end_id = end_id
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[start : start + _PIECES_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-        return packed
+    def _encode_singly(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of all pieces end to end, and how many each has."""
+        # The library's batch calls would start a thread for every core of the machine in every task.
+        rows = [self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
+        return list(chain.from_iterable(rows)), lengths_of(rows)
+
+    def _encode_jointly(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """The same for plain words. As one text they take half the time, provided that each stays one pre-token."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        owners = encoding.word_ids
+        return (encoding.ids, np.bincount(owners)) if owners[-1:] == [len(words) - 1] else self._encode_singly(words)
+
+    def _add_to_pool(self, pieces: list[str]) -> np.ndarray:
+        """Encode pieces. Each gets a number with the start of its ids in the pool, and their count in the low half."""
+        is_word = np.array([piece[0] == " " and piece[1:].isalpha() for piece in pieces], bool)
+        is_word &= self._cache.cuts_at_words
+        numbers = np.zeros(len(pieces), np.int64)
+        for chosen, encode in ((is_word, self._encode_jointly), (~is_word, self._encode_singly)):
+            places = np.flatnonzero(chosen).tolist()
+            for some in (places[start : start + _PIECES_PER_CALL] for start in range(0, len(places), _PIECES_PER_CALL)):
+                ids, counts = encode([pieces[place] for place in some])
+                numbers[some] = (len(self._pool) // TOKEN_ID.itemsize + row_bounds(counts)[:-1]) << 32 | counts
+                self._pool += np.array(ids, TOKEN_ID).tobytes()
+        return numbers
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
-        pieces = self._cache.cut(texts)
-        packed = self._cache.results(pieces.distinct, self._encode_pieces)
-        pool, pool_lengths = np.frombuffer(b"".join(packed), TOKEN_ID), lengths_of(packed) // TOKEN_ID.itemsize
-        lengths = pool_lengths[pieces.choices]
-        ids = pool[ranges(row_bounds(pool_lengths)[pieces.choices], lengths)]
-        bounds = row_bounds(lengths)[pieces.bounds]
+        if len(self._pool) > _POOL_BYTES:
+            self._cache.clear()
+            self._pool = bytearray()
+        numbers, piece_bounds = self._cache.numbers(texts, self._add_to_pool)
+        counts = numbers & 0xFFFFFFFF
+        ids = np.frombuffer(self._pool, TOKEN_ID).take(ranges(numbers >> 32, counts))
+        bounds = row_bounds(counts)[piece_bounds]
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
