@@ -56,12 +56,15 @@ class Location:
 
     def files_where(self, is_wanted: Callable[[str, int], bool]) -> Iterator[tuple[str, int, int]]:
         """Relative path, size and time in milliseconds of the files below, as far as path and size are wanted."""
-        listing, folder = self._file_system.listFiles(self._path, True), self._text.rstrip("/") + "/"
-        while listing.hasNext():
-            status = listing.next()
-            path, size = status.getPath().toString().removeprefix(folder), status.getLen()
-            if is_wanted(path, size):
-                yield path, size, status.getModificationTime()
+        folders = [("", self._path)]
+        while folders:
+            prefix, folder = folders.pop()
+            for status in self._file_system.listStatus(folder):
+                path = prefix + status.getPath().getName()
+                if status.isDirectory():
+                    folders.append((f"{path}/", status.getPath()))
+                elif is_wanted(path, size := status.getLen()):
+                    yield path, size, status.getModificationTime()
 
     def _glob(self, pattern: str):
         return self._file_system.globStatus(Location(self._spark, f"{literal_path(self)}/{pattern}")._path) or []
