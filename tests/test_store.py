@@ -43,15 +43,6 @@ def test_a_failed_update_publishes_none_of_its_tables(store, rows):
     assert content(store) == [(2024, "Owls")]
 
 
-def test_replacing_keys_rewrites_only_their_partitions(store, rows):
-    store.replace("teams", rows((2023, "Owls"), (2024, "Owls"), (2024, "Owls"), (2024, "Geese")), "season")
-    untouched = store.current().paths("teams", [2023])
-    with store.update() as update:
-        update.replace_keys("teams", rows((2024, "Owls"), (2025, "Owls")), rows((2025, "Owls")))
-    assert content(store) == [(2023, "Owls"), (2024, "Geese"), (2025, "Owls")]
-    assert store.current().paths("teams", [2023]) == untouched
-
-
 def test_a_partition_can_be_replaced_by_nothing(store, rows):
     store.replace("teams", rows((2024, "Owls")), "season")
     with store.update() as update:

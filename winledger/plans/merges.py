@@ -9,10 +9,12 @@ from winledger import schemas
 from winledger.domain import FIRST_SEASON, LAST_SEASON, STATS_KINDS
 from winledger.extract.payroll import EXTRACTS, extract_players
 from winledger.operators.frames import filtered, require_present, union_tagged
+from winledger.operators.joins import lookup
 from winledger.session import concurrently
 from winledger.sources import leaderboards
 from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Store, Update
+from winledger.sources.upserts import replace_keys
 from winledger.sources.workbooks import with_team_season
 from winledger.warehouse.staging import stg_payroll_players
 
@@ -40,7 +42,7 @@ def revision_diff(payroll_players: DataFrame, sheet_rows: DataFrame) -> DataFram
     """What ``merge_workbooks`` would change: players ``added``, ``removed`` or with a ``salary_changed``."""
     winners = scratch_table(newest_downloads(downloads_of(sheet_rows)), "newest-downloads")
     sides = {
-        "old": payroll_players.join(winners, _TEAM_SEASON, "left_semi"),
+        "old": lookup(payroll_players, winners, _TEAM_SEASON, "left_semi"),
         "new": extract_players(sheet_rows.join(winners, "file_path", "left_semi")),
     }
     listed = union_tagged({side: stg_payroll_players(rows) for side, rows in sides.items()}, "side")
@@ -76,7 +78,7 @@ def apply_downloads(update: Update, downloads: DataFrame, extracts: Mapping[str,
     new_rows = {name: rows.join(winners, "file_path", "left_semi") for name, rows in extracts.items()}
     new_rows[DOWNLOADS] = winners
     replaced = winners.select(*_TEAM_SEASON)
-    concurrently(update.spark, lambda name: update.replace_keys(name, replaced, new_rows[name]), new_rows)
+    concurrently(update.spark, lambda name: replace_keys(update, name, replaced, new_rows[name]), new_rows)
 
 
 def merge_workbooks(raw: Store, sheet_rows: DataFrame, seasons: Collection[int] | None = None) -> None:
@@ -120,7 +122,7 @@ def upsert_stats(
                 "newest-lines",
             )
             winners = lines.join(changes, ["_file_path", "_line_no"], "left_semi")
-            update.replace_keys(kind, changes.select(*_PLAYER_SEASON), winners)
+            replace_keys(update, kind, changes.select(*_PLAYER_SEASON), winners)
             return changes.select(*_PLAYER_SEASON, "origin")
 
         return union_tagged(dict(zip(STATS_KINDS, concurrently(raw.spark, upsert, STATS_KINDS))), "kind")

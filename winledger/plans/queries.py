@@ -13,6 +13,7 @@ from winledger import schemas
 from winledger.domain import FIRST_SEASON, LAST_SEASON, STATS_KINDS, VOLUME_COLUMN
 from winledger.functions.numbers import or_zero
 from winledger.operators.frames import literal_rows, no_rows, union_all, union_tagged
+from winledger.operators.joins import lookup
 from winledger.plans import merges, raw_load
 from winledger.plans.end_to_end import Refresh
 from winledger.plans.payroll_extract import SNAPSHOT_NAMES, extract_payroll
@@ -210,7 +211,7 @@ def payroll_workbook_merge(spark: SparkSession, location: str, target: str | Non
     merged = store.current()
     downloaded = merged.read(merges.DOWNLOADS).select("team", "season", F.lit("download").alias("origin"))
     shown = ["contract_status", "player", "player_id", "age", "salary", "aav", "source_file", "origin"]
-    rows = merged.read("payroll_players").join(downloaded, ["team", "season"], "left")
+    rows = lookup(merged.read("payroll_players"), downloaded, ["team", "season"])
     return rows.select("team", "season", *shown).fillna({"origin": "kept"})
 
 
@@ -240,7 +241,7 @@ def stats_upsert(
         )
         for kind in STATS_KINDS
     }
-    rows = union_tagged(tables, "kind").join(changes, ["kind", "idfg", "season"], "left")
+    rows = lookup(union_tagged(tables, "kind"), changes, ["kind", "idfg", "season"])
     return rows.fillna({"origin": "kept"})
 
 

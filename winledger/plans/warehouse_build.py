@@ -13,6 +13,7 @@ from winledger.session import concurrently
 from winledger.sources.scratch import scratch_table
 from winledger.sources.store import Store
 from winledger.sources.tables import set_base
+from winledger.sources.upserts import replace_keys
 from winledger.warehouse import STAGING_VIEWS, Warehouse
 from winledger.warehouse.players import dim_players
 
@@ -71,7 +72,7 @@ def refresh_seasons(spark: SparkSession, target: str, seasons: Collection[int])
             valued = require_present(union_all([valued_before, changed[_VALUATIONS]]), "player_id")
             players = scratch_table(valued.select("player_id").distinct(), "changed-players")
             careers = lookup(update.read(_VALUATIONS), players, ["player_id"], "left_semi")
-            update.replace_keys(_REGISTRY, players, dim_players(careers))
+            replace_keys(update, _REGISTRY, players, dim_players(careers))
 
         refresh(_VALUATIONS)
         concurrently(spark, lambda step: step(), [lambda: refresh(*_TEAM_MARTS), refresh_registry])

@@ -35,6 +35,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def holds(self, path: str) -> bool:
         """Whether a full path is this one or lies below it."""
         return path == self._text or path.startswith(f"{self}/")

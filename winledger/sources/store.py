@@ -98,6 +98,15 @@ class Version:
         value = F.coalesce(F.expr(table["partition_by"]).cast("string"), F.lit(_NO_PARTITION))
         return [found for (found,) in rows.select(value).distinct().collect() if found in table["folders"]]
 
+    def folders_holding(self, name: str, keys: DataFrame, partitions: Collection) -> list[str]:
+        """The folders of some partitions in which a row matches a row of ``keys``."""
+        if not partitions:
+            return []
+        folder = F.regexp_extract(F.input_file_name(), f".*/({_WRITE}=.*)/", 1)
+        located = self.read(name, partitions).select(*keys.columns, folder.alias("_folder"))
+        matched = lookup(located, keys, keys.columns, "left_semi").select("_folder").distinct()
+        return [f"{self._location}/{name}/{unquote(found)}" for (found,) in matched.collect()]
+
 
 class Update(Version):
     """The next version of a store while it is being written. It reads its own writes."""
@@ -140,25 +149,16 @@ class Update(Version):
             self._table(name)["folders"].pop(str(value), None)
 
     def clear_folders(self, name: str, paths: Collection[str]) -> None:
-        for folders in self._table(name)["folders"].values():
+        by_partition = self._table(name)["folders"]
+        for folders in by_partition.values():
             folders[:] = [folder for folder in folders if f"{self._location}/{folder}" not in paths]
+        self.clear_partitions(name, [value for value, folders in by_partition.items() if not folders])
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection) -> None:
         """Empty the given partitions and add ``rows``. The files of other partitions stay as they are."""
         self.clear_partitions(name, partitions)
         self.append(name, rows)
 
-    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match a row of ``keys`` and add ``rows``.
-
-        Only the partitions of those keys are rewritten, so a key must decide its partition.
-        """
-        touched = self.partitions_of(name, keys)
-        if touched:
-            kept = lookup(self.read(name, touched), keys, keys.columns, "left_anti")
-            rows = kept.unionByName(rows.to(self.schema(name)))
-        self.replace_partitions(name, rows, touched)
-
     def withdraw(self, name: str) -> None:
         """Leave a table out of this version, if it is there."""
         self._tables.pop(name, None)
