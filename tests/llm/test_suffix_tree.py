@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import ODD_DOCUMENTS, documents, lower_ascii
+from tests.llm.support import ODD_DOCUMENTS, documents, executed_plan, lower_ascii
 from tests.support.tables import assert_same_rows
 from winledger.llm.suffix_tree import Growth, train_language_model
 
@@ -91,6 +91,14 @@ def test_telling_contexts_are_kept_and_help_on_held_out_texts(spark):
     assert sum(row.score > row.base_score for row in scores) >= 45
 
 
+def test_a_flood_of_a_token_that_was_rare_in_training_is_split_over_tasks(spark, as_if_huge):
+    training, flood = ["seldom seen", *["often said"] * 5], "seldom " * 500
+    scores = train_language_model(documents(spark, enumerate(training))).score(documents(spark, [(1, flood)] * 3))
+    expected = pytest.approx(PlainTree(training, Growth()).score(flood, Growth().max_depth))
+    assert "_salt_0" in executed_plan(scores)
+    assert [(row.n_known, row.score) for row in scores.collect()] == [(501, expected)] * 3
+
+
 def test_a_model_without_training_rows_scores_zero(spark):
     scores = train_language_model(documents(spark, [])).score(documents(spark, [(1, "two words"), (2, None)]))
     assert sorted(scores.collect()) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]

@@ -26,6 +26,7 @@ from pyspark.sql.types import DataType
 from winledger.llm.arrays import lengths_of, row_bounds, row_sums
 from winledger.llm.tasks import WorkerCopy, count_keys, per_text
 from winledger.llm.words import spaced_words, word_hashes
+from winledger.operators.joins import lookup
 from winledger.sources.scratch import scratch_table
 
 # No word is empty, so this can mark both ends of a text. The opening mark is a context but not a token.
@@ -201,7 +202,8 @@ class LanguageModel:
         scored = scored.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "partial.*")
         scored = scratch_table(scored, "partial-scores")
 
-        known = scored.select("row_no", F.explode("rare_tokens").alias("key")).join(self.vocabulary, "key")
+        # A token that was rare in training may still flood the texts that are scored.
+        known = lookup(scored.selectExpr("row_no", "explode(rare_tokens) as key"), self.vocabulary, ["key"], "inner")
         log_counts = F.sum(F.log10(F.col("count") + 1)).alias("log_counts")
         rare = known.groupBy("row_no").agg(F.count("*").alias("known"), log_counts)
         frequent = scored.withColumn("n_rare", F.size("rare_tokens")).drop("rare_tokens")
