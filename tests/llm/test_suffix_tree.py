@@ -91,6 +91,14 @@ def test_telling_contexts_are_kept_and_help_on_held_out_texts(spark):
     assert sum(row.score > row.base_score for row in scores) >= 45
 
 
+def test_contexts_that_fail_the_divergence_test_leave_nothing_in_the_tree(spark):
+    docs = documents(spark, [(seed, chain_text(seed)) for seed in range(50)])
+    model = train_language_model(docs, Growth(min_gain=1e9))
+    tokens, *longer = map(len, model.tree.runs.keys)
+    assert tokens > 5 and longer == [0, 0, 0]
+    assert [row.score == row.base_score for row in model.score(docs).collect()] == [True] * 50
+
+
 def test_a_flood_of_a_token_that_was_rare_in_training_is_split_over_tasks(spark, as_if_huge):
     training, flood = ["seldom seen", *["often said"] * 5], "seldom " * 500
     scores = train_language_model(documents(spark, enumerate(training))).score(documents(spark, [(1, flood)] * 3))

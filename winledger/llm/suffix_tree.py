@@ -6,7 +6,8 @@ scored by the longest kept context that ends just before it.
 
 Spark counts all tokens and, level by level, all runs of tokens that can still be frequent. The vocabulary stays
 a table of any size. The tree holds runs with at least the share ``min_probability`` of all tokens, so no level
-can have more than ``1 / min_probability`` entries, whatever the corpus, and it can be sent to every task.
+can have more than ``1 / min_probability`` entries, whatever the corpus. Scoring tasks get only the part of it
+that the kept contexts need.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. They are told apart
 by 64-bit hashes.
@@ -72,24 +73,35 @@ class Tokens(NamedTuple):
 
 
 class FrequentRuns:
-    """The frequent runs of 1, 2, ... tokens with their counts. A run's number is its place in its level.
+    """The keys of the frequent runs of 1, 2, ... tokens. A run's number is its place in its level.
 
     The key of one token is its hash. The key of a longer run holds the numbers of two runs of the level before:
     the run without its last token, which is the context, and the run without its first, which is the suffix.
     """
 
-    def __init__(self):
-        self.keys: list[pd.Index] = []
-        self.counts: list[np.ndarray] = []
-
-    def add_level(self, counted: DataFrame, min_count: int) -> None:
-        frequent = counted.where(F.col("count") >= min_count).toArrow().sort_by("key")
-        self.keys.append(pd.Index(frequent["key"].to_numpy()))
-        self.counts.append(frequent["count"].to_numpy())
+    def __init__(self, keys: Sequence[np.ndarray]):
+        self.keys = [pd.Index(level) for level in keys]
 
     def contexts_and_suffixes(self, level: int) -> tuple[np.ndarray, np.ndarray]:
         return np.divmod(self.keys[level].to_numpy(), 1 << 32)
 
+    def with_their_parts(self, chosen: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """Flags for the chosen runs of each level, and for all shorter runs that those are made of."""
+        flags = [level.copy() for level in chosen]
+        for level in reversed(range(1, len(flags))):
+            for parts in self.contexts_and_suffixes(level):
+                flags[level - 1][parts[flags[level]]] = True
+        return flags
+
+    def only(self, flags: Sequence[np.ndarray]) -> "FrequentRuns":
+        """The flagged runs, numbered anew. Their parts must be flagged too."""
+        keys = [self.keys[0].to_numpy()[flags[0]]]
+        for level in range(1, len(flags)):
+            new_numbers = np.cumsum(flags[level - 1]) - 1
+            contexts, suffixes = (new_numbers[parts[flags[level]]] for parts in self.contexts_and_suffixes(level))
+            keys.append(contexts << 32 | suffixes)
+        return FrequentRuns(keys)
+
     @staticmethod
     def _extended(numbers: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Where two frequent runs overlap to one that is a token longer, and the keys of those runs."""
@@ -130,16 +142,16 @@ class _Contexts(NamedTuple):
 class SuffixTree:
     """The frequent runs, turned into smoothed distributions and pruned by divergence."""
 
-    def __init__(self, runs: FrequentRuns, root_total: int, growth: Growth):
-        self._runs = runs
-        probabilities = root = (runs.counts[0] + 1) / root_total
+    def __init__(self, runs: FrequentRuns, counts: Sequence[np.ndarray], root_total: int, growth: Growth):
+        self.runs = runs
+        probabilities = root = (counts[0] + 1) / root_total
         self._root_scores = np.log10(root)
         self.contexts: list[_Contexts] = []
         for level in range(1, len(runs.keys)):
             contexts, suffixes = runs.contexts_and_suffixes(level)
-            context_counts = runs.counts[level - 1]
+            context_counts = counts[level - 1]
             shorter, root = probabilities[suffixes], root[suffixes]
-            probabilities = (runs.counts[level] - growth.discount) / context_counts[contexts]
+            probabilities = (counts[level] - growth.discount) / context_counts[contexts]
 
             listed, own_share, suffix_share, listed_divergence = (
                 np.bincount(contexts, weights, len(context_counts))
@@ -149,15 +161,28 @@ class SuffixTree:
             divergence = listed_divergence + (1 - own_share) * np.log(backoff)
             kept = (listed > 0) & (context_counts * divergence >= growth.min_gain * listed)
             self.contexts.append(_Contexts(kept, np.log10(probabilities / root), np.log10(backoff)))
+        self._prune()
+
+    def _prune(self) -> None:
+        """Keep the suffixes of kept contexts too, and forget the runs that lead to no successor of any of them."""
         for level in reversed(range(1, len(self.contexts))):
-            _, suffixes = runs.contexts_and_suffixes(level)
+            _, suffixes = self.runs.contexts_and_suffixes(level)
             self.contexts[level - 1].kept[suffixes[self.contexts[level].kept]] = True
+        successors = [np.ones(len(self._root_scores), bool)]
+        for level, contexts in enumerate(self.contexts, 1):
+            successors.append(contexts.kept[self.runs.contexts_and_suffixes(level)[0]])
+        needed = self.runs.with_their_parts(successors)
+        self.runs = self.runs.only(needed)
+        self.contexts = [
+            _Contexts(kept[own], lift[longer], backoff[own])
+            for (kept, lift, backoff), own, longer in zip(self.contexts, needed, needed[1:])
+        ]
 
     def partial_scores(self, texts: Sequence[bytes]) -> list[tuple]:
         """For each text: its number of tokens, the root's score of the frequent ones, what the contexts add to
         the root's score of all, and the hashes of the rare ones, which only the vocabulary can score."""
         tokens = Tokens.of(texts)
-        matches = list(self._runs.match(tokens))
+        matches = list(self.runs.match(tokens))
         lifts, root_scores = np.zeros((2, len(tokens.hashes)))
         is_token = np.ones(len(tokens.hashes), bool)
         is_token[tokens.openings] = False
@@ -228,6 +253,19 @@ def _count_candidates(docs: DataFrame, runs: FrequentRuns) -> DataFrame:
     return count_keys(docs, lambda texts: known.get().candidates(texts))
 
 
+def _frequent_runs(
+    docs: DataFrame, vocabulary: DataFrame, min_count: int, max_length: int
+) -> tuple[FrequentRuns, list[np.ndarray]]:
+    """The runs of up to ``max_length`` tokens that occur ``min_count`` times or more, and their counts by level."""
+    keys, counts = [], []
+    while len(keys) < max_length and all(map(len, keys)):
+        counted = _count_candidates(docs, FrequentRuns(keys)) if keys else vocabulary
+        frequent = counted.where(F.col("count") >= min_count).toArrow().sort_by("key")
+        keys.append(frequent["key"].to_numpy())
+        counts.append(frequent["count"].to_numpy())
+    return FrequentRuns(keys), counts
+
+
 def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every whole ``text``, with one pass per level of the tree.
 
@@ -236,9 +274,6 @@ def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> Language
     vocabulary = scratch_table(count_keys(docs, _token_hashes), "vocabulary")
     train_tokens, distinct_tokens = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     min_count = max(growth.min_count, math.ceil(growth.min_probability * train_tokens))
-    runs = FrequentRuns()
-    runs.add_level(vocabulary, min_count)
-    while len(runs.keys) <= growth.max_depth and len(runs.keys[-1]):
-        runs.add_level(_count_candidates(docs, runs), min_count)
-    tree = SuffixTree(runs, train_tokens + distinct_tokens + 1, growth)
+    runs, counts = _frequent_runs(docs, vocabulary, min_count, growth.max_depth + 1)
+    tree = SuffixTree(runs, counts, train_tokens + distinct_tokens + 1, growth)
     return LanguageModel(vocabulary, train_tokens, distinct_tokens, tree)
