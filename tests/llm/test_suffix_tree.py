@@ -38,7 +38,7 @@ class PlainTree:
         )
         self.counts = Counter({run[0]: count for run, count in runs.items() if len(run) == 1})
         total = self.counts.total() + len(self.counts) + 1
-        least = max(growth.min_count, growth.min_probability * self.counts.total())
+        least = growth.min_count
         self.next = {(): {token: (self.counts[token] + 1) / total for token in [*self.counts, UNKNOWN]}}
         self.states = {()}
         for context in sorted({run[:-1] for run, count in runs.items() if count >= least} - {()}, key=len):
@@ -61,13 +61,13 @@ class PlainTree:
         return total
 
 
-@pytest.mark.parametrize("growth", [Growth(), Growth(2, 1, 0.002, 0.5, 0.4), Growth(max_depth=0)], ids=str)
+@pytest.mark.parametrize("growth", [Growth(), Growth(2, 19, 0.5, 0.4), Growth(max_depth=0)], ids=str)
 def test_scores_agree_with_a_plain_tree(spark, growth):
     training = [chain_text(seed) for seed in range(150)] + [None, "", "One"] * 5
     rows = ODD_DOCUMENTS + [(seed, chain_text(seed)) for seed in range(140, 160)]
     model, plain = train_language_model(documents(spark, enumerate(training)), growth), PlainTree(training, growth)
     assert (model.train_tokens, model.distinct_tokens) == (plain.counts.total(), len(plain.counts))
-    assert sum(level.kept.sum() for level in model.tree.contexts) == len(plain.states) - 1
+    assert model.terms.where("is_context").count() == len(plain.states) - 1
     expected = [
         {
             "doc_id": doc_id,
@@ -81,6 +81,26 @@ def test_scores_agree_with_a_plain_tree(spark, growth):
     assert_same_rows(model.score(documents(spark, rows)), expected)
 
 
+def test_a_context_seen_four_times_is_kept_among_forty_million_tokens(spark):
+    filler = spark.range(4010).selectExpr("repeat('a ', 10000) as text")
+    phrases = documents(spark, [(1, "seldom seen")] * 4)
+    model = train_language_model(filler.union(phrases.select("text")), Growth(max_depth=1))
+    assert model.train_tokens > 40_000_000
+    assert model.score(phrases).first().score == pytest.approx(math.log10(3.1 / 4014 * (3.1 / 4) ** 2))
+
+
+@pytest.mark.parametrize("terms_per_task, filter_words", [(0, 1), (40, 1000)])
+def test_terms_that_tasks_do_not_hold_are_looked_up(spark, setting, monkeypatch, terms_per_task, filter_words):
+    monkeypatch.setattr("winledger.llm.suffix_tree._MOST_FILTER_WORDS", filter_words)
+    training = [chain_text(seed) for seed in range(100)]
+    texts = [None, "never met", *map(chain_text, range(95, 105))]
+    model, plain = train_language_model(documents(spark, enumerate(training))), PlainTree(training, Growth())
+    assert model.terms.where("token_count = 0").count() > terms_per_task
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    scores = sorted(model.score(documents(spark, enumerate(texts)), terms_per_task).collect())
+    assert [row.score for row in scores] == pytest.approx([plain.score(text, 3) for text in texts], rel=1e-9)
+
+
 def test_telling_contexts_are_kept_and_help_on_held_out_texts(spark):
     training = [chain_text(seed) for seed in range(300)]
     states = PlainTree(training, Growth(max_depth=2, min_gain=4)).states
@@ -94,8 +114,8 @@ def test_telling_contexts_are_kept_and_help_on_held_out_texts(spark):
 def test_contexts_that_fail_the_divergence_test_leave_nothing_in_the_tree(spark):
     docs = documents(spark, [(seed, chain_text(seed)) for seed in range(50)])
     model = train_language_model(docs, Growth(min_gain=1e9))
-    tokens, *longer = map(len, model.tree.runs.keys)
-    assert tokens > 5 and longer == [0, 0, 0]
+    assert model.terms.where("token_count >= 4").count() > 5
+    assert model.terms.where("token_count = 0 or is_context").isEmpty()
     assert [row.score == row.base_score for row in model.score(docs).collect()] == [True] * 50
 
 

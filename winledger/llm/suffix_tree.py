@@ -4,42 +4,51 @@ The root of the tree is the add-one distribution of all training tokens. Below i
 preceding tokens, kept where their next-token distribution diverges from that of their own suffix. A token is
 scored by the longest kept context that ends just before it.
 
-Spark counts all tokens and, level by level, all runs of tokens that can still be frequent. The vocabulary stays
-a table of any size. The tree holds runs with at least the share ``min_probability`` of all tokens, so no level
-can have more than ``1 / min_probability`` entries, whatever the corpus. Scoring tasks get only the part of it
-that the kept contexts need.
+Spark counts all tokens and, level by level, all runs of tokens that can still be frequent. Every level stays a
+table of any size, and is tested for divergence by joining it to the level before. Each step down the tree
+multiplies a token's probability by a factor, so the finished tree is a table of log10 terms by run, and a text's
+score is a sum over its runs. Scoring tasks hold the most frequent terms; all others are looked up by a join.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. They are told apart
-by 64-bit hashes.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. Tokens and runs are
+told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, LongType
 
-from winledger.llm.arrays import lengths_of, row_bounds, row_sums
-from winledger.llm.tasks import WorkerCopy, count_keys, per_text
+from winledger.llm.arrays import lengths_of, row_bounds, row_sums, scramble
+from winledger.llm.tasks import WorkerCopy, count_keys, in_portions, per_text, utf8
 from winledger.llm.words import spaced_words, word_hashes
+from winledger.operators.frames import union_all
 from winledger.operators.joins import lookup
-from winledger.sources.scratch import scratch_table
+from winledger.sources.files import literal_path
+from winledger.sources.scratch import scratch_folder, scratch_scope, scratch_table
 
 # No word is empty, so this can mark both ends of a text. The opening mark is a context but not a token.
 _TEXT_MARK = b""
-_PARTIAL_SCORE_TYPE = "struct<n_tokens: long, root_score: double, lift: double, rare_tokens: array<long>>"
+_PARTIAL_SCORE_TYPE = "struct<n_tokens: long, known: long, log_counts: double, lift: double, pending: array<long>>"
+
+# These bound the memory of a task. They decide how much is shuffled, and have no bearing on any score.
+_TERMS_PER_TASK = 1 << 19
+_RUNS_PER_PARTIAL_COUNT = 1 << 20
+_MOST_FILTER_WORDS = 1 << 22
+_KEYS_PER_FILTER_WORD = 4
 
 
 @dataclass(frozen=True)
 class Growth:
     """How a tree is grown.
 
-    A run of tokens is a candidate if it occurs ``min_count`` times and makes up ``min_probability`` of all tokens.
+    A run of tokens is a candidate if it occurs ``min_count`` times, however large the corpus is.
     A context of up to ``max_depth`` tokens is kept if its count times its Kullback-Leibler divergence from its
     suffix is at least ``min_gain`` nats per listed successor, or if it is the suffix of a kept one. Each listed
     successor gives up ``discount`` of its count to the others, which share it as the suffix predicts.
@@ -47,13 +56,12 @@ class Growth:
 
     max_depth: int = 3
     min_count: int = 4
-    min_probability: float = 1e-7
     min_gain: float = 2.0
     discount: float = 0.9
 
     def __post_init__(self):
-        if not (self.max_depth >= 0 and self.min_probability > 0 and 0 < self.discount < 1):
-            raise ValueError("The depth must not be negative, the share must be positive and the discount below 1")
+        if not (self.max_depth >= 0 and 0 < self.discount < 1):
+            raise ValueError("The depth must not be negative, and the discount must lie between 0 and 1")
 
 
 class Tokens(NamedTuple):
@@ -65,181 +73,133 @@ class Tokens(NamedTuple):
     @staticmethod
     def of(texts: Sequence[bytes]) -> "Tokens":
         rows = [word_hashes([_TEXT_MARK, *spaced_words(text), _TEXT_MARK]) for text in texts]
-        return Tokens(np.concatenate(rows), row_bounds(lengths_of(rows)))
+        return Tokens(np.concatenate(rows).view(np.int64), row_bounds(lengths_of(rows)))
 
     @property
     def openings(self) -> np.ndarray:
         return self.bounds[:-1]
 
+    def overlaps(self, run_ends: np.ndarray) -> np.ndarray:
+        """From flags for where runs end, flags for where two of them overlap to one that is a token longer."""
+        longer = run_ends & np.roll(run_ends, 1)
+        longer[self.openings] = False
+        return longer
 
-class FrequentRuns:
-    """The keys of the frequent runs of 1, 2, ... tokens. A run's number is its place in its level.
 
-    The key of one token is its hash. The key of a longer run holds the numbers of two runs of the level before:
-    the run without its last token, which is the context, and the run without its first, which is the suffix.
-    """
+def _run_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of runs, from those of each run without its last token and without its first."""
+    return scramble(scramble(contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
 
-    def __init__(self, keys: Sequence[np.ndarray]):
-        self.keys = [pd.Index(level) for level in keys]
-
-    def contexts_and_suffixes(self, level: int) -> tuple[np.ndarray, np.ndarray]:
-        return np.divmod(self.keys[level].to_numpy(), 1 << 32)
-
-    def with_their_parts(self, chosen: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """Flags for the chosen runs of each level, and for all shorter runs that those are made of."""
-        flags = [level.copy() for level in chosen]
-        for level in reversed(range(1, len(flags))):
-            for parts in self.contexts_and_suffixes(level):
-                flags[level - 1][parts[flags[level]]] = True
-        return flags
-
-    def only(self, flags: Sequence[np.ndarray]) -> "FrequentRuns":
-        """The flagged runs, numbered anew. Their parts must be flagged too."""
-        keys = [self.keys[0].to_numpy()[flags[0]]]
-        for level in range(1, len(flags)):
-            new_numbers = np.cumsum(flags[level - 1]) - 1
-            contexts, suffixes = (new_numbers[parts[flags[level]]] for parts in self.contexts_and_suffixes(level))
-            keys.append(contexts << 32 | suffixes)
-        return FrequentRuns(keys)
 
-    @staticmethod
-    def _extended(numbers: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Where two frequent runs overlap to one that is a token longer, and the keys of those runs."""
-        overlap = (numbers >= 0) & np.roll(numbers >= 0, 1)
-        overlap[tokens.openings] = False
-        ends = np.flatnonzero(overlap)
-        return ends, numbers[ends - 1] << 32 | numbers[ends]
-
-    def match(self, tokens: Tokens) -> Iterator[np.ndarray]:
-        """For each level, the number of the run that ends at each position, or -1."""
-        numbers = self.keys[0].get_indexer(tokens.hashes.view(np.int64))
-        yield numbers
-        for level in self.keys[1:]:
-            ends, keys = self._extended(numbers, tokens)
-            numbers = np.full(len(numbers), -1)
-            numbers[ends] = level.get_indexer(keys)
-            yield numbers
-
-    def candidates(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The key of each occurrence of a run that may be frequent on the next level."""
-        tokens = Tokens.of(texts)
-        *_, longest = self.match(tokens)
-        return self._extended(longest, tokens)[1]
+class _KeyFilter:
+    """A Bloom filter of bounded size for a table's ``key`` column. It lets some other keys pass, but misses none."""
 
+    _SHIFTS = (0, 6, 12)
 
-class _Contexts(NamedTuple):
-    """The contexts of one length: which are ``kept``, and their distributions as log10 factors.
+    def __init__(self, table: DataFrame):
+        self._words = np.zeros(min(table.count() // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS), np.int64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in self._SHIFTS)
+        place = F.pmod(F.shiftright("key", 18), F.lit(len(self._words))).cast("int").alias("place")
+        words = table.groupBy(place).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+        self._words[words["place"].to_numpy()] = words["bits"].to_numpy()
 
-    ``lift`` is a listed successor's probability over that at the root. ``backoff`` is any other token's
-    probability over that in the context's suffix.
-    """
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        words = self._words[(keys >> 18) % len(self._words)]
+        return np.logical_and.reduce([words >> (keys >> shift & 63) & 1 == 1 for shift in self._SHIFTS])
+
+
+class _TaskTerms:
+    """The most frequent terms of a model, ``limit`` at most, and a filter for the runs that have the others."""
 
-    kept: np.ndarray
-    lift: np.ndarray
-    backoff: np.ndarray
-
-
-class SuffixTree:
-    """The frequent runs, turned into smoothed distributions and pruned by divergence."""
-
-    def __init__(self, runs: FrequentRuns, counts: Sequence[np.ndarray], root_total: int, growth: Growth):
-        self.runs = runs
-        probabilities = root = (counts[0] + 1) / root_total
-        self._root_scores = np.log10(root)
-        self.contexts: list[_Contexts] = []
-        for level in range(1, len(runs.keys)):
-            contexts, suffixes = runs.contexts_and_suffixes(level)
-            context_counts = counts[level - 1]
-            shorter, root = probabilities[suffixes], root[suffixes]
-            probabilities = (counts[level] - growth.discount) / context_counts[contexts]
-
-            listed, own_share, suffix_share, listed_divergence = (
-                np.bincount(contexts, weights, len(context_counts))
-                for weights in (None, probabilities, shorter, probabilities * np.log(probabilities / shorter))
-            )
-            backoff = (1 - own_share) / np.maximum(1 - suffix_share, np.finfo(float).eps)
-            divergence = listed_divergence + (1 - own_share) * np.log(backoff)
-            kept = (listed > 0) & (context_counts * divergence >= growth.min_gain * listed)
-            self.contexts.append(_Contexts(kept, np.log10(probabilities / root), np.log10(backoff)))
-        self._prune()
-
-    def _prune(self) -> None:
-        """Keep the suffixes of kept contexts too, and forget the runs that lead to no successor of any of them."""
-        for level in reversed(range(1, len(self.contexts))):
-            _, suffixes = self.runs.contexts_and_suffixes(level)
-            self.contexts[level - 1].kept[suffixes[self.contexts[level].kept]] = True
-        successors = [np.ones(len(self._root_scores), bool)]
-        for level, contexts in enumerate(self.contexts, 1):
-            successors.append(contexts.kept[self.runs.contexts_and_suffixes(level)[0]])
-        needed = self.runs.with_their_parts(successors)
-        self.runs = self.runs.only(needed)
-        self.contexts = [
-            _Contexts(kept[own], lift[longer], backoff[own])
-            for (kept, lift, backoff), own, longer in zip(self.contexts, needed, needed[1:])
-        ]
+    def __init__(self, terms: DataFrame, growth: Growth, limit: int):
+        least, held = growth.min_count, 0
+        sizes = terms.where(F.col("count") >= least).groupBy("count").agg(F.count("*")).collect()
+        for count, size in sorted(sizes, reverse=True):
+            held += size
+            if held > limit:
+                least = count + 1
+                break
+        frequent = terms.where(F.col("count") >= least).select("key", "token_count", "lift").toArrow()
+        self._keys = pd.Index(frequent["key"].to_numpy())
+        # A key that is not held gets the place -1, and with that the zero at the end.
+        self._log_counts = np.append(np.log10(frequent["token_count"].to_numpy() + 1), 0)
+        self._lifts = np.append(frequent["lift"].to_numpy(), 0)
+        self._other_runs = _KeyFilter(terms.where((F.col("count") < least) & (F.col("token_count") == 0)))
+        self._max_depth = growth.max_depth
 
     def partial_scores(self, texts: Sequence[bytes]) -> list[tuple]:
-        """For each text: its number of tokens, the root's score of the frequent ones, what the contexts add to
-        the root's score of all, and the hashes of the rare ones, which only the vocabulary can score."""
+        """For each text: its number of tokens, how many of them are held here, the sums of the held terms, and
+        the keys of the tokens and runs that only the whole table can score."""
         tokens = Tokens.of(texts)
-        matches = list(self.runs.match(tokens))
-        lifts, root_scores = np.zeros((2, len(tokens.hashes)))
-        is_token = np.ones(len(tokens.hashes), bool)
-        is_token[tokens.openings] = False
-
-        # Walk down the tree. The deepest state that a position reaches has the last word.
-        positions = np.flatnonzero(is_token)
-        for contexts, context_numbers, run_numbers in zip(self.contexts, matches, matches[1:]):
-            positions = positions[context_numbers[positions - 1] >= 0]
-            positions = positions[contexts.kept[context_numbers[positions - 1]]]
-            lifts[positions] += contexts.backoff[context_numbers[positions - 1]]
-            listed = positions[run_numbers[positions] >= 0]
-            lifts[listed] = contexts.lift[run_numbers[listed]]
-
-        frequent, rare = np.flatnonzero(is_token & (matches[0] >= 0)), np.flatnonzero(is_token & (matches[0] < 0))
-        root_scores[frequent] = self._root_scores[matches[0][frequent]]
-        rare_tokens = np.split(tokens.hashes[rare].view(np.int64), np.searchsorted(rare, tokens.bounds[1:-1]))
-        sums = (row_sums(values, tokens.bounds).tolist() for values in (root_scores, lifts))
-        return list(zip((np.diff(tokens.bounds) - 1).tolist(), *sums, rare_tokens))
+        keys = np.empty((self._max_depth + 1, len(tokens.hashes)), np.int64)
+        keys[0], is_pending = tokens.hashes, np.zeros(keys.shape, bool)
+        places = self._keys.get_indexer(keys[0])
+        is_pending[0] = places < 0
+        # Both marks have one key, so the closing one brings the term of the opening one too.
+        places[tokens.openings], is_pending[0, tokens.openings] = -1, False
+        known, log_counts, lifts = (places >= 0).astype(np.int64), self._log_counts[places], self._lifts[places]
+
+        run_ends = np.ones(len(tokens.hashes), bool)
+        for level in range(1, len(keys)):
+            run_ends = tokens.overlaps(run_ends)
+            keys[level] = _run_keys(np.roll(keys[level - 1], 1), keys[level - 1])
+            places = np.where(run_ends, self._keys.get_indexer(keys[level]), -1)
+            lifts += self._lifts[places]
+            is_pending[level] = run_ends & (places < 0) & self._other_runs.may_hold(keys[level])
+
+        positions, levels = np.nonzero(is_pending.T)
+        pending = np.split(keys[levels, positions], np.searchsorted(positions, tokens.bounds[1:-1]))
+        sums = (row_sums(values, tokens.bounds).tolist() for values in (known, log_counts, lifts))
+        return list(zip((np.diff(tokens.bounds) - 1).tolist(), *sums, pending))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` has the ``key`` and ``count`` of each distinct token."""
+    """A trained model. ``terms`` has a row for each token, each kept context and each of its listed successors.
 
-    vocabulary: DataFrame
+    A row has the run's ``key`` and ``count``, a ``token_count`` that is zero unless the run is one token, whether
+    it ``is_context``, and the ``lift`` that each occurrence adds to the root's log10 probability of a text.
+    """
+
+    terms: DataFrame
     train_tokens: int
     distinct_tokens: int
-    tree: SuffixTree
+    growth: Growth
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, terms_per_task: int = _TERMS_PER_TASK) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and two log10 probabilities of its
         whole text: ``base_score`` by the root alone, and ``score`` by the tree.
 
         A null or empty text is one end token. Unknown tokens count as seen zero times, so scores are always
-        finite. Every row is returned, also if its id is null or repeats. Only rare tokens are shuffled.
+        finite. Every row is returned, also if its id is null or repeats. Only tokens and runs beyond the
+        ``terms_per_task`` most frequent are shuffled; the scores are the same for any such number.
         Other columns are ignored, and an empty table gives no rows.
         """
-        tree, partial_type = WorkerCopy(self.tree), DataType.fromDDL(_PARTIAL_SCORE_TYPE)
-        partial = per_text("text", lambda texts: tree.get().partial_scores(texts), partial_type)
+        held = WorkerCopy(_TaskTerms(self.terms, self.growth, terms_per_task))
+        partial_type = DataType.fromDDL(_PARTIAL_SCORE_TYPE)
+        partial = per_text("text", lambda texts: held.get().partial_scores(texts), partial_type)
         scored = docs.select("doc_id", partial.alias("partial"))
         # The row numbers are stored before two plans rely on them.
         scored = scored.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "partial.*")
         scored = scratch_table(scored, "partial-scores")
 
-        # A token that was rare in training may still flood the texts that are scored.
-        known = lookup(scored.selectExpr("row_no", "explode(rare_tokens) as key"), self.vocabulary, ["key"], "inner")
-        log_counts = F.sum(F.log10(F.col("count") + 1)).alias("log_counts")
-        rare = known.groupBy("row_no").agg(F.count("*").alias("known"), log_counts)
-        frequent = scored.withColumn("n_rare", F.size("rare_tokens")).drop("rare_tokens")
+        # A token or run that was rare in training may still flood the texts that are scored.
+        pending = scored.selectExpr("row_no", "explode(pending) as key")
+        found = lookup(pending, self.terms.select("key", "token_count", "lift"), ["key"], "inner")
+        rare = found.groupBy("row_no").agg(
+            F.count_if(F.col("token_count") > 0).alias("rare_known"),
+            F.sum(F.log10(F.col("token_count") + 1)).alias("rare_log_counts"),
+            F.sum("lift").alias("rare_lift"),
+        )
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        base_score = F.col("root_score") + F.coalesce("log_counts", F.lit(0.0)) - F.col("n_rare") * log_total
-        return frequent.join(rare, "row_no", "left").select(
+        base_score = F.expr("log_counts + coalesce(rare_log_counts, 0)") - F.col("n_tokens") * log_total
+        joined = scored.drop("pending").join(rare, "row_no", "left")
+        return joined.select(
             "doc_id",
             "n_tokens",
-            F.expr("n_tokens - n_rare + coalesce(known, 0)").alias("n_known"),
+            F.expr("known + coalesce(rare_known, 0)").alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("lift")).alias("score"),
+            (base_score + F.expr("lift + coalesce(rare_lift, 0)")).alias("score"),
         )
 
 
@@ -248,22 +208,109 @@ def _token_hashes(texts: Sequence[bytes]) -> np.ndarray:
     return np.delete(tokens.hashes, tokens.openings)
 
 
-def _count_candidates(docs: DataFrame, runs: FrequentRuns) -> DataFrame:
-    known = WorkerCopy(runs)
-    return count_keys(docs, lambda texts: known.get().candidates(texts))
-
-
-def _frequent_runs(
-    docs: DataFrame, vocabulary: DataFrame, min_count: int, max_length: int
-) -> tuple[FrequentRuns, list[np.ndarray]]:
-    """The runs of up to ``max_length`` tokens that occur ``min_count`` times or more, and their counts by level."""
-    keys, counts = [], []
-    while len(keys) < max_length and all(map(len, keys)):
-        counted = _count_candidates(docs, FrequentRuns(keys)) if keys else vocabulary
-        frequent = counted.where(F.col("count") >= min_count).toArrow().sort_by("key")
-        keys.append(frequent["key"].to_numpy())
-        counts.append(frequent["count"].to_numpy())
-    return FrequentRuns(keys), counts
+def _candidates(texts: Sequence[bytes], frequent: _KeyFilter, length: int) -> np.ndarray:
+    """The context and suffix keys, as two rows, wherever two runs of ``length`` that may be frequent overlap."""
+    tokens = Tokens.of(texts)
+    keys, run_ends = tokens.hashes, np.ones(len(tokens.hashes), bool)
+    for _ in range(1, length):
+        keys, run_ends = _run_keys(np.roll(keys, 1), keys), tokens.overlaps(run_ends)
+    ends = np.flatnonzero(tokens.overlaps(run_ends & frequent.may_hold(keys)))
+    return np.stack([keys[ends - 1], keys[ends]])
+
+
+def _frequent_runs(docs: DataFrame, shorter: DataFrame, length: int, min_count: int) -> DataFrame:
+    """The ``key``, ``context``, ``suffix`` and ``count`` of the frequent runs that extend those of ``length``."""
+    frequent = WorkerCopy(_KeyFilter(shorter))
+
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        (contexts, context_keys), (suffixes, suffix_keys) = map(pd.factorize, np.concatenate(found, axis=1))
+        pairs, counts = np.unique(contexts << 32 | suffixes, return_counts=True)
+        parts = {"context": context_keys[pairs >> 32], "suffix": suffix_keys[pairs & 0xFFFFFFFF]}
+        return pa.record_batch({**parts, "count": counts})
+
+    def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for _, portion in in_portions(batches):
+            found.append(_candidates(portion, frequent.get(), length))
+            if sum(runs.shape[1] for runs in found) >= _RUNS_PER_PARTIAL_COUNT:
+                yield counted(found)
+                found = []
+        if found:
+            yield counted(found)
+
+    def keys(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(_run_keys(contexts.to_numpy(), suffixes.to_numpy()))
+
+    texts = docs.select(utf8("text").alias("text"))
+    partial = texts.mapInArrow(count_partition, "context long, suffix long, count long")
+    counts = partial.repartition("context", "suffix").groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+    key = F.arrow_udf(keys, LongType())("context", "suffix")
+    return scratch_table(counts.where(F.col("count") >= min_count).withColumn("key", key), "runs")
+
+
+def _with_probabilities(runs: DataFrame, shorter: DataFrame, growth: Growth) -> DataFrame:
+    """Add the ``probability`` of each run's last token after its context, and that ``in_suffix`` of the context."""
+    contexts = shorter.selectExpr("key as context", "count as context_count", "suffix as context_suffix")
+    suffixes = shorter.selectExpr("key as suffix", "probability as in_suffix")
+    joined = lookup(lookup(runs, contexts, ["context"], "inner"), suffixes, ["suffix"], "inner")
+    probability = (F.col("count") - growth.discount) / F.col("context_count")
+    return scratch_table(joined.withColumn("probability", probability), "probabilities")
+
+
+def _levels(docs: DataFrame, vocabulary: DataFrame, root_total: int, growth: Growth) -> list[DataFrame]:
+    """The frequent runs of 2, 3, ... tokens, with their probabilities."""
+    at_root = {"suffix": F.lit(None).cast("long"), "probability": (F.col("count") + 1) / root_total}
+    levels = [vocabulary.where(F.col("count") >= growth.min_count).withColumns(at_root)]
+    for length in range(1, growth.max_depth + 1):
+        runs = _frequent_runs(docs, levels[-1], length, growth.min_count)
+        if runs.isEmpty():
+            break
+        levels.append(_with_probabilities(runs, levels[-1], growth))
+    return levels[1:]
+
+
+def _tested_contexts(level: DataFrame, growth: Growth) -> DataFrame:
+    """The contexts of a level's runs, whether each ``diverges``, and its ``backoff``: the log10 of the probability
+    of a token that it does not list, over that in its suffix."""
+    sums = level.groupBy("context", "context_suffix", "context_count").agg(
+        F.count("*").alias("listed"),
+        (1 - F.sum("probability")).alias("own_rest"),
+        F.greatest(1 - F.sum("in_suffix"), F.lit(math.ulp(1))).alias("suffix_rest"),
+        F.expr("sum(probability * ln(probability / in_suffix))").alias("listed_divergence"),
+    )
+    gain = F.expr("context_count * (listed_divergence + own_rest * ln(own_rest / suffix_rest))")
+    return sums.select(
+        F.col("context").alias("key"),
+        F.col("context_suffix").alias("suffix"),
+        F.col("context_count").alias("count"),
+        F.expr("log10(own_rest / suffix_rest)").alias("backoff"),
+        (gain >= growth.min_gain * F.col("listed")).alias("diverges"),
+    )
+
+
+def _kept_contexts(levels: Sequence[DataFrame], growth: Growth) -> DataFrame:
+    """The contexts of all lengths that diverge, and their suffixes."""
+    kept = []
+    for level in reversed(levels):
+        contexts, is_kept = _tested_contexts(level, growth), F.col("diverges")
+        if kept:
+            suffixes = kept[-1].selectExpr("suffix as key", "true as is_suffix").distinct()
+            contexts, is_kept = contexts.join(suffixes, "key", "left"), is_kept | F.col("is_suffix")
+        kept.append(scratch_table(contexts.where(is_kept).select("key", "suffix", "count", "backoff"), "contexts"))
+    return union_all(kept)
+
+
+def _terms(vocabulary: DataFrame, levels: Sequence[DataFrame], growth: Growth) -> DataFrame:
+    """The tree as a sum: a kept context adds its backoff, and a listed successor swaps that for its own factor."""
+    parts = [vocabulary.selectExpr("key", "count", "count as token_count", "false as is_context", "0d as lift")]
+    if levels:
+        kept = _kept_contexts(levels, growth)
+        listed = lookup(union_all(levels), kept.selectExpr("key as context", "backoff"), ["context"], "inner")
+        lift = "log10(probability / in_suffix) - backoff as lift"
+        parts.append(kept.selectExpr("key", "count", "0L as token_count", "true as is_context", "backoff as lift"))
+        parts.append(listed.selectExpr("key", "count", "0L as token_count", "false as is_context", lift))
+    facts = (F.max(name).alias(name) for name in ("count", "token_count", "is_context"))
+    return union_all(parts).groupBy("key").agg(*facts, F.sum("lift").alias("lift"))
 
 
 def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
@@ -271,9 +318,13 @@ def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> Language
 
     Repeated rows count as often as they occur. A model without training rows scores every text 0.
     """
-    vocabulary = scratch_table(count_keys(docs, _token_hashes), "vocabulary")
-    train_tokens, distinct_tokens = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    min_count = max(growth.min_count, math.ceil(growth.min_probability * train_tokens))
-    runs, counts = _frequent_runs(docs, vocabulary, min_count, growth.max_depth + 1)
-    tree = SuffixTree(runs, counts, train_tokens + distinct_tokens + 1, growth)
-    return LanguageModel(vocabulary, train_tokens, distinct_tokens, tree)
+    spark = docs.sparkSession
+    path = scratch_folder(spark, "terms")
+    # Only the terms outlast the training, which leaves the room of all other tables to the scoring.
+    with scratch_scope(spark):
+        vocabulary = scratch_table(count_keys(docs, _token_hashes), "vocabulary")
+        train_tokens, distinct_tokens = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        terms = _terms(vocabulary, _levels(docs, vocabulary, train_tokens + distinct_tokens + 1, growth), growth)
+        terms.write.parquet(path)
+    stored = spark.read.schema(terms.schema).parquet(literal_path(path))
+    return LanguageModel(stored, train_tokens, distinct_tokens, growth)
