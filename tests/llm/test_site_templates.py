@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.llm.support import pages, prose, rows_in
 from winledger.llm.site_templates import extract_main_text
 
@@ -86,3 +88,29 @@ def test_within_an_article_only_what_is_on_nearly_every_page_goes(spark):
 
     texts = texts_of(spark, [(n, f"https://gazette.example/{n}", page(n)) for n in range(20)])
     assert texts == {n: "\n".join(blocks(n)) for n in range(20)}
+
+
+def test_a_box_on_many_pages_goes_however_small_their_share(spark):
+    def page(n):
+        return f"<p>The story of day {n}</p>" + "<div>Chess club</div>" * (n < 100)
+
+    texts = texts_of(spark, [(n, f"https://gazette.example/{n}", page(n)) for n in range(5100)])
+    assert texts == {n: f"The story of day {n}" for n in range(5100)}
+
+
+@pytest.mark.parametrize("path, opening", [("news/{}/", ""), ("", "<html lang='{}'>")])
+def test_a_notice_on_every_page_of_a_section_goes_only_there(spark, path, opening):
+    def row(n, language, notice):
+        html = f"{opening.format(language)}<p>The story of day {n}</p><p>Notice {notice}</p>"
+        return n, f"https://gazette.example/{path.format(language)}{n}", html
+
+    rows = [row(n, language, language) for n, language in enumerate(["en", "fr", "de", "es"] * 20)]
+    texts = texts_of(spark, [*rows, row(99, "fr", "en")])
+    assert texts.pop(99) == "The story of day 99\nNotice en"
+    assert texts == {n: f"The story of day {n}" for n in range(80)}
+
+
+def test_the_pages_of_one_long_article_keep_their_title(spark):
+    blocks = {n: ["One long read"] * (n < 6) + [f"The story of day {n}"] for n in range(30)}
+    rows = [(n, f"https://gazette.example/{'long/' * (n < 6)}{n}", "<p>" + "<p>".join(blocks[n])) for n in blocks]
+    assert texts_of(spark, rows) == {n: "\n".join(blocks[n]) for n in blocks}

@@ -1,47 +1,55 @@
 """The main text of web pages, by removing each site's template (Gibson, Punera and Tomkins, 2005).
 
 1. Every page is parsed, and each block-level subtree is hashed.
-2. Spark counts on how many pages of its host each hash occurs. Copies of one article count as one page.
-3. The pages are parsed again and lose the subtrees that recur on many pages of their host. Of the rest, what the
-   markup declares to be no part of the article goes too.
+2. Spark counts on how many pages of each section each hash occurs. Copies of one article count as one page.
+   A page's sections are its host, each folder above it, and the host's pages of the language that it declares.
+3. The pages are parsed again and lose the subtrees that recur on many pages of one of their sections. Of the rest,
+   what the markup declares to be no part of the article goes too.
 
-Only hashes are shuffled for the counts. A host's template is bounded, however many pages it has: a subtree must
-be on a fixed share of them.
+Only hashes are shuffled for the counts. The templates stay a table of any size, and a page gets only those of its
+own hashes that are in it.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from winledger.llm.markup import BLOCKS, Element, Page, text_hash
 from winledger.llm.page_parts import article_elements, is_article, is_surrounding
 from winledger.llm.tasks import extended_schema, in_portions, per_text, utf8
-from winledger.llm.url_filter import url_host
+from winledger.llm.url_filter import url_host, url_path
 from winledger.operators.joins import lookup
 from winledger.sources.scratch import scratch_table
 
-# Every page reports this hash, which no subtree can have, so its count is the number of pages of the host.
-_WHOLE_HOST = -1
+# Every page reports this hash, which no subtree can have, so its count is the number of pages of the section.
+_WHOLE_SECTION = -1
+_LANGUAGE = re.compile(rb"""<html\b[^<>]*?[\s:]lang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _RUNNING_TEXT = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many pages of a host, and on what share of them, a subtree must occur to be template.
+    """On how many pages of a section, and on what share of them, a subtree must occur to be template.
 
-    Articles quote each other, so the stricter pair of limits holds for whatever may be their text: a subtree within
-    a marked article or around a headline, and a plain paragraph, heading, list item or table cell anywhere.
+    On ``ample_pages`` it needs no share. A folder or a language is a section from ``min_section_pages`` on, so that
+    the few pages of one long article are not taken for a site.
+
+    Articles quote each other, so only the stricter pair of limits holds for whatever may be their text: a subtree
+    within a marked article or around a headline, and a plain paragraph, heading, list item or table cell anywhere.
     """
 
     min_pages: int = 3
     min_share: float = 0.02
     min_pages_in_text: int = 5
     min_share_in_text: float = 0.9
+    ample_pages: int = 100
+    min_section_pages: int = 20
 
     def __post_init__(self):
         if self.min_pages < 2 or self.min_share <= 0:
@@ -52,33 +60,62 @@ def _blocks(runs: Iterable[str | None]) -> Iterator[str]:
     return ("".join(block) for is_break, block in groupby(runs, lambda run: run is None) if not is_break)
 
 
-def _outline(source: bytes) -> tuple[int, list[int]]:
-    """A hash that copies of the page's article share, from headlines and longest block, and the subtree hashes."""
+def _outline(source: bytes) -> tuple[int, bytes | None, list[int]]:
+    """A hash that copies of the page's article share, from headlines and longest block, the language that the page
+    declares, and the subtree hashes."""
     page = Page(source.decode(errors="replace"))
     headlines = [str(element.digest) for element in page.elements if element.tag == "h1"]
     article = text_hash("\n".join([*headlines, max(_blocks(page.runs), key=len, default="")]))
     digests = {element.digest for element in page.elements if element.characters and element.tag in BLOCKS}
-    return article, [_WHOLE_HOST, *digests] if digests else []
+    language = _LANGUAGE.search(source)
+    return article, language and language[1].lower(), [_WHOLE_SECTION, *digests] if digests else []
 
 
-def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """For each ``host`` with a template: its ``host_pages``, the recurring ``subtrees`` and their ``page_counts``."""
-    outline_type = DataType.fromDDL("struct<article: long, subtrees: array<long>>")
+def _page_key() -> Column:
+    return F.xxhash64("url", "html").alias("page")
+
+
+def _sections(url: str, language: str) -> Column:
+    """The hashes of a page's sections, that of the whole host first."""
+    host, steps = url_host(url), F.split(url_path(url), "/+")
+    depths = F.sequence(F.lit(1), F.greatest(F.size(steps) - 1, F.lit(1)))
+    folders = F.transform(depths, lambda depth: F.xxhash64(host, F.slice(steps, 1, depth)))
+    return F.array_compact(F.array_append(folders, F.when(F.isnotnull(language), F.xxhash64(host, language))))
+
+
+def _occurrences(pages: DataFrame) -> DataFrame:
+    """A row for each ``subtree`` of each ``page`` in each ``section`` that the page belongs to."""
+    outline_type = DataType.fromDDL("struct<article: long, language: binary, subtrees: array<long>>")
     outline = per_text("html", lambda sources: list(map(_outline, sources)), outline_type)
-    hosted = pages.select(url_host("url").alias("host"), "html").where("host != ''")
-    outlined = hosted.select("host", outline.alias("outline"))
-    seen = outlined.select("host", "outline.article", F.explode_outer("outline.subtrees").alias("subtree")).distinct()
-    counts = seen.groupBy("host", "subtree").agg(F.count("subtree").alias("pages"))
+    outlined = pages.where(url_host("url") != "").select(_page_key(), "url", outline.alias("outline"))
+    sections = _sections("url", "outline.language").alias("sections")
+    outlines = scratch_table(outlined.select("page", sections, "outline.article", "outline.subtrees"), "outlines")
+    placed = outlines.select("page", "article", "subtrees", F.posexplode("sections").alias("depth", "section"))
+    return placed.selectExpr("page", "article", "section", "depth = 0 as is_host", "explode(subtrees) as subtree")
+
+
+def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """For each ``page`` that has any, its ``recurring`` subtrees, and those that are template even ``in_text``."""
+    occurrences = _occurrences(pages)
+    counts = occurrences.groupBy("section", "is_host", "subtree").agg(F.count_distinct("article").alias("pages"))
     counts = scratch_table(counts.where(F.col("pages") >= recurrence.min_pages), "subtree-counts")
 
-    hosts = counts.where(F.col("subtree") == _WHOLE_HOST).select("host", F.col("pages").alias("host_pages"))
-    subtrees = lookup(counts.where(F.col("subtree") != _WHOLE_HOST), hosts, ["host"], "inner")
-    recurring = subtrees.where(F.col("pages") >= recurrence.min_share * F.col("host_pages"))
-    listed = recurring.groupBy("host", "host_pages").agg(F.collect_list(F.struct("subtree", "pages")).alias("all"))
-    return listed.selectExpr("host", "host_pages", "all.subtree as subtrees", "all.pages as page_counts")
+    found_on, size, is_total = F.col("pages"), F.col("section_pages"), F.col("subtree") == _WHOLE_SECTION
+    sections = counts.where(is_total & (F.col("is_host") | (found_on >= recurrence.min_section_pages)))
+    sizes = sections.selectExpr("section", "pages as section_pages")
+    sized = lookup(counts.where(~is_total), sizes, ["section"], "inner")
+    recurs = (found_on >= recurrence.min_share * size) | (found_on >= recurrence.ample_pages)
+    in_text = (found_on >= recurrence.min_pages_in_text) & (found_on >= recurrence.min_share_in_text * size)
+    templates = scratch_table(sized.where(recurs).select("section", "subtree", in_text.alias("in_text")), "templates")
+
+    own = lookup(occurrences.where(~is_total).drop("article", "is_host"), templates, ["section", "subtree"], "inner")
+    return own.groupBy("page").agg(
+        F.collect_set("subtree").alias("recurring"),
+        F.collect_set(F.when(F.col("in_text"), F.col("subtree"))).alias("in_text"),
+    )
 
 
-def _prune(page: Page, page_counts: Mapping[int, int], least_in_text: float) -> tuple[dict[Element, int], int]:
+def _prune(page: Page, recurring: Set[int], in_text: Set[int]) -> tuple[dict[Element, int], int]:
     """Delete template and surroundings. Gives the characters left in each element, and those of the template."""
     remaining, in_article, template_characters = {page.root: page.root.characters}, set(), 0
     for element in page.elements[1:]:
@@ -88,7 +125,7 @@ def _prune(page: Page, page_counts: Mapping[int, int], least_in_text: float) ->
             in_article.add(element)
         is_plain_text = element.tag in _RUNNING_TEXT and not element.attributes
         is_text = is_plain_text or element in in_article or element.has_headline or element.has_main
-        is_template = page_counts.get(element.digest, 0) >= (least_in_text if is_text else 1)
+        is_template = element.digest in (in_text if is_text else recurring)
         if is_template or is_surrounding(element, page, element in in_article):
             page.runs[element.start : element.end] = [""] * (element.end - element.start)
             remaining[element.parent] -= element.characters
@@ -100,9 +137,9 @@ def _prune(page: Page, page_counts: Mapping[int, int], least_in_text: float) ->
     return remaining, template_characters
 
 
-def _main_text(source: bytes, page_counts: Mapping[int, int], least_in_text: float) -> tuple[str, int]:
+def _main_text(source: bytes, recurring: Set[int], in_text: Set[int]) -> tuple[str, int]:
     page = Page(source.decode(errors="replace"))
-    remaining, template_characters = _prune(page, page_counts, least_in_text)
+    remaining, template_characters = _prune(page, recurring, in_text)
     runs, taken_to = [], 0
     for element in sorted(article_elements(page, remaining), key=lambda element: element.start):
         runs += [*page.runs[max(element.start, taken_to) : element.end], None]
@@ -119,18 +156,13 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     Other columns are ignored, and an empty table gives no rows.
     """
     templates = scratch_table(site_templates(pages, recurrence), "site-templates")
-    sources = pages.select("page_id", "url", url_host("url").alias("host"), utf8("html").alias("text"))
+    sources = pages.select("page_id", "url", _page_key(), utf8("html").alias("text"))
     schema = extended_schema(sources, ["page_id", "url"], "text string, template_chars long")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, portion in in_portions(batches):
-            results, known_hosts = [], {}
-            for index, (host, source) in enumerate(zip(rows["host"].to_pylist(), portion)):
-                if host not in known_hosts:
-                    (site,) = rows.slice(index, 1).to_pylist()
-                    least = max(recurrence.min_pages_in_text, recurrence.min_share_in_text * (site["host_pages"] or 0))
-                    known_hosts[host] = dict(zip(site["subtrees"] or (), site["page_counts"] or ())), least
-                results.append(_main_text(source, *known_hosts[host]))
+            found = zip(portion, rows["recurring"].to_pylist(), rows["in_text"].to_pylist())
+            results = [_main_text(source, set(own or ()), set(in_text or ())) for source, own, in_text in found]
             yield pa.record_batch([rows["page_id"], rows["url"], *map(list, zip(*results))], schema.names)
 
-    return lookup(sources, templates, ["host"]).mapInArrow(extract, schema)
+    return lookup(sources, templates, ["page"]).mapInArrow(extract, schema)
