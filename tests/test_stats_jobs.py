@@ -7,7 +7,7 @@ import pytest
 from tests.support.league import bat, export, pay, team
 from tests.support.tables import assert_same_rows, records, spec_rows, write_tables
 from winledger.plans import queries, restatement
-from winledger.plans.stats_extract import REJECTED_EXPORTS, extract_stats
+from winledger.plans.stats_extract import extract_stats
 from winledger.sources.sharing import register_tables
 from winledger.sources.store import Store
 from winledger.warehouse import MARTS
@@ -29,15 +29,22 @@ def test_a_full_width_export_gets_the_types_of_the_table_beside_it(spark, tmp_pa
     assert snapshot.first()[:321] == (*row.values(), ".300")
 
 
-def test_a_file_with_thousands_of_headers_is_set_aside(spark, tmp_path):
+def test_a_file_with_thousands_of_headers_keeps_its_lines_and_all_their_fields(spark, tmp_path):
+    wide = csv(["IDfg", "Season", "PA", *range(5100), "WAR"], [2, 2024, 5, *range(5100), 1.5], [3, 2020, 5, "x"])
     files = [
         export("good.csv", "batting", csv(["IDfg", "Season", "PA"], [1, 2024, 5])),
-        export("junk.csv", "batting", csv(["IDfg", "Season", "PA", *range(5100)], [2, 2024, 5])),
+        export("wide.csv", "batting", wide),
     ]
     location = write_tables(tmp_path / "in", leaderboard_exports=files)
-    assert extract_stats(spark, location, str(tmp_path / "out"))["batting"] == (1, 3, [])
-    rejected = Store(spark, str(tmp_path / "out")).read(REJECTED_EXPORTS)
-    assert rejected.select("file_path", "reason").collect() == [("junk.csv", "too_many_columns")]
+    assert extract_stats(spark, location, str(tmp_path / "out"))["batting"] == (2, 4, [])
+    written = Store(spark, str(tmp_path / "out"))
+    assert dict(written.read("batting").select("idfg", "war").collect()) == {1: None, 2: 1.5}
+    others = written.read("overflow_fields").select("kind", "_file_path", "_line_no", "column_name", "field")
+    assert sorted(others.collect()) == sorted(("batting", "wide.csv", 1, str(n), str(n)) for n in range(5100))
+
+    report = queries.stats_schema_evolution(spark, location, str(tmp_path / "typed")).where("status = 'overflow'")
+    expected = [("batting", str(n), "overflow", 1, "bigint", "string") for n in range(5100)]
+    assert sorted(report.collect()) == sorted(expected)
 
 
 def test_new_columns_are_typed_by_their_values_and_added_once(spark, tmp_path):

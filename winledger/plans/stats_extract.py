@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from winledger.domain import FIRST_SEASON, LAST_SEASON
 from winledger.functions.headers import UNUSUAL_CHARACTER
+from winledger.operators.frames import union_tagged
 from winledger.session import concurrently
 from winledger.sources import leaderboards
 from winledger.sources.scratch import scratch_table
@@ -19,7 +20,7 @@ from winledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-REJECTED_EXPORTS = "rejected_exports"
+OVERFLOW_FIELDS = "overflow_fields"
 
 
 class Written(NamedTuple):
@@ -31,21 +32,21 @@ class Written(NamedTuple):
 
 
 def admit_exports(
-    update: Update, exports: DataFrame, known: Mapping[str, StructType]
+    update: Update, exports: DataFrame, known: Mapping[str, StructType], seasons: tuple[int, int]
 ) -> tuple[DataFrame, dict[str, StructType]]:
     """The layouts to extract, and their schema per kind.
 
-    Files with thousands of headers that no other has are set aside, and listed in ``rejected_exports``.
+    If the files have more columns than a table can take, the fields of the rest are written to ``overflow_fields``.
     """
     layouts = scratch_table(leaderboards.header_layouts(exports), "layouts")
-    columns, misfits = leaderboards.fitting_layouts(layouts)
-    update.withdraw(REJECTED_EXPORTS)
-    if misfits is not None:
-        log.warning("Some files have too many headers; the table %s lists them", REJECTED_EXPORTS)
-        rejected = leaderboards.files_with_layouts(exports, misfits).select("file_path", "kind", "modified_at")
-        update.replace(REJECTED_EXPORTS, rejected.withColumn("reason", F.lit("too_many_columns")))
-        layouts = layouts.join(misfits, misfits.columns, "left_anti")
-    return layouts, leaderboards.found_schemas(columns, known)
+    columns, has_others = leaderboards.fitting_columns(layouts, known)
+    found = leaderboards.found_schemas(columns, known)
+    update.withdraw(OVERFLOW_FIELDS)
+    if has_others:
+        log.warning("The files have too many headers for one table; %s holds the other fields", OVERFLOW_FIELDS)
+        fields = {kind: leaderboards.overflow_fields(exports, layouts, kind, found[kind], *seasons) for kind in found}
+        update.replace(OVERFLOW_FIELDS, union_tagged(fields, "kind"))
+    return layouts, found
 
 
 def extract_stats(
@@ -60,13 +61,14 @@ def extract_stats(
 
     A snapshot has every column that any file of its kind has, typed as in ``known`` or else as text. By default
     the types are those of the statistics tables beside the files, or without such tables the usual ones.
+    Beyond some thousands of columns, a line's further fields are rows of ``overflow_fields``.
     """
     leaderboards.check_season_range(first_season, last_season)
     exports = leaderboards.leaderboard_files(spark, source)
     known = known or leaderboards.known_schemas(Tables(spark, source))
 
     with Store(spark, target).update() as update:
-        layouts, found = admit_exports(update, exports, known)
+        layouts, found = admit_exports(update, exports, known, (first_season, last_season))
 
         def publish(kind: str) -> Written:
             schema = found[kind]

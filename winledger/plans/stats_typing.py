@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, LongType, StructField, StructType
 from winledger.domain import FIRST_SEASON, LAST_SEASON, STATS_KINDS
 from winledger.functions.text import is_decimal_numeral, parse_as
 from winledger.operators.frames import literal_rows
-from winledger.plans.stats_extract import admit_exports
+from winledger.plans.stats_extract import OVERFLOW_FIELDS, admit_exports
 from winledger.session import concurrently
 from winledger.sources import leaderboards
 from winledger.sources.store import Store
@@ -17,7 +17,7 @@ _NO_VALUE = ("", "--")
 _REPORT = "kind string, column_name string, status string, value_count long, inferred_type string, data_type string"
 
 
-def column_profiles(fields: DataFrame) -> DataFrame:
+def column_profiles(fields: DataFrame, *within: str) -> DataFrame:
     """For each ``column_name``, how many of its fields have a value, and the narrowest type that fits them all."""
     value = F.when(~F.col("field").isin(*_NO_VALUE), F.col("field"))
     values = F.count(value)
@@ -27,7 +27,7 @@ def column_profiles(fields: DataFrame) -> DataFrame:
         .when(F.count_if(is_decimal_numeral(value)) == values, "double")
         .otherwise("string")
     )
-    return fields.groupBy("column_name").agg(values.alias("value_count"), inferred.alias("inferred_type"))
+    return fields.groupBy(*within, "column_name").agg(values.alias("value_count"), inferred.alias("inferred_type"))
 
 
 def widen_stats(
@@ -36,12 +36,14 @@ def widen_stats(
     """Add the columns that only the files have to the stored statistics, and write snapshots of the same types.
 
     Stored rows are null in the new columns, and no stored column changes its type. Returns every column of
-    the tables with its ``status``: ``added``, ``known``, or ``absent`` from the files.
+    the tables with its ``status``: ``added``, ``known``, or ``absent`` from the files. Columns for which the
+    tables have no room are profiled too, as ``overflow``; their fields stay text in ``overflow_fields``.
     """
     seasons = first_season, last_season
     leaderboards.check_season_range(*seasons)
     with snapshots.update() as extraction, raw.update() as tables:
-        layouts, found = admit_exports(extraction, exports, {kind: tables.schema(kind) for kind in STATS_KINDS})
+        known = {kind: tables.schema(kind) for kind in STATS_KINDS}
+        layouts, found = admit_exports(extraction, exports, known, seasons)
 
         def widen(kind: str) -> list[tuple]:
             stored = tables.schema(kind)
@@ -64,4 +66,8 @@ def widen_stats(
             return list(map(described, measures))
 
         reports = concurrently(raw.spark, widen, STATS_KINDS)
-    return literal_rows(raw.spark, [line for report in reports for line in report], _REPORT)
+    columns = literal_rows(raw.spark, [line for report in reports for line in report], _REPORT)
+    if not extraction.has(OVERFLOW_FIELDS):
+        return columns
+    others = column_profiles(extraction.read(OVERFLOW_FIELDS), "kind")
+    return columns.unionByName(others.withColumns({"status": F.lit("overflow"), "data_type": F.lit("string")}))

@@ -11,7 +11,6 @@ from winledger import schemas
 from winledger.domain import FIRST_SEASON, LAST_SEASON, STATS_KINDS, VOLUME_COLUMN
 from winledger.functions import csv_text, headers
 from winledger.functions.text import parse_as, quoted, text_array
-from winledger.operators.frames import literal_rows
 from winledger.sources.landing import landed_files
 from winledger.sources.tables import Tables
 
@@ -20,6 +19,7 @@ LINEAGE = ("_file_path", "_modified_at", "_line_no")
 
 _FIRST_RECORDED_SEASON = 1871
 # A schema is held in one place and planned as a whole, so it cannot take whatever headers some file has.
+# The fields of further columns are kept as rows, by ``overflow_fields``.
 _WIDEST_SCHEMAS = 5_000
 _LAYOUT = ["kind", "layout_id"]
 
@@ -113,25 +113,23 @@ def known_schemas(tables: Tables) -> dict[str, StructType]:
     }
 
 
-def fitting_layouts(layouts: DataFrame) -> tuple[list[Row], DataFrame | None]:
-    """The kinds and names of the columns to extract, and the layouts that do not fit among them, if any.
+def fitting_columns(layouts: DataFrame, known: Mapping[str, StructType]) -> tuple[list[Row], bool]:
+    """The kinds and names of the columns for the snapshots, and whether the files have others too.
 
-    If all layouts together are too wide for a table, those with a player id come first, and then the narrow ones.
+    ``known`` columns always fit. If all layouts together are too wide for a table, those with a player id come
+    next, and of these the narrow ones.
     """
+    known_names = [f"{kind} {name}" for kind, schema in known.items() for name in schema.names]
+    is_known = F.array_contains(text_array(known_names), F.concat_ws(" ", "kind", "name"))
     precedence = F.struct(~F.array_contains("names", "idfg"), F.size("names"), "layout_id").alias("precedence")
     of_stats = layouts.where(F.col("kind").isin(*STATS_KINDS))
-    names = of_stats.select(*_LAYOUT, precedence, F.explode("names").alias("name"))
+    names = of_stats.select("kind", precedence, F.explode("names").alias("name"))
     first_uses = names.groupBy("kind", "name").agg(F.min("precedence").alias("first_use"))
-    columns = first_uses.orderBy("first_use").take(_WIDEST_SCHEMAS + 1)
-    if len(columns) <= _WIDEST_SCHEMAS:
-        return columns, None
-    columns = [column for column in columns if column.first_use != columns[-1].first_use]
-    admitted = literal_rows(layouts.sparkSession, [column[:2] for column in columns], "kind string, name string")
-    return columns, names.join(F.broadcast(admitted), ["kind", "name"], "left_anti").select(*_LAYOUT).distinct()
-
-
-def files_with_layouts(exports: DataFrame, layouts: DataFrame) -> DataFrame:
-    return _with_header(exports).select("file_path", "modified_at", *_LAYOUT).join(layouts, _LAYOUT, "left_semi")
+    room = max(_WIDEST_SCHEMAS, len(known_names))
+    columns = first_uses.withColumn("is_known", is_known).orderBy(F.desc("is_known"), "first_use").take(room + 1)
+    if len(columns) <= room:
+        return columns, False
+    return [column for column in columns if column.is_known or column.first_use != columns[-1].first_use], True
 
 
 def found_schemas(columns: Sequence[Row], known: Mapping[str, StructType]) -> dict[str, StructType]:
@@ -179,16 +177,22 @@ def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.select(*arrays, *LINEAGE).selectExpr(*picks, *LINEAGE)
 
 
+def _place(name: Column) -> Column:
+    """Where a layout has the column of that name, or -1."""
+    return F.array_position("names", name).cast("int") - 1
+
+
 def _kept_lines(
     exports: DataFrame, layouts: DataFrame, kind: str, schema: StructType, seasons: tuple[int, int], min_volume: float
 ) -> DataFrame:
     """The wanted lines as ``fields``, with the ``places`` at which their files have the schema's columns."""
-    places = F.transform(text_array(schema.names), lambda name: F.array_position("names", name).cast("int") - 1)
+    places = F.transform(text_array(schema.names), _place)
     lines = _data_lines(exports.where(F.col("kind") == kind)).join(
         layouts.where(F.col("kind") == kind).select("layout_id", places.alias("places")), "layout_id"
     )
     # Behind a generator, the filter below reads the split fields rather than splitting the line again.
-    split = lines.select(*LINEAGE, "places", F.explode(F.array(csv_text.fields(F.col("line")))).alias("fields"))
+    fields = F.explode(F.array(csv_text.fields(F.col("line"))))
+    split = lines.select(*LINEAGE, "layout_id", "places", fields.alias("fields"))
 
     def column(name: str) -> Column:
         return _field(F.lit(schema.names.index(name)), schema[name].dataType)
@@ -220,3 +224,20 @@ def kept_fields(
     fields = F.transform("places", lambda place: F.when(place >= 0, F.coalesce(F.get("fields", place), F.lit(""))))
     cells = lines.select(F.posexplode_outer(fields).alias("index", "field")).where("field is not null")
     return cells.select(F.get(text_array(schema.names), "index").alias("column_name"), "field")
+
+
+def overflow_fields(
+    exports: DataFrame, layouts: DataFrame, kind: str, schema: StructType, first_season: int, last_season: int
+) -> DataFrame:
+    """Like ``kept_fields`` for the columns that ``schema`` lacks, with the ``LINEAGE`` of each field's line."""
+    names = F.array_except("names", text_array(schema.names))
+    others = F.transform(names, lambda name: F.struct(name.alias("column_name"), _place(name).alias("place")))
+    wider = layouts.where(F.col("kind") == kind).withColumn("others", others).where(F.size("others") > 0)
+    lines = _kept_lines(exports, wider, kind, schema, (first_season, last_season), min_volume=1)
+    placed = lines.join(wider.select("layout_id", "others"), "layout_id")
+
+    def cell(other: Column) -> Column:
+        field = F.coalesce(F.get("fields", other["place"]), F.lit(""))
+        return F.struct(other["column_name"].alias("column_name"), field.alias("field"))
+
+    return placed.select(*LINEAGE, F.inline_outer(F.transform("others", cell)))
