@@ -11,6 +11,7 @@ import pytest
 
 from tests.support.league import bat, pay
 from tests.support.models import components_of, huber_gradient, pagerank_of
+from tests.support.stages import stages_run
 from tests.support.tables import frame, rows_of, spec_rows, write_tables
 from winledger.analytics import queries
 from winledger.analytics.contracts import contract_clauses
@@ -196,6 +197,17 @@ def test_id_matches_among_many_short_and_similar_names(spark, tmp_path):
     check_id_matches(spark, write_tables(tmp_path, payroll_players=payroll, batting=batting))
 
 
+def test_id_matches_do_not_shuffle_the_variants_of_unrelated_names(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    draw = random.Random(11)
+    names = ["".join(draw.choices("abcdefghij", k=30)) for _ in range(2000)]
+    payroll = [pay(None, 1.0, player=name[1:]) for name in names[:10]]
+    batting = [bat(number, 1.0, name=name) for number, name in enumerate(names)]
+    with stages_run(spark) as stages:
+        check_id_matches(spark, write_tables(tmp_path, payroll_players=payroll, batting=batting))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 4 * len(names)
+
+
 def test_identity_clusters_equal_a_search_in_memory(spark, location):
     triples = set()
     for row in rows_of(location, "payroll_players"):

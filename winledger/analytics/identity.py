@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from winledger.functions.text import clean_player_id, name_key
 from winledger.operators.frames import require_present, union_all
 from winledger.operators.graphs import connected_components
-from winledger.operators.joins import lookup
+from winledger.operators.joins import lookup, possible_partners
 from winledger.sources.scratch import scratch_table
 
 _OLDEST_AGE = 100
 
 
 def _with_variants(names: DataFrame, name: str) -> DataFrame:
-    """A hash of each name, and of the name with each one character left out."""
+    """A hash, within the season, of each name and of the name with each one character left out."""
     skipped = F.col("skipped")
     variant = F.concat(F.left(name, skipped - 1), F.substr(name, skipped + 1))
     return names.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
-        "season", name, F.xxhash64(variant).alias("variant")
+        "season", name, F.xxhash64("season", variant).alias("variant")
     )
 
 
@@ -25,7 +25,8 @@ def missing_id_matches(payroll: DataFrame, batting: DataFrame, pitching: DataFra
     """For staged payroll names without an id, the statistics id of that season at most one edit away.
 
     Two such names become equal when each loses at most one character, so joining on those variants finds
-    every match without comparing all names. Namesakes share one row during that join.
+    every match without comparing all names. Namesakes share one row during that join, and the variants of
+    known names that no wanted name can share are dropped before its shuffle.
     """
     wanted = scratch_table(
         payroll.where(F.isnull("player_id"))
@@ -39,9 +40,10 @@ def missing_id_matches(payroll: DataFrame, batting: DataFrame, pitching: DataFra
     )
     known_variants = _with_variants(known.select("season", "known").distinct(), "known")
     wanted_variants = _with_variants(wanted.where("wanted != ''").select("season", "wanted").distinct(), "wanted")
-    # Once stored, these few rows have a known size, and Spark can bring them to the many known names.
+    wanted_variants = scratch_table(wanted_variants, "name-variants")
     similar = scratch_table(
-        known_variants.join(scratch_table(wanted_variants, "name-variants"), ["season", "variant"])
+        possible_partners(known_variants, wanted_variants, "variant")
+        .join(wanted_variants, ["season", "variant"])
         .select("season", "wanted", "known")
         .distinct()
         .withColumn("distance", F.levenshtein("wanted", "known", 1))

@@ -22,6 +22,10 @@ from winledger.sources.scratch import checkpoint
 # Parts are dealt to tasks by hash, which comes out more even when they are small.
 _PARTS_PER_TASK = 16
 
+# A Bloom filter has at most 2 ** 21 words of 64 bits. These fields of a hash pick the bits to set in its word.
+_MOST_ADDRESS_BITS = 21
+_FIELD_SHIFTS = (0, 6, 12, 18, 24)
+
 
 def null_safe_left_join(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which a null key matches a null key."""
@@ -30,6 +34,19 @@ def null_safe_left_join(rows: DataFrame, values: DataFrame, keys: Sequence[str])
     return rows.join(values.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
 
+def possible_partners(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key``, a 64-bit hash, occurs in a stored table, and a few others, without shuffling them.
+
+    Only a Bloom filter of bounded size is broadcast. A larger table just makes it let more strangers pass.
+    """
+    address_bits = min(max(table.count().bit_length() - 1, 1), _MOST_ADDRESS_BITS)
+    address = F.shiftrightunsigned(key, 64 - address_bits)
+    pattern = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in _FIELD_SHIFTS))
+    words = table.groupBy(address.alias("_address")).agg(F.bit_or(pattern).alias("_word"))
+    may_match = (address == F.col("_address")) & (F.col("_word").bitwiseAND(pattern) == pattern)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
 def _parts(counts: Sequence[float], wanted: float) -> list[int]:
     """Into how many parts to cut each side of a key for ``wanted`` combinations. The largest parts are cut first."""
     parts = [1] * len(counts)
