@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.league import bat, pay, team
 from tests.support.tables import frame, write_tables
@@ -6,6 +7,7 @@ from winledger.plans.validation import ASSERTION_OUTCOMES, check_models
 from winledger.quality import queries
 from winledger.quality.rules import AcceptedValues, GroupCounts, NotNull, Relationship, RowCount, Unique
 from winledger.quality.suite import run_assertions
+from winledger.session import ROWS_PER_TASK
 from winledger.sources.store import Store
 
 
@@ -79,3 +81,13 @@ def test_team_names_are_only_repaired_where_one_listed_team_fits(spark, tmp_path
 def test_a_shared_abbreviation_is_listed(spark, tmp_path):
     location = write_tables(tmp_path, dim_teams=[team("Owls"), team("Owlets") | {"team_id": "OWT"}])
     assert queries.check_unique(spark, location).collect() == [("dim_teams", "abbreviation", "OWL", 2)]
+
+
+@pytest.mark.parametrize("keys, nulls", [(10_000, 0), (30_000, 0), (10_000, 20_000)])
+def test_a_task_counts_no_more_keys_in_a_larger_table(spark, setting, keys, nulls):
+    setting(ROWS_PER_TASK, 1000)
+    players = spark.range(2 * keys + nulls).selectExpr(f"if(id < {2 * keys}, id div 2, null) as player")
+    rows = players.selectExpr("player", "2021 + player % 5 as season")
+    repeats = Unique("player,season").violations(rows, {}).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(repeats["row_count"]) == [2] * keys + [nulls] * bool(nulls)
+    assert repeats["task"].value_counts().max() <= 4000

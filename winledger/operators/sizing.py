@@ -15,6 +15,8 @@ _STORED_BYTES_PER_ROW = 32
 # With less than this per core, the row groups of a file are too few to keep all cores busy.
 _BYTES_TO_OCCUPY_A_CORE = 16 << 20
 _SAMPLED_ROWS_PER_TASK_LOAD = 50
+# A key with its count is several times narrower than a row.
+_KEYS_PER_ROW_OF_LOAD = 4
 
 
 def largest_input_bytes(rows: DataFrame) -> int:
@@ -34,14 +36,36 @@ def use_all_cores(rows: DataFrame, *keys: str, bytes_per_core: int = _BYTES_TO_O
     return rows.repartition(cores, *keys) if largest_input_bytes(rows) < cores * bytes_per_core else rows
 
 
+def _sampled_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK_LOAD / rows_per_task(rows.sparkSession))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("row_count"))
+
+
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have more rows than a task should take, with their ``row_count`` as a thin sample suggests."""
-    limit = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK_LOAD / limit)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("row_count")).where(F.col("row_count") > limit)
+    return _sampled_groups(rows, keys).where(F.col("row_count") > rows_per_task(rows.sparkSession))
 
 
 def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a window over ``keys`` would put too many rows into one task."""
     return not is_small(rows) and not crowded_groups(rows, keys).isEmpty()
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact ``row_count`` of every key, where the keys may be nearly as many as the rows.
+
+    Keys take few bytes in a shuffle and many in a hash table, so Spark would give one task millions of them.
+    Here the number of tasks follows the number of rows, and a crowded key is first counted in parts.
+    """
+    spark, count = rows.sparkSession, F.count("*").alias("row_count")
+    if is_small(rows):
+        return rows.groupBy(*keys).agg(count)
+    limit = rows_per_task(spark)
+    total, largest = _sampled_groups(rows, keys).agg(F.sum("row_count"), F.max("row_count")).first()
+    tasks = max(int(total or 0) // (limit * _KEYS_PER_ROW_OF_LOAD) + 1, spark.sparkContext.defaultParallelism)
+    if (largest or 0) <= limit:
+        return rows.select(*keys).repartition(tasks, *keys).groupBy(*keys).agg(count)
+    salted = rows.select(*keys, F.spark_partition_id().alias("_salt"))
+    parts = salted.repartition(tasks, *salted.columns).groupBy(*salted.columns).agg(count)
+    return parts.repartition(tasks, *keys).groupBy(*keys).agg(F.sum("row_count").alias("row_count"))

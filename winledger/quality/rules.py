@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winledger.operators.frames import literal_rows, union_all
+from winledger.operators.sizing import group_sizes
 
 NamedTables = Mapping[str, DataFrame]
 
@@ -76,8 +77,7 @@ class Unique(Rule):
     column: str
 
     def violations(self, rows: DataFrame, tables: NamedTables) -> DataFrame:
-        keys = rows.groupBy(*self.columns).agg(F.count("*").alias("row_count"))
-        return keys.where(F.col("row_count") > 1)
+        return group_sizes(rows, self.columns).where(F.col("row_count") > 1)
 
     def witness(self) -> Column:
         return F.to_json(F.struct(*self.columns))
