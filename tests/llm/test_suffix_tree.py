@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import ODD_DOCUMENTS, documents, executed_plan, lower_ascii
+from tests.support.stages import stages_run
 from tests.support.tables import assert_same_rows
-from winledger.llm.suffix_tree import Growth, train_language_model
+from winledger.llm.suffix_tree import Growth, Tokens, train_language_model
 
 MARK, UNKNOWN = "", " "
 
@@ -127,6 +128,40 @@ def test_a_flood_of_a_token_that_was_rare_in_training_is_split_over_tasks(spark,
     assert [(row.n_known, row.score) for row in scores.collect()] == [(501, expected)] * 3
 
 
+def test_runs_are_counted_and_looked_up_without_a_shuffled_row_for_each(spark):
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(600)}" for _ in range(1000)) for _ in range(150)]
+    with stages_run(spark) as training:
+        train_language_model(documents(spark, enumerate(texts)))
+    assert sum(stage.shuffleWriteRecords() for stage in training) < 30_000
+
+    model = train_language_model(documents(spark, enumerate(texts[:5] * 4)))
+    with stages_run(spark) as scoring:
+        scores = model.score(documents(spark, enumerate(texts[:5] * 12)), terms_per_task=1000).collect()
+    assert sum(stage.shuffleWriteRecords() for stage in scoring) < 60_000
+    all_held = model.score(documents(spark, enumerate(texts[:5] * 12))).collect()
+    assert [row.score for row in sorted(scores)] == pytest.approx([row.score for row in sorted(all_held)], rel=1e-9)
+
+
+def test_a_flood_of_a_run_that_tasks_do_not_hold_is_scored_in_full(spark, monkeypatch):
+    monkeypatch.setattr("winledger.llm.suffix_tree._RUNS_PER_LOOKUP_PASS", 5)
+    monkeypatch.setattr("winledger.llm.parcels.ShortCodes.LIMIT", 3)
+    training, flood = [chain_text(seed) for seed in range(30)], "salt and pepper " * 300 + chain_text(1)
+    model = train_language_model(documents(spark, enumerate(training)))
+    (row,) = model.score(documents(spark, [(1, flood)]), terms_per_task=0).collect()
+    assert row.score == pytest.approx(PlainTree(training, Growth()).score(flood, 3), rel=1e-9)
+
+
+def test_tokens_of_any_length_have_equal_keys_only_if_they_are_equal():
+    # Made up for the test: words that differ in one character, or only in trailing zero bytes.
+    words = ["x" * at + odd + "x" * rest for at in range(40) for rest in (0, 1, 9) for odd in ("\0", "y", "Y", "é")]
+    texts = ["", " \t", " ".join(words), "\x0b\r\n".join(reversed(words)), "x\x1cx", "x\0\0", ""]
+    tokens, expected = Tokens.of([text.encode() for text in texts]), [tokens_of(text) for text in texts]
+    pairs = set(zip(tokens.hashes.tolist(), sum(expected, []), strict=True))
+    assert len(pairs) == len({key for key, _ in pairs}) == len({token for _, token in pairs})
+    assert (tokens.bounds[1:] - tokens.openings).tolist() == list(map(len, expected))
+
+
 def test_a_model_without_training_rows_scores_zero(spark):
     scores = train_language_model(documents(spark, [])).score(documents(spark, [(1, "two words"), (2, None)]))
     assert sorted(scores.collect()) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]

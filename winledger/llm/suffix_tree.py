@@ -8,11 +8,13 @@ Spark counts all tokens and, level by level, all runs of tokens that can still b
 table of any size, and is tested for divergence by joining it to the level before. Each step down the tree
 multiplies a token's probability by a factor, so the finished tree is a table of log10 terms by run, and a text's
 score is a sum over its runs. Scoring tasks hold the most frequent terms; all others are looked up by a join.
+Runs are as many as the words of the corpus, so both to be counted and to be looked up they travel in parcels.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. Tokens and runs are
 told apart by 64-bit hashes.
 """
 
+import functools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,28 +23,40 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType
 
-from winledger.llm.arrays import lengths_of, row_bounds, row_sums, scramble
+from winledger.llm.arrays import portions, row_sums, scramble
+from winledger.llm.parcels import Buckets, ShortCodes, unpacked
 from winledger.llm.tasks import WorkerCopy, count_keys, in_portions, per_text, utf8
-from winledger.llm.words import spaced_words, word_hashes
+from winledger.llm.words import spaced_word_keys
 from winledger.operators.frames import union_all
 from winledger.operators.joins import lookup
-from winledger.sources.files import literal_path
-from winledger.sources.scratch import scratch_folder, scratch_scope, scratch_table
+from winledger.operators.sizing import largest_input_bytes
+from winledger.sources.scratch import release_shuffles, scratch_result, scratch_table
 
-# No word is empty, so this can mark both ends of a text. The opening mark is a context but not a token.
-_TEXT_MARK = b""
-_PARTIAL_SCORE_TYPE = "struct<n_tokens: long, known: long, log_counts: double, lift: double, pending: array<long>>"
+# This key marks both ends of a text. The opening mark is a context but not a token.
+_TEXT_MARK = 0x2D06800538D394C2
+_PARTIAL_SCORE_TYPE = (
+    "struct<n_tokens: long, known: long, log_counts: double, lift: double, pending: array<long>, runs: binary>"
+)
 
 # These bound the memory of a task. They decide how much is shuffled, and have no bearing on any score.
 _TERMS_PER_TASK = 1 << 19
 _RUNS_PER_PARTIAL_COUNT = 1 << 20
+_RUNS_PER_LOOKUP = 1 << 20
+_MOST_REPEATS_IN_PARCELS = 16
+_NEIGHBOURING_ROWS = 64
 _MOST_FILTER_WORDS = 1 << 22
 _KEYS_PER_FILTER_WORD = 4
 
+# These bound the disk in use at one time, and have no bearing on any score either.
+_RUNS_PER_LOOKUP_PASS = 1 << 24
+_MOST_LOOKUP_PASSES = 3
+_BYTES_WORTH_RELEASING = 16 << 20
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -72,8 +86,9 @@ class Tokens(NamedTuple):
 
     @staticmethod
     def of(texts: Sequence[bytes]) -> "Tokens":
-        rows = [word_hashes([_TEXT_MARK, *spaced_words(text), _TEXT_MARK]) for text in texts]
-        return Tokens(np.concatenate(rows).view(np.int64), row_bounds(lengths_of(rows)))
+        words, bounds = spaced_word_keys(texts)
+        hashes = np.insert(words.view(np.int64), np.repeat(bounds, 2)[1:-1], _TEXT_MARK)
+        return Tokens(hashes, bounds + 2 * np.arange(len(bounds)))
 
     @property
     def openings(self) -> np.ndarray:
@@ -91,21 +106,31 @@ def _run_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return scramble(scramble(contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
 
 
+def _make_room(source: DataFrame) -> None:
+    """Between steps on a large table, free the disk that the shuffles of the steps before still take."""
+    if largest_input_bytes(source) >= _BYTES_WORTH_RELEASING:
+        release_shuffles(source.sparkSession)
+
+
 class _KeyFilter:
     """A Bloom filter of bounded size for a table's ``key`` column. It lets some other keys pass, but misses none."""
 
     _SHIFTS = (0, 6, 12)
 
     def __init__(self, table: DataFrame):
-        self._words = np.zeros(min(table.count() // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS), np.int64)
+        self.size = table.count()
+        wanted_words = 1 << (self.size // _KEYS_PER_FILTER_WORD).bit_length()
+        self._words = np.zeros(min(wanted_words, _MOST_FILTER_WORDS), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in self._SHIFTS)
-        place = F.pmod(F.shiftright("key", 18), F.lit(len(self._words))).cast("int").alias("place")
+        place = F.shiftright("key", 18).bitwiseAND(len(self._words) - 1).cast("int").alias("place")
         words = table.groupBy(place).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
         self._words[words["place"].to_numpy()] = words["bits"].to_numpy()
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        words = self._words[(keys >> 18) % len(self._words)]
-        return np.logical_and.reduce([words >> (keys >> shift & 63) & 1 == 1 for shift in self._SHIFTS])
+        words, found = self._words.take(keys >> 18 & len(self._words) - 1), 1
+        for shift in self._SHIFTS:
+            found &= words >> (keys >> shift & 63)
+        return found.astype(bool)
 
 
 class _TaskTerms:
@@ -124,33 +149,115 @@ class _TaskTerms:
         # A key that is not held gets the place -1, and with that the zero at the end.
         self._log_counts = np.append(np.log10(frequent["token_count"].to_numpy() + 1), 0)
         self._lifts = np.append(frequent["lift"].to_numpy(), 0)
-        self._other_runs = _KeyFilter(terms.where((F.col("count") < least) & (F.col("token_count") == 0)))
+        self.other_runs = _KeyFilter(terms.where((F.col("count") < least) & (F.col("token_count") == 0)))
+        self.least_count = least
         self._max_depth = growth.max_depth
 
     def partial_scores(self, texts: Sequence[bytes]) -> list[tuple]:
         """For each text: its number of tokens, how many of them are held here, the sums of the held terms, and
-        the keys of the tokens and runs that only the whole table can score."""
+        the keys that only the whole table can score: those for a salted join, and the bytes of those for parcels."""
         tokens = Tokens.of(texts)
-        keys = np.empty((self._max_depth + 1, len(tokens.hashes)), np.int64)
-        keys[0], is_pending = tokens.hashes, np.zeros(keys.shape, bool)
-        places = self._keys.get_indexer(keys[0])
-        is_pending[0] = places < 0
+        keys = tokens.hashes
+        places = self._keys.get_indexer(keys)
+        is_rare = places < 0
         # Both marks have one key, so the closing one brings the term of the opening one too.
-        places[tokens.openings], is_pending[0, tokens.openings] = -1, False
+        places[tokens.openings], is_rare[tokens.openings] = -1, False
         known, log_counts, lifts = (places >= 0).astype(np.int64), self._log_counts[places], self._lifts[places]
+        rare = np.flatnonzero(is_rare)
+        pending = [(rare, keys[rare])]
+
+        run_ends = np.ones(len(keys), bool)
+        ends = np.arange(len(keys))
+        for _ in range(self._max_depth):
+            keys, run_ends = _run_keys(np.roll(keys, 1), keys), tokens.overlaps(run_ends)
+            ends = ends[run_ends[ends]]
+            places = self._keys.get_indexer(keys[ends])
+            lifts[ends] += self._lifts[places]
+            has_term, others = places >= 0, np.flatnonzero(places < 0)
+            others = others.compress(self.other_runs.may_hold(keys[ends[others]]))
+            pending.append((ends[others], keys[ends[others]]))
+            # A run has a term only if its suffix has one.
+            has_term[others] = True
+            ends = ends.compress(has_term)
+
+        ends, keys = map(np.concatenate, zip(*pending))
+        # A run that floods the texts would swamp its bucket, so it takes the salted join with the tokens.
+        same_run = pd.factorize(keys[len(rare) :])[0]
+        is_joined = np.append(np.ones(len(rare), bool), np.bincount(same_run)[same_run] > _MOST_REPEATS_IN_PARCELS)
+
+        def by_text(is_chosen: np.ndarray) -> list[np.ndarray]:
+            chosen = np.flatnonzero(is_chosen)
+            chosen = chosen[np.argsort(ends[chosen], kind="stable")]
+            return np.split(keys[chosen], np.searchsorted(ends[chosen], tokens.bounds[1:-1]))
 
-        run_ends = np.ones(len(tokens.hashes), bool)
-        for level in range(1, len(keys)):
-            run_ends = tokens.overlaps(run_ends)
-            keys[level] = _run_keys(np.roll(keys[level - 1], 1), keys[level - 1])
-            places = np.where(run_ends, self._keys.get_indexer(keys[level]), -1)
-            lifts += self._lifts[places]
-            is_pending[level] = run_ends & (places < 0) & self._other_runs.may_hold(keys[level])
-
-        positions, levels = np.nonzero(is_pending.T)
-        pending = np.split(keys[levels, positions], np.searchsorted(positions, tokens.bounds[1:-1]))
         sums = (row_sums(values, tokens.bounds).tolist() for values in (known, log_counts, lifts))
-        return list(zip((np.diff(tokens.bounds) - 1).tolist(), *sums, pending))
+        runs = map(np.ndarray.tobytes, by_text(~is_joined))
+        return list(zip((np.diff(tokens.bounds) - 1).tolist(), *sums, by_text(is_joined), runs))
+
+
+def _sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, in the order of the keys, and the sum of that key's values."""
+    # Sorting keys with their places in the low bits is far faster than argsort, and leaves that little to do.
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
+    order = order[np.argsort(keys[order], kind="stable")]
+    in_order, is_first = keys[order], np.ones(len(keys), bool)
+    is_first[1:] = in_order[1:] != in_order[:-1]
+    firsts = np.flatnonzero(is_first)
+    return order[firsts], np.add.reduceat(values[order], firsts)
+
+
+def _run_lifts(scored: DataFrame, terms: DataFrame, buckets: Buckets, share: int, shares: int) -> DataFrame:
+    """For each ``row_no``, the ``run_lift`` that the terms of its ``runs`` in one share of all keys add up to."""
+
+    def requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["runs"]).to_numpy() // 8
+            for part in portions(sizes, _RUNS_PER_LOOKUP):
+                keys, rows = unpacked(batch["runs"][part]), np.repeat(batch["row_no"][part].to_numpy(), sizes[part])
+                own = np.flatnonzero((keys >> 48) % shares == share)
+                yield buckets.parcels(keys[own], keys=keys[own], rows=rows[own])
+
+    def answers(asked: pa.Table, table: pa.Table) -> pa.Table:
+        places = pd.Index(table["key"].to_numpy()).get_indexer(unpacked(asked["keys"]))
+        rows = unpacked(asked["rows"])[places >= 0]
+        firsts, lifts = _sums_by(rows, table["lift"].to_numpy()[places[places >= 0]])
+        homes = scramble((rows[firsts] // _NEIGHBOURING_ROWS).view(np.uint64))
+        return pa.table(buckets.parcels(homes, rows=rows[firsts], lifts=lifts))
+
+    def totals(answered: pa.Table) -> pa.Table:
+        rows = unpacked(answered["rows"])
+        firsts, lifts = _sums_by(rows, unpacked(answered["lifts"], np.float64))
+        return pa.table({"row_no": rows[firsts], "run_lift": lifts})
+
+    asked = scored.select("row_no", "runs").mapInArrow(requests, "bucket int, keys binary, rows binary")
+    own_terms = terms.where(f"pmod(shiftright(key, 48), {shares}) = {share}")
+    table = own_terms.select(F.pmod("key", F.lit(buckets.count)).cast("int").alias("bucket"), "key", "lift")
+    met = buckets.grouped(asked).cogroup(buckets.grouped(table))
+    answered = met.applyInArrow(answers, "bucket int, rows binary, lifts binary")
+    return buckets.grouped(answered).applyInArrow(totals, "row_no long, run_lift double")
+
+
+def _partial_scores(docs: DataFrame, terms: DataFrame, growth: Growth, terms_per_task: int) -> DataFrame:
+    """Each row's sums over all terms but those of its ``pending`` keys."""
+    task_terms = _TaskTerms(terms, growth, terms_per_task)
+    held, partial_type = WorkerCopy(task_terms), DataType.fromDDL(_PARTIAL_SCORE_TYPE)
+    partial = per_text("text", lambda texts: held.get().partial_scores(texts), partial_type)
+    scored = docs.select("doc_id", partial.alias("partial"))
+    # The row numbers are stored before several plans rely on them.
+    scored = scored.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "partial.*")
+    scored = scratch_table(scored, "partial-scores")
+
+    (runs,) = scored.selectExpr("coalesce(sum(length(runs)), 0) div 8").first()
+    shares, parts = min(runs // _RUNS_PER_LOOKUP_PASS + 1, _MOST_LOOKUP_PASSES), []
+    buckets = Buckets.for_entries(docs.sparkSession, (runs + task_terms.other_runs.size) // shares)
+    other_runs = terms.where((F.col("count") < task_terms.least_count) & (F.col("token_count") == 0))
+    _make_room(scored)
+    for share in range(shares):
+        parts.append(scratch_table(_run_lifts(scored, other_runs, buckets, share, shares), "run-lifts"))
+        _make_room(scored)
+    run_lifts = union_all(parts).groupBy("row_no").agg(F.sum("run_lift").alias("run_lift"))
+    return scored.drop("runs").join(run_lifts, "row_no", "left")
 
 
 @dataclass(frozen=True)
@@ -175,13 +282,9 @@ class LanguageModel:
         ``terms_per_task`` most frequent are shuffled; the scores are the same for any such number.
         Other columns are ignored, and an empty table gives no rows.
         """
-        held = WorkerCopy(_TaskTerms(self.terms, self.growth, terms_per_task))
-        partial_type = DataType.fromDDL(_PARTIAL_SCORE_TYPE)
-        partial = per_text("text", lambda texts: held.get().partial_scores(texts), partial_type)
-        scored = docs.select("doc_id", partial.alias("partial"))
-        # The row numbers are stored before two plans rely on them.
-        scored = scored.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "partial.*")
-        scored = scratch_table(scored, "partial-scores")
+        build = functools.partial(_partial_scores, docs, self.terms, self.growth, terms_per_task)
+        scored = scratch_result(docs.sparkSession, build, "run-scores")
+        _make_room(scored)
 
         # A token or run that was rare in training may still flood the texts that are scored.
         pending = scored.selectExpr("row_no", "explode(pending) as key")
@@ -199,7 +302,7 @@ class LanguageModel:
             "n_tokens",
             F.expr("known + coalesce(rare_known, 0)").alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.expr("lift + coalesce(rare_lift, 0)")).alias("score"),
+            (base_score + F.expr("lift + coalesce(rare_lift, 0) + coalesce(run_lift, 0)")).alias("score"),
         )
 
 
@@ -218,15 +321,21 @@ def _candidates(texts: Sequence[bytes], frequent: _KeyFilter, length: int) -> np
     return np.stack([keys[ends - 1], keys[ends]])
 
 
-def _frequent_runs(docs: DataFrame, shorter: DataFrame, length: int, min_count: int) -> DataFrame:
+def _frequent_runs(docs: DataFrame, shorter: DataFrame, length: int, min_count: int, buckets: Buckets) -> DataFrame:
     """The ``key``, ``context``, ``suffix`` and ``count`` of the frequent runs that extend those of ``length``."""
     frequent = WorkerCopy(_KeyFilter(shorter))
+    # Codes pay only for single tokens, of which a few make up most of any text.
+    commonest = shorter.select("key", "count").orderBy(F.desc("count")).limit(ShortCodes.LIMIT if length == 1 else 0)
+    codes = WorkerCopy(ShortCodes(commonest.toArrow()["key"].to_numpy()))
 
     def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        (contexts, context_keys), (suffixes, suffix_keys) = map(pd.factorize, np.concatenate(found, axis=1))
-        pairs, counts = np.unique(contexts << 32 | suffixes, return_counts=True)
-        parts = {"context": context_keys[pairs >> 32], "suffix": suffix_keys[pairs & 0xFFFFFFFF]}
-        return pa.record_batch({**parts, "count": counts})
+        contexts, suffixes = np.concatenate(found, axis=1)
+        keys = _run_keys(contexts, suffixes)
+        firsts, counts = _sums_by(keys, np.ones(len(keys), np.int32))
+        parts = {"counts": counts.astype(np.int32)}
+        parts["context_codes"], parts["contexts"] = codes.get().encode(contexts[firsts])
+        parts["suffix_codes"], parts["suffixes"] = codes.get().encode(suffixes[firsts])
+        return buckets.parcels(keys[firsts], **parts)
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -238,14 +347,19 @@ def _frequent_runs(docs: DataFrame, shorter: DataFrame, length: int, min_count:
         if found:
             yield counted(found)
 
-    def keys(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
-        return pa.array(_run_keys(contexts.to_numpy(), suffixes.to_numpy()))
+    def frequent_of(parcels: pa.Table) -> pa.Table:
+        contexts = codes.get().decode(unpacked(parcels["context_codes"], np.uint16), unpacked(parcels["contexts"]))
+        suffixes = codes.get().decode(unpacked(parcels["suffix_codes"], np.uint16), unpacked(parcels["suffixes"]))
+        keys = _run_keys(contexts, suffixes)
+        firsts, counts = _sums_by(keys, unpacked(parcels["counts"], np.int32))
+        kept, counts = firsts[counts >= min_count], counts[counts >= min_count]
+        return pa.table({"context": contexts[kept], "suffix": suffixes[kept], "count": counts, "key": keys[kept]})
 
     texts = docs.select(utf8("text").alias("text"))
-    partial = texts.mapInArrow(count_partition, "context long, suffix long, count long")
-    counts = partial.repartition("context", "suffix").groupBy("context", "suffix").agg(F.sum("count").alias("count"))
-    key = F.arrow_udf(keys, LongType())("context", "suffix")
-    return scratch_table(counts.where(F.col("count") >= min_count).withColumn("key", key), "runs")
+    columns = "bucket int, counts binary, context_codes binary, contexts binary, suffix_codes binary, suffixes binary"
+    partial = texts.mapInArrow(count_partition, columns)
+    runs = buckets.grouped(partial).applyInArrow(frequent_of, "context long, suffix long, count long, key long")
+    return scratch_table(runs, "runs")
 
 
 def _with_probabilities(runs: DataFrame, shorter: DataFrame, growth: Growth) -> DataFrame:
@@ -254,18 +368,28 @@ def _with_probabilities(runs: DataFrame, shorter: DataFrame, growth: Growth) ->
     suffixes = shorter.selectExpr("key as suffix", "probability as in_suffix")
     joined = lookup(lookup(runs, contexts, ["context"], "inner"), suffixes, ["suffix"], "inner")
     probability = (F.col("count") - growth.discount) / F.col("context_count")
-    return scratch_table(joined.withColumn("probability", probability), "probabilities")
+    return joined.withColumn("probability", probability)
+
+
+def _next_level(docs: DataFrame, shorter: DataFrame, length: int, growth: Growth) -> DataFrame:
+    (occurrences,) = shorter.selectExpr("coalesce(sum(count), 0)").first()
+    runs = _frequent_runs(docs, shorter, length, growth.min_count, Buckets.for_entries(docs.sparkSession, occurrences))
+    _make_room(runs)
+    return _with_probabilities(runs, shorter, growth)
 
 
 def _levels(docs: DataFrame, vocabulary: DataFrame, root_total: int, growth: Growth) -> list[DataFrame]:
     """The frequent runs of 2, 3, ... tokens, with their probabilities."""
     at_root = {"suffix": F.lit(None).cast("long"), "probability": (F.col("count") + 1) / root_total}
     levels = [vocabulary.where(F.col("count") >= growth.min_count).withColumns(at_root)]
+    _make_room(vocabulary)
     for length in range(1, growth.max_depth + 1):
-        runs = _frequent_runs(docs, levels[-1], length, growth.min_count)
-        if runs.isEmpty():
+        build = functools.partial(_next_level, docs, levels[-1], length, growth)
+        level = scratch_result(docs.sparkSession, build, "probabilities")
+        if level.isEmpty():
             break
-        levels.append(_with_probabilities(runs, levels[-1], growth))
+        _make_room(level)
+        levels.append(level)
     return levels[1:]
 
 
@@ -305,10 +429,13 @@ def _terms(vocabulary: DataFrame, levels: Sequence[DataFrame], growth: Growth) -
     parts = [vocabulary.selectExpr("key", "count", "count as token_count", "false as is_context", "0d as lift")]
     if levels:
         kept = _kept_contexts(levels, growth)
+        _make_room(levels[0])
         listed = lookup(union_all(levels), kept.selectExpr("key as context", "backoff"), ["context"], "inner")
         lift = "log10(probability / in_suffix) - backoff as lift"
+        listed = scratch_table(listed.selectExpr("key", "count", lift), "successors")
+        _make_room(levels[0])
         parts.append(kept.selectExpr("key", "count", "0L as token_count", "true as is_context", "backoff as lift"))
-        parts.append(listed.selectExpr("key", "count", "0L as token_count", "false as is_context", lift))
+        parts.append(listed.selectExpr("key", "count", "0L as token_count", "false as is_context", "lift"))
     facts = (F.max(name).alias(name) for name in ("count", "token_count", "is_context"))
     return union_all(parts).groupBy("key").agg(*facts, F.sum("lift").alias("lift"))
 
@@ -318,13 +445,14 @@ def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> Language
 
     Repeated rows count as often as they occur. A model without training rows scores every text 0.
     """
-    spark = docs.sparkSession
-    path = scratch_folder(spark, "terms")
-    # Only the terms outlast the training, which leaves the room of all other tables to the scoring.
-    with scratch_scope(spark):
+    totals = []
+
+    def build() -> DataFrame:
         vocabulary = scratch_table(count_keys(docs, _token_hashes), "vocabulary")
-        train_tokens, distinct_tokens = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        terms = _terms(vocabulary, _levels(docs, vocabulary, train_tokens + distinct_tokens + 1, growth), growth)
-        terms.write.parquet(path)
-    stored = spark.read.schema(terms.schema).parquet(literal_path(path))
-    return LanguageModel(stored, train_tokens, distinct_tokens, growth)
+        totals.extend(vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
+        return _terms(vocabulary, _levels(docs, vocabulary, sum(totals) + 1, growth), growth)
+
+    # Only the terms outlast the training, which leaves the room of all other tables to the scoring.
+    terms = scratch_result(docs.sparkSession, build, "terms")
+    _make_room(terms)
+    return LanguageModel(terms, *totals, growth)

@@ -1,16 +1,21 @@
 """Words and word shingles of UTF-8 texts, and their 64-bit hashes."""
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import repeat
 
 import numpy as np
 import xxhash
 
+from winledger.llm.arrays import lengths_of, row_bounds, scramble
+
 SHINGLE_SEED = 42
 
 _SEPARATORS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters + string.digits)
 _SEPARATORS_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+_LONGEST_SHORT_WORD = 32
+_LENGTH_SEEDS = scramble(np.arange(_LONGEST_SHORT_WORD + 1, dtype=np.uint64))
 
 
 def spaced_words(text: bytes) -> list[bytes]:
@@ -27,6 +32,32 @@ def word_hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
 
 
+def spaced_word_keys(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of the ``spaced_words`` of some texts, end to end, and the bounds between the texts.
+
+    Short words are hashed all at once, eight bytes at a time, without making an object of each.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    keys = scramble(_LENGTH_SEEDS.take(lengths, mode="clip") ^ eight_bytes[starts] & _low_bytes(lengths))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONGEST_SHORT_WORD, 8):
+        left = lengths[longer] - done
+        keys[longer] = scramble(keys[longer] ^ eight_bytes[starts[longer] + done] & _low_bytes(left))
+        longer = longer[left > 8]
+    keys[longer] = word_hashes(joined[start : start + size] for start, size in zip(starts[longer], lengths[longer]))
+    return keys, np.searchsorted(starts, row_bounds(lengths_of(texts) + 1))
+
+
+def _low_bytes(sizes: np.ndarray) -> np.ndarray:
+    return _LOW_BYTES.take(sizes, mode="clip")
+
+
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     """The XXH64 of every ``width`` consecutive spaced words, joined by single spaces, repeats included.
 

@@ -7,7 +7,7 @@ unset; it then gets a temporary folder that lasts as long as the process.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -61,6 +61,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         context.setLocalProperty(_SCOPE, outer)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished jobs now. It otherwise waits for the next garbage collection."""
+    # The latest query may still be referred to, so let that be one without large shuffles.
+    spark.range(1).count()
+    spark.sparkContext._jvm.System.gc()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -72,7 +79,16 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, it lets each later reader skip columns, and tells Spark's planner the true size.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def scratch_result(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """A scratch table of the rows that ``build`` returns. The scratch tables that it made on the way are removed."""
     path = scratch_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _stored(build(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
