@@ -9,6 +9,8 @@ from tests.llm.support import ODD_DOCUMENTS, documents, executed_plan, lower_asc
 from tests.support.stages import stages_run
 from tests.support.tables import assert_same_rows
 from winledger.llm.suffix_tree import Growth, Tokens, train_language_model
+from winledger.sources import scratch
+from winledger.sources.files import Location
 
 MARK, UNKNOWN = "", " "
 
@@ -152,6 +154,46 @@ def test_a_flood_of_a_run_that_tasks_do_not_hold_is_scored_in_full(spark, monkey
     assert row.score == pytest.approx(PlainTree(training, Growth()).score(flood, 3), rel=1e-9)
 
 
+def test_scoring_never_stores_the_keys_of_all_texts_at_once(spark, monkeypatch, tmp_path):
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(20_000)}" for _ in range(400)) for _ in range(200)]
+    model, docs = train_language_model(documents(spark, enumerate(texts * 4))), documents(spark, enumerate(texts))
+    all_held = [row.asDict() for row in model.score(docs).collect()]
+    store, sizes = scratch._stored, []
+
+    def store_and_measure(rows, path):
+        table = store(rows, path)
+        sizes.append(Location(spark, tmp_path).size())
+        return table
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(scratch, "_stored", store_and_measure)
+    monkeypatch.setattr("winledger.llm.suffix_tree._RUNS_PER_LOOKUP_PASS", 5)
+    assert_same_rows(model.score(docs, terms_per_task=0), all_held)
+    # Each word ends a token and three runs, with a key of eight bytes for each.
+    bytes_of_all_keys = 200 * 400 * 4 * 8
+    assert 0 < max(sizes) < bytes_of_all_keys / 3
+
+
+def test_passes_leave_every_row_its_own_score(spark, monkeypatch):
+    monkeypatch.setattr("winledger.llm.suffix_tree._RUNS_PER_LOOKUP_PASS", 5)
+    training = [chain_text(seed) for seed in range(60)]
+    texts = [None, "", "never met", *training[:3] * 2, *("salt and pepper " * times for times in range(20, 32))]
+    model, plain = train_language_model(documents(spark, enumerate(training))), PlainTree(training, Growth())
+    rows = [(at % 3 or None, text) for at, text in enumerate(texts)]
+    expected = [
+        {
+            "doc_id": doc_id,
+            "n_tokens": len(tokens_of(text)) - 1,
+            "n_known": sum(token in plain.counts for token in tokens_of(text)[1:]),
+            "base_score": plain.score(text, 0),
+            "score": plain.score(text, 3),
+        }
+        for doc_id, text in rows
+    ]
+    assert_same_rows(model.score(documents(spark, rows), terms_per_task=0), expected)
+
+
 def test_tokens_of_any_length_have_equal_keys_only_if_they_are_equal():
     # Made up for the test: words that differ in one character, or only in trailing zero bytes.
     words = ["x" * at + odd + "x" * rest for at in range(40) for rest in (0, 1, 9) for odd in ("\0", "y", "Y", "é")]

@@ -27,9 +27,11 @@ class Buckets:
     tasks: int
 
     @staticmethod
-    def for_entries(spark: SparkSession, entries: int) -> "Buckets":
-        needed = entries // _ENTRIES_PER_BUCKET + 1
-        tasks = max(needed // _BUCKETS_PER_TASK, min(shuffle_partitions(spark), entries // _LEAST_ENTRIES_PER_TASK + 1))
+    def for_entries(spark: SparkSession, entries: int, passes: int = 1) -> "Buckets":
+        """For the ``entries`` of one pass. Several ``passes`` split the session's shuffle partitions between them."""
+        needed, partitions = entries // _ENTRIES_PER_BUCKET + 1, shuffle_partitions(spark)
+        partitions = max(partitions // passes, min(partitions, spark.sparkContext.defaultParallelism))
+        tasks = max(needed // _BUCKETS_PER_TASK, min(partitions, entries // _LEAST_ENTRIES_PER_TASK + 1))
         return Buckets(max(tasks * _BUCKETS_PER_TASK, needed), tasks)
 
     def parcels(self, hashes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

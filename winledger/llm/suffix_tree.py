@@ -9,6 +9,7 @@ table of any size, and is tested for divergence by joining it to the level befor
 multiplies a token's probability by a factor, so the finished tree is a table of log10 terms by run, and a text's
 score is a sum over its runs. Scoring tasks hold the most frequent terms; all others are looked up by a join.
 Runs are as many as the words of the corpus, so both to be counted and to be looked up they travel in parcels.
+The keys to look up can take several times the room of their texts, so a large corpus is scored a share at a time.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. Tokens and runs are
 told apart by 64-bit hashes.
@@ -16,6 +17,7 @@ told apart by 64-bit hashes.
 
 import functools
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -33,14 +35,15 @@ from winledger.llm.parcels import Buckets, ShortCodes, unpacked
 from winledger.llm.tasks import WorkerCopy, count_keys, in_portions, per_text, utf8
 from winledger.llm.words import spaced_word_keys
 from winledger.operators.frames import union_all
-from winledger.operators.joins import lookup
+from winledger.operators.joins import lookup, possible_partners
 from winledger.operators.sizing import largest_input_bytes
 from winledger.sources.scratch import release_shuffles, scratch_result, scratch_table
 
 # This key marks both ends of a text. The opening mark is a context but not a token.
 _TEXT_MARK = 0x2D06800538D394C2
 _PARTIAL_SCORE_TYPE = (
-    "struct<n_tokens: long, known: long, log_counts: double, lift: double, pending: array<long>, runs: binary>"
+    "struct<n_tokens: long, known: long, log_counts: double, lift: double,"
+    " pending: array<struct<key: long, times: long>>, keys: binary>"
 )
 
 # These bound the memory of a task. They decide how much is shuffled, and have no bearing on any score.
@@ -53,8 +56,10 @@ _MOST_FILTER_WORDS = 1 << 22
 _KEYS_PER_FILTER_WORD = 4
 
 # These bound the disk in use at one time, and have no bearing on any score either.
+# Every pass reads the texts again. A limit on their number keeps the time in proportion to the corpus.
 _RUNS_PER_LOOKUP_PASS = 1 << 24
-_MOST_LOOKUP_PASSES = 3
+_MOST_SCORING_PASSES = 4
+_STORED_TEXT_BYTES_PER_RUN = 8
 _BYTES_WORTH_RELEASING = 16 << 20
 
 
@@ -150,12 +155,12 @@ class _TaskTerms:
         self._log_counts = np.append(np.log10(frequent["token_count"].to_numpy() + 1), 0)
         self._lifts = np.append(frequent["lift"].to_numpy(), 0)
         self.other_runs = _KeyFilter(terms.where((F.col("count") < least) & (F.col("token_count") == 0)))
-        self.least_count = least
+        self.least_count, self.other_terms = least, terms.count() - len(self._keys)
         self._max_depth = growth.max_depth
 
     def partial_scores(self, texts: Sequence[bytes]) -> list[tuple]:
         """For each text: its number of tokens, how many of them are held here, the sums of the held terms, and
-        the keys that only the whole table can score: those for a salted join, and the bytes of those for parcels."""
+        the keys that only the whole table can score: counted for a salted join, or as bytes for parcels."""
         tokens = Tokens.of(texts)
         keys = tokens.hashes
         places = self._keys.get_indexer(keys)
@@ -181,9 +186,9 @@ class _TaskTerms:
             ends = ends.compress(has_term)
 
         ends, keys = map(np.concatenate, zip(*pending))
-        # A run that floods the texts would swamp its bucket, so it takes the salted join with the tokens.
-        same_run = pd.factorize(keys[len(rare) :])[0]
-        is_joined = np.append(np.ones(len(rare), bool), np.bincount(same_run)[same_run] > _MOST_REPEATS_IN_PARCELS)
+        # A token or run that floods the texts would swamp its bucket, so it takes the salted join.
+        same_key = pd.factorize(keys)[0]
+        is_joined = np.bincount(same_key)[same_key] > _MOST_REPEATS_IN_PARCELS
 
         def by_text(is_chosen: np.ndarray) -> list[np.ndarray]:
             chosen = np.flatnonzero(is_chosen)
@@ -191,12 +196,13 @@ class _TaskTerms:
             return np.split(keys[chosen], np.searchsorted(ends[chosen], tokens.bounds[1:-1]))
 
         sums = (row_sums(values, tokens.bounds).tolist() for values in (known, log_counts, lifts))
-        runs = map(np.ndarray.tobytes, by_text(~is_joined))
-        return list(zip((np.diff(tokens.bounds) - 1).tolist(), *sums, by_text(is_joined), runs))
+        floods = (list(Counter(own.tolist()).items()) for own in by_text(is_joined))
+        packed = map(np.ndarray.tobytes, by_text(~is_joined))
+        return list(zip((np.diff(tokens.bounds) - 1).tolist(), *sums, floods, packed))
 
 
-def _sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct key, in the order of the keys, and the sum of that key's values."""
+def _sums_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One place of each distinct key, in the order of the keys, and the sum of that key's values in each column."""
     # Sorting keys with their places in the low bits is far faster than argsort, and leaves that little to do.
     low_bits = (1 << len(keys).bit_length()) - 1
     order = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
@@ -204,60 +210,88 @@ def _sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     in_order, is_first = keys[order], np.ones(len(keys), bool)
     is_first[1:] = in_order[1:] != in_order[:-1]
     firsts = np.flatnonzero(is_first)
-    return order[firsts], np.add.reduceat(values[order], firsts)
+    return order[firsts], *(np.add.reduceat(values[order], firsts) for values in columns)
 
 
-def _run_lifts(scored: DataFrame, terms: DataFrame, buckets: Buckets, share: int, shares: int) -> DataFrame:
-    """For each ``row_no``, the ``run_lift`` that the terms of its ``runs`` in one share of all keys add up to."""
+def _looked_up(scored: DataFrame, terms: DataFrame, buckets: Buckets) -> DataFrame:
+    """For each ``row_no``, what the terms of its ``keys`` add to the sums of its partial score."""
 
     def requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch["runs"]).to_numpy() // 8
+            sizes = pc.binary_length(batch["keys"]).to_numpy() // 8
             for part in portions(sizes, _RUNS_PER_LOOKUP):
-                keys, rows = unpacked(batch["runs"][part]), np.repeat(batch["row_no"][part].to_numpy(), sizes[part])
-                own = np.flatnonzero((keys >> 48) % shares == share)
-                yield buckets.parcels(keys[own], keys=keys[own], rows=rows[own])
+                keys, rows = unpacked(batch["keys"][part]), np.repeat(batch["row_no"][part].to_numpy(), sizes[part])
+                yield buckets.parcels(keys, keys=keys, rows=rows)
+
+    def offered(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, token_counts, lifts = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        return buckets.parcels(keys, keys=keys, token_counts=token_counts, lifts=lifts)
+
+    def offers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = []
+        for batch in batches:
+            gathered.append(batch)
+            if sum(map(len, gathered)) >= _TERMS_PER_TASK:
+                yield offered(gathered)
+                gathered = []
+        if gathered:
+            yield offered(gathered)
 
     def answers(asked: pa.Table, table: pa.Table) -> pa.Table:
-        places = pd.Index(table["key"].to_numpy()).get_indexer(unpacked(asked["keys"]))
-        rows = unpacked(asked["rows"])[places >= 0]
-        firsts, lifts = _sums_by(rows, table["lift"].to_numpy()[places[places >= 0]])
+        places = pd.Index(unpacked(table["keys"])).get_indexer(unpacked(asked["keys"]))
+        rows, places = unpacked(asked["rows"])[places >= 0], places[places >= 0]
+        counts, lifts = unpacked(table["token_counts"])[places], unpacked(table["lifts"], np.float64)[places]
+        firsts, known, log_counts, lifts = _sums_by(rows, np.sign(counts), np.log10(counts + 1), lifts)
         homes = scramble((rows[firsts] // _NEIGHBOURING_ROWS).view(np.uint64))
-        return pa.table(buckets.parcels(homes, rows=rows[firsts], lifts=lifts))
+        known, log_counts = known.astype(np.int32), np.ma.masked_array(log_counts, known == 0)
+        return pa.table(buckets.parcels(homes, rows=rows[firsts], known=known, log_counts=log_counts, lifts=lifts))
 
     def totals(answered: pa.Table) -> pa.Table:
-        rows = unpacked(answered["rows"])
-        firsts, lifts = _sums_by(rows, unpacked(answered["lifts"], np.float64))
-        return pa.table({"row_no": rows[firsts], "run_lift": lifts})
-
-    asked = scored.select("row_no", "runs").mapInArrow(requests, "bucket int, keys binary, rows binary")
-    own_terms = terms.where(f"pmod(shiftright(key, 48), {shares}) = {share}")
-    table = own_terms.select(F.pmod("key", F.lit(buckets.count)).cast("int").alias("bucket"), "key", "lift")
+        rows, known = unpacked(answered["rows"]), unpacked(answered["known"], np.int32)
+        log_counts = np.zeros(len(rows))
+        log_counts[known > 0] = unpacked(answered["log_counts"], np.float64)
+        firsts, *sums = _sums_by(rows, known, log_counts, unpacked(answered["lifts"], np.float64))
+        return pa.table([rows[firsts], *sums], ["row_no", "more_known", "more_log_counts", "more_lift"])
+
+    asked = scored.select("row_no", "keys").mapInArrow(requests, "bucket int, keys binary, rows binary")
+    table = terms.select("key", "token_count", "lift")
+    table = table.mapInArrow(offers, "bucket int, keys binary, token_counts binary, lifts binary")
     met = buckets.grouped(asked).cogroup(buckets.grouped(table))
-    answered = met.applyInArrow(answers, "bucket int, rows binary, lifts binary")
-    return buckets.grouped(answered).applyInArrow(totals, "row_no long, run_lift double")
+    answered = met.applyInArrow(answers, "bucket int, rows binary, known binary, log_counts binary, lifts binary")
+    columns = "row_no long, more_known long, more_log_counts double, more_lift double"
+    return buckets.grouped(answered).applyInArrow(totals, columns)
 
 
 def _partial_scores(docs: DataFrame, terms: DataFrame, growth: Growth, terms_per_task: int) -> DataFrame:
-    """Each row's sums over all terms but those of its ``pending`` keys."""
-    task_terms = _TaskTerms(terms, growth, terms_per_task)
+    """Each row's sums over all terms but those of its ``pending`` keys. A ``row_no`` is unique within its ``share``.
+
+    One share of the texts is scored after the other, and nothing of it but these rows stays on disk.
+    """
+    spark, task_terms = docs.sparkSession, _TaskTerms(terms, growth, terms_per_task)
     held, partial_type = WorkerCopy(task_terms), DataType.fromDDL(_PARTIAL_SCORE_TYPE)
     partial = per_text("text", lambda texts: held.get().partial_scores(texts), partial_type)
-    scored = docs.select("doc_id", partial.alias("partial"))
-    # The row numbers are stored before several plans rely on them.
-    scored = scored.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "partial.*")
-    scored = scratch_table(scored, "partial-scores")
-
-    (runs,) = scored.selectExpr("coalesce(sum(length(runs)), 0) div 8").first()
-    shares, parts = min(runs // _RUNS_PER_LOOKUP_PASS + 1, _MOST_LOOKUP_PASSES), []
-    buckets = Buckets.for_entries(docs.sparkSession, (runs + task_terms.other_runs.size) // shares)
-    other_runs = terms.where((F.col("count") < task_terms.least_count) & (F.col("token_count") == 0))
-    _make_room(scored)
+    other_terms = terms.where(F.col("count") < task_terms.least_count)
+    likely_runs = largest_input_bytes(docs) // _STORED_TEXT_BYTES_PER_RUN
+    shares = min(likely_runs // _RUNS_PER_LOOKUP_PASS + 1, _MOST_SCORING_PASSES)
+
+    def score_share(share: int) -> DataFrame:
+        own_docs = docs.where(F.pmod(F.xxhash64(utf8("text")), F.lit(shares)) == share)
+        scored = own_docs.select("doc_id", partial.alias("partial"))
+        # The row numbers are stored before several plans rely on them.
+        scored = scored.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "partial.*")
+        scored = scratch_table(scored, "partial-scores")
+        (keys,) = scored.selectExpr("coalesce(sum(length(keys)), 0) div 8").first()
+        found = _looked_up(scored, other_terms, Buckets.for_entries(spark, keys + task_terms.other_terms, shares))
+        sums = (f"{name} + coalesce(more_{name}, 0) as {name}" for name in ("known", "log_counts", "lift"))
+        joined = scored.join(found, "row_no", "left")
+        return joined.selectExpr(f"{share} as share", "row_no", "doc_id", "n_tokens", *sums, "pending")
+
+    parts = []
+    _make_room(terms)
     for share in range(shares):
-        parts.append(scratch_table(_run_lifts(scored, other_runs, buckets, share, shares), "run-lifts"))
-        _make_room(scored)
-    run_lifts = union_all(parts).groupBy("row_no").agg(F.sum("run_lift").alias("run_lift"))
-    return scored.drop("runs").join(run_lifts, "row_no", "left")
+        parts.append(scratch_result(spark, functools.partial(score_share, share), "run-scores"))
+        _make_room(docs)
+    return union_all(parts)
 
 
 @dataclass(frozen=True)
@@ -280,29 +314,29 @@ class LanguageModel:
         A null or empty text is one end token. Unknown tokens count as seen zero times, so scores are always
         finite. Every row is returned, also if its id is null or repeats. Only tokens and runs beyond the
         ``terms_per_task`` most frequent are shuffled; the scores are the same for any such number.
-        Other columns are ignored, and an empty table gives no rows.
+        Other columns are ignored, and an empty table gives no rows. A large table is read several times, as in
+        training, and must hold the same texts each time.
         """
-        build = functools.partial(_partial_scores, docs, self.terms, self.growth, terms_per_task)
-        scored = scratch_result(docs.sparkSession, build, "run-scores")
-        _make_room(scored)
+        scored = _partial_scores(docs, self.terms, self.growth, terms_per_task)
 
         # A token or run that was rare in training may still flood the texts that are scored.
-        pending = scored.selectExpr("row_no", "explode(pending) as key")
-        found = lookup(pending, self.terms.select("key", "token_count", "lift"), ["key"], "inner")
-        rare = found.groupBy("row_no").agg(
-            F.count_if(F.col("token_count") > 0).alias("rare_known"),
-            F.sum(F.log10(F.col("token_count") + 1)).alias("rare_log_counts"),
-            F.sum("lift").alias("rare_lift"),
+        pending = scored.selectExpr("share", "row_no", "inline(pending)")
+        wanted = possible_partners(self.terms.select("key", "token_count", "lift"), pending, "key")
+        found = lookup(pending, wanted, ["key"], "inner")
+        rare = found.groupBy("share", "row_no").agg(
+            F.expr("sum(if(token_count > 0, times, 0))").alias("rare_known"),
+            F.expr("sum(times * log10(token_count + 1))").alias("rare_log_counts"),
+            F.expr("sum(times * lift)").alias("rare_lift"),
         )
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
         base_score = F.expr("log_counts + coalesce(rare_log_counts, 0)") - F.col("n_tokens") * log_total
-        joined = scored.drop("pending").join(rare, "row_no", "left")
+        joined = scored.drop("pending").join(rare, ["share", "row_no"], "left")
         return joined.select(
             "doc_id",
             "n_tokens",
             F.expr("known + coalesce(rare_known, 0)").alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.expr("lift + coalesce(rare_lift, 0) + coalesce(run_lift, 0)")).alias("score"),
+            (base_score + F.expr("lift + coalesce(rare_lift, 0)")).alias("score"),
         )
 
 
@@ -424,20 +458,31 @@ def _kept_contexts(levels: Sequence[DataFrame], growth: Growth) -> DataFrame:
     return union_all(kept)
 
 
-def _terms(vocabulary: DataFrame, levels: Sequence[DataFrame], growth: Growth) -> DataFrame:
+def _run_terms(docs: DataFrame, vocabulary: DataFrame, root_total: int, growth: Growth) -> DataFrame:
     """The tree as a sum: a kept context adds its backoff, and a listed successor swaps that for its own factor."""
-    parts = [vocabulary.selectExpr("key", "count", "count as token_count", "false as is_context", "0d as lift")]
-    if levels:
-        kept = _kept_contexts(levels, growth)
-        _make_room(levels[0])
-        listed = lookup(union_all(levels), kept.selectExpr("key as context", "backoff"), ["context"], "inner")
-        lift = "log10(probability / in_suffix) - backoff as lift"
-        listed = scratch_table(listed.selectExpr("key", "count", lift), "successors")
-        _make_room(levels[0])
-        parts.append(kept.selectExpr("key", "count", "0L as token_count", "true as is_context", "backoff as lift"))
-        parts.append(listed.selectExpr("key", "count", "0L as token_count", "false as is_context", "lift"))
+    levels = _levels(docs, vocabulary, root_total, growth)
+    if not levels:
+        return vocabulary.selectExpr("key", "count", "false as is_context", "0d as lift").limit(0)
+    kept = _kept_contexts(levels, growth)
+    _make_room(levels[0])
+    listed = lookup(union_all(levels), kept.selectExpr("key as context", "backoff"), ["context"], "inner")
+    lift = "log10(probability / in_suffix) - backoff as lift"
+    contexts = kept.selectExpr("key", "count", "true as is_context", "backoff as lift")
+    return union_all([contexts, listed.selectExpr("key", "count", "false as is_context", lift)])
+
+
+def _terms(docs: DataFrame, vocabulary: DataFrame, root_total: int, growth: Growth) -> DataFrame:
+    """One row for each token and each run with a term. The levels of the tree are gone before these are merged."""
+    build = functools.partial(_run_terms, docs, vocabulary, root_total, growth)
+    runs = scratch_result(docs.sparkSession, build, "run-terms")
+    _make_room(runs)
+    parts = [
+        vocabulary.selectExpr("key", "count", "count as token_count", "false as is_context", "0d as lift"),
+        runs.selectExpr("key", "count", "0L as token_count", "is_context", "lift"),
+    ]
     facts = (F.max(name).alias(name) for name in ("count", "token_count", "is_context"))
-    return union_all(parts).groupBy("key").agg(*facts, F.sum("lift").alias("lift"))
+    # A key has two rows at most, so there is nothing to combine before the shuffle.
+    return union_all(parts).repartition("key").groupBy("key").agg(*facts, F.sum("lift").alias("lift"))
 
 
 def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
@@ -450,7 +495,7 @@ def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> Language
     def build() -> DataFrame:
         vocabulary = scratch_table(count_keys(docs, _token_hashes), "vocabulary")
         totals.extend(vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
-        return _terms(vocabulary, _levels(docs, vocabulary, sum(totals) + 1, growth), growth)
+        return _terms(docs, vocabulary, sum(totals) + 1, growth)
 
     # Only the terms outlast the training, which leaves the room of all other tables to the scoring.
     terms = scratch_result(docs.sparkSession, build, "terms")
